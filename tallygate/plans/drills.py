@@ -1,0 +1,66 @@
+"""Failure drills: real runs, made to fail, on a warehouse that is set aside for the purpose.
+
+They show an operator what each failure leaves in the tables and in the audit log, on the storage
+that production will use.
+"""
+
+from __future__ import annotations
+
+import logging
+from contextlib import suppress
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygate.plans.audit import Run
+from tallygate.plans.ingest import ingest, ingest_files
+from tallygate.plans.warehouse import Warehouse
+from tallygate.sources.table import Table, Written
+
+log = logging.getLogger(__name__)
+
+SCENARIOS = ("missing_file", "accounts_error", "load_error")
+
+
+class Stopped(BaseException):
+    """Ends a run as a kill signal would: no error handler sees it, so nothing is audited."""
+
+
+class _StoppingTable(Table):
+    """A table whose next write gets about half of its rows onto the disk, then stops the run."""
+
+    def stage(self, rows: DataFrame, tag: str | None = None) -> Written:
+        written = super().stage(rows.where(F.xxhash64("line_id") < 0), tag)
+        raise Stopped(f"stopped after writing {written.row_count} rows")
+
+
+def fail_run(
+    scenario: str, warehouse: Warehouse, transactions_path: str, accounts_path: str, run: Run
+) -> Exception:
+    """Run the ingestion under one of ``SCENARIOS`` and return the error that it raised.
+
+    A load is made to fail by a file standing where its table keeps its data, so the warehouse
+    must hold only adopted data.
+    """
+    if scenario == "missing_file":
+        accounts_path = warehouse.path("never-delivered/accounts.csv")
+    else:
+        tables = {"accounts_error": warehouse.accounts, "load_error": warehouse.transactions}
+        (tables[scenario].location / "data").create_text("blocked for a failure drill")
+    try:
+        ingest_files(warehouse.spark, transactions_path, accounts_path, warehouse.folder, run)
+    except Exception as error:
+        log.info("the %s drill raised %s", scenario, type(error).__name__)
+        return error
+    raise RuntimeError(f"the run under {scenario} did not fail")
+
+
+def stop_run_while_loading(warehouse: Warehouse, transactions: DataFrame, run: Run) -> None:
+    """Start a run and stop it partway through writing its transactions."""
+    doomed = warehouse.reopen()
+    table = doomed.transactions
+    doomed.transactions = _StoppingTable(
+        table.spark, table.location.path, table.schema, table.month_column
+    )
+    with suppress(Stopped):
+        ingest(doomed, transactions, None, run)
