@@ -7,6 +7,7 @@ These draws are hashes of the seed, the row's key and a name for the draw, and n
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -24,7 +25,7 @@ class Draws:
 
     def bits(self, name: str) -> Column:
         """64 random bits, for instance to shuffle rows by."""
-        return F.xxhash64(*self._row, F.lit(name))
+        return F.xxhash64(*self._row, F.lit(zlib.crc32(name.encode())).cast("long"))
 
     def fraction(self, name: str) -> Column:
         """Uniform on [0, 1)."""
@@ -47,7 +48,8 @@ class Draws:
         """A position in ``weights``, in proportion to them. Whole weights leave no gaps."""
         bounds = list(accumulate(weights))
         ticket = self.integer(name, 0, bounds[-1] - 1)
-        return F.coalesce(*[F.when(ticket < bound, index) for index, bound in enumerate(bounds)])
+        passed = [F.when(ticket >= bound, index) for index, bound in enumerate(bounds, start=1)]
+        return F.greatest(F.lit(0), *passed)
 
     def weighted(self, name: str, weights: Mapping[str, int]) -> Column:
         """One key of ``weights``, in proportion to its value."""

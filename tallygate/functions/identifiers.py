@@ -45,4 +45,6 @@ IDENTIFIER_FORMATS = {
 
 def uuid_from(name: Column) -> Column:
     """A UUID-shaped identifier that depends on ``name`` alone."""
-    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+    digest = F.md5(name)
+    groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+    return F.concat_ws("-", *[F.substring(digest, start, length) for start, length in groups])

@@ -6,6 +6,7 @@ here checks the whole text against its format first and gives null for anything
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
@@ -39,6 +40,7 @@ MISSING_TOKENS = (
 MISSING_LABEL = "(missing)"
 
 EXACT_MONEY = T.DecimalType(38, 18)
+_LEAST_OVERFLOW = Decimal("9999999999.995")
 
 _MONEY_FORMAT = r"[+-]?[0-9]{1,20}(?:\.[0-9]{1,18})?"
 _DATE_FORMAT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -80,6 +82,11 @@ def to_cents(money: Column) -> Column:
     return money.try_cast(MONEY)
 
 
+def overflows(money: Column) -> Column:
+    """Whether money is too large to be stored once it is rounded to cents."""
+    return (money >= _LEAST_OVERFLOW) | (money <= -_LEAST_OVERFLOW)
+
+
 def read_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``."""
     return F.when(matches_wholly(text, _DATE_FORMAT), text.try_cast(DATE))

@@ -69,3 +69,10 @@ def history_timestamp(end_day: Column, months: int, fraction: Column) -> Column:
     days = DAYS_PER_HISTORY_MONTH * months
     offset = F.floor(fraction * (days * SECONDS_PER_DAY + 1))
     return days_before(midnight(end_day), days) + offset.cast("interval second")
+
+
+def history_fraction(end_day: Column, months: int, moment: Column) -> Column:
+    """How far through its history window a ``history_timestamp`` lies, in [0, 1)."""
+    days = DAYS_PER_HISTORY_MONTH * months
+    elapsed = moment - days_before(midnight(end_day), days)
+    return elapsed.cast("interval second").cast("long") / (days * SECONDS_PER_DAY + 1)

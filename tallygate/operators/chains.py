@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import walk_chains
+from tallygate.operators.sizing import measured
 from tallygate.schemas import COUNT, TEXT, schema
 from tallygate.sources.workspace import materialize, materialize_observed
 

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import clip_cells
+from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize, materialize_observed
 
 MAX_CELLS = 2**20

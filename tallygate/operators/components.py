@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import merge_components
+from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize, materialize_observed
 
 # Once contraction has left no more edges than this, one more task settles them.

@@ -11,25 +11,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.parsing import is_missing, read_as, to_cents
+from tallygate.functions.parsing import is_missing, overflows, read_as, to_cents
+from tallygate.operators.projection import compute_once
 from tallygate.operators.rules import Rule, split, tag
+from tallygate.operators.sizing import spread
 from tallygate.schemas import MONEY, TEXT, Field, Layout
 
 VIOLATIONS = ("unparseable", "null_required", "too_long", "numeric_overflow")
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that later filters read instead of computing again.
-
-    Catalyst copies a projected expression into every predicate that mentions it, which would
-    parse one amount five times. It does not look through a generator, even one of a single row.
-    A generator also starts a new method in the generated code, which keeps each method under the
-    8,000 bytes beyond which the JVM only interprets it.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def _value_name(name: str) -> str:
     return f"_{name}_value"
 
@@ -55,6 +45,8 @@ def parse(rows: DataFrame, layout: Layout) -> DataFrame:
         for field in layout.fields
         if field.name not in rows.columns
     }
+    if "line_id" in rows.columns:
+        rows = spread(rows, "line_id")
     parsed = compute_once(rows.withColumns(absent) if absent else rows, **_readers(layout, True))
     # Free text needs no checking, so it is read from disk only if a caller asks for it.
     return parsed.withColumns(_readers(layout, False))
@@ -71,7 +63,7 @@ def violations(field: Field) -> dict[str, Column]:
     if field.width is not None:
         found["too_long"] = F.length(value) > field.width
     if field.type == MONEY:
-        found["numeric_overflow"] = value.isNotNull() & to_cents(value).isNull()
+        found["numeric_overflow"] = overflows(value)
     return found
 
 

@@ -2,37 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.sources.workspace import materialize
+from tallygate.operators.sizing import fits_broadcast, parallelism
 
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 1_000
 KEY_SAMPLE_FRACTION = 0.002
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table whose size Spark knows well enough to choose a join by.
-
-    Spark takes an aggregate to be about as large as its input. Where that is too large to
-    broadcast, the table is written out, which tells its true size.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

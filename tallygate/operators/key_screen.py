@@ -14,11 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.operators.sizing import fits_broadcast
 from tallygate.sources.files import Location
 
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 FEWEST_WORDS = 1024
+# The summary of this many keys takes 64 MB.
+MAX_BROADCAST_KEYS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class KeyScreen:
         return KeyScreen(_combine(marks), self.word_count)
 
     def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
-        """Add the column ``answer`` to rows of distinct keys: false if a key is surely absent."""
+        """Add the column ``answer`` to rows: false if a row's key is surely absent."""
         word, mask = _address(key, self.word_count)
         joined = rows.withColumn("_word", word).join(
             self.words.toDF("_word", "_bits"), "_word", "left"
@@ -62,6 +65,22 @@ class KeyScreen:
         return joined.select(*rows.columns, (lacking == 0).alias(answer))
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop, before a join shuffles them, nearly all rows whose key is not in ``others``.
+
+    So a daily batch is checked against a vast table by scanning its keys, not by shuffling them.
+    If ``others`` has too many rows to broadcast a summary of, all rows are left to the join.
+    """
+    if fits_broadcast(rows):
+        return rows
+    capacity = others.count()
+    if capacity > MAX_BROADCAST_KEYS:
+        return rows
+    screen = KeyScreen.of(others, key, capacity)
+    probed = KeyScreen(F.broadcast(screen.words), screen.word_count).probe(rows, key, "_possible")
+    return probed.where("_possible").drop("_possible")
+
+
 def _address(key: str, word_count: int) -> tuple[Column, Column]:
     """A key's word and its bits there. Each bit is picked by six bits of a hash."""
     digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("long")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
+from tallygate.operators.key_screen import possible_matches
+from tallygate.operators.sizing import measured
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -36,31 +38,43 @@ def top_per_key(rows: DataFrame, key: list[str], order: list[Column], count: int
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def repeated_keys(rows: DataFrame, key: Column, order: str) -> DataFrame:
-    """The keys that occur more than once, for ``mark_repeats``. ``key`` must not be null."""
-    copies = rows.groupBy(key.alias("_key")).agg(
-        F.min(order).alias("_first"), F.count("*").alias("_copies")
-    )
-    return measured(copies.where(F.col("_copies") > 1))
+def contested_keys(
+    rows: DataFrame, key: Column, order: str, stored: DataFrame | None = None
+) -> DataFrame:
+    """The keys that occur more than once or are in the one column of ``stored``.
 
+    They are found from the key and ``order`` columns alone. ``key`` must not be null.
+    """
+    keys = rows.select(key.alias("_key"), order)
+    copies = keys.groupBy("_key").agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
+    if stored is None:
+        copies = copies.withColumn("_stored", F.lit(False))
+    else:
+        known = possible_matches(stored.toDF("_key"), keys, "_key")
+        copies = copies.join(known.withColumn("_stored", F.lit(True)), "_key", "left")
+    return measured(copies.where((F.col("_copies") > 1) | F.col("_stored")))
 
-def mark_repeats(
-    rows: DataFrame, key: Column, order: str, repeated: DataFrame | None = None
-) -> DataFrame:
-    """Add ``is_repeat``: whether a row earlier by the unique column ``order`` has the same key.
 
-    Only the repeated keys are joined back, so whole rows are not shuffled while those are few.
-    Pass ``repeated`` to have them found in a cheaper form of the same rows.
+def mark_contested(rows: DataFrame, key: Column, order: str, contested: DataFrame) -> DataFrame:
+    """Add ``is_stored``, and ``is_repeat``: whether a row earlier by ``order`` has the same key.
+
+    Only the contested keys are joined back, so whole rows are not shuffled while those are few,
+    and only once when they are many.
     """
-    if repeated is None:
-        repeated = repeated_keys(rows, key, order)
     joined = lookup(
-        rows.withColumn("_key", key), repeated, ["_key"], spread_by=order, matches="_copies"
+        rows.withColumn("_key", key), contested, ["_key"], spread_by=order, matches="_copies"
+    )
+    return joined.select(
+        *rows.columns,
+        F.coalesce(F.col(order) > F.col("_first"), F.lit(False)).alias("is_repeat"),
+        F.coalesce("_stored", F.lit(False)).alias("is_stored"),
     )
-    is_repeat = F.coalesce(F.col(order) > F.col("_first"), F.lit(False))
-    return joined.withColumn("is_repeat", is_repeat).drop("_key", "_first", "_copies")
 
 
-def drop_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """``first_per_key`` for wide rows that are cheap to scan twice and seldom share a key."""
-    return mark_repeats(rows, F.col(key), order).where(~F.col("is_repeat")).select(*rows.columns)
+def first_of_new_keys(
+    rows: DataFrame, key: str, order: str, stored: DataFrame | None = None
+) -> DataFrame:
+    """The first row of each key that is not stored, for wide rows that are cheap to scan twice."""
+    contested = contested_keys(rows, F.col(key), order, stored)
+    marked = mark_contested(rows, F.col(key), order, contested)
+    return marked.where(~F.col("is_repeat") & ~F.col("is_stored")).select(*rows.columns)

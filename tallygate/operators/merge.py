@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import time_literal
+from tallygate.functions.times import month_start, time_literal
 from tallygate.operators.keys import first_per_key
 
 # The high-water mark of a table without rows.
@@ -30,6 +30,11 @@ def stamp_loaded(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("loaded_at", time_literal(now))
 
 
+def with_month(transactions: DataFrame) -> DataFrame:
+    """Add the ``month`` under which each transaction is filed."""
+    return transactions.withColumn("month", month_start(F.col("transaction_date")))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those of ``rows``, which have distinct keys, whose key is not stored."""
     return rows.join(stored.select(key), key, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallygate.operators.joins import parallelism
+from tallygate.operators.sizing import parallelism
 
 SLICE = "_slice"
 

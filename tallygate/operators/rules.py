@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import matches_wholly
 from tallygate.functions.reasons import SEPARATOR, join_codes
 from tallygate.functions.times import days_before
+from tallygate.operators.projection import compute_once
 
 REASONS = "failure_reasons"
 DAYS_PER_YEAR = 365
@@ -82,7 +83,7 @@ def combine_reasons(*reasons: Column) -> Column:
 
 def tag(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Run every rule on every row and put the outcome in ``failure_reasons``."""
-    return rows.withColumn(REASONS, reasons_for(rules))
+    return compute_once(rows.drop(REASONS), **{REASONS: reasons_for(rules)})
 
 
 def is_good() -> Column:

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import is_missing, read_text
+from tallygate.functions.times import scheduled_time_of
 from tallygate.operators import rules
-from tallygate.operators.conform import compute_once, damage_rules, layout_rules, parse, value_of
+from tallygate.operators.conform import damage_rules, layout_rules, parse, value_of
 from tallygate.operators.joins import lookup
-from tallygate.operators.keys import mark_repeats, repeated_keys
+from tallygate.operators.keys import contested_keys, mark_contested
+from tallygate.operators.projection import compute_once
 from tallygate.operators.rules import REASONS, Rule
 from tallygate.schemas import TRANSACTION_TYPES, TRANSACTIONS
 
@@ -63,12 +65,9 @@ def storage_rules() -> list[Rule]:
     return [rule for rule in layout_rules(TRANSACTIONS) if rule.code not in reported]
 
 
-def duplicate_key(batch_column: str | None = None) -> Column:
+def duplicate_key() -> Column:
     """What two text rows share if one repeats the other. Missing ids all match each other."""
-    identity = F.coalesce(read_text(F.col("transaction_id")), F.lit(""))
-    if batch_column is None:
-        return identity
-    return F.struct(F.col(batch_column).alias("batch"), identity.alias("id"))
+    return F.coalesce(read_text(F.col("transaction_id")), F.lit(""))
 
 
 def validate(
@@ -76,25 +75,41 @@ def validate(
     now: Column,
     limits: Limits = DEFAULT_LIMITS,
     extra_rules: Sequence[Rule] = (),
-    batch_column: str | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Parse text transactions and tag each with every reason to reject it.
+    """Parse a batch of text transactions and tag each with every reason to reject it.
 
     ``feed`` needs a unique ``line_id`` giving arrival order. A row repeats an id if any earlier
-    row has it, good or bad. With ``batch_column``, each batch is judged on its own.
+    row has it, good or bad. The same pass over the ids sets ``is_stored`` for those in ``stored``.
     """
-    key = duplicate_key(batch_column)
+    key = duplicate_key()
+    stored_ids = None if stored is None else stored.select(TRANSACTIONS.key)
+    contested = contested_keys(feed, key, "line_id", stored_ids)
     later_rules = [*value_rules(now, limits), *storage_rules(), *damage_rules(feed), *extra_rules]
+    return _tag_all(feed, later_rules, key, contested)
+
+
+def validate_each_day(feed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """``validate`` for all delivery days at once, each a batch of its own run that morning."""
+    day = F.col("batch_date")
+    key = F.concat_ws(" ", F.unix_date(day), duplicate_key())
+    later_rules = [*value_rules(scheduled_time_of(day), limits), *storage_rules()]
+    return _tag_all(feed, later_rules, key, contested_keys(feed, key, "line_id")).drop("is_stored")
+
+
+def _tag_all(
+    feed: DataFrame, later_rules: list[Rule], key: Column, contested: DataFrame
+) -> DataFrame:
     # The row rules run before the join, so that it carries only the columns the caller reads.
     judged = compute_once(
         parse(feed, TRANSACTIONS),
         _leading=rules.reasons_for([critical_fields_rule()]),
         _trailing=rules.reasons_for(later_rules),
     )
-    marked = mark_repeats(judged, key, "line_id", repeated_keys(feed, key, "line_id"))
     reasons = rules.combine_reasons(
         F.col("_leading"), F.when(F.col("is_repeat"), DUPLICATE_ID), F.col("_trailing")
     )
+    marked = mark_contested(judged, key, "line_id", contested)
     return marked.withColumn(REASONS, reasons).drop("_leading", "_trailing", "is_repeat")
 
 

@@ -15,7 +15,9 @@ from tallygate.sources.deliveries import REQUIRED_FILES, file_headers, read_reco
 from tallygate.sources.workspace import materialize
 
 
-def split_deliveries(lines: DataFrame, layout: Layout, headers: DataFrame | None = None) -> DataFrame:
+def split_deliveries(
+    lines: DataFrame, layout: Layout, headers: DataFrame | None = None
+) -> DataFrame:
     """Split the lines of a layout's files once. Only malformed records keep their ``line``."""
     records = read_records(lines, layout, headers)
     return materialize(records.withColumn("line", F.when(F.col("is_malformed"), F.col("line"))))
@@ -51,11 +53,14 @@ def ingest_deliveries(
 
     is_transactions = F.col("file_name") == TRANSACTIONS.file_name
     refused = split_records(lines.where(is_transactions), headers.where(~complete))
-    unread = refused.select("line_id", "delivery", F.lit("incomplete_delivery").alias("outcome")).union(
-        transactions.where(malformed).select("line_id", "delivery", F.lit("malformed"))
-    )
-    judged = _outcomes(warehouse, attempt, transactions.where(~malformed), stored_before)
-    return judged.unionByName(unread, allowMissingColumns=True)
+    outcomes = _outcomes(warehouse, attempt, transactions.where(~malformed), stored_before)
+    for outcome, records in [
+        ("incomplete_delivery", refused),
+        ("malformed", transactions.where(malformed)),
+    ]:
+        unread = records.select("line_id", "delivery", F.lit(outcome).alias("outcome"))
+        outcomes = outcomes.unionByName(unread, allowMissingColumns=True)
+    return outcomes
 
 
 def _outcomes(

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.functions.times import time_literal
 from tallygate.operators.conform import as_stored, check_fit
-from tallygate.operators.keys import drop_repeats
-from tallygate.operators.merge import absent_from, stamp_loaded
-from tallygate.operators.rules import split
+from tallygate.operators.keys import first_of_new_keys
+from tallygate.operators.merge import stamp_loaded
+from tallygate.operators.rules import REASONS, is_good
 from tallygate.plans.audit import Run
 from tallygate.plans.branches import run_branches
 from tallygate.plans.loads import load_quarantine
@@ -19,6 +20,8 @@ from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.table import Written
 from tallygate.sources.workspace import materialize, scratch_folder
 
+KEY = TRANSACTIONS.key
+
 
 def staged_load(warehouse: Warehouse, feed: DataFrame, run: Run) -> Written:
     """Write a feed to a staging table, then insert the first row of each id that is not stored.
@@ -27,32 +30,36 @@ def staged_load(warehouse: Warehouse, feed: DataFrame, run: Run) -> Written:
     """
     target = warehouse.transactions
 
-    def load(rows: DataFrame) -> Written:
-        with scratch_folder(warehouse.spark, "staging") as folder:
-            firsts = drop_repeats(materialize(rows, folder), TRANSACTIONS.key, "line_id")
-            return target.append(absent_from(firsts, target.read(), TRANSACTIONS.key), run.run_id)
+    def insert(staged: DataFrame) -> Written:
+        new = first_of_new_keys(staged, KEY, "line_id", target.read().select(KEY))
+        return target.append(new, run.run_id)
 
-    return _with_fitting_rows(warehouse, feed, run, load)
+    return _through_staging(warehouse, feed, run, insert)
 
 
 def full_refresh(warehouse: Warehouse, feed: DataFrame, run: Run) -> Written:
     """Replace all transactions by the first fitting row of each id. Readers never see a gap."""
 
-    def load(rows: DataFrame) -> Written:
-        firsts = drop_repeats(rows, TRANSACTIONS.key, "line_id")
-        return warehouse.transactions.replace(firsts, run.run_id)
+    def replace(staged: DataFrame) -> Written:
+        return warehouse.transactions.replace(first_of_new_keys(staged, KEY, "line_id"), run.run_id)
 
-    return _with_fitting_rows(warehouse, feed, run, load)
+    return _through_staging(warehouse, feed, run, replace)
 
 
-def _with_fitting_rows(
+def _through_staging(
     warehouse: Warehouse, feed: DataFrame, run: Run, load: Callable[[DataFrame], Written]
 ) -> Written:
-    fit, unfit = split(check_fit(feed, TRANSACTIONS))
-    rows = stamp_loaded(as_stored(fit, TRANSACTIONS), run.now)
-    written, _ = run_branches(
-        warehouse.spark,
-        lambda: load(rows.select(*warehouse.transactions.schema.names)),
-        lambda: load_quarantine(warehouse.quarantine, unfit, run.run_id, time_literal(run.now)),
-    )
+    """Parse the feed once, into the target's columns. An unfit row also keeps its text there."""
+    received = F.when(~is_good(), F.struct("line_id", *TRANSACTIONS.names, REASONS))
+    checked = check_fit(feed, TRANSACTIONS).withColumn("unfit", received)
+    typed = stamp_loaded(as_stored(checked, TRANSACTIONS), run.now)
+    with scratch_folder(warehouse.spark, "staging") as folder:
+        staged = materialize(typed.select(*warehouse.transactions.schema.names, "unfit"), folder)
+        fits = F.col("unfit.line_id").isNull()
+        unfit = staged.where(~fits).select("unfit.*")
+        written, _ = run_branches(
+            warehouse.spark,
+            lambda: load(staged.where(fits).drop("unfit")),
+            lambda: load_quarantine(warehouse.quarantine, unfit, run.run_id, time_literal(run.now)),
+        )
     return written

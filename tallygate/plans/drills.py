@@ -29,8 +29,8 @@ class Stopped(BaseException):
 class _StoppingTable(Table):
     """A table whose next write gets about half of its rows onto the disk, then stops the run."""
 
-    def stage(self, rows: DataFrame, tag: str | None = None) -> Written:
-        written = super().stage(rows.where(F.xxhash64("line_id") < 0), tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> Written:
+        written = self.stage(rows.where(F.xxhash64("line_id") < 0), tag)
         raise Stopped(f"stopped after writing {written.row_count} rows")
 
 
@@ -59,8 +59,6 @@ def stop_run_while_loading(warehouse: Warehouse, transactions: DataFrame, run: R
     """Start a run and stop it partway through writing its transactions."""
     doomed = warehouse.reopen()
     table = doomed.transactions
-    doomed.transactions = _StoppingTable(
-        table.spark, table.location.path, table.schema, table.month_column
-    )
+    doomed.transactions = _StoppingTable(table.spark, table.location.path, table.schema)
     with suppress(Stopped):
         ingest(doomed, transactions, None, run)

@@ -14,6 +14,7 @@ from tallygate.functions.times import time_literal
 from tallygate.operators import merge
 from tallygate.operators.conform import as_stored, check_fit
 from tallygate.operators.rules import REASONS, split
+from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
 from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS
@@ -38,33 +39,50 @@ def high_water_mark(transactions: Table) -> datetime:
     return merge.high_water(transactions.read(newest)).first()[0] if newest else merge.EMPTY_MARK
 
 
-def append_absent(
-    transactions: Table, rows: DataFrame, now: datetime, tag: str | None = None
+def append_new(
+    transactions: Table,
+    good: DataFrame,
+    now: datetime,
+    mark: datetime | None,
+    tag: str | None = None,
 ) -> Written:
-    """Append typed rows of distinct ids, but for those whose id is stored."""
-    absent = merge.absent_from(rows, transactions.read(), TRANSACTIONS.key)
-    return transactions.append(merge.stamp_loaded(absent, now), tag)
+    """Append the good rows that are neither stored nor, if there is a mark, behind it.
+
+    They must have been validated against this table, which is what sets their ``is_stored``.
+    """
+    new = as_stored(good, TRANSACTIONS).where(~F.col("is_stored"))
+    if mark is not None:
+        new = new.where(merge.is_past(time_literal(mark)))
+    return transactions.append(merge.stamp_loaded(new, now), tag)
 
 
-def load_transactions(transactions: Table, good: DataFrame | None, now: datetime) -> LoadReport:
-    """Load the typed, validated rows that are past the high-water mark and not yet stored."""
+def load_transactions(
+    transactions: Table, feed: DataFrame | None, now: datetime, limits: Limits = DEFAULT_LIMITS
+) -> LoadReport:
+    """Load the good rows of a feed that are past the high-water mark and not yet stored."""
     mark = high_water_mark(transactions)
-    if good is None:
+    if feed is None:
         return LoadReport(mark, loaded=0, skipped=0)
-    fresh = good.where(merge.is_past(time_literal(mark)))
-    written, offered = run_branches(
-        transactions.spark, lambda: append_absent(transactions, fresh, now), good.count
-    )
-    report = LoadReport(mark, written.row_count, offered - written.row_count)
+    good, _ = split(validate(feed, time_literal(now), limits, stored=transactions.read()))
+    offered = Observation()
+    written = append_new(transactions, good.observe(offered, F.count("*").alias("rows")), now, mark)
+    report = LoadReport(mark, written.row_count, offered.get["rows"] - written.row_count)
     log.info("%s", report)
     return report
 
 
-def backfill(transactions: Table, good: DataFrame, now: datetime) -> Written:
-    """Load the typed, validated rows that the mark skips into their months. The mark stays."""
-    latest = transactions.read().agg(F.max("transaction_date")).first()[0]
-    late = good.where(~merge.is_past(time_literal(latest)))
-    written = append_absent(transactions, late, now)
+def backfill(
+    transactions: Table, feed: DataFrame, now: datetime, limits: Limits = DEFAULT_LIMITS
+) -> Written:
+    """Load the good, new rows that the mark skips into their own months. The mark stays."""
+    stored = transactions.read()
+    (latest,) = stored.agg(F.max("transaction_date")).first()
+    good, _ = split(validate(feed, time_literal(now), limits, stored=stored))
+    is_late = ~F.col("is_stored") & ~merge.is_past(time_literal(latest))
+    late = merge.with_month(merge.stamp_loaded(as_stored(good, TRANSACTIONS).where(is_late), now))
+    # Otherwise every task would write a small file into every month.
+    written = transactions.stage(late.hint("rebalance", "month"), by_month=True)
+    transactions.commit(written.parts)
     log.info("backfilled %d transactions", written.row_count)
     return written
 
@@ -86,19 +104,18 @@ def load_quarantine(quarantine: Table, bad: DataFrame, run_id: str, now: Column)
     An entry's id is its ``line_id`` on top of the highest id so far. So ids follow arrival order
     without a sort, and none is used again after staff may have keyed in a fix for it.
     """
-    others = [part for part in quarantine.parts if part.tag != run_id]
     is_own = F.col("dag_run_id").eqNullSafe(run_id)
     is_stray = is_own & F.col("line_id").isNull()
     highest, has_strays = 0, False
     if quarantine.parts:
         highest, has_strays = quarantine.read().agg(F.max("entry_id"), F.bool_or(is_stray)).first()
 
-    entry_id = F.try_add("line_id", F.lit(highest or 0))
-    written = quarantine.stage(as_entries(bad, run_id, now).withColumn("entry_id", entry_id), run_id)
+    numbered = bad.withColumn("entry_id", F.try_add("line_id", F.lit(highest or 0)))
+    written = quarantine.stage(as_entries(numbered, run_id, now), run_id)
     add, drop = written.parts, quarantine.tagged(run_id)
     if has_strays:
         # Adopted data mixes runs, so this run's entries have to be taken out of it.
-        adopted = [part for part in others if part.tag is None]
+        adopted = [part for part in quarantine.parts if part.tag is None]
         add = [*quarantine.stage(quarantine.read(adopted).where(~is_own)).parts, *add]
         drop = [*adopted, *drop]
     quarantine.commit(add, drop)

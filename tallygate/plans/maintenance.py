@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Iterable
@@ -10,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import month_start, time_literal
+from tallygate.functions.times import time_literal
 from tallygate.operators.conform import fitting
-from tallygate.operators.joins import parallelism
 from tallygate.operators.keys import last_per_key
+from tallygate.operators.merge import with_month
+from tallygate.operators.sizing import parallelism
 from tallygate.schemas import TRANSACTIONS
-from tallygate.sources.table import Table
+from tallygate.sources.table import Table, part_folder
 from tallygate.sources.workspace import materialize_observed
 
 log = logging.getLogger(__name__)
@@ -34,26 +36,26 @@ class CompactionError(RuntimeError):
 def settle_pending(transactions: Table, feed: DataFrame, now: datetime) -> int:
     """Give pending transactions the last final status that a feed reports for them.
 
-    Only ``status``, ``loaded_at`` and ``line_id`` change, and only months with a settled row are
-    rewritten. Returns how many were settled.
+    Only ``status``, ``loaded_at`` and ``line_id`` change, and only the parts of the table that hold
+    a settled row are rewritten. Returns how many were settled.
     """
     key = TRANSACTIONS.key
     decisions = fitting(feed.where(F.col("status").isin(*FINAL_STATUSES)), TRANSACTIONS)
     last = last_per_key(decisions.select(key, "status", "line_id"), [key], ["line_id"])
     pending = transactions.read().where(F.col("status") == "PENDING")
-    month = month_start(F.col("transaction_date")).cast("string")
-    change = F.struct("status", time_literal(now).alias("loaded_at"), "line_id")
-    settled = last.join(pending.select(key, month.alias("month")), key)
+    change = F.struct("status", time_literal(now).alias("loaded_at"), "line_id").alias("change")
     settled, seen = materialize_observed(
-        settled.select(key, "month", change.alias("change")),
+        last.select(key, change).join(pending.select(key, part_folder().alias("part")), key),
         rows=F.count("*"),
-        months=F.concat_ws(" ", F.collect_set("month")),
+        parts=F.to_json(F.collect_set("part")),
     )
-    if seen["rows"]:
-        parts = transactions.in_months(seen["months"].split())
-        joined = transactions.read(parts).join(settled.drop("month"), key, "left")
-        changed = {n: F.coalesce(F.col("change")[n], n) for n in ("status", "loaded_at", "line_id")}
-        transactions.swap(parts, joined.withColumns(changed))
+    changed = {n: F.coalesce(F.col("change")[n], n) for n in ("status", "loaded_at", "line_id")}
+    touched, rewritten = transactions.parts_holding(json.loads(seen["parts"])), []
+    for by_month in (False, True):
+        if parts := [part for part in touched if bool(part.month) == by_month]:
+            rows = transactions.read(parts).join(settled, key, "left").withColumns(changed)
+            rewritten += transactions.stage(with_month(rows), by_month=by_month).parts
+    transactions.commit(rewritten, touched)
     log.info("settled %d pending transactions", seen["rows"])
     return seen["rows"]
 
@@ -69,7 +71,8 @@ def compact(transactions: Table, months: Iterable[str] | None = None) -> None:
     before = _control_totals(rows)
     spread = min(parallelism(transactions.spark), before.row_count // SMALLEST_FILE_ROWS)
     files = max(1, spread, math.ceil(before.row_count / LARGEST_FILE_ROWS))
-    written = transactions.stage(rows.repartitionByRange(files, "transaction_date", TRANSACTIONS.key))
+    in_time = rows.repartitionByRange(files, "transaction_date", TRANSACTIONS.key)
+    written = transactions.stage(with_month(in_time), by_month=True)
     after = _control_totals(transactions.read(written.parts))
     if after != before:
         raise CompactionError(f"expected {before}, but wrote {after}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,17 +18,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tallygate.functions import payments
 from tallygate.functions.draws import Draws
 from tallygate.functions.identifiers import IDENTIFIER_FORMATS, uuid_from
-from tallygate.functions.times import history_timestamp
-from tallygate.operators.joins import parallelism
+from tallygate.functions.times import history_fraction, history_timestamp
+from tallygate.operators.projection import compute_once
+from tallygate.operators.sizing import parallelism
 from tallygate.schemas import ACCOUNTS, DATE, MONEY, STATES, TRANSACTIONS
 from tallygate.sources.delimited import Export, write_csv
 from tallygate.sources.profiles import PROFILES, listed_profiles
 from tallygate.sources.small import small_table
-from tallygate.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 42
+CENT = Decimal("0.01")
 
 # The shape of the synthetic bank. Shares are in percent and ranges include both ends.
 ACCOUNT_TYPE_SHARES = {"SAVINGS": 40, "TRANSACTION": 50, "OFFSET": 10}
@@ -63,7 +65,7 @@ def synthesize_accounts(
         return shape.render(draws.integer(name, 0, shape.capacity - 1)).alias(name)
 
     def money(name: str, low: int, high: int) -> Column:
-        return (draws.integer(name, 100 * low, 100 * high) / 100).cast(MONEY)
+        return (draws.integer(name, 100 * low, 100 * high) * CENT).cast(MONEY)
 
     kind = draws.weighted("account_type", ACCOUNT_TYPE_SHARES)
     age = draws.integer("age", *ACCOUNT_AGE_DAYS).cast("int")
@@ -144,13 +146,17 @@ def synthesize_transactions(
         "balance",
         F.explode(F.sequence(F.lit(1), count)).alias("sequence_no"),
     )
-    draws = Draws(seed, "account_id", "sequence_no")
-    amount = draws.normal("amount", F.col("avg_amount"), F.col("std_dev"))
+    # The text key is hashed once a row, not once a draw.
+    slots = compute_once(slots, lot=F.xxhash64("account_id", "sequence_no"))
+    draws = Draws(seed, "lot")
+    profiled = assign_profiles(slots, profiles, draws).where(F.col("merchant_category").isNotNull())
+    cents = F.rint(100 * draws.normal("amount", F.col("avg_amount"), F.col("std_dev")))
+    drawn = compute_once(profiled, drawn=cents.try_cast("long").try_cast("decimal(12,0)") * CENT)
     end = F.lit(end_day.isoformat())
     fields = {
         "transaction_id": uuid_from(F.concat_ws(":", F.lit(seed), "account_id", "sequence_no")),
         "transaction_date": history_timestamp(end, months, draws.fraction("time")),
-        "amount": payments.normalize_amount(amount),
+        "amount": payments.normalize_amount(F.col("drawn")),
         "transaction_type": payments.type_for_category(F.col("merchant_category")),
         "merchant_state": draws.element("state", F.lit(list(STATES))),
         "description": payments.describe_transaction(F.col("merchant_name"), F.col("channel")),
@@ -163,9 +169,7 @@ def synthesize_transactions(
     )
     change = payments.signed_amount(F.col("amount"), F.col("transaction_type"))
     return (
-        assign_profiles(slots, profiles, draws)
-        .where(F.col("merchant_category").isNotNull())
-        .withColumns(fields)
+        drawn.withColumns(fields)
         .withColumn("balance_after", F.col("balance") + F.sum(change).over(so_far))
         .select("sequence_no", *TRANSACTIONS.names)
     )
@@ -189,8 +193,13 @@ def write_synthetic_transactions(
     seed: int = DEFAULT_SEED,
 ) -> SyntheticLedger:
     """Generate transactions and export them as a source file whose parts are in time order."""
-    transactions = materialize(synthesize_transactions(accounts, profiles, months, end_day, seed))
-    in_time = transactions.orderBy("transaction_date", "account_id", "sequence_no")
+    transactions = synthesize_transactions(accounts, profiles, months, end_day, seed)
+    # Times are uniform, so equal stretches of the window make equal files, without the sampling
+    # pass of a general sort, which would generate every row a second time.
+    files = parallelism(accounts.sparkSession)
+    elapsed = history_fraction(F.lit(end_day.isoformat()), months, F.col("transaction_date"))
+    stretches = transactions.repartitionById(files, F.floor(elapsed * files).cast("int"))
+    in_time = stretches.sortWithinPartitions("transaction_date", "account_id", "sequence_no")
     export = write_csv(in_time.select(*TRANSACTIONS.names), folder)
     holders = accounts.count()
     mean = export.row_count // holders if holders else None

@@ -16,9 +16,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
-        self.transactions = self.table(
-            "transactions", schemas.TRANSACTIONS_TABLE, month_column="transaction_date"
-        )
+        self.transactions = self.table("transactions", schemas.TRANSACTIONS_TABLE)
         self.accounts = self.table("accounts", schemas.ACCOUNTS_TABLE)
         self.quarantine = self.table("quarantine", schemas.QUARANTINE_TABLE)
         self.rejected_accounts = self.table("rejected_accounts", schemas.REJECTED_ACCOUNTS_TABLE)
@@ -33,9 +31,9 @@ class Warehouse:
         """A path inside the warehouse folder."""
         return (self.location / name).path
 
-    def table(self, name: str, schema: StructType, month_column: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType) -> Table:
         """A table of this warehouse, such as one that a job keeps for itself."""
-        return Table(self.spark, self.path(name), schema, month_column)
+        return Table(self.spark, self.path(name), schema)
 
     def reopen(self) -> Warehouse:
         """The same warehouse, read afresh from disk."""

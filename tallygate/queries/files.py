@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import read_time
 from tallygate.operators.conform import as_stored, parse
 from tallygate.operators.numbering import write_in_order
+from tallygate.operators.sizing import spread
 from tallygate.plans.branch_deliveries import split_deliveries
 from tallygate.queries.dataset import BATCH_RUN, Dataset, present
 from tallygate.reports import profiling
@@ -56,14 +57,14 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions exported as a source file, and read back as text."""
     rows = Dataset(spark, data_dir)["stored_transactions"].select(*TRANSACTIONS.names)
     folder = new_folder(spark, "csv")
-    delimited.write_csv(rows, folder)
+    delimited.write_csv(spread(rows, TRANSACTIONS.key), folder)
     return delimited.read_csv(spark, folder, schema(**TRANSACTIONS.text_types))
 
 
 def bulk_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions exported as bulk-load text, and read back typed."""
     rows, folder = Dataset(spark, data_dir)["stored_transactions"], new_folder(spark, "bulk-text")
-    delimited.write_bulk_text(rows, folder)
+    delimited.write_bulk_text(spread(rows, TRANSACTIONS.key), folder)
     return present(delimited.read_bulk_text(spark, folder, rows.schema))
 
 

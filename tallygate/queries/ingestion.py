@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import read_text
+from tallygate.operators.sizing import spread
 from tallygate.plans import drills
 from tallygate.plans.audit import Run
 from tallygate.plans.branch_deliveries import ingest_deliveries
@@ -165,7 +166,8 @@ def _feeds_as_csv(data: Dataset) -> list[str]:
     """The paths of the transaction and the account feed, written out as source files."""
 
     def export(feed: str) -> str:
-        return write_csv(data[feed].drop("batch_date"), new_folder(data.spark, feed)).path
+        rows = spread(data[feed].drop("batch_date"), "line_id")
+        return write_csv(rows, new_folder(data.spark, feed)).path
 
     feeds = ("transaction_feed", "account_feed")
     return run_branches(data.spark, *[partial(export, feed) for feed in feeds])

@@ -10,8 +10,8 @@ from tallygate.functions.reasons import join_codes
 from tallygate.functions.times import month_start, time_literal
 from tallygate.operators import merge
 from tallygate.operators.conform import as_stored, fitting, parse
-from tallygate.operators.joins import parallelism
 from tallygate.operators.rules import REASONS, split
+from tallygate.operators.sizing import parallelism
 from tallygate.operators.validation import validate
 from tallygate.plans import bulk, loads, maintenance, replay
 from tallygate.queries.dataset import AS_OF, BATCH_RUN, Dataset, present
@@ -35,7 +35,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after the incremental load of the feed's good rows."""
     data = Dataset(spark, data_dir)
     table = data.sandbox("transactions").transactions
-    loads.load_transactions(table, _good_rows(data), AS_OF)
+    loads.load_transactions(table, data["transaction_feed"], AS_OF)
     return present(table.read().drop("line_id"))
 
 
@@ -43,7 +43,7 @@ def backfill_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good rows behind the high-water mark, as a backfill stored them."""
     data = Dataset(spark, data_dir)
     table = data.sandbox("transactions").transactions
-    loads.backfill(table, _good_rows(data), AS_OF)
+    loads.backfill(table, data["transaction_feed"], AS_OF)
     return present(table.written(), *_IDENTITY, "status", "loaded_at")
 
 
@@ -146,7 +146,8 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good rows that are later than the high-water mark."""
     data = Dataset(spark, data_dir)
     mark = merge.high_water(data["stored_transactions"]).scalar()
-    return present(_good_rows(data).where(merge.is_past(mark)), "line_id", *_IDENTITY)
+    good, _ = split(validate(data["transaction_feed"], time_literal(AS_OF)))
+    return present(as_stored(good, TRANSACTIONS).where(merge.is_past(mark)), "line_id", *_IDENTITY)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,11 +173,6 @@ def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(filed, allowMissingColumns=True)
 
 
-def _good_rows(data: Dataset) -> DataFrame:
-    good, _ = split(validate(data["transaction_feed"], time_literal(AS_OF)))
-    return as_stored(good, TRANSACTIONS)
-
-
 def _month() -> Column:
     return month_start(F.col("transaction_date")).alias("month_start")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.times import time_literal
-from tallygate.operators.validation import validate
 from tallygate.queries.dataset import AS_OF, SEED, Dataset, present
 from tallygate.reports import accounts, profiling, quarantine, reconciliation, runs
 
@@ -15,8 +14,8 @@ SAMPLE_PER_REASON = 20
 def reconcile_feed_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row and its amount, as loaded, quarantined, already stored or late."""
     data = Dataset(spark, data_dir)
-    tagged = validate(data["transaction_feed"], time_literal(AS_OF))
-    return present(reconciliation.feed_outcomes(tagged, data["stored_transactions"]))
+    feed, stored = data["transaction_feed"], data["stored_transactions"]
+    return present(reconciliation.feed_outcomes(feed, stored, time_literal(AS_OF)))
 
 
 def high_water_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:

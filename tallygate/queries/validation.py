@@ -9,7 +9,7 @@ from tallygate.functions.parsing import read_money, read_text, read_time
 from tallygate.functions.reasons import join_codes, reasons_to_list
 from tallygate.functions.times import time_literal
 from tallygate.operators import rules, validation
-from tallygate.operators.keys import mark_repeats
+from tallygate.operators.keys import contested_keys, mark_contested
 from tallygate.operators.rules import REASONS, Rule
 from tallygate.plans import loads
 from tallygate.plans.split_files import read_split, split_to_files
@@ -102,7 +102,8 @@ def rule_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_unique_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose id an earlier row has."""
-    marked = mark_repeats(_feed(spark, data_dir), validation.duplicate_key(), "line_id")
+    feed, key = _feed(spark, data_dir), validation.duplicate_key()
+    marked = mark_contested(feed, key, "line_id", contested_keys(feed, key, "line_id"))
     return _breaking(marked, Rule(validation.DUPLICATE_ID, F.col("is_repeat")), "transaction_id")
 
 

@@ -14,8 +14,9 @@ from tallygate.functions.parsing import read_text
 from tallygate.functions.times import midnight
 from tallygate.operators.components import connected_components
 from tallygate.operators.conform import fitting
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
 from tallygate.operators.keys import last_per_key
+from tallygate.operators.sizing import measured
 from tallygate.schemas import ACCOUNTS, DATE, MONEY, TEXT, schema
 from tallygate.sources.workspace import materialize
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.payments import signed_amount
 from tallygate.functions.times import month_start
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
 from tallygate.operators.ordered import in_order
+from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize
 
 ACCOUNT = ["account_id"]

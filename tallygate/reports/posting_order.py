@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators.chains import rank_chains
-from tallygate.operators.joins import parallelism
 from tallygate.operators.ordered import SLICE, in_order
+from tallygate.operators.sizing import parallelism
 from tallygate.reports.ledger import ACCOUNT, TIME_ORDER, balance_change
 
 ROWS_PER_BLOCK = 100_000

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import is_missing, read_text
 from tallygate.functions.reasons import join_codes, join_or_null
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
+from tallygate.operators.sizing import measured
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources import deliveries
 from tallygate.sources.deliveries import FILE, REQUIRED_FILES, REQUIRED_LAYOUTS

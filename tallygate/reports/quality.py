@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import read_money, read_text, read_time, text_or_label
 from tallygate.functions.reasons import reasons_to_list
-from tallygate.functions.times import scheduled_time_of
 from tallygate.operators import rules
-from tallygate.operators.conform import compute_once, parse, violations
+from tallygate.operators.conform import parse, violations
+from tallygate.operators.projection import compute_once
 from tallygate.operators.rules import REASONS, Rule
-from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
+from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate_each_day
 from tallygate.schemas import CHANNELS, STATES, STATUSES, Layout
 
 _BREAKDOWN_LEVELS = ["bsb_channel", "bsb", "channel", "total"]
@@ -64,9 +64,7 @@ def audit_rows(rows: DataFrame, checks: Sequence[Rule]) -> DataFrame:
 
 def daily_validation_counts(feed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each delivery day's good and bad rows, judged alone as of that morning."""
-    now = scheduled_time_of(F.col("batch_date"))
-    tagged = validate(feed, now, limits, batch_column="batch_date")
-    counts = tagged.groupBy("batch_date").agg(*rules.outcome_counts())
+    counts = validate_each_day(feed, limits).groupBy("batch_date").agg(*rules.outcome_counts())
     return counts.withColumn("bad_share", F.col("bad_count") / F.col("total_count"))
 
 

@@ -9,33 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.reasons import join_codes
-from tallygate.functions.times import scheduled_time_of
 from tallygate.operators.conform import as_stored, fitting
 from tallygate.operators.joins import lookup
+from tallygate.operators.key_screen import possible_matches
 from tallygate.operators.merge import absent_from, high_water, is_past
+from tallygate.operators.projection import compute_once
 from tallygate.operators.rules import is_good, split
-from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
+from tallygate.operators.sizing import measured
+from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate, validate_each_day
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.workspace import materialize
 
 KEY = TRANSACTIONS.key
 
 
-def feed_outcomes(tagged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows and amounts of a validated batch, per delivery day and what a load would do to them."""
-    known = stored.select(KEY, F.lit(True).alias("is_stored"))
+def feed_outcomes(
+    feed: DataFrame, stored: DataFrame, now: Column, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The rows and amounts of a batch, per delivery day and what a load would do with them."""
     outcome = (
-        F.when(~F.col("is_good"), "quarantined")
+        F.when(~is_good(), "quarantined")
         .when(F.col("is_stored"), "already_stored")
         .when(is_past(high_water(stored).scalar()), "loaded")
         .otherwise("late")
     )
-    # Good rows have distinct ids. Bad rows need no match, so each is joined on a key of its own.
-    spread = F.when(is_good(), F.col(KEY)).otherwise(F.col("line_id").cast("string"))
     return (
-        as_stored(tagged, TRANSACTIONS)
-        .withColumns({KEY: spread, "is_good": is_good()})
-        .join(known, KEY, "left")
+        as_stored(validate(feed, now, limits, stored=stored), TRANSACTIONS)
         .withColumn("outcome", outcome)
         .groupBy("batch_date", "outcome")
         .agg(
@@ -53,8 +52,8 @@ def lost_behind_the_mark(
 
     Nothing is loaded to find out: the feed is validated once, and the marks follow from that.
     """
-    now, day = scheduled_time_of(F.col("batch_date")), F.col("batch_date").cast("string")
-    good, _ = split(validate(feed, now, limits, batch_column="batch_date"))
+    good, _ = split(validate_each_day(feed, limits))
+    day = F.col("batch_date").cast("string")
     columns = ["line_id", "batch_date", KEY, "account_id", "transaction_date"]
     new = absent_from(as_stored(good, TRANSACTIONS).select(*columns), stored, KEY)
     # An id is good at most once a day, so its list of copies is short.
@@ -104,15 +103,20 @@ def _a_copy_loads(marks: Column) -> Column:
 def resent_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The fitting feed rows that differ from the stored row of their id, and in which fields."""
     others = TRANSACTIONS.names[1:]
-    kept = stored.select(KEY, F.struct(*others).alias("stored"))
-    pairs = fitting(lookup(feed, kept, [KEY], "inner", spread_by="line_id"), TRANSACTIONS)
+    kept = possible_matches(stored.select(KEY, F.struct(*others).alias("stored")), feed, KEY)
+    resent = fitting(possible_matches(feed, stored, KEY), TRANSACTIONS)
+    pairs = lookup(resent, measured(kept), [KEY], "inner", spread_by="line_id")
     before = F.col("stored")
     changed = join_codes(*[F.when(~F.col(n).eqNullSafe(before[n]), n) for n in others])
-    return pairs.select(
-        "line_id",
-        KEY,
-        changed.alias("changed_columns"),
-        before["status"].alias("stored_status"),
-        F.col("status").alias("feed_status"),
-        (F.col("amount") - before["amount"]).alias("amount_change"),
-    ).where(F.col("changed_columns") != "")
+    return (
+        compute_once(pairs, changed_columns=changed)
+        .where(F.col("changed_columns") != "")
+        .select(
+            "line_id",
+            KEY,
+            "changed_columns",
+            before["status"].alias("stored_status"),
+            F.col("status").alias("feed_status"),
+            (F.col("amount") - before["amount"]).alias("amount_change"),
+        )
+    )

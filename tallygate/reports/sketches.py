@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tallygate.functions.parsing import is_missing, read_money, read_text, text_or_label, to_cents
-from tallygate.operators.conform import compute_once
-from tallygate.operators.joins import parallelism
 from tallygate.operators.key_screen import KeyScreen
+from tallygate.operators.projection import compute_once
+from tallygate.operators.sizing import parallelism
 from tallygate.reports.profiling import field_values
 from tallygate.schemas import COUNT, DATE, TEXT, TRANSACTIONS, schema
 

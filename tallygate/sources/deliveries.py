@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import matches_wholly
-from tallygate.operators.conform import compute_once
-from tallygate.operators.joins import lookup, measured
+from tallygate.operators.joins import lookup
+from tallygate.operators.projection import compute_once
+from tallygate.operators.sizing import measured, spread
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
 
 REQUIRED_LAYOUTS = (TRANSACTIONS, ACCOUNTS)
@@ -54,6 +55,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The records of the files in ``headers``, with ``is_malformed`` and, if not, ``fields``."""
+    lines = spread(lines, "line_id")
     placed = lookup(lines, headers, FILE, "inner", spread_by="line_id", matches="line_count")
     records = placed.where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
     sound = F.coalesce(F.array_size("fields") == F.array_size("names"), F.lit(False))

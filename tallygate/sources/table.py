@@ -14,11 +14,10 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.times import month_start
 from tallygate.sources.files import Location
 from tallygate.sources.workspace import write_counted
 
@@ -45,19 +44,18 @@ class Written:
     row_count: int
 
 
-class Table:
-    """A table as it was when first used through this object, plus the changes made through it.
+def part_folder() -> Column:
+    """For rows read straight from a table, the path of the part that each lies in."""
+    return F.regexp_extract("_metadata.file_path", "(data/[0-9a-f]{32}(/month=[^/]+)?)/[^/]+$", 1)
+
 
-    With ``month_column``, each write makes one folder per calendar month of that column.
-    """
+class Table:
+    """A table as it was when first used through this object, plus the changes made through it."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, month_column: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
         self.schema = schema
-        self.month_column = month_column
 
     @cached_property
     def _state(self) -> tuple[int, list[Part]]:
@@ -93,17 +91,24 @@ class Table:
         """The rows that were written to the table, as opposed to adopted."""
         return self.read(part for part in self.parts if not part.adopted)
 
-    def stage(self, rows: DataFrame, tag: str | None = None) -> Written:
-        """Write rows beside the table without making them part of it."""
+    def parts_holding(self, folders: Iterable[str]) -> list[Part]:
+        """The parts behind some values of ``part_folder``. Adopted parts are not told apart."""
+        found = set(folders)
+        own = [part for part in self.parts if part.path in found]
+        return own + [part for part in self.parts if part.adopted and len(own) < len(found)]
+
+    def stage(self, rows: DataFrame, tag: str | None = None, by_month: bool = False) -> Written:
+        """Write rows beside the table without making them part of it.
+
+        ``by_month`` makes a part for each value of the rows' extra column ``month``.
+        """
         folder = f"data/{uuid4().hex}"
         target = self.location / folder
-        rows = rows.selectExpr(
-            *[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        )
-        if self.month_column is None:
-            return Written([Part(folder, tag)], write_counted(rows, target.path))
-        by_month = rows.withColumn("month", month_start(F.col(self.month_column)))
-        count = write_counted(by_month, target.path, "month")
+        columns = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
+        if not by_month:
+            count = write_counted(rows.selectExpr(*columns), target.path)
+            return Written([Part(folder, tag)], count)
+        count = write_counted(rows.selectExpr(*columns, "month"), target.path, "month")
         parts = [Part(f"{folder}/{n}", tag, n.removeprefix("month=")) for n in target.names()]
         return Written(parts, count)
 

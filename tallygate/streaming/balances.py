@@ -63,8 +63,8 @@ def update_balances(
         if balances.tagged(tag):
             return
         seen = postings.read(part for part in postings.parts if part.tag != tag)
-        written = postings.put(rows_to_insert(batch, seen, TRANSACTIONS.key, list(STREAM_ORDER)), tag)
-        moves = _movements(postings.read(written.parts))
+        new = rows_to_insert(batch, seen, TRANSACTIONS.key, list(STREAM_ORDER))
+        moves = _movements(postings.read(postings.put(new, tag).parts))
         balances.replace(_apply(balances.read(), moves, warehouse.accounts.read(), tag), tag)
 
     drain(usable.select(*POSTINGS.names), checkpoint_of(warehouse, "balances"), handle)

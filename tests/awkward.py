@@ -64,7 +64,7 @@ class Awkward(random.Random):
         fixes = [self.fix(n) for n in range(150)]
         return {
             "stored_transactions": stored,
-            "stored_accounts": [self.stored_account(name) for name in sorted(set(ACCOUNT_IDS))[::2]],
+            "stored_accounts": list(map(self.stored_account, sorted(set(ACCOUNT_IDS))[::2])),
             "transaction_feed": [self.feed_transaction(line, stored) for line in lines],
             "account_feed": [
                 {**self.account(), "line_id": line, "batch_date": self.choice(DAYS[1:] + DAYS[:3])}
@@ -88,7 +88,7 @@ class Awkward(random.Random):
 
     def spoil(self, row: dict, layout: Layout) -> dict:
         for field in layout.fields:
-            odd = ODD_TEXT if field.type == TEXT else ODD_MONEY if field.type == MONEY else ODD_TIMES
+            odd = {TEXT: ODD_TEXT, MONEY: ODD_MONEY}.get(field.type, ODD_TIMES)
             if self.random() < (0.03 if field.type == TEXT else 0.12):
                 row[field.name] = self.choice(odd)
             elif self.random() < 0.015:
@@ -129,7 +129,8 @@ class Awkward(random.Random):
         }
 
     def account(self) -> dict:
-        return self.spoil(as_text(self.stored_account(self.choice(ACCOUNT_IDS)), ACCOUNTS), ACCOUNTS)
+        stored = self.stored_account(self.choice(ACCOUNT_IDS))
+        return self.spoil(as_text(stored, ACCOUNTS), ACCOUNTS)
 
     def transaction(self, day: date) -> dict:
         row = as_text(self.stored_transaction(self.randrange(1200)), TRANSACTIONS)
