@@ -24,6 +24,8 @@ DAMAGED_RECORD = "_corrupt_record"
 # Quotes are doubled, a backslash escapes nothing and nothing is trimmed.
 _QUOTING = {
     "escape": '"',
+    # Left at its default, this would be NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -39,6 +41,8 @@ CSV_FORMAT = {
 BULK_TEXT_FORMAT = {
     **_QUOTING,
     "sep": "\t",
+    # With no header to go by, the reader would take a line break in a field for the line ending.
+    "lineSep": "\n",
     "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
@@ -141,7 +145,8 @@ def _export(rows: DataFrame, folder: str, text_format: Mapping[str, str]) -> Exp
     written = Observation()
     (
         rows.observe(written, F.count("*").alias("rows"))
-        .write.options(**text_format, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+        .write.options(**text_format)
+        .options(lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .csv(path)
     )

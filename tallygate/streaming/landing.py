@@ -71,13 +71,17 @@ class Upload:
         return sorted(date.fromisoformat(name.removeprefix("batch_date=")) for name in names)
 
     def release(self, days: Iterable[date]) -> None:
-        """Let these days arrive."""
+        """Let these days arrive. Files for a day that has arrived before are added to it."""
         for day in days:
             for layout in self._layouts:
                 name = f"batch_date={day.isoformat()}"
                 uploaded = self._folder / layout.name / name
-                if uploaded.exists():
-                    uploaded.publish_as(self._landing.feed_folder(layout) / name)
+                target = self._landing.feed_folder(layout) / name
+                if target.exists():
+                    for file in uploaded.names():
+                        (uploaded / file).publish_as(target / file)
+                elif uploaded.exists():
+                    uploaded.publish_as(target)
 
 
 def interleave(**streams: DataFrame) -> DataFrame:

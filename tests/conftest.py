@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from tallygate.plans.warehouse import Warehouse
 from tallygate.session import build_session
 from tests.awkward import Awkward, write_folder
+from tests.support import as_if_vast
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +56,13 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["small", "as_if_vast"])
+def either_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run a test as it is, and again with the plans that vast data would get."""
+    with as_if_vast(spark) if request.param == "as_if_vast" else nullcontext():
+        yield
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

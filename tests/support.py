@@ -9,8 +9,10 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygate.operators import joins, ordered
 from tallygate.queries import sql
 from tallygate.queries.dataset import TABLES
 
@@ -84,5 +86,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def as_if_vast(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the ways that large data does: no broadcasts, salts and slices."""
+    unbroadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "32k",
+    }
+    with settings(spark, unbroadcast), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SALT", 5)
+        patch.setattr(joins, "KEY_SAMPLE_FRACTION", 0.5)
+        patch.setattr(ordered, "SMALLEST_SLICE", 3)
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
