@@ -52,9 +52,15 @@ def _missing_tokens() -> list[Column]:
     return [F.lit(token) for token in MISSING_TOKENS]
 
 
+def _spells_missing(text: Column) -> Column:
+    # Most text is too long to be a token, which is known without hashing it.
+    is_short = F.octet_length(text) <= max(map(len, MISSING_TOKENS))
+    return is_short & text.isin(_missing_tokens())
+
+
 def is_missing(text: Column) -> Column:
     """True for null and for every spelling of "no value"; never null."""
-    return text.isNull() | text.isin(_missing_tokens())
+    return text.isNull() | _spells_missing(text)
 
 
 def matches_wholly(text: Column, pattern: str) -> Column:
@@ -64,7 +70,7 @@ def matches_wholly(text: Column, pattern: str) -> Column:
 
 def read_text(text: Column) -> Column:
     """The text unchanged, or null if it is missing."""
-    return F.when(~text.isin(_missing_tokens()), text)
+    return F.when(~_spells_missing(text), text)
 
 
 def text_or_label(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import is_missing, overflows, read_as, to_cents
 from tallygate.operators.projection import compute_once
-from tallygate.operators.rules import Rule, split, tag
+from tallygate.operators.rules import REASONS, Rule, is_good, split, tag
 from tallygate.operators.sizing import spread
 from tallygate.schemas import MONEY, TEXT, Field, Layout
 
@@ -61,7 +61,8 @@ def violations(field: Field) -> dict[str, Column]:
     if field.required:
         found["null_required"] = value.isNull() if field.type == TEXT else is_missing(text)
     if field.width is not None:
-        found["too_long"] = F.length(value) > field.width
+        # Code points are counted only where there are enough bytes for too many of them.
+        found["too_long"] = (F.octet_length(value) > field.width) & (F.length(value) > field.width)
     if field.type == MONEY:
         found["numeric_overflow"] = overflows(value)
     return found
@@ -107,3 +108,20 @@ def fitting(rows: DataFrame, layout: Layout) -> DataFrame:
     """The text rows that fit the layout, as they would be stored."""
     fit, _ = split(check_fit(rows, layout))
     return as_stored(fit, layout)
+
+
+def for_staging(tagged: DataFrame, layout: Layout) -> DataFrame:
+    """Good and bad rows in one shape, so that a single pass can write both.
+
+    All are as they would be stored. A bad row also has its text and reasons in ``rejected``.
+    """
+    received = F.when(~is_good(), F.struct(*layout.names, REASONS))
+    return as_stored(tagged.withColumn("rejected", received), layout).drop(REASONS)
+
+
+def split_staged(staged: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Take ``for_staging`` rows apart: the good ones typed, the bad ones as tagged text."""
+    is_bad = F.col(f"rejected.{REASONS}").isNotNull()
+    others = staged.drop("rejected", *layout.names).columns
+    bad = staged.where(is_bad).select(*others, "rejected.*")
+    return staged.where(~is_bad).drop("rejected"), bad

@@ -22,6 +22,8 @@ BITS_PER_KEY = 6
 FEWEST_WORDS = 1024
 # The summary of this many keys takes 64 MB.
 MAX_BROADCAST_KEYS = 20_000_000
+# Summarising a key costs about as much as shuffling this many.
+SHUFFLES_PER_SUMMARY = 2
 
 
 @dataclass(frozen=True)
@@ -69,12 +71,12 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Drop, before a join shuffles them, nearly all rows whose key is not in ``others``.
 
     So a daily batch is checked against a vast table by scanning its keys, not by shuffling them.
-    If ``others`` has too many rows to broadcast a summary of, all rows are left to the join.
+    If ``others`` has too many rows for a summary to be broadcast or to pay, all rows are kept.
     """
     if fits_broadcast(rows):
         return rows
     capacity = others.count()
-    if capacity > MAX_BROADCAST_KEYS:
+    if capacity > MAX_BROADCAST_KEYS or rows.count() < SHUFFLES_PER_SUMMARY * capacity:
         return rows
     screen = KeyScreen.of(others, key, capacity)
     probed = KeyScreen(F.broadcast(screen.words), screen.word_count).probe(rows, key, "_possible")

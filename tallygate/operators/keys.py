@@ -46,13 +46,15 @@ def contested_keys(
     They are found from the key and ``order`` columns alone. ``key`` must not be null.
     """
     keys = rows.select(key.alias("_key"), order)
-    copies = keys.groupBy("_key").agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
-    if stored is None:
-        copies = copies.withColumn("_stored", F.lit(False))
-    else:
+    if stored is not None:
         known = possible_matches(stored.toDF("_key"), keys, "_key")
-        copies = copies.join(known.withColumn("_stored", F.lit(True)), "_key", "left")
-    return measured(copies.where((F.col("_copies") > 1) | F.col("_stored")))
+        keys = keys.unionByName(known, allowMissingColumns=True)
+    copies = keys.groupBy("_key").agg(
+        F.min(order).alias("_first"),
+        F.count(order).alias("_copies"),
+        F.bool_or(F.isnull(order)).alias("_stored"),
+    )
+    return measured(copies.where("_copies > 1 OR _copies = 1 AND _stored"))
 
 
 def mark_contested(rows: DataFrame, key: Column, order: str, contested: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallygate.operators.projection import compute_once
 from tallygate.operators.sizing import parallelism
 
 SLICE = "_slice"
@@ -144,4 +145,6 @@ def _assign_slices(
     for bit in reversed(range(most_cuts.bit_length())):
         reached = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_place")
         searching = searching.withColumn("_passed", passed + F.when(reached, 2**bit).otherwise(0))
-    return searching.select(*rows.columns, (F.col("_first_slice") + passed).alias(SLICE))
+    # A filter on the slice that was pushed through these steps would double in size at each.
+    found = compute_once(searching, **{SLICE: F.col("_first_slice") + passed})
+    return found.select(*rows.columns, SLICE)

@@ -16,3 +16,11 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def with_parameters(rows: DataFrame, /, **values: Column) -> DataFrame:
+    """Add values that change from run to run, such as the run time, as columns to refer to.
+
+    A plain literal is written into the generated code, which each run would then compile anew.
+    """
+    return compute_once(rows, **values)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,11 @@ class Rule:
         if not self.code or SEPARATOR in self.code:
             raise ValueError(f"a reason code must be non-empty and free of '{SEPARATOR}'")
 
+    @cached_property
+    def reason(self) -> Column:
+        """The code where the rule is broken, and null elsewhere."""
+        return F.when(self.broken, self.code)
+
 
 def required(code: str, *values: Column) -> Rule:
     """Broken, once, if any of the values is null."""
@@ -73,7 +78,7 @@ def max_age(moment: Column, now: Column, years: int) -> Rule:
 
 def reasons_for(rules: Iterable[Rule]) -> Column:
     """The codes of all broken rules, joined in rule order; empty text if there are none."""
-    return join_codes(*[F.when(rule.broken, rule.code) for rule in rules])
+    return join_codes(*[rule.reason for rule in rules])
 
 
 def combine_reasons(*reasons: Column) -> Column:

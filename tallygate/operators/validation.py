@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallygate.operators import rules
 from tallygate.operators.conform import damage_rules, layout_rules, parse, value_of
 from tallygate.operators.joins import lookup
 from tallygate.operators.keys import contested_keys, mark_contested
-from tallygate.operators.projection import compute_once
+from tallygate.operators.projection import compute_once, with_parameters
 from tallygate.operators.rules import REASONS, Rule
 from tallygate.schemas import TRANSACTION_TYPES, TRANSACTIONS
 
@@ -36,6 +37,7 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
+@cache
 def critical_fields_rule() -> Rule:
     """Broken if any critical field is missing. An unreadable field is not missing."""
     return rules.required("null_critical_field", *[read_text(F.col(n)) for n in CRITICAL_FIELDS])
@@ -65,6 +67,7 @@ def storage_rules() -> list[Rule]:
     return [rule for rule in layout_rules(TRANSACTIONS) if rule.code not in reported]
 
 
+@cache
 def duplicate_key() -> Column:
     """What two text rows share if one repeats the other. Missing ids all match each other."""
     return F.coalesce(read_text(F.col("transaction_id")), F.lit(""))
@@ -85,32 +88,37 @@ def validate(
     key = duplicate_key()
     stored_ids = None if stored is None else stored.select(TRANSACTIONS.key)
     contested = contested_keys(feed, key, "line_id", stored_ids)
-    later_rules = [*value_rules(now, limits), *storage_rules(), *damage_rules(feed), *extra_rules]
-    return _tag_all(feed, later_rules, key, contested)
+    timed = with_parameters(parse(feed, TRANSACTIONS), _now=now)
+    later_rules = [*_standard_rules(limits), *damage_rules(feed), *extra_rules]
+    return _tag_all(timed, later_rules, key, contested)
 
 
 def validate_each_day(feed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """``validate`` for all delivery days at once, each a batch of its own run that morning."""
     day = F.col("batch_date")
     key = F.concat_ws(" ", F.unix_date(day), duplicate_key())
-    later_rules = [*value_rules(scheduled_time_of(day), limits), *storage_rules()]
-    return _tag_all(feed, later_rules, key, contested_keys(feed, key, "line_id")).drop("is_stored")
+    timed = parse(feed, TRANSACTIONS).withColumn("_now", scheduled_time_of(day))
+    contested = contested_keys(feed, key, "line_id")
+    return _tag_all(timed, _standard_rules(limits), key, contested).drop("is_stored")
+
+
+@cache
+def _standard_rules(limits: Limits) -> tuple[Rule, ...]:
+    return *value_rules(F.col("_now"), limits), *storage_rules()
 
 
 def _tag_all(
-    feed: DataFrame, later_rules: list[Rule], key: Column, contested: DataFrame
+    parsed: DataFrame, later_rules: Sequence[Rule], key: Column, contested: DataFrame
 ) -> DataFrame:
     # The row rules run before the join, so that it carries only the columns the caller reads.
     judged = compute_once(
-        parse(feed, TRANSACTIONS),
-        _leading=rules.reasons_for([critical_fields_rule()]),
-        _trailing=rules.reasons_for(later_rules),
+        parsed, _leading=critical_fields_rule().reason, _trailing=rules.reasons_for(later_rules)
     )
     reasons = rules.combine_reasons(
         F.col("_leading"), F.when(F.col("is_repeat"), DUPLICATE_ID), F.col("_trailing")
     )
     marked = mark_contested(judged, key, "line_id", contested)
-    return marked.withColumn(REASONS, reasons).drop("_leading", "_trailing", "is_repeat")
+    return marked.withColumn(REASONS, reasons).drop("_now", "_leading", "_trailing", "is_repeat")
 
 
 def tag_unknown_accounts(tagged: DataFrame, accounts: DataFrame) -> DataFrame:

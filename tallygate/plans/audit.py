@@ -13,8 +13,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import scheduled_time, time_literal
+from tallygate.functions.times import scheduled_time
 from tallygate.plans.warehouse import Warehouse
+from tallygate.sources.small import small_table
 from tallygate.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -87,18 +88,19 @@ def note_for(rows_rejected: Column) -> Column:
 def log_attempt(runs: Table, attempt: Attempt, completed_at: datetime | None) -> None:
     """Append an attempt's audit row, numbered one above the highest so far."""
     run = attempt.run
-    row = runs.read().agg(
-        (F.zeroifnull(F.max("run_id")) + 1).alias("run_id"),
-        F.lit(run.job).alias("dag_id"),
-        F.lit(run.run_date.isoformat()).alias("run_date"),
-        F.lit(attempt.rows_ingested).alias("rows_ingested"),
-        F.lit(attempt.rows_rejected).alias("rows_rejected"),
-        F.lit(attempt.status).alias("status"),
-        time_literal(run.now).alias("started_at"),
-        time_literal(completed_at).alias("completed_at"),
-        F.lit(attempt.note).alias("quality_issues"),
-    )
-    runs.append(row, attempt.tag)
+    row = {
+        "run_id": (runs.highest() or 0) + 1,
+        "dag_id": run.job,
+        "run_date": run.run_date,
+        "rows_ingested": attempt.rows_ingested,
+        "rows_rejected": attempt.rows_rejected,
+        "status": attempt.status,
+        "started_at": run.now,
+        "completed_at": completed_at,
+        "quality_issues": attempt.note,
+    }
+    values = [row[name] for name in runs.schema.names]
+    runs.append(small_table(runs.spark, [values], runs.schema), attempt.tag)
     log.info("audited %s", attempt)
 
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygate.functions.times import time_literal
-from tallygate.operators.conform import as_stored, check_fit
+from tallygate.operators.conform import check_fit, for_staging, split_staged
 from tallygate.operators.keys import first_of_new_keys
 from tallygate.operators.merge import stamp_loaded
-from tallygate.operators.rules import REASONS, is_good
 from tallygate.plans.audit import Run
 from tallygate.plans.branches import run_branches
 from tallygate.plans.loads import load_quarantine
@@ -50,16 +48,13 @@ def _through_staging(
     warehouse: Warehouse, feed: DataFrame, run: Run, load: Callable[[DataFrame], Written]
 ) -> Written:
     """Parse the feed once, into the target's columns. An unfit row also keeps its text there."""
-    received = F.when(~is_good(), F.struct("line_id", *TRANSACTIONS.names, REASONS))
-    checked = check_fit(feed, TRANSACTIONS).withColumn("unfit", received)
-    typed = stamp_loaded(as_stored(checked, TRANSACTIONS), run.now)
+    typed = stamp_loaded(for_staging(check_fit(feed, TRANSACTIONS), TRANSACTIONS), run.now)
     with scratch_folder(warehouse.spark, "staging") as folder:
-        staged = materialize(typed.select(*warehouse.transactions.schema.names, "unfit"), folder)
-        fits = F.col("unfit.line_id").isNull()
-        unfit = staged.where(~fits).select("unfit.*")
+        staged = materialize(typed.select(*warehouse.transactions.schema.names, "rejected"), folder)
+        fit, unfit = split_staged(staged, TRANSACTIONS)
         written, _ = run_branches(
             warehouse.spark,
-            lambda: load(staged.where(fits).drop("unfit")),
+            lambda: load(fit),
             lambda: load_quarantine(warehouse.quarantine, unfit, run.run_id, time_literal(run.now)),
         )
     return written

@@ -33,27 +33,8 @@ class LoadReport:
 
 
 def high_water_mark(transactions: Table) -> datetime:
-    """The time of the latest stored transaction. Earlier months are not read."""
-    months = sorted(part.month for part in transactions.parts if part.month)
-    newest = transactions.in_months(months[-1:])
-    return merge.high_water(transactions.read(newest)).first()[0] if newest else merge.EMPTY_MARK
-
-
-def append_new(
-    transactions: Table,
-    good: DataFrame,
-    now: datetime,
-    mark: datetime | None,
-    tag: str | None = None,
-) -> Written:
-    """Append the good rows that are neither stored nor, if there is a mark, behind it.
-
-    They must have been validated against this table, which is what sets their ``is_stored``.
-    """
-    new = as_stored(good, TRANSACTIONS).where(~F.col("is_stored"))
-    if mark is not None:
-        new = new.where(merge.is_past(time_literal(mark)))
-    return transactions.append(merge.stamp_loaded(new, now), tag)
+    """The time of the latest stored transaction."""
+    return transactions.highest() or merge.EMPTY_MARK
 
 
 def load_transactions(
@@ -63,10 +44,11 @@ def load_transactions(
     mark = high_water_mark(transactions)
     if feed is None:
         return LoadReport(mark, loaded=0, skipped=0)
-    good, _ = split(validate(feed, time_literal(now), limits, stored=transactions.read()))
     offered = Observation()
-    written = append_new(transactions, good.observe(offered, F.count("*").alias("rows")), now, mark)
-    report = LoadReport(mark, written.row_count, offered.get["rows"] - written.row_count)
+    good = _good_rows(transactions, feed, now, limits).observe(offered, F.count("*").alias("rows"))
+    new = good.where(~F.col("is_stored") & merge.is_past(time_literal(mark)))
+    loaded = transactions.append(new).row_count
+    report = LoadReport(mark, loaded, skipped=offered.get["rows"] - loaded)
     log.info("%s", report)
     return report
 
@@ -75,11 +57,8 @@ def backfill(
     transactions: Table, feed: DataFrame, now: datetime, limits: Limits = DEFAULT_LIMITS
 ) -> Written:
     """Load the good, new rows that the mark skips into their own months. The mark stays."""
-    stored = transactions.read()
-    (latest,) = stored.agg(F.max("transaction_date")).first()
-    good, _ = split(validate(feed, time_literal(now), limits, stored=stored))
-    is_late = ~F.col("is_stored") & ~merge.is_past(time_literal(latest))
-    late = merge.with_month(merge.stamp_loaded(as_stored(good, TRANSACTIONS).where(is_late), now))
+    is_late = ~F.col("is_stored") & ~merge.is_past(time_literal(transactions.highest()))
+    late = merge.with_month(_good_rows(transactions, feed, now, limits).where(is_late))
     # Otherwise every task would write a small file into every month.
     written = transactions.stage(late.hint("rebalance", "month"), by_month=True)
     transactions.commit(written.parts)
@@ -87,6 +66,12 @@ def backfill(
     return written
 
 
+def _good_rows(transactions: Table, feed: DataFrame, now: datetime, limits: Limits) -> DataFrame:
+    """A feed's good rows as they would be stored, and whether the id of each ``is_stored``."""
+    good, _ = split(validate(feed, time_literal(now), limits, stored=transactions.read()))
+    return merge.stamp_loaded(as_stored(good, TRANSACTIONS), now)
+
+
 def as_entries(bad: DataFrame, run_id: str, now: Column) -> DataFrame:
     """Tagged rows as they are filed: reasons as a list, with the time and the run."""
     return bad.withColumns(
@@ -104,20 +89,14 @@ def load_quarantine(quarantine: Table, bad: DataFrame, run_id: str, now: Column)
     An entry's id is its ``line_id`` on top of the highest id so far. So ids follow arrival order
     without a sort, and none is used again after staff may have keyed in a fix for it.
     """
-    is_own = F.col("dag_run_id").eqNullSafe(run_id)
-    is_stray = is_own & F.col("line_id").isNull()
-    highest, has_strays = 0, False
-    if quarantine.parts:
-        highest, has_strays = quarantine.read().agg(F.max("entry_id"), F.bool_or(is_stray)).first()
-
-    numbered = bad.withColumn("entry_id", F.try_add("line_id", F.lit(highest or 0)))
+    numbered = bad.withColumn("entry_id", F.try_add("line_id", F.lit(quarantine.highest() or 0)))
     written = quarantine.stage(as_entries(numbered, run_id, now), run_id)
     add, drop = written.parts, quarantine.tagged(run_id)
-    if has_strays:
-        # Adopted data mixes runs, so this run's entries have to be taken out of it.
-        adopted = [part for part in quarantine.parts if part.tag is None]
-        add = [*quarantine.stage(quarantine.read(adopted).where(~is_own)).parts, *add]
-        drop = [*adopted, *drop]
+    # Adopted data mixes runs, so this run's entries may have to be taken out of it.
+    mixed, is_own = quarantine.tagged(None), F.col("dag_run_id").eqNullSafe(run_id)
+    if mixed and not quarantine.read(mixed).where(is_own).isEmpty():
+        add = [*quarantine.stage(quarantine.read(mixed).where(~is_own)).parts, *add]
+        drop = [*mixed, *drop]
     quarantine.commit(add, drop)
     log.info("quarantined %d rows under %s", written.row_count, run_id)
     return written

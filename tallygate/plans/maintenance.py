@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import time_literal
+from tallygate.functions.times import month_start, time_literal
 from tallygate.operators.conform import fitting
 from tallygate.operators.keys import last_per_key
 from tallygate.operators.merge import with_month
@@ -79,6 +79,18 @@ def compact(transactions: Table, months: Iterable[str] | None = None) -> None:
     transactions.commit(written.parts, parts)
 
 
+def monthly_layout(transactions: Table) -> DataFrame:
+    """Each month's rows, total, time span and number of files: where compaction would pay."""
+    rows = transactions.read().withColumn("file", F.col("_metadata.file_path"))
+    return rows.groupBy(month_start(F.col("transaction_date")).alias("month_start")).agg(
+        F.count("*").alias("row_count"),
+        F.sum("amount").alias("amount_total"),
+        F.min("transaction_date").alias("first_transaction"),
+        F.max("transaction_date").alias("last_transaction"),
+        F.count_distinct("file").alias("file_count"),
+    )
+
+
 def _control_totals(rows: DataFrame) -> Row:
     """The row count, the sum of amounts and a checksum of every column."""
     return rows.agg(

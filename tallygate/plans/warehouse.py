@@ -16,12 +16,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
-        self.transactions = self.table("transactions", schemas.TRANSACTIONS_TABLE)
+        self.transactions = self.table(
+            "transactions", schemas.TRANSACTIONS_TABLE, tracked="transaction_date"
+        )
         self.accounts = self.table("accounts", schemas.ACCOUNTS_TABLE)
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE_TABLE)
+        self.quarantine = self.table("quarantine", schemas.QUARANTINE_TABLE, tracked="entry_id")
         self.rejected_accounts = self.table("rejected_accounts", schemas.REJECTED_ACCOUNTS_TABLE)
         self.malformed_records = self.table("malformed_records", schemas.DELIVERED_LINES)
-        self.runs = self.table("runs", schemas.RUNS_TABLE)
+        self.runs = self.table("runs", schemas.RUNS_TABLE, tracked="run_id")
 
     @property
     def folder(self) -> str:
@@ -31,9 +33,9 @@ class Warehouse:
         """A path inside the warehouse folder."""
         return (self.location / name).path
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str, schema: StructType, tracked: str | None = None) -> Table:
         """A table of this warehouse, such as one that a job keeps for itself."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, tracked)
 
     def reopen(self) -> Warehouse:
         """The same warehouse, read afresh from disk."""

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tallygate import schemas
+from tallygate.operators.sizing import spread
 from tallygate.plans.audit import Run
+from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import ACCOUNTS, COUNT, DATE, TRANSACTIONS, schema
+from tallygate.sources.delimited import write_csv
 from tallygate.sources.profiles import PROFILES
 from tallygate.sources.workspace import new_folder
 
@@ -66,6 +70,16 @@ class Dataset:
             getattr(warehouse, name).adopt(self.path(_SNAPSHOTS[name]))
         return warehouse
 
+    def export_feeds(self) -> list[str]:
+        """Export the transaction and the account feed unchanged as CSV, and give both paths."""
+
+        def export(feed: str) -> str:
+            rows = spread(self[feed].drop("batch_date"), "line_id")
+            return write_csv(rows, new_folder(self.spark, feed)).path
+
+        feeds = ("transaction_feed", "account_feed")
+        return run_branches(self.spark, *[partial(export, feed) for feed in feeds])
+
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """The named columns, or all, with money as doubles. Up to here it is exact."""

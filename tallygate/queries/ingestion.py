@@ -1,26 +1,19 @@
-"""Whole ingestion runs, in good and in bad circumstances."""
+"""Whole ingestion runs."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import read_text
-from tallygate.operators.sizing import spread
-from tallygate.plans import drills
-from tallygate.plans.audit import Run
 from tallygate.plans.branch_deliveries import ingest_deliveries
-from tallygate.plans.branches import run_branches
-from tallygate.plans.ingest import delivered_on, delivery_days, ingest, ingest_days, ingest_files
-from tallygate.plans.warehouse import Warehouse
+from tallygate.plans.ingest import ingest, ingest_days, ingest_files
 from tallygate.queries.dataset import BATCH_RUN, Dataset, present
 from tallygate.schemas import COUNT, DATE, TEXT, TIME, schema
-from tallygate.sources.delimited import write_csv
 from tallygate.sources.small import small_table
-from tallygate.sources.workspace import new_folder
 
 _DAILY_RUNS = schema(
     batch_date=DATE,
@@ -37,7 +30,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run from two CSV files, as one row per record that it wrote to any table."""
     data = Dataset(spark, data_dir)
     sandbox = data.sandbox("transactions", "accounts", "quarantine", "runs")
-    ingest_files(spark, *_feeds_as_csv(data), sandbox.folder, BATCH_RUN)
+    ingest_files(spark, *data.export_feeds(), sandbox.folder, BATCH_RUN)
     warehouse = sandbox.reopen()
 
     def listed(rows: DataFrame, target: str, key: str, figure: Column, detail: Column) -> DataFrame:
@@ -50,7 +43,8 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     loaded, filed = warehouse.transactions.written(), warehouse.quarantine.written()
     filed = filed.where(F.col("dag_run_id") == BATCH_RUN.run_id)
-    upserted, logged = _upserted_accounts(warehouse), warehouse.runs.written()
+    upserted = warehouse.accounts.read().where(F.col("line_id").isNotNull())
+    logged = warehouse.runs.written()
     written = [
         listed(loaded, "transactions", "transaction_id", F.col("amount"), F.col("status")),
         listed(filed, "quarantine", "line_id", F.lit(None), read_text(F.col("transaction_id"))),
@@ -102,48 +96,6 @@ def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, outcomes)
 
 
-def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily runs of which the first is stopped mid-load and restarted: the final table by day."""
-    data = Dataset(spark, data_dir)
-    feed, sandbox = data["transaction_feed"], data.sandbox("transactions")
-    days = delivery_days(feed)
-    if days:
-        drills.stop_run_while_loading(sandbox, delivered_on(feed, days[0]), Run.scheduled(days[0]))
-    warehouse = sandbox.reopen()
-    ingest_days(warehouse, feed, None)
-    by_day = warehouse.transactions.read().groupBy(
-        F.col("transaction_date").cast(DATE).alias("transaction_day")
-    )
-    return present(
-        by_day.agg(
-            F.count("*").alias("row_count"),
-            F.count("line_id").alias("loaded_count"),
-            F.sum("amount").alias("amount_total"),
-        )
-    )
-
-
-def ingest_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run under each kind of failure: its audit row and the accounts that it still upserted."""
-    data = Dataset(spark, data_dir)
-    sources = _feeds_as_csv(data)
-
-    def drill(scenario: str) -> DataFrame:
-        sandbox = data.sandbox("transactions", "accounts")
-        drills.fail_run(scenario, sandbox, *sources, BATCH_RUN)
-        warehouse = sandbox.reopen()
-        return warehouse.runs.read().select(
-            F.lit(scenario).alias("scenario"),
-            "status",
-            "rows_ingested",
-            "rows_rejected",
-            _size(_upserted_accounts(warehouse)).alias("accounts_upserted"),
-        )
-
-    outcomes = run_branches(spark, *[partial(drill, scenario) for scenario in drills.SCENARIOS])
-    return reduce(DataFrame.union, outcomes)
-
-
 def log_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after one more run."""
     data = Dataset(spark, data_dir)
@@ -162,20 +114,5 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [counts], schema(**dict.fromkeys(names, COUNT)))
 
 
-def _feeds_as_csv(data: Dataset) -> list[str]:
-    """The paths of the transaction and the account feed, written out as source files."""
-
-    def export(feed: str) -> str:
-        rows = spread(data[feed].drop("batch_date"), "line_id")
-        return write_csv(rows, new_folder(data.spark, feed)).path
-
-    feeds = ("transaction_feed", "account_feed")
-    return run_branches(data.spark, *[partial(export, feed) for feed in feeds])
-
-
-def _upserted_accounts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.accounts.read().where(F.col("line_id").isNotNull())
-
-
 def _size(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()

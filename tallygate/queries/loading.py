@@ -1,8 +1,8 @@
-"""The loads of a run, each on its own, and the jobs that repair or tidy the table."""
+"""The loads of a run, each on its own, and the jobs that repair the table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import read_text
@@ -11,13 +11,11 @@ from tallygate.functions.times import month_start, time_literal
 from tallygate.operators import merge
 from tallygate.operators.conform import as_stored, fitting, parse
 from tallygate.operators.rules import REASONS, split
-from tallygate.operators.sizing import parallelism
 from tallygate.operators.validation import validate
 from tallygate.plans import bulk, loads, maintenance, replay
 from tallygate.queries.dataset import AS_OF, BATCH_RUN, Dataset, present
-from tallygate.schemas import DATE, TRANSACTIONS
+from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.database import DatabaseTable, private_database
-from tallygate.sources.table import Table
 from tallygate.sources.workspace import materialize
 
 _IDENTITY = ("transaction_id", "account_id", "transaction_date", "amount")
@@ -85,7 +83,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("transactions")
     bulk.full_refresh(warehouse, data["transaction_feed"], BATCH_RUN)
-    months = warehouse.transactions.read().groupBy(_month())
+    month = month_start(F.col("transaction_date")).alias("month_start")
+    months = warehouse.transactions.read().groupBy(month)
     return present(
         months.agg(
             F.count("*").alias("row_count"),
@@ -118,25 +117,6 @@ def merge_pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(were_pending, "transaction_id", "amount", "status", "loaded_at", "decided_by")
 
 
-def compact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's rows and files, after a table of daily files was compacted."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.sandbox()
-    table = warehouse.transactions
-    _adopt_by_load_day(table, data["stored_transactions"], warehouse.path("daily_files"))
-    maintenance.compact(table)
-    months = table.read().withColumn("file", F.col("_metadata.file_path")).groupBy(_month())
-    return present(
-        months.agg(
-            F.count("*").alias("row_count"),
-            F.sum("amount").alias("amount_total"),
-            F.min("transaction_date").alias("first_transaction"),
-            F.max("transaction_date").alias("last_transaction"),
-            F.count_distinct("file").alias("file_count"),
-        )
-    )
-
-
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the time after which the next incremental load takes transactions."""
     return merge.high_water(Dataset(spark, data_dir)["stored_transactions"])
@@ -171,15 +151,3 @@ def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = merge.stamp_loaded(good.select("line_id"), AS_OF)
     filed = loads.as_entries(bad.select("line_id", REASONS), BATCH_RUN.run_id, now).drop(REASONS)
     return loaded.unionByName(filed, allowMissingColumns=True)
-
-
-def _month() -> Column:
-    return month_start(F.col("transaction_date")).alias("month_start")
-
-
-def _adopt_by_load_day(table: Table, rows: DataFrame, folder: str) -> None:
-    """Give a table its rows as daily appends leave them: in separate files for each load day."""
-    dated = rows.withColumn("load_day", F.col("loaded_at").cast(DATE))
-    spread = dated.repartitionByRange(parallelism(table.spark), "load_day", TRANSACTIONS.key)
-    spread.write.partitionBy("load_day").parquet(folder)
-    table.adopt(folder)

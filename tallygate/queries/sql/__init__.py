@@ -14,9 +14,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _STEP = re.compile(r"(\w+)(?: as (\w+))?")
 
 
-def statements() -> dict[str, str]:
-    """Each query's statement by the query's name, complete with the shared steps that it uses."""
-    scripts = sorted(files(__name__).iterdir(), key=lambda script: script.name)
+def statements(package: str = __name__) -> dict[str, str]:
+    """Each statement of a package by its query's name, complete with the steps that it uses."""
+    scripts = sorted(files(package).iterdir(), key=lambda script: script.name)
     return {
         script.name.removesuffix(".sql"): complete(script.read_text(encoding="utf-8"))
         for script in scripts

@@ -48,9 +48,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("header_id"), F.count("*").alias("line_count")
     )
     # Fetching the header by its id spares the aggregate a sort of all the text.
-    first_lines = lines.select(F.col("line_id").alias("header_id"), "line")
-    names = F.transform(_split(F.col("line")), _undouble)
-    return first_lines.join(measured(files), "header_id").withColumn("names", names).drop("line")
+    numbered = lines.select(F.col("line_id").alias("header_id"), "line")
+    headers = lookup(numbered, measured(files), ["header_id"], "inner", spread_by="header_id")
+    return headers.withColumn("names", F.transform(_split(F.col("line")), _undouble)).drop("line")
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:

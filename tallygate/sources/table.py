@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygate.schemas import TEXT, TIME
 from tallygate.sources.files import Location
-from tallygate.sources.workspace import write_counted
+from tallygate.sources.workspace import write_observed
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -28,12 +30,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. ``tag`` names the run or batch that wrote it."""
+    """One folder of a table.
+
+    ``tag`` names the run or batch that wrote it, and ``highest`` is the greatest value of the
+    table's tracked column in that write, as text.
+    """
 
     path: str
     tag: str | None = None
     month: str | None = None
     adopted: bool = False
+    highest: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,12 +57,18 @@ def part_folder() -> Column:
 
 
 class Table:
-    """A table as it was when first used through this object, plus the changes made through it."""
+    """A table as it was when first used through this object, plus the changes made through it.
+
+    ``tracked`` may name a time or whole-number column whose greatest value every write notes.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, tracked: str | None = None
+    ) -> None:
         self.spark = spark
         self.location = Location(spark, folder)
         self.schema = schema
+        self.tracked = tracked
 
     @cached_property
     def _state(self) -> tuple[int, list[Part]]:
@@ -70,8 +83,13 @@ class Table:
     def parts(self) -> list[Part]:
         return list(self._state[1])
 
-    def tagged(self, tag: str) -> list[Part]:
-        """The parts that were written under a tag."""
+    def highest(self) -> datetime | int | None:
+        """The greatest value of the tracked column, known without reading a row."""
+        read = datetime.fromisoformat if self.schema[self.tracked].dataType == TIME else int
+        return max((read(part.highest) for part in self.parts if part.highest), default=None)
+
+    def tagged(self, tag: str | None) -> list[Part]:
+        """The parts that were written under a tag, or under none."""
         return [part for part in self.parts if part.tag == tag]
 
     def in_months(self, months: Iterable[str]) -> list[Part]:
@@ -102,15 +120,19 @@ class Table:
 
         ``by_month`` makes a part for each value of the rows' extra column ``month``.
         """
-        folder = f"data/{uuid4().hex}"
-        target = self.location / folder
+        folder = _new_part_path()
+        target, months = self.location / folder, ["month"] if by_month else []
         columns = [f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema]
+        figures = {"rows": F.count("*"), "highest": self._highest()}
+        seen = write_observed(rows.selectExpr(*columns, *months), target.path, *months, **figures)
+        whole = Part(folder, tag, highest=seen["highest"])
         if not by_month:
-            count = write_counted(rows.selectExpr(*columns), target.path)
-            return Written([Part(folder, tag)], count)
-        count = write_counted(rows.selectExpr(*columns, "month"), target.path, "month")
-        parts = [Part(f"{folder}/{n}", tag, n.removeprefix("month=")) for n in target.names()]
-        return Written(parts, count)
+            return Written([whole], seen["rows"])
+        parts = [
+            replace(whole, path=f"{folder}/{name}", month=name.removeprefix("month="))
+            for name in target.names()
+        ]
+        return Written(parts, seen["rows"])
 
     def commit(self, add: Iterable[Part], drop: Iterable[Part] = ()) -> None:
         """Add and drop parts in one step. Dropped parts stay on disk for running readers."""
@@ -131,7 +153,16 @@ class Table:
         source = Location(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(path)
-        self.commit([Part(source.full_path(), adopted=True)])
+        part = Part(source.full_path(), adopted=True)
+        if self.tracked:
+            part = replace(part, highest=self.read([part]).agg(self._highest()).first()[0])
+        self.commit([part])
+
+    def move_in(self, folder: Location, tag: str, highest: str | None) -> None:
+        """Add a finished Parquet folder on the table's file system, by renaming it."""
+        part = Part(_new_part_path(), tag, highest=highest)
+        folder.publish_as(self.location / part.path)
+        self.commit([part])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows."""
@@ -156,3 +187,10 @@ class Table:
         used = {part.path.split("/")[1] for part in self.parts if not part.adopted}
         data = self.location / "data"
         return [(data / name).path for name in data.names() if name not in used]
+
+    def _highest(self) -> Column:
+        return F.max(self.tracked or F.lit(None)).cast(TEXT)
+
+
+def _new_part_path() -> str:
+    return f"data/{uuid4().hex}"

@@ -46,15 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused path in the shared folder, or in another that all executors reach."""
+    return f"{(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
     """A new folder for the length of a block, removed with all that the block put in it."""
-    folder = Location(spark, new_folder(spark, purpose))
+    folder = Location(spark, new_folder(spark, purpose, within))
     try:
         yield folder.path
     finally:

@@ -7,7 +7,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallygate.plans import drills
 from tallygate.plans.audit import Run
 from tallygate.plans.branch_deliveries import ingest_deliveries
 from tallygate.plans.branches import run_branches
@@ -78,8 +77,14 @@ def test_a_clean_or_empty_batch_is_a_plain_success(spark, warehouse):
     ],
 )
 def test_a_failure_is_audited_and_spares_other_loads(warehouse, sources, scenario, logged, left):
-    error = drills.fail_run(scenario, warehouse, *sources, RUN)
-    assert isinstance(error, MissingSourceError) == (scenario == "missing_file")
+    if scenario == "missing_file":
+        sources[1] = warehouse.path("never-delivered/accounts.csv")
+    else:
+        tables = {"accounts_error": warehouse.accounts, "load_error": warehouse.transactions}
+        (tables[scenario].location / "data").create_text("in the way of the table's data")
+    with pytest.raises(Exception, match="accounts.csv|/data") as raised:
+        ingest_files(warehouse.spark, *sources, warehouse.folder, RUN)
+    assert isinstance(raised.value, MissingSourceError) == (scenario == "missing_file")
     assert audit(warehouse) == [logged]
     assert sizes(warehouse) == left
 
@@ -89,7 +94,7 @@ def test_tasks_that_fail_mid_write_leave_no_rows(spark, warehouse, batch):
     doomed = batch.repartition(4).withColumn("description", crash.otherwise(F.col("description")))
     with pytest.raises(Exception, match="disk lost"):
         ingest(warehouse, doomed, account_feed(spark, account("A1")), RUN)
-    # Both writes of the transaction feed read the failing row; the accounts load does not.
+    # Only the accounts load does not depend on the failing row.
     assert sizes(warehouse) == [0, 0, 1]
     ingest(warehouse.reopen(), batch, None, RUN)
     assert audit(warehouse) == [("FAILED", 0, 0), (QUARANTINED, 20, 2)]
@@ -97,7 +102,15 @@ def test_tasks_that_fail_mid_write_leave_no_rows(spark, warehouse, batch):
 
 
 def test_a_restart_after_a_kill_loses_and_doubles_nothing(spark, warehouse, batch):
-    drills.stop_run_while_loading(warehouse, batch, RUN)
+    table = warehouse.transactions
+
+    def killed_halfway(folder, tag, _highest):
+        table.stage(spark.read.parquet(folder.path).where("line_id > 10"), tag)
+        raise SystemExit
+
+    table.move_in = killed_halfway
+    with pytest.raises(SystemExit):
+        ingest(warehouse, batch, None, RUN)
     (abandoned,) = warehouse.reopen().transactions.unused_folders()
     assert 0 < spark.read.parquet(abandoned).count() < 20
     assert audit(warehouse) == [] and sizes(warehouse) == [0, 2, 0]

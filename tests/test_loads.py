@@ -13,7 +13,6 @@ from tallygate.operators.rules import split
 from tallygate.operators.validation import validate
 from tallygate.plans import bulk, loads, maintenance
 from tallygate.plans.replay import replay_quarantine
-from tallygate.queries import loading
 from tallygate.queries.dataset import Dataset
 from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS_TABLE
 from tallygate.sources.files import Location
@@ -21,7 +20,7 @@ from tallygate.sources.small import small_table
 from tallygate.sources.table import Table
 from tallygate.sources.workspace import shared_folder
 from tests.rows import NOW, RUN, account, account_feed, by_key, column, transaction_feed, txn
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import assert_same_rows, tuples
 
 EARLIER = datetime(2024, 1, 15)
 MARK = datetime(2024, 1, 10)
@@ -217,12 +216,3 @@ def test_compaction_keeps_the_old_files_if_a_value_went_wrong(warehouse, table,
     with pytest.raises(maintenance.CompactionError):
         maintenance.compact(table)
     assert warehouse.reopen().transactions.parts == before
-
-
-def test_daily_files_become_one_file_a_month(spark, usual_data):
-    months = """
-        SELECT date_trunc('month', transaction_date)::DATE, count(*), sum(amount)::DOUBLE,
-               min(transaction_date), max(transaction_date), 1
-        FROM stored_transactions GROUP BY 1
-    """
-    assert_same_rows(loading.compact_transactions(spark, usual_data), sql_rows(months, usual_data))
