@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,9 +26,11 @@ from tallygate.sources.profiles import listed_profiles
 from tallygate.sources.workspace import materialize, scratch_folder, write_counted
 
 SMOOTHING = 0.5
+# Log-likelihoods are whole millionths, so that their sum does not depend on the order of its terms.
+_WEIGHT_UNITS = 1_000_000
 
 CATEGORY, MERCHANT = "merchant_category", "merchant_name"
-PREDICTION = ["line_id", "predicted_category", "confidence"]
+PREDICTION = ["predicted_category", "confidence"]
 
 _MERCHANTS = schema(merchant_name=TEXT, predicted_category=TEXT, confidence=DoubleType())
 _FEATURES = schema(feature=TEXT, counts=ArrayType(COUNT))
@@ -87,45 +90,54 @@ class CategoryModel:
             summary["vocabulary"],
         )
 
-    def predict(self, feed: DataFrame) -> DataFrame:
-        """A category and a confidence for every text row. The row's own category is not read."""
-        rows = feed.drop(CATEGORY)
-        by_merchant = lookup(rows, self.merchants, [MERCHANT], spread_by="line_id")
+    def predict(self, feed: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+        """A category and a confidence for every text row, beside the columns named in ``keep``.
+
+        Those must include ``line_id``. The row's own category has no part in the prediction.
+        """
+        by_merchant = lookup(feed, self.merchants, [MERCHANT], spread_by="line_id")
         if not self.labels:
-            return by_merchant.select(*PREDICTION)
+            return by_merchant.select(*keep, *PREDICTION)
         is_known = F.col("predicted_category").isNotNull()
-        guessed = self._naive_bayes(by_merchant.where(~is_known))
-        return by_merchant.where(is_known).select(*PREDICTION).union(guessed)
+        guessed = self._naive_bayes(by_merchant.where(~is_known), keep)
+        return by_merchant.where(is_known).select(*keep, *PREDICTION).union(guessed)
 
-    def accuracy(self, feed: DataFrame, predictions: DataFrame) -> float | None:
-        """The share of right predictions among the rows that name a known category themselves."""
-        labelled = feed.where(F.col(CATEGORY).isin([label.name for label in self.labels]))
-        is_right = (F.col(CATEGORY) == F.col("predicted_category")).cast("int")
-        return labelled.join(predictions, "line_id").agg(F.avg(is_right)).first()[0]
+    def accuracy(self) -> Column:
+        """Over predictions that kept the row's category: the share right where that is a label."""
+        is_labelled = F.col(CATEGORY).isin([label.name for label in self.labels])
+        is_right = F.col(CATEGORY) == F.col("predicted_category")
+        return F.avg(F.when(is_labelled, is_right.cast("int")))
 
-    def _naive_bayes(self, rows: DataFrame) -> DataFrame:
+    def _naive_bayes(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         text = F.concat_ws(" ", read_text(F.col(MERCHANT)), read_text(F.col("description")))
         features = _features(text, _amount_band(read_money(F.col("amount"))))
-        exploded = rows.select("line_id", F.explode(features).alias("feature"))
-
-        def log_posterior(index: int, label: Label) -> Column:
-            mass = label.features + SMOOTHING * self.vocabulary
-            likelihood = (F.get("counts", index) + SMOOTHING) / mass
-            return math.log(label.rows) + F.zeroifnull(F.sum(_fixed_point_log(likelihood)))
-
-        scores = F.array(*[log_posterior(*numbered) for numbered in enumerate(self.labels)])
+        exploded = rows.select(*keep, F.explode(features).alias("feature"))
+        scores = [
+            math.log(label.rows) + F.zeroifnull(F.sum(F.get("weights", index))) / _WEIGHT_UNITS
+            for index, label in enumerate(self.labels)
+        ]
         best, names = F.col("best"), F.lit([label.name for label in self.labels])
         winner = F.element_at(names, F.array_position("scores", best).cast("int"))
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         return (
-            lookup(exploded, self.features, ["feature"], spread_by="line_id")
-            .groupBy("line_id")
-            .agg(scores.alias("scores"))
+            lookup(exploded, self._weights(), ["feature"], spread_by="line_id")
+            .groupBy(*keep)
+            .agg(F.array(*scores).alias("scores"))
             .withColumn("best", F.array_max("scores"))
-            .select("line_id", winner, 1 / odds)
-            .toDF(*PREDICTION)
+            .select(*keep, winner, 1 / odds)
+            .toDF(*keep, *PREDICTION)
         )
 
+    def _weights(self) -> DataFrame:
+        """Each feature's log-likelihood under each label."""
+
+        def weight(count: Column, mass: Column) -> Column:
+            return F.rint(_WEIGHT_UNITS * F.log((count + SMOOTHING) / mass)).cast(COUNT)
+
+        masses = F.lit([label.features + SMOOTHING * self.vocabulary for label in self.labels])
+        weights = F.zip_with("counts", masses, weight)
+        return self.features.select("feature", weights.alias("weights"))
+
 
 def _commonest_categories(counted: DataFrame, label_count: int) -> DataFrame:
     """Each merchant's commonest category, ties going to the first, and its smoothed share."""
@@ -149,11 +161,6 @@ def _feature_counts(described: DataFrame, labels: list[Label]) -> DataFrame:
     )
 
 
-def _fixed_point_log(value: Column) -> Column:
-    """A logarithm as a decimal, so that a sum of them does not depend on the order of its terms."""
-    return F.log(value).cast("decimal(8,5)")
-
-
 def _amount_band(amount: Column) -> Column:
     """Half-octave bands of an amount's size."""
     return F.floor(2 * F.log2(F.abs(amount.cast("double")) + 1))

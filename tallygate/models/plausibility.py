@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.parsing import MISSING_LABEL
 from tallygate.operators.joins import lookup
+from tallygate.operators.projection import compute_once
 from tallygate.plans.branches import run_branches
 from tallygate.sources.workspace import materialize
 
@@ -29,6 +30,8 @@ LEAST_SPREAD = 0.25
 IMPLAUSIBLE_SCORE = 10.0
 # History beyond this many deviations is pulled in, so that past outliers excuse no new ones.
 WINSOR_DEVIATIONS = 4
+# But if this share of an account's history lies beyond, and several rows, it is that account's way.
+HABITUAL_SHARE, HABITUAL_ROWS = 0.25, 3
 
 CATEGORY = "merchant_category"
 _HABIT = [CATEGORY, "channel", "transaction_type"]
@@ -61,12 +64,10 @@ class PlausibilityModel:
             transactions.sparkSession,
             *[partial(materialize, rows, f"{folder}/{name}") for name, rows in summaries.items()],
         )
-        centre, reach = F.col("wide.centre"), WINSOR_DEVIATIONS * _deviation(F.col("wide"))
-        tamed = F.greatest(F.least("size", centre + reach), centre - reach)
         accounts = (
             lookup(history, categories, [CATEGORY], spread_by="transaction_id", matches="wide.rows")
             .groupBy(*_HOLDER)
-            .agg(_summary(F.count("*"), F.avg(tamed), F.var_pop(tamed)).alias("own"))
+            .agg(_own_summary().alias("own"))
         )
         return cls(bank, categories, habits, materialize(accounts, f"{folder}/accounts"))
 
@@ -77,33 +78,42 @@ class PlausibilityModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score typed transactions that have a ``line_id``. Without any history all score 0."""
+        with_bank = self.categories.withColumn("bank", self.bank.scalar())
+        categories = with_bank.select(CATEGORY, _blend(F.col("wide"), F.col("bank")).alias("wide"))
         joined = _described(rows)
         for table, on, matches in [
             (self.accounts, _HOLDER, None),
-            (self.categories, [CATEGORY], "wide.rows"),
+            (categories, [CATEGORY], "wide.rows"),
             (self.habits, _HABIT, "count"),
         ]:
             joined = lookup(joined, table, on, spread_by="line_id", matches=matches)
-        blended = (
-            joined.withColumn("bank", self.bank.scalar())
-            .withColumn("wide", _blend(F.col("wide"), F.col("bank")))
-            .withColumn("usual", _blend(F.col("own"), F.col("wide")))
+        unseen = self.bank.select(F.col("bank").withField("rows", F.lit(0).cast("long"))).scalar()
+        blended = compute_once(
+            joined.withColumn("wide", F.coalesce("wide", unseen)),
+            usual=_blend(F.col("own"), F.col("wide")),
+            habit_share=(F.zeroifnull("count") + 1) / (F.col("wide.rows") + 1),
         )
-        deviations = (F.col("size") - F.col("usual.centre")) / _deviation(F.col("usual"))
-        habit_share = (F.zeroifnull("count") + 1) / (F.col("wide.rows") + 1)
-        by_amount = F.greatest(deviations, F.lit(0.0)) ** 2 / 2
-        by_habit = F.log(1 / habit_share)
+        centre = F.col("usual.centre")
+        deviations = (F.col("size") - centre) / _deviation(F.col("usual"))
+        excess = F.greatest(deviations, F.lit(0.0))
+        scored = compute_once(
+            blended,
+            amount_deviations=deviations,
+            by_amount=excess * excess / 2,
+            by_habit=F.log(1 / F.col("habit_share")),
+        )
+        by_amount, by_habit = F.col("by_amount"), F.col("by_habit")
         is_implausible = by_amount + by_habit >= IMPLAUSIBLE_SCORE
         cause = F.when(by_amount >= by_habit, "amount").otherwise("channel_or_type")
-        return blended.select(
+        return scored.select(
             "line_id",
             "transaction_id",
             *_HOLDER,
             "amount",
             F.col("usual.rows").alias("history_count"),
-            (F.col("usual.centre") ** 3).alias("usual_amount"),
-            deviations.alias("amount_deviations"),
-            habit_share.alias("habit_share"),
+            (centre * centre * centre).alias("usual_amount"),
+            "amount_deviations",
+            "habit_share",
             (by_amount + by_habit).alias("score"),
             is_implausible.alias("is_implausible"),
             F.when(is_implausible, cause).alias("main_cause"),
@@ -119,6 +129,16 @@ def _summary(rows: Column, centre: Column, variance: Column) -> Column:
     return F.struct(rows.alias("rows"), centre.alias("centre"), variance.alias("variance"))
 
 
+def _own_summary() -> Column:
+    """An account's amounts in a category, its outliers pulled in unless they are habitual."""
+    size, rows = F.col("size"), F.count("*")
+    centre, reach = F.col("wide.centre"), WINSOR_DEVIATIONS * _deviation(F.col("wide"))
+    tamed = F.greatest(F.least(size, centre + reach), centre - reach)
+    needed = F.greatest(HABITUAL_SHARE * rows, F.lit(HABITUAL_ROWS))
+    as_paid, pulled_in = (_summary(rows, F.avg(sizes), F.var_pop(sizes)) for sizes in (size, tamed))
+    return F.when(F.count_if(tamed != size) >= needed, as_paid).otherwise(pulled_in)
+
+
 def _deviation(summary: Column) -> Column:
     return F.greatest(F.sqrt(summary["variance"]), F.lit(LEAST_SPREAD))
 

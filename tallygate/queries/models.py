@@ -15,7 +15,7 @@ from tallygate.operators.rules import split
 from tallygate.operators.validation import validate
 from tallygate.queries.dataset import AS_OF, Dataset, present
 from tallygate.schemas import TRANSACTIONS
-from tallygate.sources.workspace import materialize, new_folder
+from tallygate.sources.workspace import materialize_observed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +24,10 @@ def predict_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every feed row from a saved model, whose accuracy on the feed is logged."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "category-model")
     model = CategoryModel.train(data["stored_transactions"], data["merchant_profiles"], folder)
-    feed = data["transaction_feed"]
-    predictions = materialize(model.predict(feed))
-    log.info("accuracy on the labelled feed rows: %s", model.accuracy(feed, predictions))
-    return predictions
+    predicted = model.predict(data["transaction_feed"], keep=["line_id", "merchant_category"])
+    predictions, seen = materialize_observed(predicted, accuracy=model.accuracy())
+    log.info("accuracy on the labelled feed rows: %s", seen["accuracy"])
+    return predictions.drop("merchant_category")
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

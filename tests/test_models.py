@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, sql_rows, table_rows, tuples
 
 
 @pytest.mark.parametrize("data", ["usual_data", "larger_data"])
-def test_categories_beat_each_merchants_commonest(spark, request, data):
+def test_categories_beat_each_merchants_commonest(spark, request, caplog, data):
     folder = request.getfixturevalue(data)
     labels = {profile["merchant_category"] for profile in table_rows(folder, "merchant_profiles")}
     votes, overall = defaultdict(Counter), Counter()
@@ -38,7 +38,8 @@ def test_categories_beat_each_merchants_commonest(spark, request, data):
         return min(counts, key=lambda label: (-counts[label], label))
 
     feed = table_rows(folder, "transaction_feed")
-    result = models.predict_merchant_category(spark, folder)
+    with caplog.at_level("INFO", models.__name__):
+        result = models.predict_merchant_category(spark, folder)
     predicted = by_key(result, "line_id", "predicted_category", "confidence")
     assert set(predicted) == {row["line_id"] for row in feed}
     assert all(label in overall and 0 <= sure <= 1 for label, sure in predicted.values())
@@ -46,15 +47,18 @@ def test_categories_beat_each_merchants_commonest(spark, request, data):
     accuracy = mean(predicted[row["line_id"]][0] == row["merchant_category"] for row in labelled)
     baseline = mean(commonest(row["merchant_name"]) == row["merchant_category"] for row in labelled)
     assert accuracy > max(baseline, 0.9)
+    assert caplog.records[-1].args == pytest.approx((accuracy,))
 
 
 def test_predictions_ignore_the_rows_own_category_and_its_place(spark, awkward_data, tmp_path):
     data = Dataset(spark, awkward_data)
-    model = CategoryModel.train(data["stored_transactions"], data["merchant_profiles"], str(tmp_path))
-    feed = data["transaction_feed"]
+    history, feed = data["stored_transactions"], data["transaction_feed"]
+    model = CategoryModel.train(history, data["merchant_profiles"], str(tmp_path))
     predictions = tuples(model.predict(feed))
     assert len(predictions) == feed.count()
-    assert {label for _, label, _ in predictions} <= {"Food", "Salary", "Fares"}
+    # The stored categories that have a profile, whatever its weight.
+    assert [label.name for label in model.labels] == ["Fares", "Food", "Salary", "Unweighted"]
+    assert {label for _, label, _ in predictions} <= {label.name for label in model.labels}
     relabelled = feed.withColumn("merchant_category", F.lit("Food")).repartition(5)
     assert_same_rows(CategoryModel.load(spark, str(tmp_path)).predict(relabelled), predictions)
 
@@ -71,7 +75,8 @@ def test_without_training_rows_predictions_are_null(spark, empty_data, tmp_path)
 )
 def test_forecasts_against_the_weekday_mean(spark, request, data, factor):
     folder = request.getfixturevalue(data)
-    counts = Counter(sql_rows("SELECT channel, transaction_date::DATE FROM stored_transactions", folder))
+    channel_days = "SELECT channel, transaction_date::DATE FROM stored_transactions"
+    counts = Counter(sql_rows(channel_days, folder))
     last = max(day for _, day in counts)
     past = [last - timedelta(days) for days in range(14, 42)]
     forecasts = tuples(models.forecast_daily_volume(spark, folder))
@@ -101,7 +106,8 @@ def test_a_short_day_stands_out_and_changes_no_forecast(spark, largest_data):
 
 
 def test_planted_oddities_are_flagged_and_ordinary_rows_are_not(spark, tmp_path):
-    accounts, profiles = synthesis.synthesize_accounts(spark, 300, NOW.date()), standard_profiles(spark)
+    accounts = synthesis.synthesize_accounts(spark, 300, NOW.date())
+    profiles = standard_profiles(spark)
     history, later = (
         materialize(synthesis.synthesize_transactions(accounts, profiles, months, NOW.date(), seed))
         for seed, months in [(1, 6), (2, 1)]
@@ -125,18 +131,22 @@ def test_an_amount_is_judged_by_its_own_accounts_history(spark, either_scale, tm
 
     modest = [payment(f"modest {n % 10}", 20 + n % 30) for n in range(500)]
     lavish = [payment("lavish", 4000 + 20 * n) for n in range(100)]
-    history = fitting(transaction_feed(spark, *modest, *lavish), TRANSACTIONS)
-    incoming = transaction_feed(spark, *[payment(a, 5000) for a in ("lavish", "modest 1", "new")])
+    one_off = payment("modest 2", 5000)
+    history = fitting(transaction_feed(spark, *modest, *lavish, one_off), TRANSACTIONS)
+    payers = ("lavish", "modest 1", "modest 2", "new")
+    incoming = transaction_feed(spark, *[payment(payer, 5000) for payer in payers])
     scored = PlausibilityModel.train(history, str(tmp_path)).score(fitting(incoming, TRANSACTIONS))
     assert by_key(scored, "account_id", "history_count", "main_cause") == {
         "lavish": (100, None),
         "modest 1": (50, "amount"),
+        "modest 2": (51, "amount"),
         "new": (0, "amount"),
     }
 
 
 def test_without_history_nothing_is_implausible(spark, empty_data, tmp_path):
-    model = PlausibilityModel.train(Dataset(spark, empty_data)["stored_transactions"], str(tmp_path))
+    history = Dataset(spark, empty_data)["stored_transactions"]
+    model = PlausibilityModel.train(history, str(tmp_path))
     scored = model.score(fitting(transaction_feed(spark, txn("T1")), TRANSACTIONS))
     assert by_key(scored, "line_id", "score", "is_implausible") == {1: (0.0, False)}
 
