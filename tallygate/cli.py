@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
-from tallygate.plans import bulk, loads, maintenance, synthesis
+from tallygate.plans import branch_deliveries, bulk, loads, maintenance, synthesis
 from tallygate.plans.audit import Run
 from tallygate.plans.ingest import Policy, ingest_files
 from tallygate.plans.replay import replay_quarantine
@@ -19,9 +19,9 @@ from tallygate.queries.catalogue import catalogue
 from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS
 from tallygate.session import build_session
 from tallygate.sources import delimited
-from tallygate.sources.manifest import require_sources
+from tallygate.sources.manifest import delivery_manifest, read_deliveries, require_sources
 from tallygate.sources.profiles import standard_profiles
-from tallygate.sources.workspace import scratch_folder
+from tallygate.sources.workspace import materialize, temporary_results
 from tallygate.streaming.landing import Landing
 from tallygate.streaming.loading import ingest_new_csv_files
 
@@ -53,6 +53,19 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def ingest_deliveries(spark: SparkSession, options: Namespace) -> None:
+    """Ingest one folder per branch, each file by its own header, and account for every record."""
+    absent = delivery_manifest(spark, options.deliveries).where("error IS NOT NULL")
+    for (error,) in absent.select("error").toLocalIterator():
+        print(f"refused: {error}")
+    lines = materialize(read_deliveries(spark, options.deliveries))
+    outcomes = branch_deliveries.ingest_deliveries(
+        Warehouse(spark, options.warehouse), lines, _run(options), _policy(options)
+    )
+    counts = sorted(outcomes.groupBy("outcome").count().collect())
+    print(", ".join(f"{count} {outcome}" for outcome, count in counts))
+
+
 def ingest_new(spark: SparkSession, options: Namespace) -> None:
     """Ingest the CSV files that reached a landing folder since the last call."""
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
@@ -63,19 +76,24 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """Load a transactions source outside the daily run: in bulk, afresh or only its late rows."""
     warehouse, run = Warehouse(spark, options.warehouse), _run(options)
     require_sources(spark, options.transactions)
-    with scratch_folder(spark, "source") as staging:
-        feed = delimited.read_feed_csv(
-            spark, options.transactions, TRANSACTIONS, staging, options.multiline
-        )
-        if options.mode == "backfill":
-            written = loads.backfill(warehouse.transactions, feed, run.now, _limits(options))
-        elif options.mode == "refresh":
-            written = bulk.full_refresh(warehouse, feed, run)
-        else:
-            written = bulk.staged_load(warehouse, feed, run)
+    feed = delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS, options.multiline)
+    if options.mode == "backfill":
+        written = loads.backfill(warehouse.transactions, feed, run.now, _limits(options))
+    elif options.mode == "refresh":
+        written = bulk.full_refresh(warehouse, feed, run)
+    else:
+        written = bulk.staged_load(warehouse, feed, run)
     print(f"{written.row_count} loaded")
 
 
+def settle(spark: SparkSession, options: Namespace) -> None:
+    """Give pending transactions the final status that a transactions source reports for them."""
+    require_sources(spark, options.transactions)
+    feed = delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS, options.multiline)
+    table = Warehouse(spark, options.warehouse).transactions
+    print(f"{maintenance.settle_pending(table, feed, options.now)} settled")
+
+
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Load the quarantined rows that pass now, after applying a CSV file of fixes."""
     fixes = delimited.read_csv(spark, options.fixes, QUARANTINE_FIXES) if options.fixes else None
@@ -136,6 +154,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder of the warehouse"},
     "transactions": {"help": "a CSV file, folder or glob"},
     "accounts": {"help": "a CSV file, folder or glob"},
+    "deliveries": {"help": "a folder of <delivery>/transactions.csv and accounts.csv"},
     "landing": {"help": "a folder of <feed>/batch_date=<day>/ folders"},
     "out": {"help": "the folder to write to"},
     "mode": {"choices": ["bulk", "refresh", "backfill"]},
@@ -153,7 +172,7 @@ _ARGUMENTS = {
     "--single-line": {
         "action": "store_false",
         "dest": "multiline",
-        "help": "no field holds a line break, so many tasks can share a large file",
+        "help": "no field holds a line break, which makes a large file faster to read",
     },
     "--bulk-text": {"action": "store_true", "help": "tab-separated, without a header"},
     "--accounts": {"type": int, "default": 500},
@@ -166,8 +185,10 @@ _POLICY = f"{_LIMITS} --load-late-rows --require-known-account"
 _COMMANDS: dict[Command, str] = {
     synthesize: "out --accounts --months --seed --now",
     ingest: f"transactions accounts warehouse --now --run-id --single-line {_POLICY}",
+    ingest_deliveries: f"deliveries warehouse --now --run-id {_POLICY}",
     ingest_new: f"landing warehouse {_POLICY}",
     load: f"mode transactions warehouse --now --run-id --single-line {_LIMITS}",
+    settle: "transactions warehouse --now --single-line",
     replay: f"warehouse --fixes --of-run --now {_LIMITS}",
     compact: "warehouse",
     export: "warehouse out --bulk-text",
@@ -193,4 +214,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallygate").setLevel(logging.INFO)
-    options.command(build_session(), options)
+    spark = build_session()
+    with temporary_results(spark):
+        options.command(spark, options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.sizing import fits_broadcast, parallelism
+from tallygate.operators.sizing import fits_broadcast, fits_in_tasks, parallelism
 
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 1_000
@@ -39,8 +39,10 @@ def lookup(
         sample = rows.select(*on).sample(KEY_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(*on).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("_rows"))
     hot = _salts_of_hot_keys(counts, on)
+    # Hashing the table spares the rows, which are many and wide, a sort.
+    method = "shuffle_hash" if fits_in_tasks(table) else "merge"
     if hot is None:
-        return rows.join(table, on, how)
+        return rows.join(table.hint(method), on, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*on))
@@ -49,7 +51,8 @@ def lookup(
     salts = F.coalesce("_salts", F.lit(1))
     spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    joined = spread.drop("_salts").join(repeated.drop("_salts").hint(method), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def _salts_of_hot_keys(counts: DataFrame, on: list[str]) -> DataFrame | None:

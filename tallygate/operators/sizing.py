@@ -25,8 +25,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
+
+
+def fits_in_tasks(table: DataFrame) -> bool:
+    """Whether an even share of the table for each shuffle task is within that threshold."""
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(table) <= tasks * _broadcast_threshold(table.sparkSession)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:

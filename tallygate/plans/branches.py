@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ def run_branches(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]
 
     A failing branch never stops the others, and their errors are added as notes.
     """
+    targets = [inheritable_thread_target(spark)(branch) for branch in branches]
     with ThreadPoolExecutor(len(branches)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     errors = [error for future in futures if (error := future.exception())]
     if errors:
         for other in errors[1:]:

@@ -16,7 +16,7 @@ from tallygate.plans.loads import load_quarantine
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.table import Written
-from tallygate.sources.workspace import materialize, scratch_folder
+from tallygate.sources.workspace import materialize, temporary_results
 
 KEY = TRANSACTIONS.key
 
@@ -49,8 +49,8 @@ def _through_staging(
 ) -> Written:
     """Parse the feed once, into the target's columns. An unfit row also keeps its text there."""
     typed = stamp_loaded(for_staging(check_fit(feed, TRANSACTIONS), TRANSACTIONS), run.now)
-    with scratch_folder(warehouse.spark, "staging") as folder:
-        staged = materialize(typed.select(*warehouse.transactions.schema.names, "rejected"), folder)
+    with temporary_results(warehouse.spark):
+        staged = materialize(typed.select(*warehouse.transactions.schema.names, "rejected"))
         fit, unfit = split_staged(staged, TRANSACTIONS)
         written, _ = run_branches(
             warehouse.spark,

@@ -19,6 +19,7 @@ from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS
 from tallygate.sources.table import Table, Written
+from tallygate.sources.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +46,11 @@ def load_transactions(
     if feed is None:
         return LoadReport(mark, loaded=0, skipped=0)
     offered = Observation()
-    good = _good_rows(transactions, feed, now, limits).observe(offered, F.count("*").alias("rows"))
-    new = good.where(~F.col("is_stored") & merge.is_past(time_literal(mark)))
-    loaded = transactions.append(new).row_count
+    is_new = ~F.col("is_stored") & merge.is_past(time_literal(mark))
+    with temporary_results(transactions.spark):
+        good = _good_rows(transactions, feed, now, limits)
+        counted = good.observe(offered, F.count("*").alias("rows"))
+        loaded = transactions.append(counted.where(is_new)).row_count
     report = LoadReport(mark, loaded, skipped=offered.get["rows"] - loaded)
     log.info("%s", report)
     return report
@@ -58,9 +61,10 @@ def backfill(
 ) -> Written:
     """Load the good, new rows that the mark skips into their own months. The mark stays."""
     is_late = ~F.col("is_stored") & ~merge.is_past(time_literal(transactions.highest()))
-    late = merge.with_month(_good_rows(transactions, feed, now, limits).where(is_late))
-    # Otherwise every task would write a small file into every month.
-    written = transactions.stage(late.hint("rebalance", "month"), by_month=True)
+    with temporary_results(transactions.spark):
+        late = merge.with_month(_good_rows(transactions, feed, now, limits).where(is_late))
+        # Otherwise every task would write a small file into every month.
+        written = transactions.stage(late.hint("rebalance", "month"), by_month=True)
     transactions.commit(written.parts)
     log.info("backfilled %d transactions", written.row_count)
     return written

@@ -11,14 +11,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import month_start, time_literal
+from tallygate.functions.times import month_start
 from tallygate.operators.conform import fitting
+from tallygate.operators.joins import lookup
 from tallygate.operators.keys import last_per_key
-from tallygate.operators.merge import with_month
-from tallygate.operators.sizing import parallelism
+from tallygate.operators.merge import stamp_loaded, with_month
+from tallygate.operators.sizing import measured, parallelism
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.table import Table, part_folder
-from tallygate.sources.workspace import materialize_observed
+from tallygate.sources.workspace import materialize_observed, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -39,27 +40,36 @@ def settle_pending(transactions: Table, feed: DataFrame, now: datetime) -> int:
     Only ``status``, ``loaded_at`` and ``line_id`` change, and only the parts of the table that hold
     a settled row are rewritten. Returns how many were settled.
     """
-    key = TRANSACTIONS.key
-    decisions = fitting(feed.where(F.col("status").isin(*FINAL_STATUSES)), TRANSACTIONS)
-    last = last_per_key(decisions.select(key, "status", "line_id"), [key], ["line_id"])
-    pending = transactions.read().where(F.col("status") == "PENDING")
-    change = F.struct("status", time_literal(now).alias("loaded_at"), "line_id").alias("change")
-    settled, seen = materialize_observed(
-        last.select(key, change).join(pending.select(key, part_folder().alias("part")), key),
-        rows=F.count("*"),
-        parts=F.to_json(F.collect_set("part")),
-    )
-    changed = {n: F.coalesce(F.col("change")[n], n) for n in ("status", "loaded_at", "line_id")}
-    touched, rewritten = transactions.parts_holding(json.loads(seen["parts"])), []
-    for by_month in (False, True):
-        if parts := [part for part in touched if bool(part.month) == by_month]:
-            rows = transactions.read(parts).join(settled, key, "left").withColumns(changed)
-            rewritten += transactions.stage(with_month(rows), by_month=by_month).parts
+    key, changing = TRANSACTIONS.key, ("status", "loaded_at", "line_id")
+    changed = {name: F.coalesce(F.col("change")[name], name) for name in changing}
+    with temporary_results(transactions.spark):
+        decisions = stamp_loaded(_last_decisions(transactions, feed), now)
+        settled, seen = materialize_observed(
+            decisions.select(key, "part", F.struct(*changing).alias("change")),
+            rows=F.count("*"),
+            parts=F.to_json(F.collect_set("part")),
+        )
+        touched, rewritten = transactions.parts_holding(json.loads(seen["parts"])), []
+        for by_month in (False, True):
+            if parts := [part for part in touched if bool(part.month) == by_month]:
+                rows = transactions.read(parts).join(settled, key, "left").withColumns(changed)
+                rewritten += transactions.stage(with_month(rows), by_month=by_month).parts
     transactions.commit(rewritten, touched)
     log.info("settled %d pending transactions", seen["rows"])
     return seen["rows"]
 
 
+def _last_decisions(transactions: Table, feed: DataFrame) -> DataFrame:
+    """Per pending id, its last fitting feed row with a final status, and the ``part`` it is in."""
+    key, status = TRANSACTIONS.key, F.col("status")
+    pending = transactions.read().where(status == "PENDING")
+    located = measured(pending.select(key, part_folder().alias("part")))
+    reported = feed.where(status.isin(*FINAL_STATUSES))
+    relevant = lookup(reported, located, [key], "inner", spread_by="line_id")
+    decisions = fitting(relevant, TRANSACTIONS).select(key, "part", "status", "line_id")
+    return last_per_key(decisions, [key], ["line_id"])
+
+
 def compact(transactions: Table, months: Iterable[str] | None = None) -> None:
     """Rewrite the table, or some months of it, as one folder of large files per month.
 

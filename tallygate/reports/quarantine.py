@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.draws import Draws
 from tallygate.functions.parsing import is_missing
 from tallygate.functions.reasons import join_or_null, reasons_to_list, reasons_to_text
+from tallygate.operators.key_screen import possible_matches
 from tallygate.operators.keys import top_per_key
 from tallygate.operators.merge import absent_from
 from tallygate.operators.rules import REASONS
@@ -68,7 +69,7 @@ def backlog(entries: DataFrame, fixes: DataFrame, stored: DataFrame, today: date
         join_or_null(F.sort_array(F.collect_set("reason"))).alias("all_reasons"),
         (F.count("is_fixed") > 0).alias("has_fix"),
     )
-    return absent_from(per_id, stored, key)
+    return absent_from(per_id, possible_matches(stored.select(key), entries, key), key)
 
 
 def review_sample(entries: DataFrame, per_reason: int, seed: int) -> DataFrame:

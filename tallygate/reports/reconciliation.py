@@ -55,7 +55,8 @@ def lost_behind_the_mark(
     good, _ = split(validate_each_day(feed, limits))
     day = F.col("batch_date").cast("string")
     columns = ["line_id", "batch_date", KEY, "account_id", "transaction_date"]
-    new = absent_from(as_stored(good, TRANSACTIONS).select(*columns), stored, KEY)
+    stored_ids = possible_matches(stored.select(KEY), feed, KEY)
+    new = absent_from(as_stored(good, TRANSACTIONS).select(*columns), stored_ids, KEY)
     # An id is good at most once a day, so its list of copies is short.
     copies = F.collect_list(F.struct(day.alias("day"), "transaction_date"))
     listed = new.withColumn("copies", copies.over(Window.partitionBy(KEY)))

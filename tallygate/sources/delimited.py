@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.operators.numbering import number_blocks
+from tallygate.functions.csv_text import split_fields
+from tallygate.operators.joins import lookup
+from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.schemas import COUNT, TEXT, Layout, schema
 from tallygate.sources.files import Location
+from tallygate.sources.lines import read_raw_records
 from tallygate.sources.workspace import materialize
 
 DAMAGED_RECORD = "_corrupt_record"
@@ -47,8 +50,10 @@ BULK_TEXT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# A file whose fields may hold line breaks is read by one task, so none may grow large.
+# Spark reads a file whose fields may hold line breaks in one task. So exports are cut into files
+# of this many records, and a source file over this size is split by other means.
 RECORDS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 _EXPORT_NAME = re.compile(r"export-\d{6}")
 
@@ -94,21 +99,25 @@ def current_export(spark: SparkSession, path: str) -> str:
 
 
 def read_feed_csv(
-    spark: SparkSession, path: str, layout: Layout, staging: str, multiline: bool = True
+    spark: SparkSession, path: str, layout: Layout, multiline: bool = True
 ) -> DataFrame:
     """Read a source file, folder or glob as a feed: ``line_id``, ``is_malformed`` and text fields.
 
     Fields bind by exact header name; extra columns are dropped and absent ones take their
     default. All files must share one header. Records are numbered in file order unless they bring
-    their own ``line_id``. The text is parsed once, into the new folder ``staging``.
+    their own ``line_id``. The text is parsed once, into a working file.
 
-    If no field holds a line break, ``multiline=False`` lets many tasks share one large file.
+    A large file is shared by many tasks. If no field holds a line break, ``multiline=False`` saves
+    the pass that this takes.
     """
     path = current_export(spark, path)
     options = {**CSV_FORMAT, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns or layout.names
     declared = schema(**dict.fromkeys([*header, DAMAGED_RECORD], TEXT))
-    records = spark.read.options(**options).schema(declared).csv(path)
+    if multiline and _has_outsize_file(spark, path):
+        records = _parse_in_splits(spark, path, declared)
+    else:
+        records = spark.read.options(**options).schema(declared).csv(path)
     columns = [F.col(DAMAGED_RECORD).isNotNull().alias("is_malformed")] + [
         (F.col(f.name) if f.name in header else F.lit(f.default).cast(TEXT)).alias(f.name)
         for f in layout.fields
@@ -116,22 +125,33 @@ def read_feed_csv(
     # Spark counts a record's fields only if every column of the header is asked for.
     extra = [f"`{n}`" for n in header if n not in ("line_id", *layout.names)]
     columns.append(F.coalesce(*extra, F.lit(None).cast(TEXT)).isNull().alias("_unread"))
-    if "line_id" in header:
+    if "line_id" in records.columns:
         numbered = records.select(F.col("line_id").cast(COUNT), *columns)
-        return materialize(numbered, staging).drop("_unread")
+        return materialize(numbered).drop("_unread")
     placed = records.select("_metadata.file_path", "_metadata.file_block_start", *columns)
-    return number_records(materialize(with_scan_order(placed), staging)).drop("_unread")
-
-
-def with_scan_order(records: DataFrame) -> DataFrame:
-    """Note the order in which a scan gives records. Write the result before numbering it."""
-    return records.withColumn("_scanned", F.monotonically_increasing_id())
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Turn ``file_path``, ``file_block_start`` and the scan order into a ``line_id`` from 1."""
-    block = ["file_path", "file_block_start"]
-    return number_blocks(records, block, F.col("_scanned"), "line_id").drop("_scanned")
+    return number_records(materialize(with_scan_order(placed))).drop("_unread")
+
+
+def _has_outsize_file(spark: SparkSession, path: str) -> bool:
+    """Whether one file, read by one task, would keep the rest of the cluster waiting."""
+    total = Location(spark, path).size()
+    if total <= LARGE_FILE_BYTES:
+        return False
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    return largest > max(LARGE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)
+
+
+def _parse_in_splits(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """What Spark's reader gives, with a ``line_id``, from records that were found in parallel."""
+    raw = read_raw_records(spark, path)
+    first_lines = materialize(raw.groupBy("file").agg(F.min("line_id").alias("line_id")))
+    headers = lookup(raw, first_lines, ["line_id"], "left_semi", spread_by="line_id")
+    if headers.select(split_fields(F.col("line"))).distinct().count() > 1:
+        raise ValueError(f"the files of {path} have different headers")
+    records = lookup(raw, first_lines, ["line_id"], "left_anti", spread_by="line_id")
+    fields = F.from_csv("line", declared.toDDL(), CSV_FORMAT).alias("fields")
+    parsed = records.where(F.col("line") != "").select("line_id", fields)
+    return parsed.select("fields.*", *([] if "line_id" in declared.names else ["line_id"]))
 
 
 def _export_names(folder: Location) -> list[str]:

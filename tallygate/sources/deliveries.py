@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.parsing import matches_wholly
+from tallygate.functions.csv_text import split_fields, undouble_quotes
 from tallygate.operators.joins import lookup
 from tallygate.operators.projection import compute_once
 from tallygate.operators.sizing import measured, spread
@@ -20,24 +20,6 @@ REQUIRED_LAYOUTS = (TRANSACTIONS, ACCOUNTS)
 REQUIRED_FILES = tuple(layout.file_name for layout in REQUIRED_LAYOUTS)
 FILE = ["delivery", "file_name"]
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_BARE = r'[^",\r\n]*+'
-_FIELD = f'(?:"{_IN_QUOTES}"|{_BARE})'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_FIELD_CONTENT = f'"?+((?<="){_IN_QUOTES}|{_BARE})"?+,'
-
-
-def _split(line: Column) -> Column:
-    """The fields of a line, inner quotes still doubled; null if its quoting is broken."""
-    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
-    return F.when(is_plain, F.split(line, ",")).when(matches_wholly(line, _RECORD), contents)
-
-
-def _undouble(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
-
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header_id``, its ``line_count`` and the header's ``names``.
@@ -50,7 +32,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     # Fetching the header by its id spares the aggregate a sort of all the text.
     numbered = lines.select(F.col("line_id").alias("header_id"), "line")
     headers = lookup(numbered, measured(files), ["header_id"], "inner", spread_by="header_id")
-    return headers.withColumn("names", F.transform(_split(F.col("line")), _undouble)).drop("line")
+    names = F.transform(split_fields(F.col("line")), undouble_quotes)
+    return headers.withColumn("names", names).drop("line")
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -59,7 +42,7 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     placed = lookup(lines, headers, FILE, "inner", spread_by="line_id", matches="line_count")
     records = placed.where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
     sound = F.coalesce(F.array_size("fields") == F.array_size("names"), F.lit(False))
-    return compute_once(records, fields=_split(F.col("line"))).withColumns(
+    return compute_once(records, fields=split_fields(F.col("line"))).withColumns(
         {"is_malformed": ~sound, "fields": F.when(sound, F.col("fields"))}
     )
 
@@ -77,7 +60,7 @@ def read_records(lines: DataFrame, layout: Layout, headers: DataFrame | None = N
 
     def bound(index: int, default: str | None) -> Column:
         place = F.get("places", index)
-        text = _undouble(F.get("fields", place - 1))
+        text = undouble_quotes(F.get("fields", place - 1))
         if default is None:
             return text
         return F.when((place == 0) & ~F.col("is_malformed"), default).otherwise(text)

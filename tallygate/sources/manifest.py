@@ -1,4 +1,4 @@
-"""Checking that source files are there before anything is loaded, from file listings alone."""
+"""Delivery folders: checking that their files are there, and turning them into lines and back."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.sources.deliveries import FILE, REQUIRED_FILES
 from tallygate.sources.files import Location
+from tallygate.sources.lines import read_raw_records
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,14 @@ def require_sources(spark: SparkSession, *paths: str) -> dict[str, int]:
     return sizes
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``<folder>/<delivery>/`` as one table of delivered lines."""
+    root = Location(spark, folder).full_path()
+    # A scan reports paths as URIs, in which a plus sign is not a space.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return read_raw_records(spark, root).select("line_id", *_file_at(path, root), "line")
+
+
 def write_deliveries(lines: DataFrame, folder: str) -> None:
     """Write a table of delivered lines back as files, one folder per delivery.
 
@@ -49,10 +58,7 @@ def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Location(spark, folder).full_path()
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
-    files = listing.select(
-        *[_name_in(F.get(steps, depth), key).alias(key) for depth, key in enumerate(FILE)], "length"
-    )
+    files = listing.select(*_file_at(F.col("path"), root), "length")
     sizes = [F.sum(F.when(F.col("file_name") == name, F.col("length"))) for name in REQUIRED_FILES]
     deliveries = files.groupBy("delivery").agg(F.array(*sizes).alias("sizes"))
     required = F.map_from_arrays(F.lit(list(REQUIRED_FILES)), "sizes")
@@ -72,6 +78,12 @@ def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _file_at(path: Column, root: str) -> list[Column]:
+    """The ``delivery`` and ``file_name`` that a path under ``root`` belongs to."""
+    steps = F.split(F.substr(path, F.lit(len(root) + 2)), "/")
+    return [_name_in(F.get(steps, depth), key).alias(key) for depth, key in enumerate(FILE)]
+
+
 def _name_in(step: Column, key: str) -> Column:
     """The name that one step of a path stands for, be it plain or written as ``key=name``.
 

@@ -10,6 +10,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -20,6 +21,8 @@ from tallygate.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
@@ -48,7 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
     """An unused path in the shared folder, or in another that all executors reach."""
-    return f"{(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid4().hex}"
+    parent = within or _job_folder.get() or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -61,6 +65,21 @@ def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None)
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Keep all working files of a block in one scratch folder, which goes when the block ends.
+
+    This is for jobs that leave their results in tables. A DataFrame that reads a working file
+    must not outlive the block.
+    """
+    with scratch_folder(spark, "job") as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
 def write_observed(
     rows: DataFrame, path: str, /, *partition_by: str, **aggregates: Column
 ) -> dict[str, Any]:

@@ -18,7 +18,7 @@ from tallygate.plans.branches import run_branches
 from tallygate.plans.loads import load_quarantine
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import ACCOUNTS, COUNT, DATE, TEXT, TRANSACTIONS, schema
-from tallygate.sources.workspace import materialize, scratch_folder
+from tallygate.sources.workspace import materialize
 from tallygate.streaming.landing import Landing, checkpoint_of, drain, interleave
 
 PATIENCE_DAYS = 30
@@ -72,20 +72,16 @@ class WaitingRoom:
         self._decide(self.held.read().unionByName(strangers), tag, today)
 
     def _decide(self, waiting: DataFrame, tag: str, today: date | None) -> None:
-        spark, outcome = self.warehouse.spark, F.col("outcome")
         joined = lookup(waiting, self.arrivals.read(), ["account_id"], spread_by="line_id")
-        decided_on = F.lit(today.isoformat()) if today else F.col("batch_date")
-        with scratch_folder(spark, "waiting") as folder:
-            judged = materialize(joined.withColumns(self._verdict(today)), folder)
-            orphans = judged.where(outcome == "orphan").withColumn(REASONS, F.lit(UNKNOWN_ACCOUNT))
-            still_held, *_ = run_branches(
-                spark,
-                lambda: self.held.stage(judged.where(outcome.isNull()), tag),
-                lambda: self.decided.put(judged.where(outcome.isNotNull()), tag),
-                lambda: load_quarantine(
-                    self.warehouse.quarantine, orphans, tag, scheduled_time_of(decided_on)
-                ),
-            )
+        judged, outcome = materialize(joined.withColumns(self._verdict(today))), F.col("outcome")
+        orphans = judged.where(outcome == "orphan").withColumn(REASONS, F.lit(UNKNOWN_ACCOUNT))
+        now = scheduled_time_of(F.lit(today.isoformat()) if today else F.col("batch_date"))
+        still_held, *_ = run_branches(
+            self.warehouse.spark,
+            lambda: self.held.stage(judged.where(outcome.isNull()), tag),
+            lambda: self.decided.put(judged.where(outcome.isNotNull()), tag),
+            lambda: load_quarantine(self.warehouse.quarantine, orphans, tag, now),
+        )
         # The held rows change last, so a stop before this point decides the same rows again.
         self.held.commit(still_held.parts, self.held.parts)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import read_money
 from tallygate.functions.payments import signed_amount
 from tallygate.operators.conform import fitting
-from tallygate.operators.merge import rows_to_insert
 from tallygate.operators.ordered import in_order
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
 from tallygate.plans.warehouse import Warehouse
@@ -23,7 +22,7 @@ from tallygate.schemas import (
     schema,
 )
 from tallygate.sources.table import Table
-from tallygate.streaming.landing import STREAM_ORDER, Landing, checkpoint_of, drain
+from tallygate.streaming.landing import STREAM_ORDER, Landing, checkpoint_of, drain, first_arrivals
 
 POSTINGS = schema(
     transaction_id=TEXT, account_id=TEXT, batch_date=DATE, line_id=COUNT, change=MONEY
@@ -63,7 +62,7 @@ def update_balances(
         if balances.tagged(tag):
             return
         seen = postings.read(part for part in postings.parts if part.tag != tag)
-        new = rows_to_insert(batch, seen, TRANSACTIONS.key, list(STREAM_ORDER))
+        new = first_arrivals(batch, TRANSACTIONS.key, seen)
         moves = _movements(postings.read(postings.put(new, tag).parts))
         balances.replace(_apply(balances.read(), moves, warehouse.accounts.read(), tag), tag)
 

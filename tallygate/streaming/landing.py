@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import partial
 from uuid import uuid4
 
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallygate.operators.keys import first_of_new_keys
 from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import COUNT, DATE, Layout, schema
 from tallygate.sources.files import Location
-from tallygate.sources.workspace import scratch_folder
+from tallygate.sources.workspace import new_folder, temporary_results
 
 STREAM_ORDER = ("batch_date", "line_id")
 
@@ -92,6 +94,14 @@ def interleave(**streams: DataFrame) -> DataFrame:
     return first
 
 
+def first_arrivals(batch: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """The row of each key that came first, by day and then line, unless the key was ``seen``."""
+    # As one number the order can be aggregated by hashing; a struct would need a sort.
+    place = F.unix_date("batch_date") * Decimal(2**64) + F.col("line_id")
+    firsts = first_of_new_keys(batch.withColumn("_place", place), key, "_place", seen.select(key))
+    return firsts.drop("_place")
+
+
 def checkpoint_of(warehouse: Warehouse, job: str) -> str:
     """Where a job keeps its progress: with the tables that it has written so far."""
     return warehouse.path(f"checkpoints/{job}")
@@ -114,7 +124,8 @@ def drain(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((Location(spark, checkpoint) / "metadata").read_text())["id"]
         rows = on_scan(rows) if on_scan else rows
-        with scratch_folder(spark, "batch") as folder:
+        with temporary_results(spark):
+            folder = new_folder(spark, "batch")
             rows.write.parquet(folder)
             handle(spark.read.schema(rows.schema).parquet(folder), f"stream-{stream_id}-{batch_id}")
 

@@ -12,7 +12,7 @@ from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import COUNT, DATE, TEXT, TIME, TRANSACTIONS, schema
 from tallygate.sources.table import Table
-from tallygate.sources.workspace import materialize, scratch_folder
+from tallygate.sources.workspace import materialize
 from tallygate.streaming.landing import Landing, checkpoint_of, drain
 
 LATE_ARRIVALS = schema(
@@ -44,14 +44,13 @@ def report_late_arrivals(landing: Landing, warehouse: Warehouse) -> None:
     def handle(batch: DataFrame, tag: str) -> None:
         if marks.tagged(tag):
             return
-        with scratch_folder(warehouse.spark, "marks") as folder:
-            days = materialize(_marks_by_day(marks.read(), batch), folder)
-            marked = lookup(batch, days, _ACCOUNT_DAY, "inner", spread_by="line_id", matches="rows")
-            _, advanced = run_branches(
-                warehouse.spark,
-                lambda: late.put(marked.where(moment <= F.col("account_mark")), tag),
-                lambda: marks.stage(_fold_earlier_days(days), tag),
-            )
+        days = materialize(_marks_by_day(marks.read(), batch))
+        marked = lookup(batch, days, _ACCOUNT_DAY, "inner", spread_by="line_id", matches="rows")
+        _, advanced = run_branches(
+            warehouse.spark,
+            lambda: late.put(marked.where(moment <= F.col("account_mark")), tag),
+            lambda: marks.stage(_fold_earlier_days(days), tag),
+        )
         # The marks move last, so a stop before this point redoes the batch from the old ones.
         marks.commit(advanced.parts, marks.parts)
 

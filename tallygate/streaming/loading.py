@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import scheduled_time_of
-from tallygate.operators.conform import as_stored, check_fit
-from tallygate.operators.merge import rows_to_insert
-from tallygate.operators.rules import split
+from tallygate.operators.conform import check_fit, for_staging, split_staged
+from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.plans import loads
 from tallygate.plans.branches import run_branches
 from tallygate.plans.ingest import DEFAULT_POLICY, Policy, ingest_days
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import ACCOUNTS, DATE, TEXT, TRANSACTIONS, Layout, schema
-from tallygate.sources.delimited import CSV_FORMAT, DAMAGED_RECORD, number_records, with_scan_order
-from tallygate.streaming.landing import STREAM_ORDER, Landing, checkpoint_of, drain, interleave
+from tallygate.sources.delimited import CSV_FORMAT, DAMAGED_RECORD
+from tallygate.streaming.landing import (
+    STREAM_ORDER,
+    Landing,
+    checkpoint_of,
+    drain,
+    first_arrivals,
+    interleave,
+)
 
 
 def ingest_new_files(
@@ -68,16 +74,16 @@ def insert_new_transactions(landing: Landing, warehouse: Warehouse) -> None:
     table, now = warehouse.transactions, scheduled_time_of(F.col("batch_date"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fit, unfit = split(check_fit(batch, TRANSACTIONS))
-        typed = as_stored(fit, TRANSACTIONS)
-        new = rows_to_insert(typed, table.read(), TRANSACTIONS.key, list(STREAM_ORDER))
+        fit, unfit = split_staged(batch, TRANSACTIONS)
+        new = first_arrivals(fit, TRANSACTIONS.key, table.read())
         run_branches(
             warehouse.spark,
             lambda: table.append(new.withColumn("loaded_at", now), tag),
             lambda: loads.load_quarantine(warehouse.quarantine, unfit, tag, now),
         )
 
-    drain(landing.stream(TRANSACTIONS), checkpoint_of(warehouse, "insert_transactions"), handle)
+    checked = for_staging(check_fit(landing.stream(TRANSACTIONS), TRANSACTIONS), TRANSACTIONS)
+    drain(checked, checkpoint_of(warehouse, "insert_transactions"), handle)
 
 
 def upsert_new_accounts(landing: Landing, warehouse: Warehouse) -> None:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from tallygate.cli import main
 from tallygate.plans.warehouse import Warehouse
+from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.manifest import MissingSourceError
+from tests.rows import txn
 
 NOW = "--now 2024-02-01T06:00:00"
 
@@ -34,6 +39,26 @@ def test_from_synthetic_files_to_an_export_that_loads_again(spark, tmp_path, run
     assert run(f"load backfill ~/export ~/copy {NOW}") == "0 loaded"
 
 
+def write_transactions(path: Path, names: list[str], *rows: dict) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="") as file:
+        writer = csv.DictWriter(file, names, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def test_branch_folders_are_ingested_and_later_settled(tmp_path, run):
+    names, pending = TRANSACTIONS.names, txn("T1", status="PENDING", description="two\nlines")
+    write_transactions(tmp_path / "in/north/transactions.csv", names[::-1], pending, txn("T1"))
+    write_transactions(tmp_path / "in/south/transactions.csv", names, txn("T1"))
+    (tmp_path / "in/north/accounts.csv").write_text("account_id\n")
+    assert run(f"ingest-deliveries ~/in ~/bank {NOW}").splitlines() == [
+        "refused: source file not found: south/accounts.csv",
+        "1 incomplete_delivery, 1 loaded, 1 quarantined",
+    ]
+    assert run(f"settle ~/in/south/transactions.csv ~/bank {NOW}") == "1 settled"
+
+
 def test_a_failed_run_fails_the_command(run):
     with pytest.raises(MissingSourceError):
         run("ingest ~/absent.csv ~/absent.csv ~/bank")

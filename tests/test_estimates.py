@@ -25,7 +25,9 @@ def folder(request) -> str:
 def values(folder) -> dict[str, list[tuple]]:
     """The delivery day and text of each key column's values that are not missing."""
     names = profiling.SKEW_PRONE_COLUMNS
-    statement = f"-- uses: transaction_text\nSELECT batch_date, {', '.join(names)} FROM transaction_text"
+    statement = f"""-- uses: transaction_text
+        SELECT batch_date, {", ".join(names)} FROM transaction_text
+    """
     rows = sql_rows(statement, folder)
     return {
         name: [(row[0], row[place]) for row in rows if row[place] is not None]

@@ -121,7 +121,8 @@ def test_amount_limits_per_category(spark, folder):
     amounts.pop(None, None)
     for category, values in amounts.items():
         steps, kept, mean, spread = clip(values)
-        expected.append((category, steps, kept, len(values) - kept, mean, spread, mean + 3 * spread))
+        dropped, limit = len(values) - kept, mean + 3 * spread
+        expected.append((category, steps, kept, dropped, mean, spread, limit))
     assert_same_rows(profiling.clipped_amount_limits(spark, folder), expected)
 
 
@@ -130,7 +131,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for place, target in enumerate(other):
-            costs.append(min(above[place] + (letter != target), above[place + 1] + 1, costs[-1] + 1))
+            substituted = above[place] + (letter != target)
+            costs.append(min(substituted, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -87,6 +87,7 @@ def test_a_backfill_of_an_empty_table_loads_nothing(warehouse, batch):
 
 
 def test_a_staged_load_takes_all_that_fits_and_leaves_no_staging(spark, warehouse, table, batch):
+    working_files = Location(spark, shared_folder(spark)).names()
     assert bulk.staged_load(warehouse, batch, RUN).row_count == 5
     assert by_key(table.read(), "transaction_id", "line_id", "status") == {
         "X1": (1, "PENDING"),
@@ -94,7 +95,7 @@ def test_a_staged_load_takes_all_that_fits_and_leaves_no_staging(spark, warehous
     }
     unfit = by_key(warehouse.quarantine.read(), "line_id", "amount", "failure_reasons")
     assert unfit == {6: ("one", ["unparseable_amount"])}
-    assert not [n for n in Location(spark, shared_folder(spark)).names() if "staging" in n]
+    assert Location(spark, shared_folder(spark)).names() == working_files
     assert bulk.staged_load(warehouse, batch, RUN).row_count == 0
 
 

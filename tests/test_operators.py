@@ -53,6 +53,16 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
         assert largest_task_share(lookup(rows, table, ["key"], spread_by="id")) < 0.12
 
 
+def test_a_lookup_sorts_its_rows_only_if_the_table_is_too_large_to_hash(spark):
+    rows, table = skewed(spark, 2000), spark.range(499).toDF("key")
+    expected = tuples(rows.join(table, "key", "left"))
+    for threshold, join in [("4k", "BroadcastHash"), ("1k", "ShuffledHash"), ("10", "SortMerge")]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            found = lookup(rows, table, ["key"], spread_by="id")
+            assert f"{join}Join" in physical_plan(found)
+            assert_same_rows(found, expected)
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full", spread_by="id")
@@ -76,14 +86,22 @@ def test_sliced_totals_and_look_backs_equal_a_plain_window(spark, slice_rows):
 
 
 def test_a_hot_group_is_sliced_even_if_its_times_are_all_equal(spark):
+    rows = skewed(spark, 600_000).withColumn("day", F.lit(1))
     with settings(spark, ALWAYS_SHUFFLE):
-        ordered = in_order(skewed(spark, 600_000).withColumn("day", F.lit(1)), ["key"], ["day", "id"])
+        ordered = in_order(rows, ["key"], ["day", "id"])
         (largest,) = ordered.sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()
         assert largest < 15_000
         totals = ordered.with_totals(total=F.col("amount")).rows
         assert largest_task_share(totals.where(F.col("total").isNotNull())) < 0.12
 
 
+def test_tens_of_thousands_of_slices_keep_the_plan_small(spark):
+    rows = spark.range(70_000).withColumn("key", F.col("id") < 0)
+    numbered = in_order(rows, ["key"], ["id"], slice_rows=1).with_totals(number=F.lit(1)).rows
+    assert len(physical_plan(numbered)) < 50_000
+    assert numbered.where("number = id + 1").count() == 70_000
+
+
 def test_first_and_last_rows_of_each_key(spark, either_scale):
     rows = skewed(spark, 2000).where("key IS NOT NULL").select("key", "id", "rare")
     in_id_order = sorted(tuples(rows), key=lambda row: row[1])

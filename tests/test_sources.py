@@ -13,9 +13,11 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import functions as F
 
 from tallygate.operators.numbering import write_in_order
+from tallygate.plans.branches import run_branches
 from tallygate.schemas import ACCOUNTS, COUNT, DELIVERED_LINES, TEXT, TRANSACTIONS, schema
 from tallygate.sources import delimited, workspace
 from tallygate.sources.deliveries import read_records
+from tallygate.sources.files import Location
 from tallygate.sources.manifest import MissingSourceError, delivery_manifest, require_sources
 from tallygate.sources.small import collect_bounded, small_table
 from tallygate.sources.table import ConcurrentWriteError, Table
@@ -109,8 +111,7 @@ def test_an_export_replaces_the_last_even_when_empty_but_not_when_broken(spark,
 
 def read_feed(spark, tmp_path: Path, text: str, **options):
     (tmp_path / "feed.csv").write_bytes(text.encode())
-    source, staging = str(tmp_path / "feed.csv"), str(tmp_path / "staging")
-    return delimited.read_feed_csv(spark, source, TRANSACTIONS, staging, **options)
+    return delimited.read_feed_csv(spark, str(tmp_path / "feed.csv"), TRANSACTIONS, **options)
 
 
 def test_a_feed_binds_by_exact_name_and_flags_damaged_records(spark, tmp_path):
@@ -132,7 +133,7 @@ def test_records_are_numbered_in_file_order_across_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         feed = read_feed(spark, tmp_path, text, multiline=False)
     assert by_key(feed, "line_id", "transaction_id") == {n: str(n) for n in range(1, 5001)}
-    assert len(list((tmp_path / "staging").glob("part-*"))) > 5
+    assert len(feed.inputFiles()) > 5
 
 
 def test_every_absent_source_is_named(spark, tmp_path):
@@ -216,6 +217,19 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_temporary_results_go_with_their_block_even_if_it_fails(spark):
+    kept, made = workspace.materialize(spark.range(1)), []
+
+    def branch() -> None:
+        made.extend(workspace.materialize(spark.range(1)).inputFiles())
+        raise ValueError("failed after writing")
+
+    with pytest.raises(ValueError, match="after writing"), workspace.temporary_results(spark):
+        run_branches(spark, branch)
+    assert made and not any(Location(spark, path).exists() for path in made)
+    assert kept.count() == workspace.materialize(kept).count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)

@@ -88,7 +88,8 @@ def test_transactions_follow_the_profiles_and_their_accounts(spark, larger_data)
     assert_uniform([row["transaction_date"] for row in rows], START, END)
     assert len({row["transaction_id"] for row in rows}) == len(rows)
     for profile in profiles:
-        normal, category = NormalDist(profile["avg_amount"], profile["std_dev"]), profile["merchant_category"]
+        normal = NormalDist(profile["avg_amount"], profile["std_dev"])
+        category = profile["merchant_category"]
         amounts = [row["amount"] for row in rows if row["merchant_category"] == category]
         for bound in normal.quantiles(5):
             chance = normal.cdf(bound) - normal.cdf(-bound)
