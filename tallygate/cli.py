@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
-from tallygate.plans import branch_deliveries, bulk, loads, maintenance, synthesis
+from tallygate.plans import branch_deliveries, bulk, loads, maintenance, publishing, synthesis
 from tallygate.plans.audit import Run
 from tallygate.plans.ingest import Policy, ingest_files
 from tallygate.plans.replay import replay_quarantine
 from tallygate.plans.warehouse import Warehouse
 from tallygate.queries.catalogue import catalogue
-from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS
+from tallygate.schemas import ACCOUNTS, QUARANTINE_FIXES, TRANSACTIONS
 from tallygate.session import build_session
 from tallygate.sources import delimited
+from tallygate.sources.database import Database
 from tallygate.sources.manifest import delivery_manifest, read_deliveries, require_sources
 from tallygate.sources.profiles import standard_profiles
 from tallygate.sources.workspace import materialize, temporary_results
@@ -119,6 +122,18 @@ def export(spark: SparkSession, options: Namespace) -> None:
     print(f"{written.row_count} rows in {written.path}")
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Bring a relational database's copy of the accounts and transactions up to date."""
+    properties = json.loads(options.connection.read_text()) if options.connection else {}
+    database = Database(spark, options.url, properties)
+    if options.create:
+        for layout in (ACCOUNTS, TRANSACTIONS):
+            publishing.copy_of(layout, database, options.schema).create()
+    warehouse = Warehouse(spark, options.warehouse)
+    counts = publishing.publish(warehouse, database, options.since, options.schema)
+    print(", ".join(f"{count} {name}" for name, count in counts.items()))
+
+
 def runs(spark: SparkSession, options: Namespace) -> None:
     """Show the latest rows of the audit log."""
     logged = Warehouse(spark, options.warehouse).runs.read()
@@ -157,6 +172,7 @@ _ARGUMENTS = {
     "deliveries": {"help": "a folder of <delivery>/transactions.csv and accounts.csv"},
     "landing": {"help": "a folder of <feed>/batch_date=<day>/ folders"},
     "out": {"help": "the folder to write to"},
+    "url": {"help": "the database's JDBC URL"},
     "mode": {"choices": ["bulk", "refresh", "backfill"]},
     "name": {"choices": list(catalogue()), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "a folder of <table>.parquet"},
@@ -175,6 +191,10 @@ _ARGUMENTS = {
         "help": "no field holds a line break, which makes a large file faster to read",
     },
     "--bulk-text": {"action": "store_true", "help": "tab-separated, without a header"},
+    "--connection": {"type": Path, "help": "a JSON file of JDBC properties, such as the password"},
+    "--schema": {"default": publishing.DEFAULT_SCHEMA, "help": "the schema of the two tables"},
+    "--since": {"type": datetime.fromisoformat, "help": "send only rows loaded from this time on"},
+    "--create": {"action": "store_true", "help": "create the tables first"},
     "--accounts": {"type": int, "default": 500},
     "--months": {"type": int, "default": 6},
     "--seed": {"type": int, "default": synthesis.DEFAULT_SEED},
@@ -192,6 +212,7 @@ _COMMANDS: dict[Command, str] = {
     replay: f"warehouse --fixes --of-run --now {_LIMITS}",
     compact: "warehouse",
     export: "warehouse out --bulk-text",
+    publish: "warehouse url --connection --schema --since --create",
     runs: "warehouse",
     query: "name data --out",
 }
