@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygate.sources.workspace import materialize
 
-# Below the first size a task is not worth starting. Above the second, per core, an input has
-# enough row groups to keep the cores busy as it is.
+# Less than this is not worth a task of its own.
 LEAST_TASK_BYTES = 512 * 1024
-AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
+# Up to this size, shuffling an input is cheaper than finding out whether it needs it.
+CHEAP_SHUFFLE_BYTES = 12 * 1024 * 1024
+# An input with more than this for each core keeps them all busy as it is.
+AMPLE_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -59,4 +62,10 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     tasks = min(cores, size // LEAST_TASK_BYTES)
     if size > cores * AMPLE_BYTES_PER_CORE or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
+    if size > CHEAP_SHUFFLE_BYTES and tasks < 2 * _tasks_with_rows(rows):
+        return rows
     return rows.repartition(tasks, by)
+
+
+def _tasks_with_rows(scan: DataFrame) -> int:
+    return scan.select(F.spark_partition_id()).distinct().count()

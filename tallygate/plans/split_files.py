@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tallygate.functions.reasons import SEPARATOR, reasons_to_text
 from tallygate.functions.times import time_literal
 from tallygate.operators.rules import REASONS, split
+from tallygate.operators.sizing import spread
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
 from tallygate.plans.branches import run_branches
 from tallygate.schemas import COUNT, TEXT, TRANSACTIONS, schema
 from tallygate.sources.delimited import read_csv, write_csv
+from tallygate.sources.workspace import materialize, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +44,17 @@ def split_to_files(
 
     Both earlier exports are replaced, even by a side without rows.
     """
-    good, bad = split(validate(feed, time_literal(now), limits))
-    bad = bad.withColumn(REASONS, reasons_to_text(F.col(REASONS)))
-    exports = run_branches(
-        feed.sparkSession,
-        lambda: write_csv(good.select(*GOOD_FILE.names), f"{folder}/good"),
-        lambda: write_csv(bad.select(*BAD_FILE.names), f"{folder}/bad"),
-    )
+    with temporary_results(feed.sparkSession):
+        _, bad = split(validate(feed, time_literal(now), limits))
+        as_text = bad.withColumn(REASONS, reasons_to_text(F.col(REASONS)))
+        bad = materialize(as_text.select(*BAD_FILE.names))
+        # The good rows are all the others, so they need not be parsed a second time.
+        good = spread(feed, "line_id").join(bad, "line_id", "left_anti").select(*GOOD_FILE.names)
+        exports = run_branches(
+            feed.sparkSession,
+            lambda: write_csv(good, f"{folder}/good"),
+            lambda: write_csv(bad, f"{folder}/bad"),
+        )
     counts = SplitCounts(*(export.row_count for export in exports))
     log.info("split %d rows into %d good and %d bad", counts.total, counts.good, counts.bad)
     return counts

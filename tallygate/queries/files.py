@@ -70,7 +70,7 @@ def bulk_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed row's position in files written in order of time; undated rows come last."""
-    feed = Dataset(spark, data_dir)["transaction_feed"]
+    feed = spread(Dataset(spark, data_dir)["transaction_feed"], "line_id")
     timed = feed.withColumn("moment", read_time(F.col("transaction_date")))
     order = [F.asc_nulls_last("moment"), F.col("line_id")]
     placed = write_in_order(timed, order, new_folder(spark, "chronological"))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygate.operators.sizing import spread
 from tallygate.queries.dataset import Dataset, present
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
 from tallygate.sources.workspace import new_folder
@@ -97,7 +98,8 @@ def stream_await_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _arrivals(data: Dataset, *layouts: Layout) -> Iterator[Landing]:
     """A new landing folder, yielded after the earlier and after the later half of the days came."""
     landing = Landing(data.spark, new_folder(data.spark, "landing"))
-    upload = Upload(landing, {layout: data[_FEEDS[layout]] for layout in layouts})
+    feeds = {layout: spread(data[_FEEDS[layout]], "line_id") for layout in layouts}
+    upload = Upload(landing, feeds)
     days = upload.waiting_days()
     for wave in (days[: len(days) // 2], days[len(days) // 2 :]):
         upload.release(wave)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.chains import rank_chains
 from tallygate.operators.ordered import SLICE, in_order
-from tallygate.operators.sizing import parallelism
+from tallygate.operators.sizing import parallelism, spread
 from tallygate.reports.ledger import ACCOUNT, TIME_ORDER, balance_change
 
 ROWS_PER_BLOCK = 100_000
@@ -29,7 +29,7 @@ def posting_order(transactions: DataFrame) -> DataFrame:
         *ACCOUNT,
         F.pmod(F.xxhash64(*ACCOUNT, SLICE), F.lit(blocks)).alias("block"),
     )
-    ranked = rank_chains(nodes.join(_links(rows), "node", "left"))
+    ranked = rank_chains(nodes.join(_links(spread(rows, "transaction_id")), "node", "left"))
     return ranked.withColumnRenamed("node", "transaction_id")
 
 

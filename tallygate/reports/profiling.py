@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import is_missing, read_text
 from tallygate.functions.reasons import join_codes, join_or_null
 from tallygate.operators.joins import lookup
-from tallygate.operators.sizing import measured
+from tallygate.operators.sizing import measured, spread
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources import deliveries
 from tallygate.sources.deliveries import FILE, REQUIRED_FILES, REQUIRED_LAYOUTS
@@ -27,7 +27,7 @@ def column_profile(feed: DataFrame, names: Sequence[str]) -> DataFrame:
     value, copies = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-copies).alias("rank"), value)))
     return (
-        field_values(feed, names)
+        field_values(spread(feed, "line_id"), names)
         .groupBy("batch_date", "column_name", "value")
         .count()
         .groupBy("batch_date", "column_name")

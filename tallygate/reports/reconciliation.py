@@ -102,11 +102,15 @@ def _a_copy_loads(marks: Column) -> Column:
 
 
 def resent_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fitting feed rows that differ from the stored row of their id, and in which fields."""
+    """The fitting feed rows that differ from the stored row of their id, and in which fields.
+
+    The resent ids are found from the id columns alone, so only their rows are parsed and compared.
+    """
     others = TRANSACTIONS.names[1:]
-    kept = possible_matches(stored.select(KEY, F.struct(*others).alias("stored")), feed, KEY)
-    resent = fitting(possible_matches(feed, stored, KEY), TRANSACTIONS)
-    pairs = lookup(resent, measured(kept), [KEY], "inner", spread_by="line_id")
+    stored_ids = possible_matches(stored.select(KEY), feed, KEY)
+    resent = measured(stored_ids.join(feed.select(KEY).distinct(), KEY, "left_semi"))
+    kept = stored.join(resent, KEY, "left_semi").select(KEY, F.struct(*others).alias("stored"))
+    pairs = fitting(lookup(feed, measured(kept), [KEY], "inner", spread_by="line_id"), TRANSACTIONS)
     before = F.col("stored")
     changed = join_codes(*[F.when(~F.col(n).eqNullSafe(before[n]), n) for n in others])
     return (

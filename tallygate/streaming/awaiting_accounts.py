@@ -45,31 +45,43 @@ class WaitingRoom:
 
     def admit(self, landing: Landing) -> None:
         """Take what has arrived on both streams, and decide all that can be decided."""
+        accounts = fitting(landing.stream(ACCOUNTS), ACCOUNTS)
         both = interleave(
-            transactions=landing.stream(TRANSACTIONS).where(~is_missing(F.col("account_id"))),
-            accounts=fitting(landing.stream(ACCOUNTS), ACCOUNTS).select("account_id", "batch_date"),
+            transactions=landing.stream(TRANSACTIONS),
+            accounts=accounts.select("line_id", "batch_date", "account_id"),
         )
-        drain(both, checkpoint_of(self.warehouse, "await_accounts"), self._handle)
+        checkpoint = checkpoint_of(self.warehouse, "await_accounts")
+        drain(both, checkpoint, self._handle, on_scan=self._keep_strangers)
 
     def close(self, run_id: str) -> None:
         """The streams have ended, so whatever is still held is an orphan."""
         if not self.held.tagged(run_id):
             self._decide(self.held.read(), run_id, today=None)
 
+    def _keep_strangers(self, rows: DataFrame) -> DataFrame:
+        """A row whose account the master lacks becomes ``stranger``. Others only tell the day."""
+        master = self.warehouse.accounts.read().select("account_id", F.lit(True).alias("is_known"))
+        is_stranger = F.col("is_known").isNull() & ~is_missing(F.col("account_id"))
+        stranger = F.when(is_stranger, F.struct(*HELD.names)).alias("stranger")
+        joined = lookup(rows, master, ["account_id"], spread_by="line_id")
+        return joined.select("feed", "batch_date", stranger)
+
     def _handle(self, batch: DataFrame, tag: str) -> None:
         if self.held.tagged(tag):
             return
-        accounts = batch.where(F.col("feed") == ACCOUNTS.name).select("account_id", "batch_date")
-        seen = self.arrivals.read().union(accounts).groupBy("account_id")
+        strangers = batch.where(F.col("stranger.line_id").isNotNull())
+        transactions, accounts = (
+            strangers.where(F.col("feed") == layout.name).select("stranger.*")
+            for layout in (TRANSACTIONS, ACCOUNTS)
+        )
+        seen = self.arrivals.read().union(accounts.select("account_id", "batch_date"))
+        earliest = seen.groupBy("account_id").agg(F.min("arrived_on").alias("arrived_on"))
         _, (today,) = run_branches(
             self.warehouse.spark,
-            lambda: self.arrivals.replace(seen.agg(F.min("arrived_on").alias("arrived_on"))),
+            lambda: self.arrivals.replace(earliest),
             batch.agg(F.max("batch_date")).first,
         )
-        transactions = batch.where(F.col("feed") == TRANSACTIONS.name).select(*HELD.names)
-        master = self.warehouse.accounts.read().select("account_id")
-        strangers = lookup(transactions, master, ["account_id"], "left_anti", spread_by="line_id")
-        self._decide(self.held.read().unionByName(strangers), tag, today)
+        self._decide(self.held.read().unionByName(transactions), tag, today)
 
     def _decide(self, waiting: DataFrame, tag: str, today: date | None) -> None:
         joined = lookup(waiting, self.arrivals.read(), ["account_id"], spread_by="line_id")

@@ -116,7 +116,7 @@ def drain(
     """Pass all waiting rows to ``handle(batch, tag)``, then stop.
 
     The batch is written out first, so that a handler can scan it repeatedly, column by column and
-    with a known size. ``on_scan`` may add columns on the way that a stream cannot compute. The
+    with a known size. ``on_scan`` may transform it on the way, in ways that a stream cannot. The
     tag is the same when a batch is replayed, and otherwise never repeats.
     """
     spark = stream.sparkSession

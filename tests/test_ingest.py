@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallygate.plans.audit import Run
@@ -16,6 +18,7 @@ from tallygate.queries.dataset import Dataset
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS
 from tallygate.sources.delimited import write_csv
 from tallygate.sources.manifest import MissingSourceError
+from tallygate.sources.workspace import shared_folder
 from tests.rows import NOW, RUN, account, account_feed, by_key, column, transaction_feed, txn
 from tests.support import assert_same_rows, sql_rows, tuples
 
@@ -101,6 +104,26 @@ def test_tasks_that_fail_mid_write_leave_no_rows(spark, warehouse, batch):
     assert sizes(warehouse) == [20, 2, 1]
 
 
+def test_tasks_that_are_lost_and_retried_change_no_count(spark, warehouse, batch, either_scale):
+    def lost_after_its_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky = batch.coalesce(2).mapInArrow(lost_after_its_last_row, batch.schema)
+    ingest(warehouse, flaky, None, RUN)
+    assert audit(warehouse) == [(QUARANTINED, 20, 2)]
+    assert sizes(warehouse) == [20, 2, 0]
+
+
+def test_a_run_leaves_no_working_files(spark, warehouse, sources, either_scale):
+    shared = Path(shared_folder(spark))
+    before = sorted(shared.iterdir())
+    ingest_files(spark, *sources, warehouse.folder, RUN)
+    assert sorted(shared.iterdir()) == before
+    assert not list(Path(warehouse.folder).glob("_*"))
+
+
 def test_a_restart_after_a_kill_loses_and_doubles_nothing(spark, warehouse, batch):
     table = warehouse.transactions
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,5 +134,19 @@ def test_only_a_modest_input_in_few_files_is_spread(spark, monkeypatch):
     monkeypatch.setattr(sizing, "LEAST_TASK_BYTES", 1)
     cores = spark.sparkContext.defaultParallelism
     assert sizing.spread(one_file, "id").rdd.getNumPartitions() == cores
+    monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_BYTES", 1)
+    assert sizing.spread(one_file, "id").rdd.getNumPartitions() == cores
     monkeypatch.setattr(sizing, "AMPLE_BYTES_PER_CORE", 1)
     assert sizing.spread(one_file, "id") is one_file
+
+
+def test_a_file_of_many_row_groups_is_spread_only_if_few_are_read(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"id": range(20_000)}), path, row_group_size=100)
+    monkeypatch.setattr(sizing, "LEAST_TASK_BYTES", 1)
+    monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_BYTES", 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = spark.read.parquet(path)
+        first_rows = rows.where("id < 50")
+        assert sizing.spread(rows, "id") is rows
+        assert sizing.spread(first_rows, "id") is not first_rows

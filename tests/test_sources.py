@@ -193,6 +193,23 @@ def test_a_table_can_be_replaced_from_itself_under_a_running_reader(spark, tmp_p
     assert (column(earlier, "id"), column(table.read(), "id")) == ([0, 1], [10, 11])
 
 
+def test_the_highest_value_follows_every_kind_of_change(spark, tmp_path):
+    def table() -> Table:
+        return Table(spark, str(tmp_path / "table"), NUMBERS, tracked="id")
+
+    assert table().highest() is None
+    spark.range(10).write.parquet(str(tmp_path / "source"))
+    table().adopt(str(tmp_path / "source"))
+    table().stage(spark.range(500))
+    assert table().highest() == 9
+    table().put(spark.range(101), "retried")
+    assert table().highest() == 100
+    table().put(spark.range(0), "retried")
+    assert table().highest() == 9
+    table().replace(spark.range(1))
+    assert table().highest() == 0
+
+
 def test_a_writer_that_missed_a_change_is_refused(spark, tmp_path):
     one, other = (Table(spark, str(tmp_path), NUMBERS) for _ in range(2))
     assert other.read().count() == 0
