@@ -54,6 +54,7 @@ def triage(tagged: DataFrame, now: datetime, mark: datetime | None, folder: str)
 
     new, rejected = (Location(spark, folder) / f"fate={name}" for name in ("new", "rejected"))
     # Spark makes no folder for a side without rows.
+    new.make_folder()
     rejected.make_folder()
     staged = spark.read.schema(rows.drop("fate").schema).parquet(rejected.path)
     _, bad = split_staged(staged, TRANSACTIONS)

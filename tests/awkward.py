@@ -54,6 +54,20 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def blanked(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same tables with null in every column that may hold it."""
+    bookkeeping = {"line_id", "batch_date", "entry_id", "fix_id", "run_id", "run_date"}
+    filled = {
+        "stored_transactions": {field.name for field in TRANSACTIONS.fields if field.required},
+        "stored_accounts": {field.name for field in ACCOUNTS.fields if field.required},
+        **{name: set(TABLES[name].names) for name in ("source_lines", "merchant_profiles")},
+    }
+    return {
+        table: [{n: row[n] for n in row.keys() & filled.get(table, bookkeeping)} for row in rows]
+        for table, rows in tables.items()
+    }
+
+
 class Awkward(random.Random):
     """Builds the tables from a seed."""
 

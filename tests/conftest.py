@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallygate.plans.warehouse import Warehouse
 from tallygate.session import build_session
-from tests.awkward import Awkward, write_folder
+from tests.awkward import Awkward, blanked, write_folder
 from tests.support import as_if_vast
 
 
@@ -52,6 +52,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **Awkward(1).tables())
 
 
+@pytest.fixture(scope="session")
+def blank_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_folder(tmp_path_factory.mktemp("blank"), **blanked(Awkward(2).tables()))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,4 @@
-"""Every query against its SQL statement: on usual, awkward and empty tables."""
+"""Every query against its SQL statement: on usual, awkward, all-null and empty tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def check(spark, name: str, folder: str) -> None:
         result.toArrow()
 
 
-@pytest.fixture(scope="module", params=["usual", "awkward", "awkward-as-if-vast", "empty"])
+@pytest.fixture(scope="module", params=["usual", "awkward", "awkward-as-if-vast", "blank", "empty"])
 def checks(request, spark) -> Iterator[dict[str, Future]]:
     """The selected checks on one data folder. A query this small fills one core, so several run."""
     kind, _, scale = request.param.partition("-")
