@@ -140,6 +140,12 @@ def runs(spark: SparkSession, options: Namespace) -> None:
     logged.orderBy("run_id", ascending=False).show(truncate=False)
 
 
+def queries(_spark: SparkSession, _options: Namespace) -> None:
+    """List the ready-made queries, and what each returns."""
+    for name, function in catalogue().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder, and show its first rows or save all."""
     result = catalogue()[options.name](spark, options.data)
@@ -174,7 +180,7 @@ _ARGUMENTS = {
     "out": {"help": "the folder to write to"},
     "url": {"help": "the database's JDBC URL"},
     "mode": {"choices": ["bulk", "refresh", "backfill"]},
-    "name": {"choices": list(catalogue()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(catalogue()), "metavar": "name", "help": "as `queries` lists it"},
     "data": {"help": "a folder of <table>.parquet"},
     "--now": {"type": datetime.fromisoformat, "help": "the run time; by default the clock's"},
     "--run-id": {"help": "give an earlier run's id to retry it"},
@@ -214,6 +220,7 @@ _COMMANDS: dict[Command, str] = {
     export: "warehouse out --bulk-text",
     publish: "warehouse url --connection --schema --since --create",
     runs: "warehouse",
+    queries: "",
     query: "name data --out",
 }
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallygate.sources.workspace import materialize
 
-# Less than this is not worth a task of its own.
-LEAST_TASK_BYTES = 512 * 1024
+# Less than this is not worth a task of its own, and fewer such shares are not worth a shuffle.
+LEAST_TASK_BYTES = 128 * 1024
+FEWEST_SHARES = 8
 # Up to this size, shuffling an input is cheaper than finding out whether it needs it.
 CHEAP_SHUFFLE_BYTES = 12 * 1024 * 1024
 # An input with more than this for each core keeps them all busy as it is.
@@ -59,8 +60,10 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if not FEWEST_SHARES * LEAST_TASK_BYTES <= size <= cores * AMPLE_BYTES_PER_CORE:
+        return rows
     tasks = min(cores, size // LEAST_TASK_BYTES)
-    if size > cores * AMPLE_BYTES_PER_CORE or tasks < 2 * max(len(rows.inputFiles()), 1):
+    if tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
     if size > CHEAP_SHUFFLE_BYTES and tasks < 2 * _tasks_with_rows(rows):
         return rows

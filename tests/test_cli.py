@@ -65,5 +65,6 @@ def test_a_failed_run_fails_the_command(run):
     assert "FAILED" in run("runs ~/bank")
 
 
-def test_a_query_runs_by_name(run, usual_data):
+def test_a_query_is_listed_and_runs_by_name(run, usual_data):
+    assert "\ntransactions_per_account: The number of transactions" in run("queries")
     assert "avg_per_account" in run(f"query transactions_per_account {usual_data}")
