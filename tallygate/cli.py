@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tallygate.functions.times import seconds_between
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
 from tallygate.plans import branch_deliveries, bulk, loads, maintenance, publishing, synthesis
 from tallygate.plans.audit import Run
@@ -135,9 +136,10 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def runs(spark: SparkSession, options: Namespace) -> None:
-    """Show the latest rows of the audit log."""
+    """Show the latest rows of the audit log, and how long each run took."""
     logged = Warehouse(spark, options.warehouse).runs.read()
-    logged.orderBy("run_id", ascending=False).show(truncate=False)
+    timed = logged.withColumn("seconds", seconds_between(logged.started_at, logged.completed_at))
+    timed.orderBy("run_id", ascending=False).show(truncate=False)
 
 
 def queries(_spark: SparkSession, _options: Namespace) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.csv_text import split_fields
+from tallygate.functions.csv_text import split_fields, undouble_quotes
 from tallygate.operators.joins import lookup
 from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.schemas import COUNT, TEXT, Layout, schema
@@ -112,12 +112,15 @@ def read_feed_csv(
     """
     path = current_export(spark, path)
     options = {**CSV_FORMAT, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns or layout.names
+    sampled = spark.read.options(**options).csv(path)
+    header = sampled.columns or layout.names
     declared = schema(**dict.fromkeys([*header, DAMAGED_RECORD], TEXT))
+    # A lone header has none to differ from, so it may have blank or repeated names too.
+    is_lone = len(sampled.inputFiles()) == 1
     if multiline and _has_outsize_file(spark, path):
-        records = _parse_in_splits(spark, path, declared)
+        records = _parse_in_splits(spark, path, declared, None if is_lone else header)
     else:
-        records = spark.read.options(**options).schema(declared).csv(path)
+        records = spark.read.options(**options).schema(declared).csv(path, enforceSchema=is_lone)
     columns = [F.col(DAMAGED_RECORD).isNotNull().alias("is_malformed")] + [
         (F.col(f.name) if f.name in header else F.lit(f.default).cast(TEXT)).alias(f.name)
         for f in layout.fields
@@ -141,16 +144,22 @@ def _has_outsize_file(spark: SparkSession, path: str) -> bool:
     return largest > max(LARGE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)
 
 
-def _parse_in_splits(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def _parse_in_splits(
+    spark: SparkSession, path: str, declared: StructType, required_header: list[str] | None
+) -> DataFrame:
     """What Spark's reader gives, with a ``line_id``, from records that were found in parallel."""
-    raw = read_raw_records(spark, path)
-    first_lines = materialize(raw.groupBy("file").agg(F.min("line_id").alias("line_id")))
-    headers = lookup(raw, first_lines, ["line_id"], "left_semi", spread_by="line_id")
-    if headers.select(split_fields(F.col("line"))).distinct().count() > 1:
-        raise ValueError(f"the files of {path} have different headers")
-    records = lookup(raw, first_lines, ["line_id"], "left_anti", spread_by="line_id")
-    fields = F.from_csv("line", declared.toDDL(), CSV_FORMAT).alias("fields")
-    parsed = records.where(F.col("line") != "").select("line_id", fields)
+    raw, line = read_raw_records(spark, path), F.col("line")
+    files = raw.groupBy("file").agg(F.min("line_id").alias("header"), F.count("*").alias("size"))
+    placed = lookup(raw, materialize(files), ["file"], spread_by="line_id", matches="size")
+    names = F.transform(split_fields(line), undouble_quotes)
+    is_expected = names == F.lit(required_header) if required_header else F.lit(True)
+    is_record = (
+        F.when(F.col("line_id") != F.col("header"), line != "")
+        .when(is_expected, False)
+        .otherwise(F.raise_error(F.concat(F.lit("a different header in "), "file")))
+    )
+    fields = F.from_csv(line, declared.toDDL(), CSV_FORMAT).alias("fields")
+    parsed = placed.where(is_record).select("line_id", fields)
     return parsed.select("fields.*", *([] if "line_id" in declared.names else ["line_id"]))
 
 

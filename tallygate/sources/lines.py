@@ -27,28 +27,28 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     order. A line with a stray quote is a record of its own, and does not swallow those after it.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line = F.col("value")
+    quoting = F.struct(
+        csv_text.opens_record(line).alias("opens"), csv_text.closes_record(line).alias("closes")
+    )
     placed = text.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").alias("line"),
+        line.alias("line"),
+        F.when(csv_text.has_unpaired_quote(line), quoting).alias("quoting"),
     )
-    lines = number_records(materialize(with_scan_order(placed)))
-    pieces = materialize(_pieces_of_long_records(lines))
+    written = materialize(with_scan_order(placed))
+    numbered = number_records(written.withColumn("file", F.col("file_path")))
+    unpaired = numbered.select("file", "line_id", "quoting.*").where(F.col("opens").isNotNull())
+    lines, pieces = numbered.drop("quoting"), materialize(_pieces_of_long_records(unpaired))
     single = lookup(lines, pieces, ["line_id"], "left_anti", spread_by="line_id")
     rejoined = _rejoin(lookup(lines, pieces, ["line_id"], "inner", spread_by="line_id"))
-    return single.unionByName(rejoined).withColumn("line", _without_line_end(F.col("line")))
+    records = single.unionByName(materialize(rejoined))
+    return records.withColumn("line", _without_line_end(F.col("line")))
 
 
-def _pieces_of_long_records(lines: DataFrame) -> DataFrame:
+def _pieces_of_long_records(unpaired: DataFrame) -> DataFrame:
     """The ``line_id`` of each line in a record of several, with that of the ``first``."""
-    line = F.col("line")
-    unpaired = lines.where(csv_text.has_unpaired_quote(line)).select(
-        "file",
-        "line_id",
-        csv_text.opens_record(line).alias("opens"),
-        csv_text.closes_record(line).alias("closes"),
-    )
     first, last, number = F.col("before.line_id"), F.col("line_id"), F.col("number")
     could_pair = F.col("before.opens") & F.col("closes") & (last - first < MAX_RECORD_LINES)
     # A line such as a lone quote can both close and open. In a run of those, every second closes.

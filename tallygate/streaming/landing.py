@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallygate.operators.keys import first_of_new_keys
 from tallygate.plans.branches import run_branches
@@ -41,8 +43,12 @@ class Landing:
 
     def stream(self, layout: Layout) -> DataFrame:
         """One feed as a stream: ``line_id``, the fields as text and ``batch_date``."""
-        declared = schema(line_id=COUNT, **layout.text_types, batch_date=DATE)
-        return self.load(self.spark.readStream.format("parquet").schema(declared), layout)
+        return self.load(self.spark.readStream.format("parquet").schema(_declared(layout)), layout)
+
+    def read(self, layout: Layout, files: Iterable[str]) -> DataFrame:
+        """Some files of a feed, with the same columns as its stream."""
+        reader = self.spark.read.schema(_declared(layout))
+        return reader.option("basePath", self.feed_folder(layout).path).parquet(*files)
 
     def load(self, reader: DataStreamReader, layout: Layout) -> DataFrame:
         """Point a reader at a feed's folder, which need not have had a delivery yet."""
@@ -51,6 +57,10 @@ class Landing:
         return reader.load(folder.path)
 
 
+def _declared(layout: Layout) -> StructType:
+    return schema(line_id=COUNT, **layout.text_types, batch_date=DATE)
+
+
 class Upload:
     """Feed rows written inside a landing folder, where no stream sees a day until it is released.
 
@@ -121,13 +131,44 @@ def drain(
     """
     spark = stream.sparkSession
 
+    def with_written(rows: DataFrame, tag: str) -> None:
+        rows, folder = on_scan(rows) if on_scan else rows, new_folder(spark, "batch")
+        rows.write.parquet(folder)
+        handle(spark.read.schema(rows.schema).parquet(folder), tag)
+
+    _for_each_batch(stream, checkpoint, with_written)
+
+
+def drain_feeds(
+    landing: Landing,
+    layouts: Sequence[Layout],
+    checkpoint: str,
+    handle: Callable[[list[DataFrame], str], None],
+) -> None:
+    """``drain`` for a job that takes the feeds as they are: ``handle`` gets one batch of each.
+
+    The rows are already on disk in that form, so they are read where they lie and not copied. Only
+    the names of the files are fetched, which the stream's own listing holds as well.
+    """
+    path = F.col("_metadata.file_path")
+    files = {layout.name: landing.stream(layout).select(path) for layout in layouts}
+
+    def with_files(rows: DataFrame, tag: str) -> None:
+        arrived = {layout.name: [] for layout in layouts}
+        for file in rows.distinct().collect():
+            arrived[file.feed].append(unquote(file.file_path))
+        handle([landing.read(layout, arrived[layout.name]) for layout in layouts], tag)
+
+    _for_each_batch(interleave(**files), checkpoint, with_files)
+
+
+def _for_each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+    spark = stream.sparkSession
+
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((Location(spark, checkpoint) / "metadata").read_text())["id"]
-        rows = on_scan(rows) if on_scan else rows
         with temporary_results(spark):
-            folder = new_folder(spark, "batch")
-            rows.write.parquet(folder)
-            handle(spark.read.schema(rows.schema).parquet(folder), f"stream-{stream_id}-{batch_id}")
+            handle(rows, f"stream-{stream_id}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -19,6 +19,7 @@ from tallygate.streaming.landing import (
     Landing,
     checkpoint_of,
     drain,
+    drain_feeds,
     first_arrivals,
     interleave,
 )
@@ -27,13 +28,15 @@ from tallygate.streaming.landing import (
 def ingest_new_files(
     landing: Landing, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
 ) -> None:
-    """Give each delivery day that arrived since the last call its own full, audited run."""
-    both = interleave(transactions=landing.stream(TRANSACTIONS), accounts=landing.stream(ACCOUNTS))
+    """Give each delivery day that arrived since the last call its own full, audited run.
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        _ingest_batch(warehouse, batch, tag, policy)
+    A replayed batch repeats its run ids, which makes each of its runs a harmless retry.
+    """
+
+    def handle(feeds: list[DataFrame], tag: str) -> None:
+        ingest_days(warehouse, *feeds, policy, run_prefix=tag)
 
-    drain(both, checkpoint_of(warehouse, "ingest"), handle)
+    drain_feeds(landing, [TRANSACTIONS, ACCOUNTS], checkpoint_of(warehouse, "ingest"), handle)
 
 
 def ingest_new_csv_files(
@@ -53,19 +56,14 @@ def ingest_new_csv_files(
         )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        _ingest_batch(warehouse, number_records(batch), tag, policy)
+        rows = number_records(batch)
+        feeds = [rows.where(F.col("feed") == layout.name) for layout in (TRANSACTIONS, ACCOUNTS)]
+        ingest_days(warehouse, *feeds, policy, run_prefix=tag)
 
     both = interleave(transactions=records(TRANSACTIONS), accounts=records(ACCOUNTS))
     drain(both, checkpoint_of(warehouse, "ingest_csv"), handle, on_scan=with_scan_order)
 
 
-def _ingest_batch(warehouse: Warehouse, batch: DataFrame, tag: str, policy: Policy) -> None:
-    """A replayed batch repeats its run ids, which makes each of its runs a harmless retry."""
-    transactions = batch.where(F.col("feed") == TRANSACTIONS.name)
-    accounts = batch.where(F.col("feed") == ACCOUNTS.name)
-    ingest_days(warehouse, transactions, accounts, policy, run_prefix=tag)
-
-
 def insert_new_transactions(landing: Landing, warehouse: Warehouse) -> None:
     """Store the first fitting row of every id, however late it comes. Unfit rows are quarantined.
 

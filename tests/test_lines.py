@@ -78,7 +78,7 @@ def test_a_large_file_gives_the_same_feed_as_a_small_one(spark, tmp_path, tiny_s
     assert [is_malformed for is_malformed, *_ in by_one_task] == [False] * 400 + [True] * 2
 
     (tmp_path / "other.csv").write_text("transaction_id,an.extra,description\n1,2,3")
-    with pytest.raises(ValueError, match="different headers"):
+    with pytest.raises(Exception, match="a different header in .*other.csv"):
         feed_in_order()
 
 

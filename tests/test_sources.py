@@ -123,6 +123,20 @@ def test_a_feed_binds_by_exact_name_and_flags_damaged_records(spark, tmp_path):
     assert records[2][0] and records[3][0]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_an_unnamed_index_column_is_dropped(spark, tmp_path, monkeypatch, is_large):
+    monkeypatch.setattr(delimited, "_has_outsize_file", lambda *_: is_large)
+    feed = read_feed(spark, tmp_path, "\ufeff,transaction_id,note,note\n0,T1,a,b\n")
+    assert by_key(feed, "transaction_id", "is_malformed") == {"T1": False}
+
+
+def test_files_with_different_headers_are_refused_and_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("transaction_id,amount\nT1,1\n")
+    (tmp_path / "b.csv").write_text("amount,transaction_id\n2,T2\n")
+    with pytest.raises(Exception, match="header"):
+        delimited.read_feed_csv(spark, str(tmp_path), TRANSACTIONS)
+
+
 @pytest.mark.parametrize("text", ["", "transaction_id,amount\n"], ids=["empty", "header only"])
 def test_a_feed_without_records_is_empty(spark, tmp_path, text):
     assert read_feed(spark, tmp_path, text).count() == 0

@@ -93,7 +93,7 @@ def table_files(warehouse: Warehouse) -> list[Path]:
 
 def run_day_by_day_with_stops(data: Dataset, name: str, tripwires: Tripwires) -> None:
     job, warehouse = JOBS[name], data.sandbox("transactions", "accounts")
-    landing = Landing(data.spark, new_folder(data.spark, "landing"))
+    landing = Landing(data.spark, new_folder(data.spark, "landing é+%41"))
     feeds = {TRANSACTIONS: data["transaction_feed"], ACCOUNTS: data["account_feed"]}
     upload = Upload(landing, feeds)
     first, second, third, *rest = upload.waiting_days()
