@@ -98,6 +98,10 @@ def log_attempt(runs: Table, attempt: Attempt, completed_at: datetime | None) ->
         "started_at": run.now,
         "completed_at": completed_at,
         "quality_issues": attempt.note,
+        "dag_run_id": run.run_id,
+        "high_water": attempt.high_water,
+        "rows_skipped": attempt.rows_skipped,
+        "accounts_upserted": attempt.accounts_upserted,
     }
     values = [row[name] for name in runs.schema.names]
     runs.append(small_table(runs.spark, [values], runs.schema), attempt.tag)

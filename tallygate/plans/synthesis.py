@@ -153,28 +153,34 @@ def synthesize_transactions(
     cents = F.rint(100 * draws.normal("amount", F.col("avg_amount"), F.col("std_dev")))
     drawn = compute_once(profiled, drawn=cents.try_cast("long").try_cast("decimal(12,0)") * CENT)
     end = F.lit(end_day.isoformat())
-    fields = {
-        "transaction_id": uuid_from(F.concat_ws(":", F.lit(seed), "account_id", "sequence_no")),
+    payment = {
         "transaction_date": history_timestamp(end, months, draws.fraction("time")),
         "amount": payments.normalize_amount(F.col("drawn")),
         "transaction_type": payments.type_for_category(F.col("merchant_category")),
+    }
+    # These have no part in the balance. Added after it, they need not pass through its sort.
+    particulars = {
+        "transaction_id": uuid_from(F.concat_ws(":", F.lit(seed), "account_id", "sequence_no")),
         "merchant_state": draws.element("state", F.lit(list(STATES))),
         "description": payments.describe_transaction(F.col("merchant_name"), F.col("channel")),
         "status": draws.weighted("status", STATUS_SHARES),
     }
     posting = ["transaction_date", "sequence_no"] if post_in_time_order else ["sequence_no"]
-    # An account has at most twelve rows a week here, so a plain window is safe.
-    so_far = (
-        Window.partitionBy("account_id").orderBy(*posting).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    change = payments.signed_amount(F.col("amount"), F.col("transaction_type"))
     return (
-        drawn.withColumns(fields)
-        .withColumn("balance_after", F.col("balance") + F.sum(change).over(so_far))
+        drawn.withColumns(payment)
+        .withColumn("balance_after", _balance_after(posting))
+        .withColumns(particulars)
         .select("sequence_no", *TRANSACTIONS.names)
     )
 
 
+def _balance_after(order: list[str]) -> Column:
+    # A synthetic account has at most twelve rows a week, so a plain window is safe.
+    ledger = Window.partitionBy("account_id").orderBy(*order)
+    change = payments.signed_amount(F.col("amount"), F.col("transaction_type"))
+    return F.col("balance") + F.sum(change).over(ledger.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def write_synthetic_accounts(
     spark: SparkSession, size: int, today: date, folder: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -37,7 +37,7 @@ TABLES = {
     "stored_transactions": _without_lineage(schemas.TRANSACTIONS_TABLE),
     "stored_accounts": _without_lineage(schemas.ACCOUNTS_TABLE),
     "stored_quarantine": _without_lineage(schemas.QUARANTINE_TABLE),
-    "load_runs": schemas.RUNS_TABLE,
+    "load_runs": schemas.RUN_SUMMARY,
     "quarantine_fixes": schemas.QUARANTINE_FIXES,
     "merchant_profiles": PROFILES,
 }

@@ -12,18 +12,9 @@ from tallygate.functions.parsing import read_text
 from tallygate.plans.branch_deliveries import ingest_deliveries
 from tallygate.plans.ingest import ingest, ingest_days, ingest_files
 from tallygate.queries.dataset import BATCH_RUN, Dataset, present
-from tallygate.schemas import COUNT, DATE, TEXT, TIME, schema
-from tallygate.sources.small import small_table
+from tallygate.schemas import DATE, RUN_SUMMARY, TEXT
 
-_DAILY_RUNS = schema(
-    batch_date=DATE,
-    high_water=TIME,
-    rows_ingested=COUNT,
-    rows_skipped=COUNT,
-    rows_rejected=COUNT,
-    accounts_upserted=COUNT,
-    status=TEXT,
-)
+_ROW_COUNTS = ("rows_ingested", "rows_skipped", "rows_rejected")
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +58,10 @@ def ingest_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run per delivery day on one warehouse: the mark each started from and what it did."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("transactions", "accounts")
-    attempts = ingest_days(warehouse, data["transaction_feed"], data["account_feed"])
-    trail = [
-        (attempt.run.now.date(), *(getattr(attempt, name) for name in _DAILY_RUNS.names[1:]))
-        for attempt in attempts
-    ]
-    return small_table(spark, trail, _DAILY_RUNS)
+    ingest_days(warehouse, data["transaction_feed"], data["account_feed"])
+    day = F.col("started_at").cast(DATE).alias("batch_date")
+    logged = warehouse.runs.read()
+    return logged.select(day, "high_water", *_ROW_COUNTS, "accounts_upserted", "status")
 
 
 def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +90,15 @@ def log_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("transactions", "runs")
     ingest(warehouse, data["transaction_feed"], None, BATCH_RUN)
-    return warehouse.runs.read()
+    return warehouse.runs.read().select(*RUN_SUMMARY.names)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the rows that a run really upserted, inserted, skipped and quarantined."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("transactions", "accounts")
-    attempt = ingest(warehouse, data["transaction_feed"], data["account_feed"], BATCH_RUN)
-    names = ["accounts_upserted", "rows_ingested", "rows_skipped", "rows_rejected"]
-    counts = [getattr(attempt, name) for name in names]
-    return small_table(spark, [counts], schema(**dict.fromkeys(names, COUNT)))
+    ingest(warehouse, data["transaction_feed"], data["account_feed"], BATCH_RUN)
+    return warehouse.runs.read().select("accounts_upserted", *_ROW_COUNTS)
 
 
 def _size(rows: DataFrame) -> Column:

@@ -133,7 +133,7 @@ DELIVERED_LINES = schema(line_id=COUNT, delivery=TEXT, file_name=TEXT, line=TEXT
 
 QUARANTINE_FIXES = schema(fix_id=COUNT, entry_id=COUNT, column_name=TEXT, new_value=TEXT)
 
-RUNS_TABLE = schema(
+RUN_SUMMARY = schema(
     run_id=COUNT,
     dag_id=TEXT,
     run_date=DATE,
@@ -144,3 +144,8 @@ RUNS_TABLE = schema(
     completed_at=TIME,
     quality_issues=TEXT,
 )
+
+# These tie a run to its quarantine entries and show what it skipped. Adopted rows lack them.
+RUN_DETAILS = schema(dag_run_id=TEXT, high_water=TIME, rows_skipped=COUNT, accounts_upserted=COUNT)
+
+RUNS_TABLE = T.StructType([*RUN_SUMMARY, *RUN_DETAILS])

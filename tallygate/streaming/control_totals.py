@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import MISSING_LABEL
 from tallygate.functions.times import hour_start
 from tallygate.operators.conform import fitting
-from tallygate.operators.keys import last_per_key
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import COUNT, MONEY_TOTAL, TEXT, TIME, TRANSACTIONS, schema
 from tallygate.sources.table import Table
@@ -38,10 +37,8 @@ def update_hourly_totals(landing: Landing, warehouse: Warehouse) -> None:
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("transaction_type") == kind, F.col("amount")).otherwise(0))
 
-    def publish(changed: DataFrame, _batch_id: int) -> None:
-        # A count only grows, so of two versions of a total the one with more rows is the newer.
-        versions = changed.unionByName(table.read())
-        table.replace(last_per_key(versions, ["hour_start", "channel"], ["row_count"]))
+    def publish(all_totals: DataFrame, _batch_id: int) -> None:
+        table.replace(all_totals)
 
     totals = (
         fitting(landing.stream(TRANSACTIONS), TRANSACTIONS)
@@ -56,7 +53,7 @@ def update_hourly_totals(landing: Landing, warehouse: Warehouse) -> None:
         )
     )
     (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_of(warehouse, "hourly_totals"))
         .trigger(availableNow=True)

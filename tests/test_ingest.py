@@ -62,6 +62,7 @@ def test_two_files_become_four_tables(spark, warehouse, sources):
     assert logged.quality_issues == "2 row(s) routed to raw.transactions_quarantine"
     assert (logged.run_date, logged.started_at) == (date(2024, 1, 31), NOW)
     assert logged.completed_at > NOW
+    assert column(fresh.quarantine.read(), "dag_run_id") == [logged.dag_run_id] * 2
 
 
 def test_a_clean_or_empty_batch_is_a_plain_success(spark, warehouse):
