@@ -20,13 +20,16 @@ def lookup(
     *,
     spread_by: str,
     matches: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
 
     A table within the broadcast threshold is broadcast. Otherwise the rows of each hot key are
     spread over many tasks by a hash of the column ``spread_by``, and only that key's table rows
-    are repeated for them. Hot keys are found by sampling ``rows``, unless ``matches`` names a
-    column of ``table`` that already counts each key's rows. The result is the plain join's.
+    are repeated for them. The result is the plain join's.
+
+    Hot keys are found by sampling ``rows``, or a cheaper ``source`` of the same keys, unless
+    ``matches`` names a column of ``table`` that already counts each key's rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -36,7 +39,8 @@ def lookup(
     if matches:
         counts = table.select(*on, F.col(matches).alias("_rows"))
     else:
-        sample = rows.select(*on).sample(KEY_SAMPLE_FRACTION, seed=0)
+        keys = (rows if source is None else source).select(*on)
+        sample = keys.sample(KEY_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(*on).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("_rows"))
     hot = _salts_of_hot_keys(counts, on)
     # Hashing the table spares the rows, which are many and wide, a sort.

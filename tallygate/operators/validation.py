@@ -121,10 +121,15 @@ def _tag_all(
     return marked.withColumn(REASONS, reasons).drop("_now", "_leading", "_trailing", "is_repeat")
 
 
-def tag_unknown_accounts(tagged: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add a reason to tagged rows that name an account which the account master lacks."""
+def tag_unknown_accounts(
+    tagged: DataFrame, accounts: DataFrame, feed: DataFrame | None = None
+) -> DataFrame:
+    """Add a reason to tagged rows that name an account which the account master lacks.
+
+    Given the ``feed`` they came from, hot accounts are found without tagging it a second time.
+    """
     known = accounts.select("account_id", F.lit(True).alias("_known"))
     unknown = F.col("_known").isNull() & ~is_missing(F.col("account_id"))
     reasons = rules.combine_reasons(F.col(REASONS), F.when(unknown, UNKNOWN_ACCOUNT))
-    joined = lookup(tagged, known, ["account_id"], spread_by="line_id")
+    joined = lookup(tagged, known, ["account_id"], spread_by="line_id", source=feed)
     return joined.withColumn(REASONS, reasons).select(*tagged.columns)

@@ -151,7 +151,7 @@ def test_without_the_mark_late_rows_load_and_still_only_once(spark, warehouse, b
     assert [(a.rows_ingested, a.rows_skipped) for a in attempts] == [(19, 1), (0, 20)]
 
 
-def test_accounts_of_the_same_run_count_as_known(spark, warehouse):
+def test_accounts_of_the_same_run_count_as_known(spark, warehouse, either_scale):
     feed = transaction_feed(spark, txn("T1", account_id="new"), txn("T2", account_id="nobody"))
     strict = Policy(require_known_account=True)
     ingest(warehouse, feed, account_feed(spark, account("new")), RUN, strict)

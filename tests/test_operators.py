@@ -53,6 +53,8 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
     with settings(spark, ALWAYS_SHUFFLE):
         assert largest_task_share(rows.join(table, "key", "left")) > 1 / 3
         assert largest_task_share(lookup(rows, table, ["key"], spread_by="id")) < 0.12
+        derived = lookup(rows.where("amount > 0"), table, ["key"], spread_by="id", source=rows)
+        assert largest_task_share(derived) < 0.12
 
 
 def test_a_lookup_sorts_its_rows_only_if_the_table_is_too_large_to_hash(spark):
