@@ -13,6 +13,9 @@ from tallygate.schemas import COUNT, MONEY_TOTAL, TEXT, TIME, TRANSACTIONS, sche
 from tallygate.sources.table import Table
 from tallygate.streaming.landing import Landing, checkpoint_of
 
+# The totals grow with the hours and not with the rows, so a few files always hold them.
+MOST_FILES = 8
+
 HOURLY_TOTALS = schema(
     hour_start=TIME,
     channel=TEXT,
@@ -38,7 +41,7 @@ def update_hourly_totals(landing: Landing, warehouse: Warehouse) -> None:
         return F.sum(F.when(F.col("transaction_type") == kind, F.col("amount")).otherwise(0))
 
     def publish(all_totals: DataFrame, _batch_id: int) -> None:
-        table.replace(all_totals)
+        table.replace(all_totals.coalesce(MOST_FILES))
 
     totals = (
         fitting(landing.stream(TRANSACTIONS), TRANSACTIONS)
