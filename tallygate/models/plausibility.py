@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import MISSING_LABEL
 from tallygate.operators.joins import lookup
 from tallygate.operators.projection import compute_once
-from tallygate.operators.sizing import fits_broadcast
 from tallygate.plans.branches import run_branches
 from tallygate.sources.workspace import materialize
 
@@ -82,10 +81,8 @@ class PlausibilityModel:
         with_bank = self.categories.withColumn("bank", self.bank.scalar())
         categories = with_bank.select(CATEGORY, _blend(F.col("wide"), F.col("bank")).alias("wide"))
         needed = ("line_id", "transaction_id", "account_id", "amount", *_HABIT)
-        joined = _described(rows.select(*needed))
-        if not fits_broadcast(self.accounts):
-            # The lookup then reads the rows twice, and they may be costly to compute.
-            joined = materialize(joined)
+        # A lookup reads the rows twice, and they may be costly to compute.
+        joined = materialize(_described(rows.select(*needed)))
         for table, on, matches in [
             (self.accounts, _HOLDER, None),
             (categories, [CATEGORY], "wide.rows"),

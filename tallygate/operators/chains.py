@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import walk_chains
-from tallygate.operators.sizing import measured
 from tallygate.schemas import COUNT, TEXT, schema
 from tallygate.sources.workspace import materialize, materialize_observed
 
@@ -51,7 +50,7 @@ def _place_pieces(walked: DataFrame) -> DataFrame:
     )
     placed = _jump_to_heads(materialize(entries.join(exits, "previous").drop("previous")))
     later = placed.where(F.col("piece") != F.col("anchor"))
-    chains = measured(
+    chains = materialize(
         later.groupBy("anchor").agg(
             F.max(F.col("distance") + F.col("rows")).alias("chain_length"),
             F.min("distance").alias("head_rows"),
@@ -62,7 +61,7 @@ def _place_pieces(walked: DataFrame) -> DataFrame:
         {"piece": F.col("anchor"), "rows": F.col("head_rows"), "distance": F.lit(0)}
     )
     others = lookup(later, chains, ["anchor"], "inner", spread_by="piece", matches="pieces")
-    return measured(others.unionByName(heads).drop("head_rows", "pieces"))
+    return materialize(others.unionByName(heads).drop("head_rows", "pieces"))
 
 
 def _jump_to_heads(pieces: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import clip_cells
-from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize, materialize_observed
 
 MAX_CELLS = 2**20
@@ -42,7 +41,7 @@ def clip_outliers(
         return clip_cells(histogram, deviations)
 
     counts = materialize(rows.groupBy(group.alias("group"), value.alias("value")).count())
-    ranges = measured(
+    ranges = materialize(
         counts.groupBy("group").agg(
             F.sum("count").alias("size"),
             F.min("value").alias("low"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
 from tallygate.operators.kernels import merge_components
-from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize, materialize_observed
 
 # Once contraction has left no more edges than this, one more task settles them.
@@ -21,7 +20,7 @@ REMNANT_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
-    """Map each ``node`` of the text edges ``a``-``b`` to one ``leader`` for its whole component."""
+    """Map each ``node`` of the edges ``a``-``b`` to one ``leader`` for its whole component."""
     edges = materialize(edges)
     merges = []
     for seed in count():
@@ -32,13 +31,13 @@ def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -
             break
     if seen["edges"]:
         remnant = edges.groupBy(F.lit(True).alias("remnant"))
-        merges.append(
-            materialize(remnant.applyInArrow(merge_components, "node string, leader string"))
-        )
+        kind = edges.schema["a"].dataType.simpleString()
+        settled = remnant.applyInArrow(merge_components, f"node {kind}, leader {kind}")
+        merges.append(materialize(settled))
 
     final = merges.pop()
     for earlier in reversed(merges):
-        onward = measured(final).toDF("leader", "onward")
+        onward = final.toDF("leader", "onward")
         final = lookup(earlier, onward, ["leader"], spread_by="node").select(
             "node", F.coalesce("onward", "leader").alias("leader")
         )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.sizing import fits_broadcast, fits_in_tasks, parallelism
+from tallygate.operators.sizing import parallelism
 
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 1_000
@@ -24,29 +26,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
 
-    A table within the broadcast threshold is broadcast. Otherwise the rows of each hot key are
-    spread over many tasks by a hash of the column ``spread_by``, and only that key's table rows
-    are repeated for them. The result is the plain join's.
+    The rows of each hot key are spread over many tasks by a hash of the column ``spread_by``, and
+    only that key's table rows are repeated for them. The result is the plain join's, and Spark
+    chooses the join method.
 
     Hot keys are found by sampling ``rows``, or a cheaper ``source`` of the same keys, unless
     ``matches`` names a column of ``table`` that already counts each key's rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-
     if matches:
         counts = table.select(*on, F.col(matches).alias("_rows"))
     else:
         keys = (rows if source is None else source).select(*on)
         sample = keys.sample(KEY_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(*on).agg((F.count("*") / KEY_SAMPLE_FRACTION).alias("_rows"))
-    hot = _salts_of_hot_keys(counts, on)
-    # Hashing the table spares the rows, which are many and wide, a sort.
-    method = "shuffle_hash" if fits_in_tasks(table) else "merge"
+    hot = salts_of_hot_keys(counts, on)
     if hot is None:
-        return rows.join(table.hint(method), on, how)
+        return rows.join(table, on, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*on))
@@ -55,25 +52,27 @@ def lookup(
     salts = F.coalesce("_salts", F.lit(1))
     spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = spread.drop("_salts").join(repeated.drop("_salts").hint(method), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(counts: DataFrame, on: list[str]) -> DataFrame | None:
-    """How many ways to split each of the largest keys, or ``None`` if no key is hot.
+def salts_of_hot_keys(counts: DataFrame, on: list[str]) -> DataFrame | None:
+    """How many ways to split each of the keys with most ``_rows``, or ``None`` if no key is hot.
 
     The answer has at most ``MAX_SALTED_KEYS`` rows of two numbers. It is fetched once, so that
     both sides of the join, and any retried task, see the same one. A key left out holds under a
     thousandth of the rows and is joined unsalted.
     """
     spark = counts.sparkSession
-    salts = F.least(F.ceil(F.max("_rows") / ROWS_PER_SALT), F.lit(8 * parallelism(spark)))
-    hot = (
+    largest = (
         counts.where(F.col("_rows") > ROWS_PER_SALT)
-        .groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(salts.alias("_salts"))
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-        .toArrow()
+        .groupBy(F.xxhash64(*on))
+        .agg(F.ceil(F.max("_rows") / ROWS_PER_SALT).alias("shares"))
+        .orderBy(F.desc("shares"))
+        .take(MAX_SALTED_KEYS)
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    if not largest:
+        return None
+    most = 8 * parallelism(spark)
+    salts = json.dumps([{"_key_hash": key, "_salts": min(shares, most)} for key, shares in largest])
+    listed = F.from_json(F.lit(salts), "array<struct<_key_hash: long, _salts: long>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

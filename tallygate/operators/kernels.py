@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left, bisect_right
+from collections.abc import Hashable
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,9 @@ def walk_chains(block: pa.Table) -> pa.Table:
 
 def merge_components(edges: pa.Table) -> pa.Table:
     """Union-find over edges ``a``-``b``: each ``node`` with one ``leader`` for its component."""
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]

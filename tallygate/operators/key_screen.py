@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.operators.sizing import fits_broadcast
 from tallygate.sources.files import Location
 
 KEYS_PER_WORD = 5
@@ -73,8 +72,6 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     So a daily batch is checked against a vast table by scanning its keys, not by shuffling them.
     If ``others`` has too many rows for a summary to be broadcast or to pay, all rows are kept.
     """
-    if fits_broadcast(rows):
-        return rows
     capacity = others.count()
     if capacity > MAX_BROADCAST_KEYS or rows.count() < SHUFFLES_PER_SUMMARY * capacity:
         return rows

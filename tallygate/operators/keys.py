@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
 from tallygate.operators.key_screen import possible_matches
-from tallygate.operators.sizing import measured
+from tallygate.sources.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def contested_keys(
         F.count(order).alias("_copies"),
         F.bool_or(F.isnull(order)).alias("_stored"),
     )
-    return measured(copies.where("_copies > 1 OR _copies = 1 AND _stored"))
+    return materialize(copies.where("_copies > 1 OR _copies = 1 AND _stored"))
 
 
 def mark_contested(rows: DataFrame, key: Column, order: str, contested: DataFrame) -> DataFrame:

@@ -1,19 +1,16 @@
-"""Fitting a plan to the size of its data and of the cluster."""
+"""Sharing work among the cores of the cluster."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallygate.sources.workspace import materialize
+from tallygate.sources.files import Location
 
-# Less than this is not worth a task of its own, and fewer such shares are not worth a shuffle.
-LEAST_TASK_BYTES = 128 * 1024
-FEWEST_SHARES = 8
-# Up to this size, shuffling an input is cheaper than finding out whether it needs it.
-CHEAP_SHUFFLE_BYTES = 12 * 1024 * 1024
-# An input with more than this for each core keeps them all busy as it is.
-AMPLE_BYTES_PER_CORE = 128 * 1024 * 1024
+# Below this size an input is not worth a shuffle. Above the next, Spark splits its files itself.
+LEAST_SPREAD_BYTES = 1024 * 1024
+MOST_SPREAD_BYTES = 128 * 1024 * 1024
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -22,53 +19,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's own join selection goes by."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
-    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
-
-
-def fits_in_tasks(table: DataFrame) -> bool:
-    """Whether an even share of the table for each shuffle task is within that threshold."""
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return estimated_bytes(table) <= tasks * _broadcast_threshold(table.sparkSession)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table whose size Spark knows well enough to choose a join by.
-
-    Spark takes an aggregate to be about as large as its input. Where that is too large to
-    broadcast, the table is written out, which tells its true size.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share out, by a unique column, a scan whose few files would leave most cores idle.
+    """Share out, by a unique column, a scan of one modest file.
 
-    One task reads a whole row group, so costly work on a modest file would otherwise run on one
-    core. Tiny and large inputs, and streams, are returned as they are.
+    One task reads a whole row group, so costly work on such a file would otherwise run on one
+    core. All other inputs, and streams, are returned as they are.
     """
-    if rows.isStreaming:
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if len(files) != 1:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    if not FEWEST_SHARES * LEAST_TASK_BYTES <= size <= cores * AMPLE_BYTES_PER_CORE:
+    size = Location(rows.sparkSession, unquote(files[0])).size() or 0
+    if not LEAST_SPREAD_BYTES <= size <= MOST_SPREAD_BYTES:
         return rows
-    tasks = min(cores, size // LEAST_TASK_BYTES)
-    if tasks < 2 * max(len(rows.inputFiles()), 1):
-        return rows
-    if size > CHEAP_SHUFFLE_BYTES and tasks < 2 * _tasks_with_rows(rows):
-        return rows
-    return rows.repartition(tasks, by)
-
-
-def _tasks_with_rows(scan: DataFrame) -> int:
-    return scan.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
 from tallygate.operators.key_screen import possible_matches
-from tallygate.operators.sizing import measured
 from tallygate.plans.audit import Attempt, Run, audited
 from tallygate.plans.branches import run_branches
 from tallygate.plans.ingest import DEFAULT_POLICY, Policy, load_feeds
@@ -78,7 +77,7 @@ def _outcomes(
     )
     keys = records.select("line_id", "delivery", "transaction_id")
     stored_ids = possible_matches(stored_before.select("transaction_id"), keys, "transaction_id")
-    known = measured(stored_ids).withColumn("known", F.lit("already_stored"))
+    known = materialize(stored_ids).withColumn("known", F.lit("already_stored"))
     outcome = F.coalesce("written", "known", F.lit("late"))
     return (
         lookup(keys, known, ["transaction_id"], spread_by="line_id")

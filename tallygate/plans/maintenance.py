@@ -16,10 +16,10 @@ from tallygate.operators.conform import fitting
 from tallygate.operators.joins import lookup
 from tallygate.operators.keys import last_per_key
 from tallygate.operators.merge import stamp_loaded, with_month
-from tallygate.operators.sizing import measured, parallelism
+from tallygate.operators.sizing import parallelism
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.table import Table, part_folder
-from tallygate.sources.workspace import materialize_observed, temporary_results
+from tallygate.sources.workspace import materialize, materialize_observed, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def _last_decisions(transactions: Table, feed: DataFrame) -> DataFrame:
     """Per pending id, its last fitting feed row with a final status, and the ``part`` it is in."""
     key, status = TRANSACTIONS.key, F.col("status")
     pending = transactions.read().where(status == "PENDING")
-    located = measured(pending.select(key, part_folder().alias("part")))
+    located = materialize(pending.select(key, part_folder().alias("part")))
     reported = feed.where(status.isin(*FINAL_STATUSES))
     relevant = lookup(reported, located, [key], "inner", spread_by="line_id")
     decisions = fitting(relevant, TRANSACTIONS).select(key, "part", "status", "line_id")

@@ -16,7 +16,6 @@ from tallygate.operators.components import connected_components
 from tallygate.operators.conform import fitting
 from tallygate.operators.joins import lookup
 from tallygate.operators.keys import last_per_key
-from tallygate.operators.sizing import measured
 from tallygate.schemas import ACCOUNTS, DATE, MONEY, TEXT, schema
 from tallygate.sources.workspace import materialize
 
@@ -115,12 +114,12 @@ def identity_groups(accounts: DataFrame, feed: DataFrame) -> DataFrame:
         records.select(KEY, F.explode(F.array(customer, number)).alias("identifier")).distinct()
     )
     holders = holdings.groupBy("identifier").agg(F.min(KEY).alias("b"), F.count("*").alias("size"))
-    shared = measured(holders.where(F.col("size") > 1))
+    shared = materialize(holders.where(F.col("size") > 1))
     links = lookup(holdings, shared, ["identifier"], "inner", spread_by=KEY, matches="size")
     edges = links.select(F.col(KEY).alias("a"), "b").where(F.col("a") != F.col("b"))
 
     members = materialize(connected_components(edges).withColumnRenamed("node", KEY))
-    groups = measured(
+    groups = materialize(
         members.groupBy("leader").agg(F.min(KEY).alias("smallest"), F.count("*").alias("size"))
     )
     grouped = lookup(members, groups, ["leader"], spread_by=KEY, matches="size")

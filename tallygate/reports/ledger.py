@@ -12,7 +12,6 @@ from tallygate.functions.payments import signed_amount
 from tallygate.functions.times import month_start
 from tallygate.operators.joins import lookup
 from tallygate.operators.ordered import in_order
-from tallygate.operators.sizing import measured
 from tallygate.sources.workspace import materialize
 
 ACCOUNT = ["account_id"]
@@ -161,6 +160,6 @@ def double_postings(transactions: DataFrame, within_seconds: int = 60) -> DataFr
         .select("transaction_id", *ACCOUNT, "amount", "original_id")
     )
     burst = ["original_id"]
-    sizes = measured(repeats.groupBy(*burst).agg((F.count("*") + 1).alias("burst_size")))
+    sizes = materialize(repeats.groupBy(*burst).agg((F.count("*") + 1).alias("burst_size")))
     sized = lookup(repeats, sizes, burst, spread_by="transaction_id", matches="burst_size")
     return sized.select(*repeats.columns, "burst_size")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import is_missing, read_text
 from tallygate.functions.reasons import join_codes, join_or_null
 from tallygate.operators.joins import lookup
-from tallygate.operators.sizing import measured, spread
+from tallygate.operators.sizing import spread
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources import deliveries
 from tallygate.sources.deliveries import FILE, REQUIRED_FILES, REQUIRED_LAYOUTS
+from tallygate.sources.workspace import materialize
 
 
 def field_values(feed: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Per delivered file: how its header differs from the layout, and its damaged records."""
     file_name = F.col("file_name")
     lines = lines.where(file_name.isin(*REQUIRED_FILES))
-    headers = measured(deliveries.file_headers(lines))
+    headers = materialize(deliveries.file_headers(lines))
     counts = (
         deliveries.split_records(lines, headers)
         .groupBy(*FILE)
@@ -76,7 +77,7 @@ def id_conflicts(feed: DataFrame) -> DataFrame:
     """
     key, *others = TRANSACTIONS.names
     identified = feed.where(~is_missing(F.col(key)))
-    repeated = measured(identified.groupBy(key).count().where(F.col("count") > 1))
+    repeated = materialize(identified.groupBy(key).count().where(F.col("count") > 1))
     copies = lookup(feed, repeated, [key], "left_semi", spread_by="line_id", matches="count")
     # Empty text is itself a missing value, so it can stand for all of them.
     texts = {name: F.coalesce(read_text(F.col(name)), F.lit("")) for name in others}

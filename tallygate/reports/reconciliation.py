@@ -15,7 +15,6 @@ from tallygate.operators.key_screen import possible_matches
 from tallygate.operators.merge import absent_from, high_water, is_past
 from tallygate.operators.projection import compute_once
 from tallygate.operators.rules import is_good, split
-from tallygate.operators.sizing import measured
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate, validate_each_day
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources.workspace import materialize
@@ -108,9 +107,10 @@ def resent_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """
     others = TRANSACTIONS.names[1:]
     stored_ids = possible_matches(stored.select(KEY), feed, KEY)
-    resent = measured(stored_ids.join(feed.select(KEY).distinct(), KEY, "left_semi"))
+    resent = materialize(stored_ids.join(feed.select(KEY).distinct(), KEY, "left_semi"))
     kept = stored.join(resent, KEY, "left_semi").select(KEY, F.struct(*others).alias("stored"))
-    pairs = fitting(lookup(feed, measured(kept), [KEY], "inner", spread_by="line_id"), TRANSACTIONS)
+    joined = lookup(feed, materialize(kept), [KEY], "inner", spread_by="line_id")
+    pairs = fitting(joined, TRANSACTIONS)
     before = F.col("stored")
     changed = join_codes(*[F.when(~F.col(n).eqNullSafe(before[n]), n) for n in others])
     return (

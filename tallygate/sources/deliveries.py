@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallygate.functions.csv_text import split_fields, undouble_quotes
 from tallygate.operators.joins import lookup
 from tallygate.operators.projection import compute_once
-from tallygate.operators.sizing import measured, spread
+from tallygate.operators.sizing import spread
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
+from tallygate.sources.workspace import materialize
 
 REQUIRED_LAYOUTS = (TRANSACTIONS, ACCOUNTS)
 REQUIRED_FILES = tuple(layout.file_name for layout in REQUIRED_LAYOUTS)
@@ -31,7 +32,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     # Fetching the header by its id spares the aggregate a sort of all the text.
     numbered = lines.select(F.col("line_id").alias("header_id"), "line")
-    headers = lookup(numbered, measured(files), ["header_id"], "inner", spread_by="header_id")
+    headers = lookup(numbered, materialize(files), ["header_id"], "inner", spread_by="header_id")
     names = F.transform(split_fields(F.col("line")), undouble_quotes)
     return headers.withColumn("names", names).drop("line")
 
@@ -56,7 +57,7 @@ def read_records(lines: DataFrame, layout: Layout, headers: DataFrame | None = N
     lines = lines.where(F.col("file_name") == layout.file_name)
     headers = file_headers(lines) if headers is None else headers
     places = F.transform(F.lit(layout.names), lambda n: F.array_position("names", n).cast("int"))
-    records = split_records(lines, measured(headers.withColumn("places", places)))
+    records = split_records(lines, materialize(headers.withColumn("places", places)))
 
     def bound(index: int, default: str | None) -> Column:
         place = F.get("places", index)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.operators import key_screen, sizing
+from tallygate.operators import joins, key_screen, sizing
 from tallygate.operators.joins import lookup
 from tallygate.operators.keys import first_of_new_keys, first_per_key, last_per_key, top_per_key
 from tallygate.operators.ordered import SLICE, in_order
@@ -57,16 +55,25 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(spark):
         assert largest_task_share(derived) < 0.12
 
 
-def test_a_lookup_sorts_its_rows_only_if_the_table_is_too_large_to_hash(spark):
+def test_a_lookup_leaves_the_join_method_to_spark(spark):
     rows, table = skewed(spark, 2000), spark.range(499).toDF("key")
     expected = tuples(rows.join(table, "key", "left"))
-    for threshold, join in [("4k", "BroadcastHash"), ("1k", "ShuffledHash"), ("10", "SortMerge")]:
+    for threshold, join in [("4k", "BroadcastHash"), ("10", "SortMerge")]:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
             found = lookup(rows, table, ["key"], spread_by="id")
+            assert found.sameSemantics(rows.join(table, "key", "left"))
             assert f"{join}Join" in physical_plan(found)
             assert_same_rows(found, expected)
 
 
+def test_the_largest_of_thousands_of_hot_keys_is_salted(spark):
+    counts = spark.range(3000).selectExpr("id", "if(id = 2999, 1e10, 1e8) AS _rows")
+    (largest,) = counts.where("id = 2999").select(F.xxhash64("id")).first()
+    salts = dict(tuples(joins.salts_of_hot_keys(counts, ["id"])))
+    assert len(salts) == joins.MAX_SALTED_KEYS
+    assert salts[largest] == 8 * sizing.parallelism(spark)
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full", spread_by="id")
@@ -130,25 +137,13 @@ def test_possible_matches_keeps_every_match_and_little_else(spark, monkeypatch):
         assert key_screen.possible_matches(stored, batch, "id") is stored
 
 
-def test_only_a_modest_input_in_few_files_is_spread(spark, monkeypatch):
-    one_file = materialize(spark.range(1000).coalesce(1))
+def test_only_a_modest_input_in_one_file_is_spread(spark, monkeypatch):
+    one_file = materialize(spark.range(1000, numPartitions=1))
+    many_files = materialize(spark.range(1000, numPartitions=4))
     assert sizing.spread(one_file, "id") is one_file
-    monkeypatch.setattr(sizing, "LEAST_TASK_BYTES", 1)
+    monkeypatch.setattr(sizing, "LEAST_SPREAD_BYTES", 1)
     cores = spark.sparkContext.defaultParallelism
     assert sizing.spread(one_file, "id").rdd.getNumPartitions() == cores
-    monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_BYTES", 1)
-    assert sizing.spread(one_file, "id").rdd.getNumPartitions() == cores
-    monkeypatch.setattr(sizing, "AMPLE_BYTES_PER_CORE", 1)
+    assert sizing.spread(many_files, "id") is many_files
+    monkeypatch.setattr(sizing, "MOST_SPREAD_BYTES", 1)
     assert sizing.spread(one_file, "id") is one_file
-
-
-def test_a_file_of_many_row_groups_is_spread_only_if_few_are_read(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "rows.parquet")
-    pq.write_table(pa.table({"id": range(20_000)}), path, row_group_size=100)
-    monkeypatch.setattr(sizing, "LEAST_TASK_BYTES", 1)
-    monkeypatch.setattr(sizing, "CHEAP_SHUFFLE_BYTES", 1)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        rows = spark.read.parquet(path)
-        first_rows = rows.where("id < 50")
-        assert sizing.spread(rows, "id") is rows
-        assert sizing.spread(first_rows, "id") is not first_rows
