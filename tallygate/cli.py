@@ -9,17 +9,25 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.functions.times import seconds_between
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
-from tallygate.plans import branch_deliveries, bulk, loads, maintenance, publishing, synthesis
-from tallygate.plans.audit import Run
-from tallygate.plans.ingest import Policy, ingest_files
+from tallygate.plans import (
+    branch_deliveries,
+    bulk,
+    loads,
+    maintenance,
+    publishing,
+    split_files,
+    synthesis,
+)
+from tallygate.plans.audit import Attempt, Run
+from tallygate.plans.ingest import Policy, ingest_files, read_source
 from tallygate.plans.replay import replay_quarantine
 from tallygate.plans.warehouse import Warehouse
 from tallygate.queries.catalogue import catalogue
-from tallygate.schemas import ACCOUNTS, QUARANTINE_FIXES, TRANSACTIONS
+from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS
 from tallygate.session import build_session
 from tallygate.sources import delimited
 from tallygate.sources.database import Database
@@ -48,13 +56,7 @@ def synthesize(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Run the daily ingestion on a transactions and an accounts source."""
     sources = (options.transactions, options.accounts)
-    attempt = ingest_files(
-        spark, *sources, options.warehouse, _run(options), _policy(options), options.multiline
-    )
-    print(
-        f"{attempt.status}: {attempt.rows_ingested} loaded, {attempt.rows_skipped} skipped, "
-        f"{attempt.rows_rejected} quarantined, {attempt.accounts_upserted} accounts upserted"
-    )
+    _report(ingest_files(spark, *sources, options.warehouse, _run(options), _policy(options)))
 
 
 def ingest_deliveries(spark: SparkSession, options: Namespace) -> None:
@@ -80,7 +82,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """Load a transactions source outside the daily run: in bulk, afresh or only its late rows."""
     warehouse, run = Warehouse(spark, options.warehouse), _run(options)
     require_sources(spark, options.transactions)
-    feed = delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS, options.multiline)
+    feed = read_source(warehouse, run, TRANSACTIONS, options.transactions)
     if options.mode == "backfill":
         written = loads.backfill(warehouse.transactions, feed, run.now, _limits(options))
     elif options.mode == "refresh":
@@ -90,12 +92,29 @@ def load(spark: SparkSession, options: Namespace) -> None:
     print(f"{written.row_count} loaded")
 
 
+def split(spark: SparkSession, options: Namespace) -> None:
+    """Validate a transactions source into a folder of good and one of bad CSV files."""
+    feed = _feed(spark, options)
+    counts = split_files.split_to_files(feed, options.out, options.now, _limits(options))
+    print(f"{counts.good} good, {counts.bad} bad")
+
+
+def load_split(spark: SparkSession, options: Namespace) -> None:
+    """Load and quarantine the good and bad files that `split` wrote."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _report(split_files.load_split(warehouse, options.folder, _run(options), _limits(options)))
+
+
+def load_database(spark: SparkSession, options: Namespace) -> None:
+    """Ingest a transactions source straight into a relational database."""
+    target, feed = _database(spark, options), _feed(spark, options)
+    _report(publishing.load_into_database(target, feed, _run(options), _limits(options)))
+
+
 def settle(spark: SparkSession, options: Namespace) -> None:
     """Give pending transactions the final status that a transactions source reports for them."""
-    require_sources(spark, options.transactions)
-    feed = delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS, options.multiline)
     table = Warehouse(spark, options.warehouse).transactions
-    print(f"{maintenance.settle_pending(table, feed, options.now)} settled")
+    print(f"{maintenance.settle_pending(table, _feed(spark, options), options.now)} settled")
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
@@ -115,7 +134,8 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Export the transactions as CSV, or as text for a database's bulk loader."""
-    rows = Warehouse(spark, options.warehouse).transactions.read()
+    table = Warehouse(spark, options.warehouse).transactions
+    rows = table.between(options.first, options.last)
     if options.bulk_text:
         written = delimited.write_bulk_text(rows.drop("line_id"), options.out)
     else:
@@ -124,14 +144,9 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
-    """Bring a relational database's copy of the accounts and transactions up to date."""
-    properties = json.loads(options.connection.read_text()) if options.connection else {}
-    database = Database(spark, options.url, properties)
-    if options.create:
-        for layout in (ACCOUNTS, TRANSACTIONS):
-            publishing.copy_of(layout, database, options.schema).create()
+    """Bring a relational database's copy of the warehouse's four tables up to date."""
     warehouse = Warehouse(spark, options.warehouse)
-    counts = publishing.publish(warehouse, database, options.since, options.schema)
+    counts = publishing.publish(warehouse, _database(spark, options), options.since)
     print(", ".join(f"{count} {name}" for name, count in counts.items()))
 
 
@@ -157,6 +172,26 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
+    require_sources(spark, options.transactions)
+    return delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS)
+
+
+def _database(spark: SparkSession, options: Namespace) -> publishing.DatabaseWarehouse:
+    properties = json.loads(options.connection.read_text()) if options.connection else {}
+    tables = publishing.DatabaseWarehouse(Database(spark, options.url, properties), options.schema)
+    if options.create:
+        tables.create()
+    return tables
+
+
+def _report(attempt: Attempt) -> None:
+    print(
+        f"{attempt.status}: {attempt.rows_ingested} loaded, {attempt.rows_skipped} skipped, "
+        f"{attempt.rows_rejected} quarantined, {attempt.accounts_upserted} accounts upserted"
+    )
+
+
 def _run(options: Namespace) -> Run:
     return Run(options.run_id or f"manual__{options.now.isoformat()}", options.now)
 
@@ -180,6 +215,7 @@ _ARGUMENTS = {
     "deliveries": {"help": "a folder of <delivery>/transactions.csv and accounts.csv"},
     "landing": {"help": "a folder of <feed>/batch_date=<day>/ folders"},
     "out": {"help": "the folder to write to"},
+    "folder": {"help": "the folder that `split` wrote to"},
     "url": {"help": "the database's JDBC URL"},
     "mode": {"choices": ["bulk", "refresh", "backfill"]},
     "name": {"choices": list(catalogue()), "metavar": "name", "help": "as `queries` lists it"},
@@ -193,14 +229,11 @@ _ARGUMENTS = {
     "--max-age-years": {"type": int, "default": DEFAULT_LIMITS.age_years},
     "--load-late-rows": {"action": "store_true", "help": "ignore the high-water mark"},
     "--require-known-account": {"action": "store_true", "help": "quarantine unknown accounts"},
-    "--single-line": {
-        "action": "store_false",
-        "dest": "multiline",
-        "help": "no field holds a line break, which makes a large file faster to read",
-    },
+    "--first": {"type": datetime.fromisoformat, "default": datetime.min, "help": "from this time"},
+    "--last": {"type": datetime.fromisoformat, "default": datetime.max, "help": "up to this time"},
     "--bulk-text": {"action": "store_true", "help": "tab-separated, without a header"},
     "--connection": {"type": Path, "help": "a JSON file of JDBC properties, such as the password"},
-    "--schema": {"default": publishing.DEFAULT_SCHEMA, "help": "the schema of the two tables"},
+    "--schema": {"default": publishing.DEFAULT_SCHEMA, "help": "the schema of the tables"},
     "--since": {"type": datetime.fromisoformat, "help": "send only rows loaded from this time on"},
     "--create": {"action": "store_true", "help": "create the tables first"},
     "--accounts": {"type": int, "default": 500},
@@ -212,14 +245,17 @@ _LIMITS = "--amount-limit --max-age-years"
 _POLICY = f"{_LIMITS} --load-late-rows --require-known-account"
 _COMMANDS: dict[Command, str] = {
     synthesize: "out --accounts --months --seed --now",
-    ingest: f"transactions accounts warehouse --now --run-id --single-line {_POLICY}",
+    ingest: f"transactions accounts warehouse --now --run-id {_POLICY}",
     ingest_deliveries: f"deliveries warehouse --now --run-id {_POLICY}",
     ingest_new: f"landing warehouse {_POLICY}",
-    load: f"mode transactions warehouse --now --run-id --single-line {_LIMITS}",
-    settle: "transactions warehouse --now --single-line",
+    load: f"mode transactions warehouse --now --run-id {_LIMITS}",
+    split: f"transactions out --now {_LIMITS}",
+    load_split: f"folder warehouse --now --run-id {_LIMITS}",
+    load_database: f"transactions url --connection --schema --create --now --run-id {_LIMITS}",
+    settle: "transactions warehouse --now",
     replay: f"warehouse --fixes --of-run --now {_LIMITS}",
     compact: "warehouse",
-    export: "warehouse out --bulk-text",
+    export: "warehouse out --bulk-text --first --last",
     publish: "warehouse url --connection --schema --since --create",
     runs: "warehouse",
     queries: "",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygate.schemas import CHANNELS, DATE
+from tallygate.schemas import CHANNELS, DATE, TIME
 
 LEVEL_WEEKS = 4
 TREND_WEEKS = 8
@@ -63,14 +63,21 @@ def forecast_daily_volume(
 def _daily_counts(transactions: DataFrame, horizon_days: int, channels: Sequence[str]) -> DataFrame:
     """A count for every channel and day in play. ``week`` is 0 where the forecast starts."""
     day, number = F.col("transaction_date").cast(DATE), F.col("number")
+    past_days = 7 * (TREND_WEEKS + 1)
+    (latest,) = transactions.agg(F.unix_date(F.max("transaction_date").cast(DATE))).first()
+    last_day = F.date_from_unix_date(F.lit(latest).cast("int"))
+    # A literal bound reaches the scan, which then skips all older history.
+    earliest = F.date_sub(last_day, past_days + horizon_days - 1).cast(TIME)
     counts = (
-        transactions.where(F.col("channel").isin(*channels))
+        transactions.where(F.col("transaction_date") >= earliest)
+        .where(F.col("channel").isin(*channels))
         .groupBy("channel", day.alias("transaction_day"))
         .count()
     )
-    numbers = F.sequence(F.lit(-7 * (TREND_WEEKS + 1)), F.lit(horizon_days - 1))
+    numbers = F.sequence(F.lit(-past_days), F.lit(horizon_days - 1))
     grid = (
-        transactions.agg(F.max(day).alias("last_day"))
+        transactions.sparkSession.range(1, numPartitions=1)
+        .select(last_day.alias("last_day"))
         .where(F.col("last_day").isNotNull())
         .withColumn("channel", F.explode(F.lit(list(channels))))
         .withColumn("number", F.explode(numbers))

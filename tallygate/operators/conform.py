@@ -104,6 +104,16 @@ def as_stored(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.withColumns(_stored_values(layout)).drop(*map(_value_name, layout.names))
 
 
+def conformed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """All text rows as they would be stored, with null for what cannot be read or held."""
+    within_width = {
+        field.name: F.when(F.length(field.name) <= field.width, F.col(field.name))
+        for field in layout.fields
+        if field.width is not None
+    }
+    return as_stored(parse(rows, layout), layout).withColumns(within_width)
+
+
 def fitting(rows: DataFrame, layout: Layout) -> DataFrame:
     """The text rows that fit the layout, as they would be stored."""
     fit, _ = split(check_fit(rows, layout))

@@ -21,8 +21,6 @@ BITS_PER_KEY = 6
 FEWEST_WORDS = 1024
 # The summary of this many keys takes 64 MB.
 MAX_BROADCAST_KEYS = 20_000_000
-# Summarising a key costs about as much as shuffling this many.
-SHUFFLES_PER_SUMMARY = 2
 
 
 @dataclass(frozen=True)
@@ -69,13 +67,11 @@ class KeyScreen:
 def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Drop, before a join shuffles them, nearly all rows whose key is not in ``others``.
 
-    So a daily batch is checked against a vast table by scanning its keys, not by shuffling them.
-    If ``others`` has too many rows for a summary to be broadcast or to pay, all rows are kept.
+    So a report compares a batch with a vast table by scanning its keys, not by shuffling them. The
+    summary has a bounded size, and lets more rows pass the more keys it holds beyond that. Loads
+    have no such limit, because they join the bucketed ``Table.keys``.
     """
-    capacity = others.count()
-    if capacity > MAX_BROADCAST_KEYS or rows.count() < SHUFFLES_PER_SUMMARY * capacity:
-        return rows
-    screen = KeyScreen.of(others, key, capacity)
+    screen = KeyScreen.of(others, key, min(others.count(), MAX_BROADCAST_KEYS))
     probed = KeyScreen(F.broadcast(screen.words), screen.word_count).probe(rows, key, "_possible")
     return probed.where("_possible").drop("_possible")
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
-from tallygate.operators.key_screen import possible_matches
 from tallygate.sources.workspace import materialize
 
 
@@ -38,6 +37,17 @@ def top_per_key(rows: DataFrame, key: list[str], order: list[Column], count: int
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` keys that a batch has too.
+
+    The batch is hashed, so bucketed keys, as ``Table.keys`` gives them, are only streamed past it:
+    neither shuffled nor sorted, whatever the size of either side.
+    """
+    # Grouped by the bare key, the batch would offer a partitioning for the stored keys to adopt.
+    wanted = batch.select(F.struct(key).alias("wrapped")).distinct().select("wrapped.*")
+    return stored.join(wanted.hint("shuffle_hash"), key, "left_semi")
+
+
 def contested_keys(
     rows: DataFrame, key: Column, order: str, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -47,7 +57,7 @@ def contested_keys(
     """
     keys = rows.select(key.alias("_key"), order)
     if stored is not None:
-        known = possible_matches(stored.toDF("_key"), keys, "_key")
+        known = stored_among(stored.toDF("_key"), keys, "_key")
         keys = keys.unionByName(known, allowMissingColumns=True)
     copies = keys.groupBy("_key").agg(
         F.min(order).alias("_first"),

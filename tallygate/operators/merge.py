@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import month_start, time_literal
+from tallygate.functions.times import days_before, month_start, time_literal
 from tallygate.operators.keys import first_per_key
 
 # The high-water mark of a table without rows.
 EMPTY_MARK = datetime(1970, 1, 1)
+# An unvalidated load gives a folder of its own to each month within this many days before it.
+FILING_DAYS = 5 * 365
 
 
 def high_water(stored: DataFrame) -> DataFrame:
@@ -35,6 +37,13 @@ def with_month(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("month", month_start(F.col("transaction_date")))
 
 
+def with_filing_month(loaded: DataFrame) -> DataFrame:
+    """``with_month`` for unvalidated rows. Stray dates get none, and so share a single folder."""
+    now = F.col("loaded_at")
+    is_usual = F.col("transaction_date").between(days_before(now, FILING_DAYS), now)
+    return with_month(loaded).withColumn("month", F.when(is_usual, F.col("month")))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those of ``rows``, which have distinct keys, whose key is not stored."""
     return rows.join(stored.select(key), key, "left_anti")

@@ -6,7 +6,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import lookup
 from tallygate.sources.workspace import materialize
 
 _INDEX = "_index"
@@ -24,9 +23,7 @@ def number_blocks(rows: DataFrame, block: list[str], index: Column, name: str) -
     blocks = sizes.toArrow().sort_by([(column, "ascending") for column in block])
     before = pc.subtract(pc.cumulative_sum(blocks["_rows"]), blocks["_rows"])
     shifts = blocks.append_column("_shift", pc.subtract(before, blocks["_start"]))
-    located = lookup(
-        indexed, rows.sparkSession.createDataFrame(shifts), block, spread_by=_INDEX, matches="_rows"
-    )
+    located = indexed.join(rows.sparkSession.createDataFrame(shifts), block)
     number = F.col(_INDEX) + F.col("_shift") + 1
     return located.select(*rows.drop(*block).columns, number.alias(name))
 

@@ -5,16 +5,18 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import scheduled_time
 from tallygate.plans.warehouse import Warehouse
+from tallygate.schemas import RUNS_TABLE
 from tallygate.sources.small import small_table
 from tallygate.sources.table import Table
 
@@ -85,11 +87,13 @@ def note_for(rows_rejected: Column) -> Column:
     return F.when(rows_rejected > 0, F.format_string(QUARANTINE_NOTE, rows_rejected))
 
 
-def log_attempt(runs: Table, attempt: Attempt, completed_at: datetime | None) -> None:
-    """Append an attempt's audit row, numbered one above the highest so far."""
+def audit_row(
+    spark: SparkSession, number: int, attempt: Attempt, completed_at: datetime | None
+) -> DataFrame:
+    """An attempt as a row of the audit log."""
     run = attempt.run
     row = {
-        "run_id": (runs.highest() or 0) + 1,
+        "run_id": number,
         "dag_id": run.job,
         "run_date": run.run_date,
         "rows_ingested": attempt.rows_ingested,
@@ -103,8 +107,13 @@ def log_attempt(runs: Table, attempt: Attempt, completed_at: datetime | None) ->
         "rows_skipped": attempt.rows_skipped,
         "accounts_upserted": attempt.accounts_upserted,
     }
-    values = [row[name] for name in runs.schema.names]
-    runs.append(small_table(runs.spark, [values], runs.schema), attempt.tag)
+    return small_table(spark, [[row[name] for name in RUNS_TABLE.names]], RUNS_TABLE)
+
+
+def log_attempt(runs: Table, attempt: Attempt, completed_at: datetime | None) -> None:
+    """Append an attempt's audit row, numbered one above the highest so far."""
+    number = (runs.highest() or 0) + 1
+    runs.append(audit_row(runs.spark, number, attempt, completed_at), attempt.tag)
     log.info("audited %s", attempt)
 
 
@@ -123,11 +132,17 @@ def audited(warehouse: Warehouse, run: Run) -> Iterator[Attempt]:
     attempt = Attempt(run, f"attempt-{number:010d}")
     described = [run.run_id, run.now.isoformat(), run.run_date.isoformat(), run.job]
     (notes / attempt.tag).create_text(json.dumps(described))
+    with recorded(attempt, partial(log_attempt, warehouse.runs)):
+        yield attempt
+
+
+@contextmanager
+def recorded(attempt: Attempt, record: Callable[[Attempt, datetime], None]) -> Iterator[Attempt]:
+    """Pass the attempt and its end time to ``record``, whether the block succeeds or fails."""
     started = time.monotonic()
 
     def finish() -> None:
-        elapsed = timedelta(seconds=time.monotonic() - started)
-        log_attempt(warehouse.runs, attempt, run.now + elapsed)
+        record(attempt, attempt.run.now + timedelta(seconds=time.monotonic() - started))
 
     try:
         yield attempt

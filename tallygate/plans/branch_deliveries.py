@@ -6,24 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
-from tallygate.operators.key_screen import possible_matches
+from tallygate.operators.keys import stored_among
 from tallygate.plans.audit import Attempt, Run, audited
 from tallygate.plans.branches import run_branches
 from tallygate.plans.ingest import DEFAULT_POLICY, Policy, load_feeds
 from tallygate.plans.warehouse import Warehouse
-from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
-from tallygate.sources.deliveries import REQUIRED_FILES, file_headers, read_records, split_records
+from tallygate.schemas import ACCOUNTS, TRANSACTIONS
+from tallygate.sources.deliveries import (
+    REQUIRED_FILES,
+    file_headers,
+    split_deliveries,
+    split_records,
+)
 from tallygate.sources.workspace import materialize
 
 
-def split_deliveries(
-    lines: DataFrame, layout: Layout, headers: DataFrame | None = None
-) -> DataFrame:
-    """Split the lines of a layout's files once. Only malformed records keep their ``line``."""
-    records = read_records(lines, layout, headers)
-    return materialize(records.withColumn("line", F.when(F.col("is_malformed"), F.col("line"))))
-
-
 def ingest_deliveries(
     warehouse: Warehouse, lines: DataFrame, run: Run, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -33,7 +30,7 @@ def ingest_deliveries(
     ``malformed_records``. Returns ``line_id``, ``delivery``, ``outcome`` and, for loaded records,
     the ``stored`` row.
     """
-    stored_before = warehouse.transactions.read()
+    stored_before = warehouse.transactions.keys(TRANSACTIONS.key)
     malformed, complete = F.col("is_malformed"), F.col("files") == len(REQUIRED_FILES)
     with audited(warehouse, run) as attempt:
         headers = file_headers(lines.where(F.col("file_name").isin(*REQUIRED_FILES)))
@@ -76,7 +73,7 @@ def _outcomes(
         "line_id", F.lit("quarantined").alias("written")
     )
     keys = records.select("line_id", "delivery", "transaction_id")
-    stored_ids = possible_matches(stored_before.select("transaction_id"), keys, "transaction_id")
+    stored_ids = stored_among(stored_before, keys, "transaction_id")
     known = materialize(stored_ids).withColumn("known", F.lit("already_stored"))
     outcome = F.coalesce("written", "known", F.lit("late"))
     return (

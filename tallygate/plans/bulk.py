@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallygate.functions.times import time_literal
 from tallygate.operators.conform import check_fit, for_staging, split_staged
 from tallygate.operators.keys import first_of_new_keys
-from tallygate.operators.merge import stamp_loaded
+from tallygate.operators.merge import stamp_loaded, with_filing_month
 from tallygate.plans.audit import Run
 from tallygate.plans.branches import run_branches
 from tallygate.plans.loads import load_quarantine
@@ -29,8 +29,8 @@ def staged_load(warehouse: Warehouse, feed: DataFrame, run: Run) -> Written:
     target = warehouse.transactions
 
     def insert(staged: DataFrame) -> Written:
-        new = first_of_new_keys(staged, KEY, "line_id", target.read().select(KEY))
-        return target.append(new, run.run_id)
+        new = first_of_new_keys(staged, KEY, "line_id", target.keys(KEY))
+        return target.append(with_filing_month(new), run.run_id, by_month=True)
 
     return _through_staging(warehouse, feed, run, insert)
 
@@ -39,7 +39,8 @@ def full_refresh(warehouse: Warehouse, feed: DataFrame, run: Run) -> Written:
     """Replace all transactions by the first fitting row of each id. Readers never see a gap."""
 
     def replace(staged: DataFrame) -> Written:
-        return warehouse.transactions.replace(first_of_new_keys(staged, KEY, "line_id"), run.run_id)
+        firsts = with_filing_month(first_of_new_keys(staged, KEY, "line_id"))
+        return warehouse.transactions.replace(firsts, run.run_id, by_month=True)
 
     return _through_staging(warehouse, feed, run, replace)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tallygate.operators.conform import as_stored, check_fit
 from tallygate.operators.rules import REASONS, split
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
 from tallygate.plans.branches import run_branches
+from tallygate.plans.triage import triage
 from tallygate.plans.warehouse import Warehouse
-from tallygate.schemas import ACCOUNTS, TRANSACTIONS
+from tallygate.schemas import ACCOUNTS, COUNT, TRANSACTIONS
 from tallygate.sources.table import Table, Written
-from tallygate.sources.workspace import temporary_results
+from tallygate.sources.workspace import scratch_folder, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +47,11 @@ def load_transactions(
     mark = high_water_mark(transactions)
     if feed is None:
         return LoadReport(mark, loaded=0, skipped=0)
-    offered = Observation()
-    is_new = ~F.col("is_stored") & merge.is_past(time_literal(mark))
-    with temporary_results(transactions.spark):
-        good = _good_rows(transactions, feed, now, limits)
-        counted = good.observe(offered, F.count("*").alias("rows"))
-        loaded = transactions.append(counted.where(is_new)).row_count
-    report = LoadReport(mark, loaded, skipped=offered.get["rows"] - loaded)
+    spark, home = transactions.spark, transactions.location.path
+    with temporary_results(spark), scratch_folder(spark, "_triage", within=home) as folder:
+        batch = triage(_validated(transactions, feed, now, limits), now, mark, folder)
+        transactions.move_in(batch.new_folder, None, batch.latest)
+    report = LoadReport(mark, batch.new_count, batch.skipped_count)
     log.info("%s", report)
     return report
 
@@ -62,7 +62,9 @@ def backfill(
     """Load the good, new rows that the mark skips into their own months. The mark stays."""
     is_late = ~F.col("is_stored") & ~merge.is_past(time_literal(transactions.highest()))
     with temporary_results(transactions.spark):
-        late = merge.with_month(_good_rows(transactions, feed, now, limits).where(is_late))
+        good, _ = split(_validated(transactions, feed, now, limits))
+        stamped = merge.stamp_loaded(as_stored(good, TRANSACTIONS), now)
+        late = merge.with_month(stamped.where(is_late))
         # Otherwise every task would write a small file into every month.
         written = transactions.stage(late.hint("rebalance", "month"), by_month=True)
     transactions.commit(written.parts)
@@ -70,10 +72,8 @@ def backfill(
     return written
 
 
-def _good_rows(transactions: Table, feed: DataFrame, now: datetime, limits: Limits) -> DataFrame:
-    """A feed's good rows as they would be stored, and whether the id of each ``is_stored``."""
-    good, _ = split(validate(feed, time_literal(now), limits, stored=transactions.read()))
-    return merge.stamp_loaded(as_stored(good, TRANSACTIONS), now)
+def _validated(transactions: Table, feed: DataFrame, now: datetime, limits: Limits) -> DataFrame:
+    return validate(feed, time_literal(now), limits, stored=transactions.keys(TRANSACTIONS.key))
 
 
 def as_entries(bad: DataFrame, run_id: str, now: Column) -> DataFrame:
@@ -87,13 +87,23 @@ def as_entries(bad: DataFrame, run_id: str, now: Column) -> DataFrame:
     )
 
 
+def with_entry_ids(bad: DataFrame, highest: int) -> DataFrame:
+    """Number rows by their ``line_id``, shifted so that even the least comes after ``highest``.
+
+    So ids follow arrival order without a sort, and none is used again after staff may have keyed
+    in a fix for it.
+    """
+    (least,) = bad.agg(F.least(F.min("line_id"), F.lit(1))).first()
+    shifted = F.col("line_id") + F.lit(Decimal(highest + 1 - least))
+    return bad.withColumn("entry_id", shifted.try_cast(COUNT))
+
+
 def load_quarantine(quarantine: Table, bad: DataFrame, run_id: str, now: Column) -> Written:
     """File tagged text rows under a run id, in place of whatever that run filed before.
 
-    An entry's id is its ``line_id`` on top of the highest id so far. So ids follow arrival order
-    without a sort, and none is used again after staff may have keyed in a fix for it.
+    The rows are read twice, so costly ones should be written out first.
     """
-    numbered = bad.withColumn("entry_id", F.try_add("line_id", F.lit(quarantine.highest() or 0)))
+    numbered = with_entry_ids(bad, quarantine.highest() or 0)
     written = quarantine.stage(as_entries(numbered, run_id, now), run_id)
     add, drop = written.parts, quarantine.tagged(run_id)
     # Adopted data mixes runs, so this run's entries may have to be taken out of it.

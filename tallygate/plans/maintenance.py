@@ -38,7 +38,7 @@ def settle_pending(transactions: Table, feed: DataFrame, now: datetime) -> int:
     """Give pending transactions the last final status that a feed reports for them.
 
     Only ``status``, ``loaded_at`` and ``line_id`` change, and only the parts of the table that hold
-    a settled row are rewritten. Returns how many were settled.
+    a settled row are rewritten, month by month. Returns how many were settled.
     """
     key, changing = TRANSACTIONS.key, ("status", "loaded_at", "line_id")
     changed = {name: F.coalesce(F.col("change")[name], name) for name in changing}
@@ -49,11 +49,9 @@ def settle_pending(transactions: Table, feed: DataFrame, now: datetime) -> int:
             rows=F.count("*"),
             parts=F.to_json(F.collect_set("part")),
         )
-        touched, rewritten = transactions.parts_holding(json.loads(seen["parts"])), []
-        for by_month in (False, True):
-            if parts := [part for part in touched if bool(part.month) == by_month]:
-                rows = transactions.read(parts).join(settled, key, "left").withColumns(changed)
-                rewritten += transactions.stage(with_month(rows), by_month=by_month).parts
+        touched = transactions.parts_holding(json.loads(seen["parts"]))
+        rows = transactions.read(touched).join(settled, key, "left").withColumns(changed)
+        rewritten = transactions.stage(with_month(rows), by_month=True).parts if touched else []
     transactions.commit(rewritten, touched)
     log.info("settled %d pending transactions", seen["rows"])
     return seen["rows"]

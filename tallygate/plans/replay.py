@@ -13,8 +13,8 @@ from tallygate.functions.reasons import reasons_to_list
 from tallygate.functions.times import time_literal
 from tallygate.operators import validation
 from tallygate.operators.conform import as_stored, parse
-from tallygate.operators.key_screen import possible_matches
-from tallygate.operators.merge import rows_to_insert, stamp_loaded
+from tallygate.operators.keys import stored_among
+from tallygate.operators.merge import rows_to_insert, stamp_loaded, with_month
 from tallygate.operators.rules import REASONS, split, tag
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
 from tallygate.plans.branches import run_branches
@@ -90,9 +90,9 @@ def replay_quarantine(
 
     def load() -> DataFrame:
         typed = as_stored(passing, TRANSACTIONS)
-        stored = possible_matches(target.read().select(key), entries, key)
+        stored = stored_among(target.keys(key), entries, key)
         chosen = materialize(rows_to_insert(typed, stored, key, ["entry_id"]))
-        written = target.append(stamp_loaded(chosen, now))
+        written = target.append(with_month(stamp_loaded(chosen, now)), by_month=True)
         log.info("replay loaded %d transactions", written.row_count)
         return target.read(written.parts).join(chosen.select(key, "entry_id", "fields_fixed"), key)
 

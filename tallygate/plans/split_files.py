@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.reasons import SEPARATOR, reasons_to_text
 from tallygate.functions.times import time_literal
-from tallygate.operators.rules import REASONS, split
-from tallygate.operators.sizing import spread
+from tallygate.operators.rules import REASONS, is_good
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
+from tallygate.plans import loads
+from tallygate.plans.audit import Attempt, Run, audited
 from tallygate.plans.branches import run_branches
+from tallygate.plans.triage import triage
+from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import COUNT, TEXT, TRANSACTIONS, schema
 from tallygate.sources.delimited import read_csv, write_csv
-from tallygate.sources.workspace import materialize, temporary_results
+from tallygate.sources.workspace import materialize, scratch_folder, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +48,14 @@ def split_to_files(
     Both earlier exports are replaced, even by a side without rows.
     """
     with temporary_results(feed.sparkSession):
-        _, bad = split(validate(feed, time_literal(now), limits))
-        as_text = bad.withColumn(REASONS, reasons_to_text(F.col(REASONS)))
-        bad = materialize(as_text.select(*BAD_FILE.names))
-        # The good rows are all the others, so they need not be parsed a second time.
-        good = spread(feed, "line_id").join(bad, "line_id", "left_anti").select(*GOOD_FILE.names)
+        tagged = validate(feed, time_literal(now), limits).select(
+            *GOOD_FILE.names,
+            reasons_to_text(F.col(REASONS)).alias(REASONS),
+            F.when(is_good(), "good").otherwise("bad").alias("side"),
+        )
+        sides = materialize(tagged, None, "side")
+        good = sides.where(F.col("side") == "good").select(*GOOD_FILE.names)
+        bad = sides.where(F.col("side") == "bad").select(*BAD_FILE.names)
         exports = run_branches(
             feed.sparkSession,
             lambda: write_csv(good, f"{folder}/good"),
@@ -65,3 +71,29 @@ def read_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     bad = read_csv(spark, f"{folder}/bad", BAD_FILE)
     tagged = bad.withColumn(REASONS, F.rtrim(REASONS, F.lit(SEPARATOR)))
     return read_csv(spark, f"{folder}/good", GOOD_FILE), tagged
+
+
+def load_split(
+    warehouse: Warehouse, folder: str, run: Run, limits: Limits = DEFAULT_LIMITS
+) -> Attempt:
+    """Load the good files and quarantine the bad ones, as one audited run.
+
+    The good rows are validated again, since files can change between two steps; any that fail now
+    are quarantined with the others.
+    """
+    table, now = warehouse.transactions, time_literal(run.now)
+    with (
+        audited(warehouse, run) as attempt,
+        temporary_results(warehouse.spark),
+        scratch_folder(warehouse.spark, "_triage", within=warehouse.folder) as scratch,
+    ):
+        good, bad = read_split(warehouse.spark, folder)
+        attempt.high_water = loads.high_water_mark(table)
+        tagged = validate(materialize(good), now, limits, stored=table.keys(TRANSACTIONS.key))
+        batch = triage(tagged, run.now, attempt.high_water, scratch)
+        table.move_in(batch.new_folder, attempt.tag, batch.latest)
+        attempt.rows_ingested, attempt.rows_skipped = batch.new_count, batch.skipped_count
+        rejected = bad.unionByName(batch.rejected.select(*BAD_FILE.names))
+        filed = loads.load_quarantine(warehouse.quarantine, rejected, run.run_id, now)
+        attempt.rows_rejected = filed.row_count
+    return attempt

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import time_literal
+from tallygate.functions.times import month_start, time_literal
 from tallygate.operators.conform import for_staging, split_staged
 from tallygate.operators.merge import is_past
 from tallygate.operators.projection import with_parameters
@@ -32,7 +32,7 @@ class Triage:
 
 
 def triage(tagged: DataFrame, now: datetime, mark: datetime | None, folder: str) -> Triage:
-    """Write the new and the rejected rows of a batch under a new folder.
+    """Write the new rows of a batch, by month, and its rejected rows under a new folder.
 
     A good row is skipped if it ``is_stored``, or if there is a mark and it is not past it.
     """
@@ -50,12 +50,15 @@ def triage(tagged: DataFrame, now: datetime, mark: datetime | None, folder: str)
         F.count_if(fate == "skipped").alias("skipped_count"),
         F.max(F.when(fate == "new", F.col("transaction_date"))).cast(TEXT).alias("latest"),
     )
-    counted.where(fate != "skipped").write.partitionBy("fate").parquet(folder)
+    month = F.when(fate == "new", month_start(F.col("transaction_date")))
+    filed = counted.where(fate != "skipped").withColumn("month", month)
+    filed.write.partitionBy("fate", "month").parquet(folder)
 
     new, rejected = (Location(spark, folder) / f"fate={name}" for name in ("new", "rejected"))
     # Spark makes no folder for a side without rows.
     new.make_folder()
     rejected.make_folder()
-    staged = spark.read.schema(rows.drop("fate").schema).parquet(rejected.path)
+    reader = spark.read.schema(rows.drop("fate").schema)
+    staged = reader.parquet(rejected.path, recursiveFileLookup=True)
     _, bad = split_staged(staged, TRANSACTIONS)
     return Triage(new, bad, **seen.get)

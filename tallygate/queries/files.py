@@ -11,11 +11,11 @@ from tallygate.functions.parsing import read_time
 from tallygate.operators.conform import as_stored, parse
 from tallygate.operators.numbering import write_in_order
 from tallygate.operators.sizing import spread
-from tallygate.plans.branch_deliveries import split_deliveries
 from tallygate.queries.dataset import BATCH_RUN, Dataset, present
 from tallygate.reports import profiling
 from tallygate.schemas import ACCOUNTS, TEXT, TRANSACTIONS, Layout, schema
 from tallygate.sources import delimited, manifest
+from tallygate.sources.deliveries import split_deliveries
 from tallygate.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,8 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The errors with which incomplete deliveries are refused go to the table ``refused_deliveries``.
     """
     data, folder = Dataset(spark, data_dir), new_folder(spark, "deliveries")
-    manifest.write_deliveries(data["source_lines"], folder)
-    files = manifest.delivery_manifest(spark, folder)
+    names = manifest.write_deliveries(data["source_lines"], folder)
+    files = manifest.delivery_manifest(spark, folder, names)
     refusals = data.sandbox().table("refused_deliveries", _REFUSALS)
     absent = refusals.append(files.where(F.col("error").isNotNull())).row_count
     if absent:

@@ -21,7 +21,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run from two CSV files, as one row per record that it wrote to any table."""
     data = Dataset(spark, data_dir)
     sandbox = data.sandbox("transactions", "accounts", "quarantine", "runs")
-    ingest_files(spark, *data.export_feeds(), sandbox.folder, BATCH_RUN)
+    ingest_files(spark, *data.export_feeds(), sandbox.folder, BATCH_RUN, order_column="line_id")
     warehouse = sandbox.reopen()
 
     def listed(rows: DataFrame, target: str, key: str, figure: Column, detail: Column) -> DataFrame:

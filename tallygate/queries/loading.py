@@ -9,7 +9,8 @@ from tallygate.functions.parsing import read_text
 from tallygate.functions.reasons import join_codes
 from tallygate.functions.times import month_start, time_literal
 from tallygate.operators import merge
-from tallygate.operators.conform import as_stored, fitting, parse
+from tallygate.operators.conform import as_stored, conformed, fitting
+from tallygate.operators.keys import stored_among
 from tallygate.operators.rules import REASONS, split
 from tallygate.operators.validation import validate
 from tallygate.plans import bulk, loads, maintenance, replay
@@ -50,7 +51,8 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table, now = data.sandbox("quarantine").quarantine, time_literal(AS_OF)
     _, bad = split(validate(data["transaction_feed"], now))
-    written = loads.load_quarantine(table, bad, BATCH_RUN.run_id, now)
+    filed = materialize(bad.select("line_id", *TRANSACTIONS.names, REASONS))
+    written = loads.load_quarantine(table, filed, BATCH_RUN.run_id, now)
     return table.read(written.parts).select(
         "line_id",
         *[read_text(F.col(n)).alias(n) for n in ("transaction_id", "transaction_date", "amount")],
@@ -97,7 +99,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batched_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fitting rows, sent in pages to a database private to this process."""
-    rows = fitting(Dataset(spark, data_dir)["transaction_feed"], TRANSACTIONS)
+    rows = materialize(fitting(Dataset(spark, data_dir)["transaction_feed"], TRANSACTIONS))
     parties = ("transaction_id", "account_id", "account_number")
     payment = ("transaction_date", "amount", "transaction_type", "merchant_name", "status")
     with private_database(spark) as database:
@@ -134,14 +136,16 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fitting feed row of each id that is not stored."""
     data = Dataset(spark, data_dir)
     rows = fitting(data["transaction_feed"], TRANSACTIONS).select("line_id", *_IDENTITY)
-    new = merge.rows_to_insert(rows, data["stored_transactions"], TRANSACTIONS.key, ["line_id"])
+    stored = data.sandbox("transactions").transactions.keys(TRANSACTIONS.key)
+    known = stored_among(stored, data["transaction_feed"], TRANSACTIONS.key)
+    new = merge.rows_to_insert(rows, known, TRANSACTIONS.key, ["line_id"])
     return present(new, *rows.columns)
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row in the table's columns and types; what cannot be read or held is null."""
-    parsed = parse(Dataset(spark, data_dir)["transaction_feed"], TRANSACTIONS)
-    return present(as_stored(parsed, TRANSACTIONS), "line_id", *TRANSACTIONS.names)
+    rows = conformed(Dataset(spark, data_dir)["transaction_feed"], TRANSACTIONS)
+    return present(merge.stamp_loaded(rows, AS_OF), "line_id", *TRANSACTIONS.names, "loaded_at")
 
 
 def stamp_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

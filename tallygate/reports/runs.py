@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import seconds_between
-from tallygate.operators.joins import lookup
-from tallygate.plans.audit import SUCCESS, SUCCESS_WITH_QUARANTINE, note_for, status_for
+from tallygate.operators.ordered import in_order
+from tallygate.plans.audit import FAILED, SUCCESS, SUCCESS_WITH_QUARANTINE, note_for, status_for
 from tallygate.schemas import DATE
+from tallygate.sources.workspace import materialize
 
 DELAYED_AFTER_DAYS = 2
 
@@ -21,26 +22,24 @@ def _each_day(first: Column, last: Column) -> Column:
 def recount(runs: DataFrame, transactions: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Add to each run the rows stamped while it ran: ``found_ingested`` and ``found_rejected``.
 
-    Rows are first counted per stamp. A stamp then meets only the runs that touch its day.
+    Rows are counted per stamp and totalled in order of time. A run's rows are the total at its end
+    less that at its start, so a long run costs no more than a short one.
     """
     stamps = (
         transactions.select(F.col("loaded_at").alias("stamp"), F.lit(True).alias("is_load"))
         .union(quarantine.select("quarantined_at", F.lit(False)))
-        .groupBy("stamp")
-        .agg(F.count_if("is_load").alias("loaded"), F.count_if(~F.col("is_load")).alias("filed"))
-        .withColumn("day", F.col("stamp").cast(DATE))
+        .groupBy("stamp", F.lit(0).alias("sign"))
+        .agg(F.count_if("is_load").alias("loads"), F.count_if(~F.col("is_load")).alias("entries"))
     )
-    start, end = F.col("started_at"), F.col("completed_at")
-    run_days = (
-        runs.where(start <= end)
-        .withColumn("offset", _each_day(start.cast(DATE), end.cast(DATE)))
-        .select("run_id", start, end, F.date_add(start.cast(DATE), "offset").alias("day"))
+    ends = runs.where(F.col("started_at") <= F.col("completed_at")).selectExpr(
+        "run_id", "stack(2, started_at, -1, completed_at, 1) AS (stamp, sign)"
     )
+    events = stamps.unionByName(ends, allowMissingColumns=True).withColumn("log", F.lit(0))
     found = (
-        lookup(stamps, run_days, ["day"], "inner", spread_by="stamp")
-        .where(F.col("stamp").between(start, end))
-        .groupBy("run_id")
-        .agg(F.sum("loaded").alias("loaded"), F.sum("filed").alias("filed"))
+        in_order(materialize(events), ["log"], ["stamp", "sign", "run_id"])
+        .with_totals(loaded=F.zeroifnull("loads"), filed=F.zeroifnull("entries"))
+        .rows.groupBy("run_id")
+        .agg(*[F.sum(F.col("sign") * F.col(total)).alias(total) for total in ("loaded", "filed")])
     )
     return runs.join(found, "run_id", "left").select(
         *runs.columns,
@@ -63,14 +62,18 @@ def audit_gaps(recounted: DataFrame) -> DataFrame:
 
 
 def due_status(recounted: DataFrame) -> DataFrame:
-    """Each recounted run's logged status, and the status and note that its entries call for."""
-    filed = F.col("found_rejected")
+    """Each recounted run's logged status, and the status and note that its entries call for.
+
+    A run that was logged as failed keeps its status and its note.
+    """
+    filed, has_failed = F.col("found_rejected"), F.col("status") == FAILED
+    note = F.when(has_failed, F.col("quality_issues")).otherwise(note_for(filed))
     return recounted.select(
         "run_id",
         F.col("status").alias("logged_status"),
         filed,
-        status_for(filed).alias("status"),
-        note_for(filed).alias("quality_issues"),
+        F.when(has_failed, FAILED).otherwise(status_for(filed)).alias("status"),
+        note.alias("quality_issues"),
     )
 
 

@@ -1,12 +1,11 @@
 """Headered CSV, and the tab-separated text that databases bulk-load.
 
-An export replaces the one before it without destroying it: each is written to the next numbered
-folder, and the readers here take the newest that was completed.
+An export takes the place of the one before it only once it is complete. The earlier files are kept,
+in a subfolder whose name starts with an underscore, which Spark and Hadoop tools pass over.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,15 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.csv_text import split_fields, undouble_quotes
-from tallygate.operators.joins import lookup
-from tallygate.operators.numbering import number_records, with_scan_order
-from tallygate.schemas import COUNT, TEXT, Layout, schema
+from tallygate.schemas import COUNT, Layout
+from tallygate.sources.deliveries import split_deliveries
 from tallygate.sources.files import Location
 from tallygate.sources.lines import read_raw_records
-from tallygate.sources.workspace import materialize
-
-DAMAGED_RECORD = "_corrupt_record"
+from tallygate.sources.workspace import new_folder, scratch_folder
 
 # Quotes are doubled, a backslash escapes nothing and nothing is trimmed.
 _QUOTING = {
@@ -38,7 +33,6 @@ CSV_FORMAT = {
     "header": "true",
     "enforceSchema": "false",
     "emptyValue": "",
-    "columnNameOfCorruptRecord": DAMAGED_RECORD,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 BULK_TEXT_FORMAT = {
@@ -51,11 +45,10 @@ BULK_TEXT_FORMAT = {
 }
 
 # Spark reads a file whose fields may hold line breaks in one task. So exports are cut into files
-# of this many records, and a source file over this size is split by other means.
+# of this many records.
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 256 * 1024 * 1024
 
-_EXPORT_NAME = re.compile(r"export-\d{6}")
+_COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -78,105 +71,58 @@ def write_bulk_text(rows: DataFrame, folder: str) -> Export:
 
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Read CSV files whose header names exactly these columns; any other header is an error."""
-    return spark.read.options(**CSV_FORMAT).schema(columns).csv(current_export(spark, path))
+    return spark.read.options(**CSV_FORMAT).schema(columns).csv(path)
 
 
 def read_bulk_text(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Read bulk-load text, binding fields by position."""
-    return spark.read.options(**BULK_TEXT_FORMAT).schema(columns).csv(current_export(spark, path))
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The newest complete export in a folder of exports. Any other path stands for itself."""
-    folder = Location(spark, path)
-    names = _export_names(folder)
-    for name in reversed(names):
-        if (folder / name / "_SUCCESS").exists():
-            return (folder / name).path
-    if names:
-        raise FileNotFoundError(f"no export in {path} was completed")
-    return folder.path
+    return spark.read.options(**BULK_TEXT_FORMAT).schema(columns).csv(path)
 
 
 def read_feed_csv(
-    spark: SparkSession, path: str, layout: Layout, multiline: bool = True
+    spark: SparkSession, path: str | list[str], layout: Layout, order_column: str | None = None
 ) -> DataFrame:
-    """Read a source file, folder or glob as a feed: ``line_id``, ``is_malformed`` and text fields.
+    """Read source files, folders or globs as a feed: ``line_id``, ``is_malformed`` and text fields.
 
-    Fields bind by exact header name; extra columns are dropped and absent ones take their
-    default. All files must share one header. Records are numbered in file order unless they bring
-    their own ``line_id``. The text is parsed once, into a working file.
+    Files of any size are read in parallel and by the same strict grammar. Each file's fields bind
+    by the exact names in its own header, of which the first counts if one is repeated. Extra
+    columns are dropped and absent ones take their default. A malformed record has no fields, but
+    keeps its ``line`` and, as ``delivery``, the path of its file.
 
-    A large file is shared by many tasks. If no field holds a line break, ``multiline=False`` saves
-    the pass that this takes.
+    A ``line_id`` is the number of the line on which a record starts, counted through the files in
+    order, unless the caller names an ``order_column``. That must then hold a different whole number
+    in every record.
     """
-    path = current_export(spark, path)
-    options = {**CSV_FORMAT, "multiLine": multiline}
-    sampled = spark.read.options(**options).csv(path)
-    header = sampled.columns or layout.names
-    declared = schema(**dict.fromkeys([*header, DAMAGED_RECORD], TEXT))
-    # A lone header has none to differ from, so it may have blank or repeated names too.
-    is_lone = len(sampled.inputFiles()) == 1
-    if multiline and _has_outsize_file(spark, path):
-        records = _parse_in_splits(spark, path, declared, None if is_lone else header)
-    else:
-        records = spark.read.options(**options).schema(declared).csv(path, enforceSchema=is_lone)
-    columns = [F.col(DAMAGED_RECORD).isNotNull().alias("is_malformed")] + [
-        (F.col(f.name) if f.name in header else F.lit(f.default).cast(TEXT)).alias(f.name)
-        for f in layout.fields
-    ]
-    # Spark counts a record's fields only if every column of the header is asked for.
-    extra = [f"`{n}`" for n in header if n not in ("line_id", *layout.names)]
-    columns.append(F.coalesce(*extra, F.lit(None).cast(TEXT)).isNull().alias("_unread"))
-    if "line_id" in records.columns:
-        numbered = records.select(F.col("line_id").cast(COUNT), *columns)
-        return materialize(numbered).drop("_unread")
-    placed = records.select("_metadata.file_path", "_metadata.file_block_start", *columns)
-    return number_records(materialize(with_scan_order(placed))).drop("_unread")
-
-
-def _has_outsize_file(spark: SparkSession, path: str) -> bool:
-    """Whether one file, read by one task, would keep the rest of the cluster waiting."""
-    total = Location(spark, path).size()
-    if total <= LARGE_FILE_BYTES:
-        return False
-    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
-    return largest > max(LARGE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)
-
-
-def _parse_in_splits(
-    spark: SparkSession, path: str, declared: StructType, required_header: list[str] | None
-) -> DataFrame:
-    """What Spark's reader gives, with a ``line_id``, from records that were found in parallel."""
-    raw, line = read_raw_records(spark, path), F.col("line")
-    files = raw.groupBy("file").agg(F.min("line_id").alias("header"), F.count("*").alias("size"))
-    placed = lookup(raw, materialize(files), ["file"], spread_by="line_id", matches="size")
-    names = F.transform(split_fields(line), undouble_quotes)
-    is_expected = names == F.lit(required_header) if required_header else F.lit(True)
-    is_record = (
-        F.when(F.col("line_id") != F.col("header"), line != "")
-        .when(is_expected, False)
-        .otherwise(F.raise_error(F.concat(F.lit("a different header in "), "file")))
+    lines = read_raw_records(spark, path).withColumnRenamed("file", "delivery")
+    records = split_deliveries(
+        lines.withColumn("file_name", F.lit(layout.file_name)), layout, order_column=order_column
     )
-    fields = F.from_csv(line, declared.toDDL(), CSV_FORMAT).alias("fields")
-    parsed = placed.where(is_record).select("line_id", fields)
-    return parsed.select("fields.*", *([] if "line_id" in declared.names else ["line_id"]))
-
-
-def _export_names(folder: Location) -> list[str]:
-    return [name for name in folder.names() if _EXPORT_NAME.fullmatch(name)]
+    if order_column is None:
+        return records
+    ordered = records.withColumn("line_id", F.col("sent_order").try_cast(COUNT)).drop("sent_order")
+    (unnumbered,) = ordered.agg(F.count("*") - F.count_distinct("line_id")).first()
+    if unnumbered:
+        raise ValueError(f"{unnumbered} record(s) lack a {order_column} of their own in {path}")
+    return ordered
 
 
 def _export(rows: DataFrame, folder: str, text_format: Mapping[str, str]) -> Export:
-    location = Location(rows.sparkSession, folder)
-    latest = max((int(name.removeprefix("export-")) for name in _export_names(location)), default=0)
-    path = (location / f"export-{latest + 1:06d}").path
-    written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.options(**text_format)
-        .options(lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .csv(path)
-    )
-    return Export(path, written.get["rows"])
+    spark, written = rows.sparkSession, Observation()
+    target = Location(spark, folder)
+    with scratch_folder(spark, "_draft", within=target.path) as draft:
+        (
+            rows.observe(written, F.count("*").alias("rows"))
+            .write.options(**text_format)
+            .options(lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .csv(draft)
+        )
+        # The marker leaves first and arrives last, so it never stands beside a partial export.
+        earlier = Location(spark, new_folder(spark, "_replaced", within=target.path))
+        marker = [_COMPLETE] if (target / _COMPLETE).exists() else []
+        for name in [*marker, *(name for name in target.names() if name.startswith("part-"))]:
+            (target / name).publish_as(earlier / name)
+        finished = Location(spark, draft)
+        for name in [*finished.names(), _COMPLETE]:
+            (finished / name).publish_as(target / name)
+    return Export(target.path, written.get["rows"])

@@ -32,7 +32,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     # Fetching the header by its id spares the aggregate a sort of all the text.
     numbered = lines.select(F.col("line_id").alias("header_id"), "line")
-    headers = lookup(numbered, materialize(files), ["header_id"], "inner", spread_by="header_id")
+    headers = numbered.join(materialize(files), "header_id")
     names = F.transform(split_fields(F.col("line")), undouble_quotes)
     return headers.withColumn("names", names).drop("line")
 
@@ -48,15 +48,21 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def read_records(lines: DataFrame, layout: Layout, headers: DataFrame | None = None) -> DataFrame:
+def read_records(
+    lines: DataFrame,
+    layout: Layout,
+    headers: DataFrame | None = None,
+    order_column: str | None = None,
+) -> DataFrame:
     """The records of every file of a layout, its fields bound as text by that file's own header.
 
     A malformed record keeps its ``line`` and has no fields. Pass ``headers`` to read only the
-    files listed there.
+    files listed there. The text of an ``order_column`` is given as ``sent_order``.
     """
     lines = lines.where(F.col("file_name") == layout.file_name)
     headers = file_headers(lines) if headers is None else headers
-    places = F.transform(F.lit(layout.names), lambda n: F.array_position("names", n).cast("int"))
+    wanted = [*layout.names, order_column] if order_column else layout.names
+    places = F.transform(F.lit(wanted), lambda n: F.array_position("names", n).cast("int"))
     records = split_records(lines, materialize(headers.withColumn("places", places)))
 
     def bound(index: int, default: str | None) -> Column:
@@ -67,4 +73,17 @@ def read_records(lines: DataFrame, layout: Layout, headers: DataFrame | None = N
         return F.when((place == 0) & ~F.col("is_malformed"), default).otherwise(text)
 
     fields = [bound(i, field.default).alias(field.name) for i, field in enumerate(layout.fields)]
+    if order_column:
+        fields.append(bound(len(fields), None).alias("sent_order"))
     return records.select("line_id", *FILE, "line", "is_malformed", *fields)
+
+
+def split_deliveries(
+    lines: DataFrame,
+    layout: Layout,
+    headers: DataFrame | None = None,
+    order_column: str | None = None,
+) -> DataFrame:
+    """``read_records``, done once into a working file. Only malformed records keep their line."""
+    records = read_records(lines, layout, headers, order_column)
+    return materialize(records.withColumn("line", F.when(F.col("is_malformed"), F.col("line"))))

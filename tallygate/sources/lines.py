@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
-from tallygate.operators.joins import lookup
 from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.operators.ordered import in_order
-from tallygate.sources.workspace import materialize
+from tallygate.sources.workspace import materialize, materialize_observed
 
-# Quotes further apart than this are two stray ones. The lines between them stay records.
-MAX_RECORD_LINES = 100_000
 
-
-def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
-    """The unsplit records of all files under a path, headers included.
+def read_raw_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The unsplit records of all files under some paths, headers included.
 
     Each has its ``file``, its ``line`` without the line end, and a ``line_id`` that rises in file
     order. A line with a stray quote is a record of its own, and does not swallow those after it.
@@ -37,20 +33,21 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
         line.alias("line"),
         F.when(csv_text.has_unpaired_quote(line), quoting).alias("quoting"),
     )
-    written = materialize(with_scan_order(placed))
+    written, seen = materialize_observed(with_scan_order(placed), unpaired=F.count("quoting"))
     numbered = number_records(written.withColumn("file", F.col("file_path")))
-    unpaired = numbered.select("file", "line_id", "quoting.*").where(F.col("opens").isNotNull())
-    lines, pieces = numbered.drop("quoting"), materialize(_pieces_of_long_records(unpaired))
-    single = lookup(lines, pieces, ["line_id"], "left_anti", spread_by="line_id")
-    rejoined = _rejoin(lookup(lines, pieces, ["line_id"], "inner", spread_by="line_id"))
-    records = single.unionByName(materialize(rejoined))
+    records = numbered.drop("quoting")
+    if seen["unpaired"]:
+        unpaired = numbered.select("file", "line_id", "quoting.*").where(F.isnotnull("opens"))
+        pieces = materialize(_pieces_of_long_records(unpaired))
+        rejoined = materialize(_rejoin(records.join(pieces, "line_id")))
+        records = records.join(pieces, "line_id", "left_anti").unionByName(rejoined)
     return records.withColumn("line", _without_line_end(F.col("line")))
 
 
 def _pieces_of_long_records(unpaired: DataFrame) -> DataFrame:
     """The ``line_id`` of each line in a record of several, with that of the ``first``."""
     first, last, number = F.col("before.line_id"), F.col("line_id"), F.col("number")
-    could_pair = F.col("before.opens") & F.col("closes") & (last - first < MAX_RECORD_LINES)
+    could_pair = F.col("before.opens") & F.col("closes")
     # A line such as a lone quote can both close and open. In a run of those, every second closes.
     pairs = (
         in_order(materialize(unpaired), ["file"], ["line_id"])

@@ -40,27 +40,38 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw_records(spark, root).select("line_id", *_file_at(path, root), "line")
 
 
-def write_deliveries(lines: DataFrame, folder: str) -> None:
+def write_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     """Write a table of delivered lines back as files, one folder per delivery.
 
     A file becomes a folder of numbered parts in line order, so that many tasks share a large one.
+    A name may be too long for a folder, so all but those of the required files are written as
+    digests. Returns each ``delivery`` with its ``digest``.
     """
-    named = lines.withColumns({name: F.url_encode(name) for name in FILE})
+    name = F.col("file_name")
+    digest = F.sha2("delivery", 256)
+    file_name = F.when(name.isin(*REQUIRED_FILES), name).otherwise(F.sha2(name, 256))
+    named = lines.withColumns({"delivery": digest, "file_name": file_name})
     ordered = named.repartitionByRange(*FILE, "line_id").sortWithinPartitions(*FILE, "line_id")
     ordered.select(*FILE, "line").write.partitionBy(*FILE).text(folder, lineSep="\n")
+    return lines.select("delivery").distinct().withColumn("digest", digest)
 
 
-def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_manifest(
+    spark: SparkSession, folder: str, names: DataFrame | None = None
+) -> DataFrame:
     """One row per delivery under ``folder`` and required file, with its presence and size.
 
     A delivery is a folder; a file in it may itself be a folder of parts. An empty file is absent.
-    ``error`` says why the delivery is refused, on the row of each absent file.
+    ``error`` says why the delivery is refused, on the row of each absent file. ``names`` is what
+    ``write_deliveries`` returned, if that wrote the folder.
     """
     root = Location(spark, folder).full_path()
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     files = listing.select(*_file_at(F.col("path"), root), "length")
     sizes = [F.sum(F.when(F.col("file_name") == name, F.col("length"))) for name in REQUIRED_FILES]
     deliveries = files.groupBy("delivery").agg(F.array(*sizes).alias("sizes"))
+    if names is not None:
+        deliveries = deliveries.withColumnRenamed("delivery", "digest").join(names, "digest")
     required = F.map_from_arrays(F.lit(list(REQUIRED_FILES)), "sizes")
     size = F.col("size_bytes")
     absent_path = F.concat_ws("/", *FILE)
@@ -85,14 +96,5 @@ def _file_at(path: Column, root: str) -> list[Column]:
 
 
 def _name_in(step: Column, key: str) -> Column:
-    """The name that one step of a path stands for, be it plain or written as ``key=name``.
-
-    The latter was escaped twice: to ASCII by ``write_deliveries``, then by Spark's writer.
-    """
-    escaped = F.substr(step, F.lit(len(key) + 2))
-    decoded = F.url_decode(F.url_decode(escaped))
-    return (
-        F.when(step == f"{key}=__HIVE_DEFAULT_PARTITION__", "")
-        .when(step.startswith(f"{key}="), decoded)
-        .otherwise(step)
-    )
+    """The name that one step of a path stands for, be it plain or written as ``key=name``."""
+    return F.regexp_replace(step, f"^{key}=", "")

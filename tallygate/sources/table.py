@@ -8,21 +8,29 @@ listed and thus never seen.
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygate.functions.times import time_literal
 from tallygate.schemas import TEXT, TIME
 from tallygate.sources.files import Location
+from tallygate.sources.key_buckets import bucketed_keys
 from tallygate.sources.workspace import write_observed
 
+# The folder that Spark writes the rows without a month to.
+_NO_MONTH = "month=__HIVE_DEFAULT_PARTITION__"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table since it was opened, so this change was not made."""
@@ -33,7 +41,7 @@ class Part:
     """One folder of a table.
 
     ``tag`` names the run or batch that wrote it, and ``highest`` is the greatest value of the
-    table's tracked column in that write, as text.
+    table's tracked column in that write, as text. A part without a ``month`` may hold any.
     """
 
     path: str
@@ -69,6 +77,8 @@ class Table:
         self.location = Location(spark, folder)
         self.schema = schema
         self.tracked = tracked
+        # The branches of one run may share this object.
+        self._lock = Lock()
 
     @cached_property
     def _state(self) -> tuple[int, list[Part]]:
@@ -81,7 +91,8 @@ class Table:
 
     @property
     def parts(self) -> list[Part]:
-        return list(self._state[1])
+        with self._lock:
+            return list(self._state[1])
 
     def highest(self) -> datetime | int | None:
         """The greatest value of the tracked column, known without reading a row."""
@@ -105,6 +116,22 @@ class Table:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows whose tracked time is from ``start`` to ``end``. Other months stay shut."""
+        first, last = start.date().replace(day=1).isoformat(), end.date().isoformat()
+        rows = self.read(part for part in self.parts if first <= (part.month or first) <= last)
+        return rows.where(F.col(self.tracked).between(time_literal(start), time_literal(end)))
+
+    def keys(self, key: str, parts: Iterable[Part] | None = None) -> DataFrame:
+        """A text column of the table, or of some parts, in buckets that a join need not shuffle."""
+        by_write = defaultdict(list)
+        for part in self.parts if parts is None else parts:
+            by_write[part.path.partition("/month=")[0]].append(part)
+        if not by_write:
+            return self.read([]).select(key).limit(0)
+        writes = {_digest(own): partial(self.read, own) for own in by_write.values()}
+        return bucketed_keys(self.location / "keys" / key, key, writes)
+
     def written(self) -> DataFrame:
         """The rows that were written to the table, as opposed to adopted."""
         return self.read(part for part in self.parts if not part.adopted)
@@ -126,27 +153,22 @@ class Table:
         figures = {"rows": F.count("*"), "highest": self._highest()}
         seen = write_observed(rows.selectExpr(*columns, *months), target.path, *months, **figures)
         whole = Part(folder, tag, highest=seen["highest"])
-        if not by_month:
-            return Written([whole], seen["rows"])
-        parts = [
-            replace(whole, path=f"{folder}/{name}", month=name.removeprefix("month="))
-            for name in target.names()
-        ]
-        return Written(parts, seen["rows"])
+        return Written(self._months_of(whole) if by_month else [whole], seen["rows"])
 
     def commit(self, add: Iterable[Part], drop: Iterable[Part] = ()) -> None:
         """Add and drop parts in one step. Dropped parts stay on disk for running readers."""
-        version, current = self._state
-        dropped = set(drop)
-        parts = [*(part for part in current if part not in dropped), *add]
-        if parts == current:
-            return
-        listing = self.location / "versions" / f"{version + 1:010d}.json"
-        try:
-            listing.create_text(json.dumps([asdict(part) for part in parts]))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(self.location.path) from error
-        self._state = version + 1, parts
+        added, dropped = list(add), set(drop)
+        with self._lock:
+            version, current = self._state
+            parts = [*(part for part in current if part not in dropped), *added]
+            if parts == current:
+                return
+            listing = self.location / "versions" / f"{version + 1:010d}.json"
+            try:
+                listing.create_text(json.dumps([asdict(part) for part in parts]))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(self.location.path) from error
+            self._state = version + 1, parts
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data into the table without copying it. It is only ever read."""
@@ -158,27 +180,29 @@ class Table:
             part = replace(part, highest=self.read([part]).agg(self._highest()).first()[0])
         self.commit([part])
 
-    def move_in(self, folder: Location, tag: str, highest: str | None) -> None:
-        """Add a finished Parquet folder on the table's file system, by renaming it."""
-        part = Part(_new_part_path(), tag, highest=highest)
-        folder.publish_as(self.location / part.path)
-        self.commit([part])
+    def move_in(self, folder: Location, tag: str | None, highest: str | None) -> None:
+        """Add a finished folder of months on the table's file system, by renaming it."""
+        whole = Part(_new_part_path(), tag, highest=highest)
+        folder.publish_as(self.location / whole.path)
+        self.commit(self._months_of(whole))
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Written:
+    def append(self, rows: DataFrame, tag: str | None = None, by_month: bool = False) -> Written:
         """Add rows."""
-        return self.swap([], rows, tag)
+        return self.swap([], rows, tag, by_month)
 
     def put(self, rows: DataFrame, tag: str) -> Written:
         """Add rows in place of those written under the same tag, so a retry doubles nothing."""
         return self.swap(self.tagged(tag), rows, tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Written:
+    def replace(self, rows: DataFrame, tag: str | None = None, by_month: bool = False) -> Written:
         """Make these rows the whole table. They may be computed from the table itself."""
-        return self.swap(self.parts, rows, tag)
+        return self.swap(self.parts, rows, tag, by_month)
 
-    def swap(self, old: list[Part], rows: DataFrame, tag: str | None = None) -> Written:
+    def swap(
+        self, old: list[Part], rows: DataFrame, tag: str | None = None, by_month: bool = False
+    ) -> Written:
         """Put rows in the place of some parts."""
-        written = self.stage(rows, tag)
+        written = self.stage(rows, tag, by_month)
         self.commit(written.parts, old)
         return written
 
@@ -188,9 +212,24 @@ class Table:
         data = self.location / "data"
         return [(data / name).path for name in data.names() if name not in used]
 
+    def _months_of(self, whole: Part) -> list[Part]:
+        return [
+            replace(
+                whole,
+                path=f"{whole.path}/{name}",
+                month=None if name == _NO_MONTH else name.removeprefix("month="),
+            )
+            for name in (self.location / whole.path).names()
+        ]
+
     def _highest(self) -> Column:
         return F.max(self.tracked or F.lit(None)).cast(TEXT)
 
 
 def _new_part_path() -> str:
     return f"data/{uuid4().hex}"
+
+
+def _digest(parts: list[Part]) -> str:
+    paths = json.dumps(sorted(part.path for part in parts))
+    return hashlib.sha256(paths.encode()).hexdigest()[:32]

@@ -61,7 +61,7 @@ def update_balances(
     def handle(batch: DataFrame, tag: str) -> None:
         if balances.tagged(tag):
             return
-        seen = postings.read(part for part in postings.parts if part.tag != tag)
+        seen = postings.keys(TRANSACTIONS.key, [part for part in postings.parts if part.tag != tag])
         new = first_arrivals(batch, TRANSACTIONS.key, seen)
         moves = _movements(postings.read(postings.put(new, tag).parts))
         balances.replace(_apply(balances.read(), moves, warehouse.accounts.read(), tag), tag)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import scheduled_time_of
 from tallygate.operators.conform import check_fit, for_staging, split_staged
-from tallygate.operators.numbering import number_records, with_scan_order
+from tallygate.operators.merge import with_filing_month
 from tallygate.plans import loads
+from tallygate.plans.audit import Run, audited
 from tallygate.plans.branches import run_branches
-from tallygate.plans.ingest import DEFAULT_POLICY, Policy, ingest_days
+from tallygate.plans.ingest import DEFAULT_POLICY, Policy, ingest_days, load_feeds, read_source
 from tallygate.plans.warehouse import Warehouse
-from tallygate.schemas import ACCOUNTS, DATE, TEXT, TRANSACTIONS, Layout, schema
-from tallygate.sources.delimited import CSV_FORMAT, DAMAGED_RECORD
+from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
 from tallygate.streaming.landing import (
     STREAM_ORDER,
     Landing,
@@ -24,6 +27,10 @@ from tallygate.streaming.landing import (
     interleave,
 )
 
+_LANDED_FILE = (
+    "path string, modificationTime timestamp, length long, content binary, batch_date date"
+)
+
 
 def ingest_new_files(
     landing: Landing, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
@@ -42,26 +49,28 @@ def ingest_new_files(
 def ingest_new_csv_files(
     landing: Landing, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY
 ) -> None:
-    """``ingest_new_files`` for a landing folder of CSV files with exactly the standard headers."""
-
-    def records(layout: Layout) -> DataFrame:
-        declared = schema(**layout.text_types, **{DAMAGED_RECORD: TEXT}, batch_date=DATE)
-        reader = landing.spark.readStream.format("csv").options(**CSV_FORMAT).schema(declared)
-        return landing.load(reader, layout).select(
-            *layout.names,
-            "batch_date",
-            F.col(DAMAGED_RECORD).isNotNull().alias("is_malformed"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-        )
+    """``ingest_new_files`` for a landing folder of CSV files, each bound by its own header.
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        rows = number_records(batch)
-        feeds = [rows.where(F.col("feed") == layout.name) for layout in (TRANSACTIONS, ACCOUNTS)]
-        ingest_days(warehouse, *feeds, policy, run_prefix=tag)
+    The stream only lists the files. They are read within each day's run, so a failure is audited.
+    """
+    layouts = (TRANSACTIONS, ACCOUNTS)
+
+    def listing(layout: Layout) -> DataFrame:
+        reader = landing.spark.readStream.format("binaryFile").schema(_LANDED_FILE)
+        return landing.load(reader, layout).select("path", "batch_date")
+
+    def handle(files: DataFrame, tag: str) -> None:
+        arrived = defaultdict(lambda: defaultdict(list))
+        for file in files.collect():
+            arrived[file.batch_date][file.feed].append(file.path)
+        for day, paths in sorted(arrived.items()):
+            run = Run.scheduled(day, tag)
+            readers = [partial(read_source, warehouse, run, x, paths[x.name]) for x in layouts]
+            with audited(warehouse, run) as attempt:
+                load_feeds(warehouse, attempt, *readers, policy)
 
-    both = interleave(transactions=records(TRANSACTIONS), accounts=records(ACCOUNTS))
-    drain(both, checkpoint_of(warehouse, "ingest_csv"), handle, on_scan=with_scan_order)
+    both = interleave(**{layout.name: listing(layout) for layout in layouts})
+    drain(both, checkpoint_of(warehouse, "ingest_csv"), handle)
 
 
 def insert_new_transactions(landing: Landing, warehouse: Warehouse) -> None:
@@ -73,10 +82,11 @@ def insert_new_transactions(landing: Landing, warehouse: Warehouse) -> None:
 
     def handle(batch: DataFrame, tag: str) -> None:
         fit, unfit = split_staged(batch, TRANSACTIONS)
-        new = first_arrivals(fit, TRANSACTIONS.key, table.read())
+        new = first_arrivals(fit, TRANSACTIONS.key, table.keys(TRANSACTIONS.key))
+        filed = with_filing_month(new.withColumn("loaded_at", now))
         run_branches(
             warehouse.spark,
-            lambda: table.append(new.withColumn("loaded_at", now), tag),
+            lambda: table.append(filed, tag, by_month=True),
             lambda: loads.load_quarantine(warehouse.quarantine, unfit, tag, now),
         )
 

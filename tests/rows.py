@@ -77,3 +77,11 @@ def _feed(spark: SparkSession, table: str, rows: tuple[dict, ...]) -> DataFrame:
     schema = TABLES[table]
     numbered = [{"line_id": number, **row} for number, row in enumerate(rows, start=1)]
     return small_table(spark, [[row[name] for name in schema.names] for row in numbered], schema)
+
+
+def csv_with_a_cut_quote(records: int) -> tuple[str, str]:
+    """The text of a transactions file whose tenth record breaks off, and that record."""
+    names = [name for name in TRANSACTION if name != "batch_date"]
+    lines = [",".join(txn(f"T{n}")[name] for name in names) for n in range(records)]
+    lines[9] = lines[9].partition(TRANSACTION["description"])[0] + '"cut off'
+    return "\n".join([",".join(names), *lines, ""]), lines[9]

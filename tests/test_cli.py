@@ -28,7 +28,7 @@ def run(spark, tmp_path, capsys):
 def test_from_synthetic_files_to_an_export_that_loads_again(spark, tmp_path, run):
     total = int(run(f"synthesize ~/raw --accounts 20 --months 2 {NOW}").split()[0])
     ingest = f"ingest ~/raw/transactions ~/raw/accounts ~/bank {NOW}"
-    assert "SUCCESS_WITH_QUARANTINE" in run(f"{ingest} --amount-limit 1000 --single-line")
+    assert "SUCCESS_WITH_QUARANTINE" in run(f"{ingest} --amount-limit 1000")
     held = Warehouse(spark, str(tmp_path / "bank")).quarantine.read().count()
     assert run(f"replay ~/bank {NOW}") == f"{held} loaded, 0 still failing"
     assert run(ingest) == f"SUCCESS: 0 loaded, {total} skipped, 0 quarantined, 20 accounts upserted"
@@ -59,6 +59,15 @@ def test_branch_folders_are_ingested_and_later_settled(tmp_path, run):
     assert run(f"settle ~/in/south/transactions.csv ~/bank {NOW}") == "1 settled"
 
 
+def test_split_files_are_loaded_by_a_later_command(tmp_path, run):
+    rows = txn("T1"), txn("T1"), txn("T2", "2023-12-24"), txn("T3", amount="500")
+    write_transactions(tmp_path / "feed.csv", TRANSACTIONS.names, *rows)
+    assert run(f"split ~/feed.csv ~/sides {NOW}") == "3 good, 1 bad"
+    outcome = run(f"load-split ~/sides ~/bank --amount-limit 100 {NOW}")
+    assert outcome.startswith("SUCCESS_WITH_QUARANTINE: 2 loaded, 0 skipped, 2 quarantined")
+    assert run("export ~/bank ~/january --first 2024-01-01").startswith("1 rows")
+
+
 def test_a_failed_run_fails_the_command(run):
     with pytest.raises(MissingSourceError):
         run("ingest ~/absent.csv ~/absent.csv ~/bank")

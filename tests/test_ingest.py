@@ -13,13 +13,24 @@ from tallygate.plans.audit import Run
 from tallygate.plans.branch_deliveries import ingest_deliveries
 from tallygate.plans.branches import run_branches
 from tallygate.plans.ingest import Policy, ingest, ingest_days, ingest_files
+from tallygate.plans.replay import replay_quarantine
 from tallygate.queries import ingestion
 from tallygate.queries.dataset import Dataset
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS
 from tallygate.sources.delimited import write_csv
 from tallygate.sources.manifest import MissingSourceError
 from tallygate.sources.workspace import shared_folder
-from tests.rows import NOW, RUN, account, account_feed, by_key, column, transaction_feed, txn
+from tests.rows import (
+    NOW,
+    RUN,
+    account,
+    account_feed,
+    by_key,
+    column,
+    csv_with_a_cut_quote,
+    transaction_feed,
+    txn,
+)
 from tests.support import assert_same_rows, sql_rows, tuples
 
 QUARANTINED = "SUCCESS_WITH_QUARANTINE"
@@ -56,7 +67,9 @@ def test_two_files_become_four_tables(spark, warehouse, sources):
     assert (attempt.rows_ingested, attempt.rows_rejected, attempt.accounts_upserted) == (20, 2, 1)
     assert sizes(warehouse) == [20, 2, 1]
     fresh = warehouse.reopen()
-    assert column(fresh.quarantine.read(), "line_id") == [21, 22]
+    lines = "".join(part.read_text() for part in sorted(Path(sources[0]).glob("part-*")))
+    last_line_of = {line.split(",")[0]: n for n, line in enumerate(lines.splitlines(), 1)}
+    assert column(fresh.quarantine.read(), "line_id") == [last_line_of["T1"], last_line_of["bad"]]
     assert column(fresh.accounts.read(), "account_number") == ["0001234567"]
     (logged,) = fresh.runs.read().collect()
     assert logged.quality_issues == "2 row(s) routed to raw.transactions_quarantine"
@@ -65,6 +78,25 @@ def test_two_files_become_four_tables(spark, warehouse, sources):
     assert column(fresh.quarantine.read(), "dag_run_id") == [logged.dag_run_id] * 2
 
 
+def test_a_cut_quote_costs_one_record_which_is_kept_verbatim(
+    spark, warehouse, sources, tmp_path, either_scale
+):
+    text, cut = csv_with_a_cut_quote(1000)
+    (tmp_path / "cut.csv").write_text(text)
+    ingest_files(spark, str(tmp_path / "cut.csv"), sources[1], warehouse.folder, RUN)
+    assert audit(warehouse) == [(QUARANTINED, 999, 1)]
+    assert by_key(warehouse.malformed_records.read(), "line_id", "line") == {11: cut}
+    assert by_key(warehouse.quarantine.read(), "line_id", "transaction_id") == {11: None}
+    assert replay_quarantine(warehouse, None, NOW).loaded.count() == 0
+
+
+def test_a_senders_line_ids_cannot_store_an_id_twice(spark, warehouse, sources, tmp_path):
+    row = transaction_feed(spark, txn("T1"))
+    write_csv(row.union(row), str(tmp_path / "twice"))
+    ingest_files(spark, str(tmp_path / "twice"), sources[1], warehouse.folder, RUN)
+    assert audit(warehouse) == [(QUARANTINED, 1, 1)]
+
+
 def test_a_clean_or_empty_batch_is_a_plain_success(spark, warehouse):
     ingest(warehouse, transaction_feed(spark, txn("T1")), None, RUN)
     ingest(warehouse, transaction_feed(spark), account_feed(spark), Run("second", NOW))

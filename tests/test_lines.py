@@ -57,29 +57,22 @@ def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
     assert found_in(spark, tmp_path) == first + second
 
 
-def test_quotes_that_are_too_far_apart_lose_no_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lines, "MAX_RECORD_LINES", 3)
-    records = ['"a\nb\nc"', '"a', "b", "c", 'd"']
+def test_a_quoted_field_may_span_any_number_of_lines(spark, tmp_path):
+    records = ["before", record("line\n" * 120_000), "after"]
     (tmp_path / "a.csv").write_text("\n".join(records))
     assert found_in(spark, tmp_path) == records
 
 
-def test_a_large_file_gives_the_same_feed_as_a_small_one(spark, tmp_path, tiny_splits, monkeypatch):
-    records = ["description,an.extra,transaction_id", *tangled_records(400), "short", "", "1,2,3,4"]
+def test_a_file_gives_the_same_feed_however_it_is_split(spark, tmp_path):
+    sound = tangled_records(400)
+    records = ["description,an.extra,transaction_id", *sound, "short", "", "1,2,3,4", '1,2,"cut']
     (tmp_path / "feed.csv").write_bytes("\n".join(records).encode())
-
-    def feed_in_order() -> list[tuple]:
-        feed = delimited.read_feed_csv(spark, str(tmp_path), TRANSACTIONS)
-        return tuples(feed.orderBy("line_id").drop("line_id"))
-
-    by_one_task = feed_in_order()
-    monkeypatch.setattr(delimited, "_has_outsize_file", lambda *_: True)
-    assert feed_in_order() == by_one_task
-    assert [is_malformed for is_malformed, *_ in by_one_task] == [False] * 400 + [True] * 2
-
-    (tmp_path / "other.csv").write_text("transaction_id,an.extra,description\n1,2,3")
-    with pytest.raises(Exception, match="a different header in .*other.csv"):
-        feed_in_order()
+    expected = [(False, first, last) for first, _, last in csv.reader(sound)]
+    for split_size in ("1k", "128m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            feed = delimited.read_feed_csv(spark, str(tmp_path), TRANSACTIONS)
+        found = feed.orderBy("line_id").select("is_malformed", "description", "transaction_id")
+        assert tuples(found) == expected + [(True, None, None)] * 3
 
 
 def test_delivery_folders_keep_their_names(spark, tmp_path):

@@ -9,18 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import time_literal
+from tallygate.models.volume import forecast_daily_volume
+from tallygate.operators.conform import conformed
+from tallygate.operators.keys import stored_among
 from tallygate.operators.rules import split
 from tallygate.operators.validation import validate
 from tallygate.plans import bulk, loads, maintenance
 from tallygate.plans.replay import replay_quarantine
 from tallygate.queries.dataset import Dataset
-from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS_TABLE
+from tallygate.reports.runs import due_status, recount
+from tallygate.schemas import QUARANTINE_FIXES, RUN_SUMMARY, TRANSACTIONS, TRANSACTIONS_TABLE
 from tallygate.sources.files import Location
 from tallygate.sources.small import small_table
 from tallygate.sources.table import Table
 from tallygate.sources.workspace import shared_folder
 from tests.rows import NOW, RUN, account, account_feed, by_key, column, transaction_feed, txn
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 EARLIER = datetime(2024, 1, 15)
 MARK = datetime(2024, 1, 10)
@@ -217,3 +221,78 @@ def test_compaction_keeps_the_old_files_if_a_value_went_wrong(warehouse, table,
     with pytest.raises(maintenance.CompactionError):
         maintenance.compact(table)
     assert warehouse.reopen().transactions.parts == before
+
+
+def test_stored_ids_are_joined_without_a_shuffle_or_a_sort(spark, table, batch, either_scale):
+    loads.load_transactions(table, batch, NOW)
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        known = stored_among(table.keys("transaction_id"), batch, "transaction_id")
+        above_the_stored_ids, scan, _ = physical_plan(known).partition("Bucketed: true")
+    assert scan and "Exchange" not in above_the_stored_ids and "Sort" not in above_the_stored_ids
+    assert column(known, "transaction_id") == ["X1", "X4"]
+    assert set(table.keys("transaction_id").inputFiles()) == set(known.inputFiles())
+    resent = transaction_feed(spark, txn("X4", "2024-01-30"))
+    assert loads.load_transactions(table, resent, NOW).skipped == 1
+
+
+def test_stored_ids_follow_a_refresh(spark, warehouse, table):
+    assert column(table.keys("transaction_id"), "transaction_id") == ["X1"]
+    bulk.full_refresh(warehouse, transaction_feed(spark, txn("N")), RUN)
+    assert column(table.keys("transaction_id"), "transaction_id") == ["N"]
+
+
+def test_loads_file_by_month_so_that_reads_and_rewrites_touch_only_theirs(spark, warehouse):
+    table = warehouse.transactions
+    rows = [txn(f"T{month}", f"2023-{month}-15", status="PENDING") for month in (10, 11, 12)]
+    loads.load_transactions(table, transaction_feed(spark, *rows), NOW)
+    october, _, december = table.parts
+    november = table.between(datetime(2023, 11, 10), datetime(2023, 11, 30))
+    assert column(november, "transaction_id") == ["T11"]
+    assert all("month=2023-11-01" in file for file in november.inputFiles())
+    maintenance.settle_pending(table, transaction_feed(spark, txn("T11")), NOW)
+    assert table.parts[:2] == [october, december] and len(table.parts) == 3
+
+    strays = [txn("old", "1900-01-01"), txn("future", "2999-01-01"), txn("usual")]
+    written = bulk.staged_load(warehouse, transaction_feed(spark, *strays), RUN)
+    assert [part.month for part in written.parts] == ["2024-01-01", None]
+    assert column(table.between(datetime.min, datetime(2000, 1, 1)), "transaction_id") == ["old"]
+
+
+def test_the_forecast_pushes_its_first_day_to_the_scan(spark, table):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(forecast_daily_volume(table.read()))
+    assert "GreaterThanOrEqual(transaction_date,2023-10-26" in plan
+
+
+def test_entry_ids_stay_unique_wherever_line_ids_start(spark, warehouse):
+    feed = transaction_feed(spark, *[txn(None, line_id=line_id) for line_id in (-1, 0, 1)])
+    for run_id in ("one", "two"):
+        quarantine(warehouse.quarantine, feed, run_id)
+    assert column(warehouse.quarantine.read(), "entry_id") == [1, 2, 3, 4, 5, 6]
+
+
+def test_what_a_column_cannot_hold_conforms_to_null(spark):
+    feed = transaction_feed(
+        spark,
+        txn("T1", merchant_state="NSWX", amount="1" * 11, balance_after="1.005"),
+        txn("T2", merchant_state="漢字漢", balance_after="lots"),
+    )
+    shown = ("merchant_state", "amount", "balance_after", "status")
+    assert by_key(conformed(feed.drop("status"), TRANSACTIONS), "transaction_id", *shown) == {
+        "T1": (None, None, Decimal("1.01"), "SETTLED"),
+        "T2": ("漢字漢", 10, None, "SETTLED"),
+    }
+
+
+def test_an_endless_run_is_recounted_like_any_other_and_a_failed_one_stays_so(warehouse, table):
+    runs = [
+        (1, "job", None, 0, 0, "FAILED", datetime(1970, 1, 1), datetime(9999, 12, 31), "disk lost"),
+        (2, "job", None, 0, 5, "SUCCESS_WITH_QUARANTINE", EARLIER, EARLIER, "five rows"),
+        (3, "job", None, 0, 0, "SUCCESS", NOW, NOW, None),
+    ]
+    logged = small_table(warehouse.spark, runs, RUN_SUMMARY)
+    recounted = recount(logged, table.read(), warehouse.quarantine.read())
+    assert "explode" not in physical_plan(recounted)
+    assert by_key(recounted, "run_id", "found_ingested") == {1: 1, 2: 1, 3: 0}
+    due = by_key(due_status(recounted), "run_id", "status", "quality_issues")
+    assert due == {1: ("FAILED", "disk lost"), 2: ("SUCCESS", None), 3: ("SUCCESS", None)}

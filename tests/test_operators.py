@@ -133,8 +133,9 @@ def test_possible_matches_keeps_every_match_and_little_else(spark, monkeypatch):
     with settings(spark, ALWAYS_SHUFFLE):
         kept = column(key_screen.possible_matches(stored, batch, "id"), "id")
         assert kept[-10_000:] == list(range(190_000, 200_000)) and len(kept) < 13_000
-        monkeypatch.setattr(key_screen, "MAX_BROADCAST_KEYS", 19_999)
-        assert key_screen.possible_matches(stored, batch, "id") is stored
+        monkeypatch.setattr(key_screen, "MAX_BROADCAST_KEYS", 10_000)
+        crowded = column(key_screen.possible_matches(stored, batch, "id"), "id")
+        assert crowded[-10_000:] == kept[-10_000:] and len(crowded) < 30_000
 
 
 def test_only_a_modest_input_in_one_file_is_spread(spark, monkeypatch):

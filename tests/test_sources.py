@@ -18,7 +18,12 @@ from tallygate.schemas import ACCOUNTS, COUNT, DELIVERED_LINES, TEXT, TRANSACTIO
 from tallygate.sources import delimited, workspace
 from tallygate.sources.deliveries import read_records
 from tallygate.sources.files import Location
-from tallygate.sources.manifest import MissingSourceError, delivery_manifest, require_sources
+from tallygate.sources.manifest import (
+    MissingSourceError,
+    delivery_manifest,
+    require_sources,
+    write_deliveries,
+)
 from tallygate.sources.small import collect_bounded, small_table
 from tallygate.sources.table import ConcurrentWriteError, Table
 from tests.rows import by_key, column
@@ -109,6 +114,16 @@ def test_an_export_replaces_the_last_even_when_empty_but_not_when_broken(spark,
     assert [part.read_text() for part in files_in(empty)] == ["id\n"]
 
 
+def test_other_tools_see_only_the_latest_export(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not the export's")
+    for size in (3, 2, 0):
+        delimited.write_csv(spark.range(size), str(tmp_path))
+        for is_recursive in (False, True):
+            seen = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=is_recursive)
+            assert seen.count() == size
+    assert (tmp_path / "_notes.txt").exists() and (tmp_path / "_SUCCESS").exists()
+
+
 def read_feed(spark, tmp_path: Path, text: str, **options):
     (tmp_path / "feed.csv").write_bytes(text.encode())
     return delimited.read_feed_csv(spark, str(tmp_path / "feed.csv"), TRANSACTIONS, **options)
@@ -119,22 +134,30 @@ def test_a_feed_binds_by_exact_name_and_flags_damaged_records(spark, tmp_path):
     feed = read_feed(spark, tmp_path, text)
     shown = ("is_malformed", "transaction_id", "account_number", "amount", "status")
     records = by_key(feed, "line_id", *shown)
-    assert records[1] == (False, "a\nb", "007", None, "SETTLED")
-    assert records[2][0] and records[3][0]
+    assert records[2] == (False, "a\nb", "007", None, "SETTLED")
+    assert records[4] == records[5] == (True, None, None, None, None)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_an_unnamed_index_column_is_dropped(spark, tmp_path, monkeypatch, is_large):
-    monkeypatch.setattr(delimited, "_has_outsize_file", lambda *_: is_large)
+def test_an_unnamed_index_column_is_dropped(spark, tmp_path):
     feed = read_feed(spark, tmp_path, "\ufeff,transaction_id,note,note\n0,T1,a,b\n")
     assert by_key(feed, "transaction_id", "is_malformed") == {"T1": False}
 
 
-def test_files_with_different_headers_are_refused_and_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("transaction_id,amount\nT1,1\n")
-    (tmp_path / "b.csv").write_text("amount,transaction_id\n2,T2\n")
-    with pytest.raises(Exception, match="header"):
-        delimited.read_feed_csv(spark, str(tmp_path), TRANSACTIONS)
+def test_each_file_binds_by_its_own_header_and_the_first_of_a_repeated_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("transaction_id,amount,status,status\nT1,1,DECLINED,x\n")
+    (tmp_path / "b.csv").write_text("Status,status,amount,transaction_id\nx,PENDING,2,T2\n")
+    feed = delimited.read_feed_csv(spark, str(tmp_path), TRANSACTIONS)
+    found = by_key(feed, "transaction_id", "amount", "status")
+    assert found == {"T1": ("1", "DECLINED"), "T2": ("2", "PENDING")}
+
+
+def test_an_order_column_counts_only_on_request_and_only_if_it_is_unique(spark, tmp_path):
+    text = "line_id,transaction_id\n9,T1\n4,T2\n"
+    assert by_key(read_feed(spark, tmp_path, text), "line_id", "transaction_id")[2] == "T1"
+    ordered = read_feed(spark, tmp_path, text, order_column="line_id")
+    assert by_key(ordered, "line_id", "transaction_id") == {9: "T1", 4: "T2"}
+    with pytest.raises(ValueError, match=r"2 record\(s\) lack a line_id"):
+        read_feed(spark, tmp_path, text + "4,T3\n,T4\n", order_column="line_id")
 
 
 @pytest.mark.parametrize("text", ["", "transaction_id,amount\n"], ids=["empty", "header only"])
@@ -143,10 +166,10 @@ def test_a_feed_without_records_is_empty(spark, tmp_path, text):
 
 
 def test_records_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    text = "transaction_id\n" + "".join(f"{number}\n" for number in range(1, 5001))
+    text = "transaction_id\n" + "".join(f"{number}\n" for number in range(2, 5002))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        feed = read_feed(spark, tmp_path, text, multiline=False)
-    assert by_key(feed, "line_id", "transaction_id") == {n: str(n) for n in range(1, 5001)}
+        feed = read_feed(spark, tmp_path, text)
+    assert by_key(feed, "line_id", "transaction_id") == {n: str(n) for n in range(2, 5002)}
     assert len(feed.inputFiles()) > 5
 
 
@@ -175,6 +198,14 @@ def test_a_manifest_of_plain_folders_refuses_only_the_incomplete(spark, tmp_path
     ]
 
 
+def test_a_delivery_may_have_a_name_that_no_folder_could(spark, tmp_path):
+    name, folder = "漢/" * 300, str(tmp_path / "deliveries")
+    rows = [(1, name, "accounts.csv", "é"), (2, name, name, "other")]
+    names = write_deliveries(small_table(spark, rows, DELIVERED_LINES), folder)
+    found = by_key(delivery_manifest(spark, folder, names), "file_name", "delivery", "size_bytes")
+    assert found == {"accounts.csv": (name, 3), "transactions.csv": (name, None)}
+
+
 def test_ordered_files_follow_the_order_by_name(spark, tmp_path):
     many_files = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -21,7 +21,15 @@ from tallygate.sources.workspace import new_folder
 from tallygate.streaming import balances, control_totals, late_arrivals, loading, routing
 from tallygate.streaming.awaiting_accounts import WaitingRoom
 from tallygate.streaming.landing import Landing, Upload
-from tests.rows import account, account_feed, by_key, column, transaction_feed, txn
+from tests.rows import (
+    account,
+    account_feed,
+    by_key,
+    column,
+    csv_with_a_cut_quote,
+    transaction_feed,
+    txn,
+)
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -214,6 +222,23 @@ def test_csv_files_are_ingested_as_they_are_dropped(landing, warehouse):
     stored = by_key(warehouse.transactions.read(), "transaction_id", "amount")
     assert stored == {"T1": 1, "T2": 10, "T4": 10}
     filed = by_key(warehouse.quarantine.read(), "transaction_id", "failure_reasons")
-    assert filed["T1"] == ["duplicate_transaction_id"] and filed["T3"][-1] == "malformed_record"
+    assert filed["T1"] == ["duplicate_transaction_id"] and filed[None][-1] == "malformed_record"
+    assert column(warehouse.malformed_records.read(), "line") == ["T3,A1"]
     assert column(warehouse.accounts.read(), "account_id") == ["A1"]
     assert warehouse.runs.read().count() == 2
+
+
+def test_landed_files_bind_by_name_and_an_unreadable_one_is_audited(landing, warehouse):
+    def drop(day: str, name: str, text: str) -> None:
+        folder = Path(landing.folder, TRANSACTIONS.name, f"batch_date={day}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+    names, row = TRANSACTIONS.names[::-1], txn("reordered")
+    drop("2024-01-11", "a.csv", csv_with_a_cut_quote(1000)[0])
+    drop("2024-01-11", "b.csv", ",".join(names) + "\n" + ",".join(row[name] for name in names))
+    drop("2024-01-12", "a.csv.gz", "made up for the test, and not compressed at all")
+    with pytest.raises(StreamingQueryException):
+        loading.ingest_new_csv_files(landing, warehouse)
+    logged = by_key(warehouse.runs.read(), "status", "rows_ingested", "rows_rejected")
+    assert logged == {"SUCCESS_WITH_QUARANTINE": (1000, 1), "FAILED": (0, 0)}
