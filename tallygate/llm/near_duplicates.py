@@ -32,6 +32,8 @@ from tallygate.sources.workspace import materialize
 
 # Each further round of stars takes this many times as many centres from a bucket as the last.
 CENTRE_GROWTH = 16
+_PARITY_WORDS = 4
+_MEMBER = ("node", "size", "rest", "previous", "held", "parity")
 
 
 @dataclass(frozen=True)
@@ -197,21 +199,37 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``bucket`` for each rare shingle that could be the first a node shares with a similar one.
 
     ``rest`` counts the node's shingles from that one on: the most it can then have in common.
+    ``previous`` is the node's bucket before this one. ``held`` counts those of its shingles that
+    any other node holds, and each of them flips one bit of its ``parity``.
     """
     shingles = sets.select(
         "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
     shared = materialize(shingles.groupBy("bucket").count().where(F.col("count") > 1))
     held = lookup(shingles, shared, ["bucket"], "inner", spread_by="node", matches="count")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    ranked = held.select("bucket", "node", "size", rest.cast("long").alias("rest"))
+    whole_set = Window.partitionBy("node")
+    commonest_first = whole_set.orderBy(F.desc("count"), "bucket")
+    flips = [
+        F.expr(f"if(pmod(bucket >> 6, {_PARITY_WORDS}) = {word}, 1L << int(bucket & 63), 0)")
+        for word in range(_PARITY_WORDS)
+    ]
+    ranked = held.select(
+        "bucket",
+        "node",
+        "size",
+        F.row_number().over(commonest_first).cast("long").alias("rest"),
+        F.lead("bucket").over(commonest_first).alias("previous"),
+        F.count("*").over(whole_set).alias("held"),
+        F.array(*[F.bit_xor(flip).over(whole_set) for flip in flips]).alias("parity"),
+    )
     return ranked.where(100 * F.col("rest") >= similarity.percent * F.col("size"))
 
 
 def _settle(sets: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge all groups that any link between the given sets connects, in rounds of stars.
 
-    Centres come from outside a bucket's largest group, and leave the bucket once compared.
+    Centres come from outside a bucket's largest group, those with the fewest rarer shingles first,
+    and leave the bucket once compared.
     """
     members, centres_per_bucket = materialize(_rarest_shingles(sets, similarity)), CENTRE_GROWTH
     while True:
@@ -219,7 +237,7 @@ def _settle(sets: DataFrame, leaders: DataFrame, similarity: Similarity) -> Data
         if not count:
             return leaders
         outsiders = members.where(F.col("leader") != F.col("largest"))
-        order = [F.col("size"), F.col("node")]
+        order = [F.col("size") / F.col("rest"), F.col("node")]
         centres = materialize(top_per_key(outsiders, ["bucket"], order, centres_per_bucket))
         edges, count = counted(_possible_edges(members, centres, similarity))
         if count:
@@ -227,7 +245,7 @@ def _settle(sets: DataFrame, leaders: DataFrame, similarity: Similarity) -> Data
         if count:
             leaders = materialize(connected_components(links.union(leaders)))
         members = members.join(centres, ["bucket", "node"], "left_anti")
-        members = members.select("bucket", "node", "size", "rest")
+        members = members.select("bucket", *_MEMBER)
         centres_per_bucket *= CENTRE_GROWTH
 
 
@@ -251,11 +269,21 @@ def _in_split_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _possible_edges(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
-    hub = F.struct("node", "size", "rest", "leader").alias("hub")
-    hubs = centres.select("bucket", "members", hub)
+    """The edges to the centres that cross groups, and whose sets may overlap enough.
+
+    Two nodes that share their previous bucket too have met there, or earlier still. Each bit in
+    which their parities differ is a shingle that only one has (Sandes, Teodoro and Melo, 2020).
+    """
+    hubs = centres.select("bucket", "members", F.struct(*_MEMBER, "leader").alias("hub"))
     pairs = lookup(
         members.drop("members"), hubs, ["bucket"], "inner", spread_by="node", matches="members"
     )
-    may_link = similarity.is_reached(F.least("rest", "hub.rest"), F.col("size") + F.col("hub.size"))
-    possible = pairs.where((F.col("leader") != F.col("hub.leader")) & may_link)
+    have_met = F.coalesce(F.col("previous") == F.col("hub.previous"), F.lit(False))
+    unshared = sum(
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("hub.parity")[word]))
+        for word in range(_PARITY_WORDS)
+    )
+    most_shared = F.least("rest", "hub.rest", (F.col("held") + F.col("hub.held") - unshared) / 2)
+    may_link = similarity.is_reached(most_shared, F.col("size") + F.col("hub.size"))
+    possible = pairs.where((F.col("leader") != F.col("hub.leader")) & ~have_met & may_link)
     return possible.select("node", F.col("hub.node").alias("centre")).distinct()
