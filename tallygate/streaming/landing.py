@@ -117,15 +117,22 @@ def checkpoint_of(warehouse: Warehouse, job: str) -> str:
     return warehouse.path(f"checkpoints/{job}")
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: BatchHandler,
+    on_scan: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Pass all waiting rows to ``handle(batch, tag)``, then stop.
 
     The batch is written out first, so that a handler can scan it repeatedly, column by column and
-    with a known size. The tag is the same when a batch is replayed, and otherwise never repeats.
+    with a known size. ``on_scan`` may first apply steps that a stream does not allow. The
+    tag is the same when a batch is replayed, and otherwise never repeats.
     """
     spark = stream.sparkSession
 
     def with_written(rows: DataFrame, tag: str) -> None:
+        rows = on_scan(rows) if on_scan else rows
         folder = new_folder(spark, "batch")
         rows.write.parquet(folder)
         handle(spark.read.schema(rows.schema).parquet(folder), tag)
