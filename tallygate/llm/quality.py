@@ -30,6 +30,8 @@ PASSAGE_GRAMS = 512
 NEUTRAL_GRAMS = 8
 # The target model is blended with the raw one, as if each bucket had this many raw n-grams more.
 SMOOTHING = 1.0
+# To choose the size of the draw, one good document in this many is left out of the target.
+HOLD_OUT_ONE_IN = 4
 _SELECTION_BINS = 4096
 
 
@@ -112,7 +114,7 @@ def resample(
 
     At most ``max_labels`` labelled ids, chosen by hash, are used and broadcast; the raw model and
     the draw cover all documents. Without a ``size``, it is the number of documents whose weight is
-    above the level that best parts the good from the bad labelled ones; all, if either kind lacks.
+    above the level that best parts held-out good ones from bad ones; all, if either kind lacks.
 
     Labels with a null id or quality are ignored, and of conflicting ones the worse counts. Null and
     empty texts have the neutral weight 1. Rows that repeat an id and its text share their noise,
@@ -122,7 +124,8 @@ def resample(
     graded = known.agg((F.min("quality") > 0).alias("is_good"))
     sample = F.broadcast(materialize(graded.orderBy(F.xxhash64("doc_id")).limit(max_labels)))
     texts = docs.select("doc_id", "text")
-    is_target = F.coalesce("is_good", F.lit(False))
+    is_held_out = F.lit(size is None) & (F.xxhash64("doc_id") % HOLD_OUT_ONE_IN == 0)
+    is_target = F.coalesce("is_good", F.lit(False)) & ~is_held_out
     model = ImportanceModel.fit(
         texts.join(sample, "doc_id", "left").withColumn("is_target", is_target)
     )
@@ -130,7 +133,7 @@ def resample(
     key = F.col("log_weight") + gumbel_noise(seed, "doc_id", "text")
     scores = materialize(weighed.select("doc_id", "log_weight", key.alias("key")))
     if size is None:
-        level = _parting_level(scores.join(sample, "doc_id"))
+        level = _parting_level(scores.join(sample, "doc_id").where(~is_target))
         size = scores.where(F.col("log_weight") > level).count()
     return Selection(model, scores, kth_largest(scores, F.col("key"), size), seed)
 
