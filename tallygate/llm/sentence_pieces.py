@@ -24,13 +24,13 @@ from tallygate.llm.frames import whole_text
 from tallygate.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
 from tallygate.llm.viterbi import StreamingViterbi
 
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class Codec:
-    """Encodes and decodes the texts of one task.
+    """Encodes and decodes the texts of one worker.
 
     Where no piece reaches across the start of a word, all paths meet there. Each word is then
     segmented on its own. Bounded caches remember the ids of frequent words, and what becomes
@@ -125,15 +125,22 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 def _shared_model(rows: DataFrame, model_file: str) -> Broadcast:
     serialized = Path(model_file).read_bytes()
     PieceModel.parse(serialized)
-    return rows.sparkSession.sparkContext.broadcast(serialized)
+    return rows.sparkSession.sparkContext.broadcast({"serialized": serialized})
+
+
+def _codec_of(model: Broadcast) -> Codec:
+    """The worker's codec. It stays with the broadcast, so later tasks find its caches warm."""
+    held = model.value
+    if "codec" not in held:
+        held["codec"] = Codec(held["serialized"])
+    return held["codec"]
 
 
 def _encode_batches(
     model: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = None
     for block in arrays.in_blocks(batches):
-        codec = codec or Codec(model.value)
+        codec = _codec_of(model)
         ids = codec.encode(block["text"])
         round_trip = pc.equal(codec.decode(ids), block["text"])
         yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, "round_trip": round_trip})
@@ -142,7 +149,6 @@ def _encode_batches(
 def _decode_batches(
     model: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = None
     for batch in batches:
-        codec = codec or Codec(model.value)
+        codec = _codec_of(model)
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
