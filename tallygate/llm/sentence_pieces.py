@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -123,9 +123,14 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def _shared_model(rows: DataFrame, model_file: str) -> Broadcast:
-    serialized = Path(model_file).read_bytes()
+    return _broadcast_once(rows.sparkSession.sparkContext, Path(model_file).read_bytes())
+
+
+@lru_cache(maxsize=1)
+def _broadcast_once(context: SparkContext, serialized: bytes) -> Broadcast:
+    """Calls with the same model share a broadcast, so that a worker holds a single codec for it."""
     PieceModel.parse(serialized)
-    return rows.sparkSession.sparkContext.broadcast({"serialized": serialized})
+    return context.broadcast({"serialized": serialized})
 
 
 def _codec_of(model: Broadcast) -> Codec:
