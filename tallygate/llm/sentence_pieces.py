@@ -5,8 +5,6 @@ The ``sentencepiece`` library only normalises the text. The pieces come from ``S
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
@@ -21,40 +19,50 @@ from sentencepiece import SentencePieceProcessor
 
 from tallygate.llm import arrays
 from tallygate.llm.frames import whole_text
+from tallygate.llm.lockstep import REMEMBERED_STEPS, LockstepViterbi
 from tallygate.llm.piece_model import BYTE, NORMAL, SPACE, UNKNOWN, PieceModel
 from tallygate.llm.viterbi import StreamingViterbi
 
-_REMEMBERED = 1 << 19
-_LONGEST_REMEMBERED = 64
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_ENCODED_BLOCK_BYTES = 8 << 20
 
 
 class Codec:
     """Encodes and decodes the texts of one worker.
 
-    Where no piece reaches across the start of a word, all paths meet there. Each word is then
-    segmented on its own. Bounded caches remember the ids of frequent words, and what becomes
-    final when a frequent undecided window grows by a character.
+    Where no piece reaches across the start of a word, all paths meet there. Each distinct word of
+    a block is then segmented once, on its own.
     """
 
-    def __init__(self, serialized: bytes) -> None:
+    def __init__(self, serialized: bytes, remembered_steps: int = REMEMBERED_STEPS) -> None:
         model = PieceModel.parse(serialized)
         self._normalize = SentencePieceProcessor(model_proto=serialized).normalize
-        self._viterbi = StreamingViterbi(model)
+        self._search = LockstepViterbi(StreamingViterbi(model), self._as_ids, remembered_steps)
         self._ids = model.ids_of(NORMAL)
         (self._unknown,) = model.ids_of(UNKNOWN).values()
         self._byte_ids = [at for _, at in sorted(model.ids_of(BYTE).items())]
         self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._word_ids = lru_cache(_REMEMBERED)(self._encode_word)
-        self._decided = lru_cache(_REMEMBERED)(self._decide)
         self._surfaces = pa.array(model.surfaces(), pa.binary())
         self._added_space = b" " if model.adds_space else b""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without marks for its beginning and end."""
-        encoded = [self._encode(text) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return arrays.as_lists(ids, np.array([len(one) // ids.itemsize for one in encoded]))
+        normal = pa.array(map(self._normalize, texts.to_pylist()), pa.large_string())
+        data, offsets = arrays.flat_bytes(normal)
+        opens = np.zeros(len(data) + 1, bool)
+        opens[offsets] = True
+        if self._by_word:
+            opens[_word_starts(data)] = True
+        bounds = np.flatnonzero(opens)
+        words = arrays.cut_bytes(data, bounds).dictionary_encode()
+        encoded = self._search.encode(words.dictionary.cast(pa.large_string())).take(words.indices)
+        ids = encoded.flatten().to_numpy()
+        counts = np.diff(encoded.offsets.to_numpy()[bounds.searchsorted(offsets)])
+        if self._byte_ids:
+            return arrays.as_lists(ids, counts)
+        # Without byte pieces, a run of unknown characters is a single id.
+        owners = arrays.owners_of(counts)
+        stays = (ids != self._unknown) | arrays.changes(ids) | arrays.changes(owners)
+        return arrays.as_lists(ids[stays], np.bincount(owners[stays], minlength=len(counts)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""
@@ -64,36 +72,16 @@ class Codec:
         texts = [text.removeprefix(self._added_space).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string())
 
-    def _encode(self, text: str) -> bytes:
-        normal, short, long = self._normalize(text), self._word_ids, self._encode_stream
-        words = _WORD.findall(normal) if self._by_word else [normal]
-        return b"".join([short(w) if len(w) <= _LONGEST_REMEMBERED else long(w) for w in words])
-
-    def _encode_stream(self, text: str) -> bytes:
-        return self._as_ids(self._viterbi.pieces(text))
-
-    def _encode_word(self, word: str) -> bytes:
-        pieces, window, decided = [], "", self._decided
-        for character in word[:-1]:
-            final, window = decided(window + character)
-            pieces += final
-        pieces += decided(window + word[-1:], True)[0]
-        return self._as_ids(pieces)
-
-    def _decide(self, window: str, is_complete: bool = False) -> tuple[tuple[str, ...], str]:
-        final = tuple(self._viterbi.pieces(window, is_complete))
-        return final, window[sum(map(len, final)) :]
-
-    def _as_ids(self, pieces: Iterable[str]) -> bytes:
-        ids, known = array("i"), self._ids
+    def _as_ids(self, pieces: Iterable[str]) -> list[int]:
+        ids, known = [], self._ids
         for piece in pieces:
             if piece in known:
                 ids.append(known[piece])
             elif self._byte_ids:
-                ids.extend([self._byte_ids[byte] for byte in piece.encode()])
-            elif not ids or ids[-1] != self._unknown:
+                ids += [self._byte_ids[byte] for byte in piece.encode()]
+            else:
                 ids.append(self._unknown)
-        return ids.tobytes()
+        return ids
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -122,6 +110,15 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     )
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where each run of space marks begins in the UTF-8 bytes of normalised text."""
+    mark = SPACE.encode()
+    places = np.flatnonzero(data == mark[0])
+    for step in range(1, len(mark)):
+        places = places[data[places + step] == mark[step]]
+    return places[np.diff(places, prepend=places[:1]) != len(mark)]
+
+
 def _shared_model(rows: DataFrame, model_file: str) -> Broadcast:
     return _broadcast_once(rows.sparkSession.sparkContext, Path(model_file).read_bytes())
 

@@ -58,6 +58,17 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(request, kind):
     check()
 
 
+@pytest.mark.parametrize("kind", ["bpe_model", "unigram_model"])
+def test_blocks_of_texts_get_the_same_ids_when_the_table_of_steps_overflows(request, kind):
+    model = request.getfixturevalue(kind)
+    codec = sentence_pieces.Codec(model, remembered_steps=50)
+    library = SentencePieceProcessor(model_proto=model)
+    for seed in range(4):
+        unbroken = prose(seed, 200).replace(" ", "")
+        texts = ["", prose(seed, 200), "é ", "  é", "漢字", "", f"a {unbroken} b", "─▂▁", " "]
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_pieces_are_given_out_while_an_unbroken_text_is_still_being_read(bpe_model):
     text, read, given_out, longest_wait = prose(1, 3000).replace(" ", ""), 0, 0, 0
 
