@@ -2,7 +2,7 @@
 
 Spark gives such a file to one task, because a split cannot tell whether it starts inside quotes.
 Here the files are read as plain lines, which any number of tasks can share. Only the few lines with
-an unpaired quote are put in order, and they show which lines belong together.
+an unpaired quote are put in order, for a record of several lines runs from one of them to the next.
 """
 
 from __future__ import annotations
@@ -11,16 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
+from tallygate.operators.joins import lookup
 from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.operators.ordered import in_order
+from tallygate.operators.projection import compute_once
 from tallygate.sources.workspace import materialize, materialize_observed
 
+_SPAN = ("file", "first", "last")
+
 
 def read_raw_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The unsplit records of all files under some paths, headers included.
+    """The unsplit records of all files under some paths. A file's first line is its header.
 
     Each has its ``file``, its ``line`` without the line end, and a ``line_id`` that rises in file
-    order. A line with a stray quote is a record of its own, and does not swallow those after it.
+    order. Lines are taken together only if they make a record with sound quoting and as many fields
+    as the header. So a line with a stray quote stands alone, and does not swallow those after it.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
@@ -33,40 +38,80 @@ def read_raw_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
         line.alias("line"),
         F.when(csv_text.has_unpaired_quote(line), quoting).alias("quoting"),
     )
-    written, seen = materialize_observed(with_scan_order(placed), unpaired=F.count("quoting"))
+    written, seen = materialize_observed(
+        with_scan_order(placed),
+        unpaired=F.count("quoting"),
+        ambiguous=F.count_if(F.col("quoting.opens") & F.col("quoting.closes")),
+    )
     numbered = number_records(written.withColumn("file", F.col("file_path")))
     records = numbered.drop("quoting")
     if seen["unpaired"]:
         unpaired = numbered.select("file", "line_id", "quoting.*").where(F.isnotnull("opens"))
-        pieces = materialize(_pieces_of_long_records(unpaired))
-        rejoined = materialize(_rejoin(records.join(pieces, "line_id")))
-        records = records.join(pieces, "line_id", "left_anti").unionByName(rejoined)
+        pieces = materialize(records.join(_lines_of(_possible_spans(unpaired)), "line_id"))
+        spans = _sound_spans(pieces, records)
+        if seen["ambiguous"]:
+            spans = _without_overlaps(spans)
+        rejoined = materialize(_rejoin(pieces.join(spans, "first", "left_semi")))
+        alone = records.join(_lines_of(rejoined), "line_id", "left_anti")
+        records = alone.unionByName(rejoined.selectExpr("file", "first AS line_id", "line"))
     return records.withColumn("line", _without_line_end(F.col("line")))
 
 
-def _pieces_of_long_records(unpaired: DataFrame) -> DataFrame:
-    """The ``line_id`` of each line in a record of several, with that of the ``first``."""
-    first, last, number = F.col("before.line_id"), F.col("line_id"), F.col("number")
-    could_pair = F.col("before.opens") & F.col("closes")
-    # A line such as a lone quote can both close and open. In a run of those, every second closes.
-    pairs = (
-        in_order(materialize(unpaired), ["file"], ["line_id"])
+def _possible_spans(unpaired: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each stretch that a quoted field could hold together."""
+    ordered = in_order(materialize(unpaired), ["file"], ["line_id"])
+    pairs = ordered.with_previous(before=F.struct("line_id", "opens")).rows
+    paired = pairs.where(F.col("before.opens") & F.col("closes"))
+    return paired.selectExpr("before.line_id AS first", "line_id AS last")
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    return spans.select("first", "last", F.explode(F.sequence("first", "last")).alias("line_id"))
+
+
+def _sound_spans(pieces: DataFrame, lines: DataFrame) -> DataFrame:
+    """The spans that are one record of their file.
+
+    Each piece is judged alone, with quotes put where the line breaks cut its fields. So the lines
+    between two stray quotes are never gathered in one task.
+    """
+    line, line_id, quote = F.col("line"), F.col("line_id"), F.lit('"')
+    closed = F.when(line_id < F.col("last"), F.concat(line, quote))
+    resumed = F.when(line_id > F.col("first"), quote)
+    whole = F.concat_ws("", resumed, closed.otherwise(_without_line_end(line)))
+    judged = compute_once(compute_once(pieces, whole=whole), commas=_separators(F.col("whole")))
+    total = F.when(F.count("commas") == F.count("*"), F.sum("commas"))
+    spans = judged.groupBy(*_SPAN).agg(total.alias("commas"))
+
+    firsts = lines.groupBy("file").agg(F.min("line_id").alias("line_id"))
+    due = _separators(_without_line_end(line)).alias("due")
+    headers = lines.join(firsts, "line_id", "left_semi").select("file", due)
+    compared = lookup(spans, headers, ["file"], "inner", spread_by="first", source=pieces)
+    return compared.where(F.col("commas") == F.col("due")).select(*_SPAN)
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line such as a lone quote can end one span and start the next. Every second span counts."""
+    number = F.col("number")
+    starts_run = F.when(~F.col("first").eqNullSafe(F.col("ended")), number)
+    return (
+        in_order(materialize(spans), ["file"], ["first"])
         .with_totals(number=F.lit(1))
-        .with_previous(before=F.struct("line_id", "opens"))
-        .with_previous(run_start=F.when(~could_pair.eqNullSafe(True), number))
-        .rows.where(could_pair & ((number - F.col("run_start")) % 2 == 1))
+        .with_previous(ended=F.col("last"))
+        .with_previous(run_start=starts_run)
+        .rows.where((number - F.coalesce(starts_run, "run_start")) % 2 == 0)
+        .select(*_SPAN)
     )
-    return pairs.select(F.explode(F.sequence(first, last)).alias("line_id"), first.alias("first"))
 
 
 def _rejoin(pieces: DataFrame) -> DataFrame:
-    """Join the lines of each record. If they make no sound record after all, they stay apart."""
     apart = F.sort_array(F.collect_list(F.struct("line_id", "line")))
-    text = F.array_join("apart.line", "\n")
-    whole = F.array(F.struct(F.col("first").alias("line_id"), text.alias("line")))
-    records = F.when(csv_text.is_record(_without_line_end(text)), whole).otherwise(F.col("apart"))
-    grouped = pieces.groupBy("file", "first").agg(apart.alias("apart"))
-    return grouped.select("file", F.inline(records))
+    return pieces.groupBy(*_SPAN).agg(F.array_join(apart["line"], "\n").alias("line"))
+
+
+def _separators(record: Column) -> Column:
+    """How many commas divide a record's fields; null if its quoting is broken."""
+    return F.array_size(csv_text.split_fields(record)) - 1
 
 
 def _without_line_end(line: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -43,18 +44,44 @@ def found_in(spark, path) -> list[str]:
 def test_records_come_back_whole_and_in_order(spark, tmp_path, either_scale, tiny_splits, line_end):
     # Each line of these records could equally open or close one.
     ambiguous = [record("\n")] * 5
-    files = {"a.csv": tangled_records(700), "b.csv": ambiguous + tangled_records(30)}
+    files = {
+        "a.csv": ["x,y,z", *tangled_records(700)],
+        "b.csv": ["x,y,z", *[record("\n", "\n", "\n")] * 5, *tangled_records(30)],
+        "c.csv": ["x", *ambiguous],
+    }
     for name, records in files.items():
         (tmp_path / name).write_bytes((line_end.join(records) + line_end).encode())
-    assert found_in(spark, tmp_path) == files["a.csv"] + files["b.csv"]
+    assert found_in(spark, tmp_path) == files["a.csv"] + files["b.csv"] + files["c.csv"]
 
 
 def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
     first = ['1,"cut off', "2,plain", '3,"two\nlines"', '4,"cut', '5,"a,b"', '6,stray"', '7,"cut']
     second = ['closed in another file",8']
-    (tmp_path / "a.csv").write_text("\n".join(first))
+    (tmp_path / "a.csv").write_text("\n".join(["id,note", *first]))
     (tmp_path / "b.csv").write_text("\n".join(second))
-    assert found_in(spark, tmp_path) == first + second
+    assert found_in(spark, tmp_path) == ["id,note", *first, *second]
+
+
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path, tiny_splits):
+    sound = [f"{number},plain,ok" for number in range(500)]
+    records = ["id,note,status", '1,"cut off', *sound, '2,screen,27"', '3,"cut', '4,"\nlate",ok']
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    assert found_in(spark, tmp_path) == records
+
+
+def test_damaged_files_are_cut_as_by_a_reader_that_tries_every_length(spark, tmp_path, tiny_splits):
+    field, draw, expected = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*+)', random.Random(0), []
+    for width in (1, 2, 3):
+        header, sound = ",".join("xyz"[:width]), re.compile(",".join([field] * width))
+        rest = ["".join(draw.choices('a,"', k=draw.randrange(5))) for _ in range(400)]
+        (tmp_path / f"{width}.csv").write_text("\n".join([header, *rest, ""]))
+        expected.append(header)
+        while rest:
+            lengths = range(1, len(rest) + 1)
+            taken = next((n for n in lengths if sound.fullmatch("\n".join(rest[:n]))), 1)
+            expected.append("\n".join(rest[:taken]))
+            del rest[:taken]
+    assert found_in(spark, tmp_path) == expected
 
 
 def test_a_quoted_field_may_span_any_number_of_lines(spark, tmp_path):
