@@ -130,14 +130,9 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 
 def _compare_with_keepers(docs: DataFrame, members: DataFrame) -> None:
-    copies = members.where(F.col("group_size") > 1).select("key", "keeper", "group_size").distinct()
+    """Raise unless each group has a single text. A task sends on just one of its equal copies."""
+    copies = members.where(F.col("group_size") > 1).select("key", "keeper").distinct()
     texts = docs.select(row_key().alias("key"), "text").join(copies, "key")
-    normal = _normalised(whole_text()).alias("normal")
-    texts = materialize(texts.select("key", "keeper", "group_size", normal))
-    keepers = texts.where(F.col("key") == F.col("keeper")).dropDuplicates(["keeper"])
-    originals = keepers.select("keeper", "group_size", F.col("normal").alias("original"))
-    pairs = lookup(
-        texts.drop("group_size"), originals, ["keeper"], spread_by="key", matches="group_size"
-    )
-    if pairs.where(F.col("normal") != F.col("original")).count():
+    variants = texts.select("keeper", _normalised(whole_text())).distinct()
+    if variants.groupBy("keeper").count().where(F.col("count") > 1).count():
         raise ValueError("different texts have the same digest")

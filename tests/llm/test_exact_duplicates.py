@@ -61,5 +61,14 @@ def test_a_collision_of_digests_is_an_error_and_not_a_lost_document(spark):
         exact_duplicates(docs, digest=F.length, compare_texts=False)
 
 
+def test_a_collision_of_both_hashes_is_caught_by_comparing_the_texts(spark, monkeypatch):
+    docs = spark.range(300, numPartitions=5).selectExpr(
+        "id AS doc_id", "if(id = 77, 'odd', 'hot') AS text"
+    )
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
+    with pytest.raises(ValueError, match="different texts have the same digest"):
+        exact_duplicates(docs, digest=F.length)
+
+
 def test_no_documents_give_no_rows(spark, empty_corpus):
     assert queries.exact_duplicate_groups(spark, empty_corpus).count() == 0
