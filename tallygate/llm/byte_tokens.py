@@ -1,83 +1,153 @@
-"""Token ids of a block of texts from a ``tokenizers`` file, encoding each distinct word once."""
+"""Token ids of a block of texts from a ``tokenizers`` file, encoding each distinct word once.
+
+``tiktoken`` merges bytes several times faster than ``tokenizers``. It is given the file's own
+vocabulary, and only the words on which the two must agree.
+"""
 
 from __future__ import annotations
 
+import json
+import unicodedata
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallygate.llm import arrays
 
-_WORDS_PER_CALL = 1024
-_REMEMBERED_WORDS = 1 << 20
+# The pattern by which a byte-level tokenizer splits text, and the bytes that spell themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Unicode never assigns this character, so no word that is merged by rank holds it.
+_WORD_END = "\uffff"
+# Merging by rank may take quadratic time in the bytes of a word.
+_LONGEST_RANKED_WORD = 256
 
 
+@dataclass(frozen=True)
 class BlockTokenizer:
-    """Gives the ids that the library gives for each whole text, without special tokens added.
+    """Gives the ids that ``tokenizer`` gives for each whole text, without special tokens added.
 
     A byte-level tokenizer never merges across the space before a word, so there a text's ids are
-    those of its words. Any other tokenizer gets the texts whole.
+    those of its words. A tokenizer without a ``ranked`` twin gets the texts whole.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(token.content.isascii() and " " not in token.content for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
-        )
-        # A byte-level token is spelt with one character for each of its bytes.
-        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+    tokenizer: Tokenizer
+    ranked: Encoding | None
+    is_settled: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has. Null is empty."""
-        if not self._by_word:
-            each = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(each), np.uint32), np.array([*map(len, each)])
-        data, offsets = arrays.flat_bytes(texts)
-        is_visible = (data > 0x20) & (data < 0x7F)
-        opens = np.zeros(len(data) + 1, bool)
-        opens[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
-        opens[offsets] = True
-        bounds = np.flatnonzero(opens)
-        words = arrays.cut_bytes(data, bounds).dictionary_encode()
-        encoded = self._look_up(words.dictionary).take(words.indices)
-        counts = np.diff(encoded.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+        """The ids of all texts end to end, and how many each has. Null is empty."""
+        if self.ranked is None:
+            encoded, firsts = self._one_by_one(texts), np.arange(len(texts) + 1)
+        else:
+            data, offsets = arrays.flat_bytes(texts)
+            bounds = _word_bounds(data, offsets)
+            words = arrays.cut_bytes(data, bounds).dictionary_encode()
+            encoded = self._encode_words(words.dictionary).take(words.indices)
+            firsts = np.searchsorted(bounds, offsets)
+        counts = np.diff(encoded.offsets.to_numpy()[firsts])
         return encoded.flatten().to_numpy(), counts.astype(np.int64)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The first met, among them the frequent, are remembered."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        spelt = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (spelt[at : at + _WORDS_PER_CALL] for at in range(0, len(spelt), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
-        _, word_offsets = arrays.flat_bytes(words)
-        firsts = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_offsets)
-        return arrays.as_lists(ids, np.diff(firsts))
-
-    def _ids(self, text: str | list[str]) -> list[int]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return encoding.ids
+        is_unusual = self._is_unusual(words)
+        usual, unusual = words.filter(~is_unusual), words.filter(is_unusual)
+        encoded = pa.concat_arrays([self._by_rank(usual), self._one_by_one(unusual)])
+        places = np.where(is_unusual, len(usual) + np.cumsum(is_unusual), np.cumsum(~is_unusual))
+        return encoded.take(places - 1)
+
+    def _is_unusual(self, words: pa.Array) -> np.ndarray:
+        """Which words are long, or hold an added token or a character that is not settled."""
+        data, offsets = arrays.flat_bytes(words)
+        is_unusual = np.diff(offsets) > _LONGEST_RANKED_WORD
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            is_unusual |= pc.match_substring(words, token.content).to_numpy(zero_copy_only=False)
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        starts = np.flatnonzero(data & 0xC0 != 0x80)
+        unsettled = starts[~self.is_settled.take(characters, mode="clip")]
+        is_unusual[np.searchsorted(offsets, unsettled, side="right") - 1] = True
+        return is_unusual
+
+    def _by_rank(self, words: pa.Array) -> pa.ListArray:
+        spelt = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        text = _WORD_END.join([*spelt, ""])
+        ids = self.ranked.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        is_end = ids == self.ranked.encode_single_token(_WORD_END)
+        return arrays.as_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        each = [
+            self.tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids
+            for text in texts.cast(pa.large_string()).to_pylist()
+        ]
+        ids = np.fromiter(chain.from_iterable(each), np.uint32)
+        return arrays.as_lists(ids, np.fromiter(map(len, each), np.int64))
+
+
+def tokenizer_parts(definition: str) -> tuple[Tokenizer, Encoding | None, np.ndarray]:
+    """The fields of a ``BlockTokenizer`` for the text of a file, in a form fit to broadcast."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    ranked = _ranked_twin(tokenizer) if _splits_at_words(tokenizer) else None
+    return tokenizer, ranked, _settled_characters()
+
+
+def _settled_characters() -> np.ndarray:
+    """Which code points up to U+FFFF are so old that all pattern engines class them alike."""
+    then, now = unicodedata.ucd_3_2_0.category, unicodedata.category
+    characters = map(chr, range(0x10000))
+    return np.array([then(each) == now(each) not in ("Cn", "Cs") for each in characters])
+
+
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(token.content.isascii() and " " not in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _ranked_twin(tokenizer: Tokenizer) -> Encoding | None:
+    """The same merges as ranks, or ``None`` if ranks could give other ids.
+
+    Ranks join any two neighbours that spell a token, whereas a merge joins one given pair. The two
+    coincide if ids rise with the merges, and the merges turn each token's spelling into that token.
+    """
+    model, ids = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    if not isinstance(model, BPE) or model.dropout or model.ignore_merges:
+        return None
+    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = dict(enumerate(others, start=256))
+    tokens = [*map(chr, (*_PRINTABLE_BYTES, *byte_of)), *merged]
+    if any([part.value for part in model.tokenize(token)] != [token] for token in tokens):
+        return None
+    if (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return Encoding(
+        "ranked",
+        pat_str=_SPLIT_PATTERN,
+        mergeable_ranks={t.translate(byte_of).encode("latin-1"): ids[t] for t in tokens},
+        special_tokens={_WORD_END: max(ids.values()) + 1},
+    )
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bounds of texts, and the places of spaces that stand beside a visible ASCII character."""
+    is_visible = (data > 0x20) & (data < 0x7F)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    opens[offsets] = True
+    return np.flatnonzero(opens)

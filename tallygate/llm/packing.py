@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallygate.llm import arrays
 from tallygate.llm.bin_packing import DualFeasibleFunction, best_fit_decreasing, strongest_function
-from tallygate.llm.byte_tokens import BlockTokenizer
+from tallygate.llm.byte_tokens import BlockTokenizer, tokenizer_parts
 from tallygate.llm.frames import working_space
 from tallygate.sources.workspace import materialize, materialize_observed
 
@@ -54,7 +54,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     just ``end_id``. Every row is a document of its own, even if its id is null or repeated.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_parts(definition))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(
         partial(_cut, shared, capacity, end_id),
@@ -122,11 +122,10 @@ def sequences_of(placed: DataFrame) -> DataFrame:
 
 
 def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    parts: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+    tokenizer = BlockTokenizer(*parts.value)
     for block in arrays.in_blocks(batches, _TOKENIZED_BLOCK_BYTES):
-        tokenizer = tokenizer or BlockTokenizer(definition.value)
         ids, counts = tokenizer.encode(block["text"])
         ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
         full_pieces, rest = np.divmod(counts, capacity)

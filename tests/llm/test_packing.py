@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import logging
 import zlib
 from collections import defaultdict
@@ -14,11 +15,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallygate.llm import bin_packing, packing, queries
-from tallygate.llm.byte_tokens import BlockTokenizer
+from tallygate.llm.byte_tokens import BlockTokenizer, tokenizer_parts
 from tests.llm.corpus import rows_of
 from tests.support import assert_same_rows, tuples
 
-FRAGMENTS = [*" \n\t\u00a0a'7é漢!", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0a'7é漢!😀\uffff", "  ", "the", "'s", "<|endoftext|>", "ab" * 150]
 
 
 def expected_pieces(rows: list[tuple], tokenizer_dir: str) -> list[tuple]:
@@ -44,7 +45,7 @@ def count_sound_sequences(placed, capacity: int) -> int:
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_blocks_get_the_ids_that_the_library_gives_whole_texts(tokenizer_dir, name):
     definition = Path(tokenizer_dir, name).read_text(encoding="utf-8")
-    ours, library = BlockTokenizer(definition), Tokenizer.from_str(definition)
+    ours, library = BlockTokenizer(*tokenizer_parts(definition)), Tokenizer.from_str(definition)
 
     @settings(deadline=None, max_examples=300, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
@@ -56,6 +57,28 @@ def test_blocks_get_the_ids_that_the_library_gives_whole_texts(tokenizer_dir, na
     check()
 
 
+def test_every_character_merged_by_rank_is_split_as_the_library_splits_it(tokenizer_dir):
+    definition = Path(tokenizer_dir, queries.BYTE_TOKENIZER).read_text(encoding="utf-8")
+    ours = BlockTokenizer(*tokenizer_parts(definition))
+    settled = map(chr, np.flatnonzero(ours.is_settled))
+    texts = [f"{c}'s a{c}b 1{c}2\n\n{c}!{c}" for c in settled]
+    expected = ours.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids, _ = ours.encode(pa.array(texts))
+    assert ours.ranked is not None
+    assert ids.tolist() == [token for text in expected for token in text.ids]
+
+
+def test_a_token_that_its_merges_never_reach_rules_out_ranks(tokenizer_dir):
+    definition = json.loads(Path(tokenizer_dir, queries.BYTE_TOKENIZER).read_text(encoding="utf-8"))
+    single = {token: at for token, at in definition["model"]["vocab"].items() if at < 256}
+    definition["added_tokens"] = []
+    definition["model"]["vocab"] = single | {"bc": 256, "ab": 257, "abc": 258}
+    definition["model"]["merges"] = [["b", "c"], ["a", "b"], ["ab", "c"]]
+    ours = BlockTokenizer(*tokenizer_parts(json.dumps(definition)))
+    assert ours.ranked is None
+    assert ours.encode(pa.array(["abc"]))[0].tolist() == [single["a"], 256]
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 17, 24])
 def test_no_feasible_bin_outweighs_one(capacity):
     for function in bin_packing.dual_feasible_functions(capacity):
