@@ -175,10 +175,14 @@ class Table:
         source = Location(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(path)
-        part = Part(source.full_path(), adopted=True)
-        if self.tracked:
-            part = replace(part, highest=self.read([part]).agg(self._highest()).first()[0])
-        self.commit([part])
+        self.commit(self.measured([Part(source.full_path(), adopted=True)]))
+
+    def measured(self, parts: list[Part]) -> list[Part]:
+        """The parts, noting the greatest tracked value that a scan of them all finds."""
+        if not (self.tracked and parts):
+            return parts
+        (highest,) = self.read(parts).agg(self._highest()).first()
+        return [replace(part, highest=highest) for part in parts]
 
     def move_in(self, folder: Location, tag: str | None, highest: str | None) -> None:
         """Add a finished folder of months on the table's file system, by renaming it."""
