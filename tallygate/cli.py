@@ -7,9 +7,11 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygate.functions.times import seconds_between
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits
@@ -24,10 +26,12 @@ from tallygate.plans import (
 )
 from tallygate.plans.audit import Attempt, Run
 from tallygate.plans.ingest import Policy, ingest_files, read_source
+from tallygate.plans.recovery import recover_records
 from tallygate.plans.replay import replay_quarantine
+from tallygate.plans.rollback import roll_back
 from tallygate.plans.warehouse import Warehouse
 from tallygate.queries.catalogue import catalogue
-from tallygate.schemas import QUARANTINE_FIXES, TRANSACTIONS
+from tallygate.schemas import ACCOUNTS, QUARANTINE_FIXES, TRANSACTIONS, Layout
 from tallygate.session import build_session
 from tallygate.sources import delimited
 from tallygate.sources.database import Database
@@ -94,7 +98,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def split(spark: SparkSession, options: Namespace) -> None:
     """Validate a transactions source into a folder of good and one of bad CSV files."""
-    feed = _feed(spark, options)
+    feed = _feed(spark, options.transactions)
     counts = split_files.split_to_files(feed, options.out, options.now, _limits(options))
     print(f"{counts.good} good, {counts.bad} bad")
 
@@ -105,16 +109,47 @@ def load_split(spark: SparkSession, options: Namespace) -> None:
     _report(split_files.load_split(warehouse, options.folder, _run(options), _limits(options)))
 
 
+def load_good(spark: SparkSession, options: Namespace) -> None:
+    """Load only the good files that `split` wrote, without validating them again."""
+    table = Warehouse(spark, options.warehouse).transactions
+    report = split_files.load_good_file(table, options.folder, options.now)
+    print(f"{report.loaded} loaded, {report.skipped} skipped")
+
+
+def load_bad(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine only the bad files that `split` wrote."""
+    table = Warehouse(spark, options.warehouse).quarantine
+    print(f"{split_files.load_bad_file(table, options.folder, _run(options))} quarantined")
+
+
 def load_database(spark: SparkSession, options: Namespace) -> None:
-    """Ingest a transactions source straight into a relational database."""
-    target, feed = _database(spark, options), _feed(spark, options)
-    _report(publishing.load_into_database(target, feed, _run(options), _limits(options)))
+    """Run the daily ingestion straight into a relational database."""
+    transactions = partial(_feed, spark, options.transactions)
+    accounts = options.accounts_source and partial(_feed, spark, options.accounts_source, ACCOUNTS)
+    target, run = _database(spark, options), _run(options)
+    _report(publishing.load_into_database(target, transactions, accounts, run, _limits(options)))
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Count the sound and malformed records of each delivered file, and keep the malformed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    lines = read_deliveries(spark, options.deliveries)
+    counts = recover_records(warehouse, lines, _run(options).run_id).counts
+    for delivery, name, sound, malformed in counts.sort("delivery", "file_name").toLocalIterator():
+        print(f"{delivery}/{name}: {sound} sound, {malformed} malformed")
+
+
+def rollback(spark: SparkSession, options: Namespace) -> None:
+    """Withdraw the transactions and quarantine entries that some runs wrote."""
+    undone = roll_back(Warehouse(spark, options.warehouse), F.col("run_id").isin(options.numbers))
+    print(f"{undone.transactions} transactions and {undone.entries} quarantine entries withdrawn")
 
 
 def settle(spark: SparkSession, options: Namespace) -> None:
     """Give pending transactions the final status that a transactions source reports for them."""
     table = Warehouse(spark, options.warehouse).transactions
-    print(f"{maintenance.settle_pending(table, _feed(spark, options), options.now)} settled")
+    feed = _feed(spark, options.transactions)
+    print(f"{maintenance.settle_pending(table, feed, options.now)} settled")
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
@@ -172,9 +207,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
-    require_sources(spark, options.transactions)
-    return delimited.read_feed_csv(spark, options.transactions, TRANSACTIONS)
+def _feed(spark: SparkSession, path: str, layout: Layout = TRANSACTIONS) -> DataFrame:
+    require_sources(spark, path)
+    return delimited.read_feed_csv(spark, path, layout)
 
 
 def _database(spark: SparkSession, options: Namespace) -> publishing.DatabaseWarehouse:
@@ -220,6 +255,8 @@ _ARGUMENTS = {
     "mode": {"choices": ["bulk", "refresh", "backfill"]},
     "name": {"choices": list(catalogue()), "metavar": "name", "help": "as `queries` lists it"},
     "data": {"help": "a folder of <table>.parquet"},
+    "numbers": {"type": int, "nargs": "+", "help": "the run_id of each run, as `runs` shows it"},
+    "--accounts-source": {"help": "a CSV file, folder or glob of accounts to upsert"},
     "--now": {"type": datetime.fromisoformat, "help": "the run time; by default the clock's"},
     "--run-id": {"help": "give an earlier run's id to retry it"},
     "--of-run": {"help": "replay only this run's entries"},
@@ -235,7 +272,7 @@ _ARGUMENTS = {
     "--connection": {"type": Path, "help": "a JSON file of JDBC properties, such as the password"},
     "--schema": {"default": publishing.DEFAULT_SCHEMA, "help": "the schema of the tables"},
     "--since": {"type": datetime.fromisoformat, "help": "send only rows loaded from this time on"},
-    "--create": {"action": "store_true", "help": "create the tables first"},
+    "--create": {"action": "store_true", "help": "create absent tables first"},
     "--accounts": {"type": int, "default": 500},
     "--months": {"type": int, "default": 6},
     "--seed": {"type": int, "default": synthesis.DEFAULT_SEED},
@@ -243,6 +280,7 @@ _ARGUMENTS = {
 
 _LIMITS = "--amount-limit --max-age-years"
 _POLICY = f"{_LIMITS} --load-late-rows --require-known-account"
+_DATABASE = "url --connection --schema --create"
 _COMMANDS: dict[Command, str] = {
     synthesize: "out --accounts --months --seed --now",
     ingest: f"transactions accounts warehouse --now --run-id {_POLICY}",
@@ -251,12 +289,16 @@ _COMMANDS: dict[Command, str] = {
     load: f"mode transactions warehouse --now --run-id {_LIMITS}",
     split: f"transactions out --now {_LIMITS}",
     load_split: f"folder warehouse --now --run-id {_LIMITS}",
-    load_database: f"transactions url --connection --schema --create --now --run-id {_LIMITS}",
+    load_good: "folder warehouse --now",
+    load_bad: "folder warehouse --now --run-id",
+    load_database: f"transactions {_DATABASE} --accounts-source --now --run-id {_LIMITS}",
+    recover: "deliveries warehouse --run-id",
+    rollback: "warehouse numbers",
     settle: "transactions warehouse --now",
     replay: f"warehouse --fixes --of-run --now {_LIMITS}",
     compact: "warehouse",
     export: "warehouse out --bulk-text --first --last",
-    publish: "warehouse url --connection --schema --since --create",
+    publish: f"warehouse {_DATABASE} --since",
     runs: "warehouse",
     queries: "",
     query: "name data --out",

@@ -44,12 +44,17 @@ def load_transactions(
     transactions: Table, feed: DataFrame | None, now: datetime, limits: Limits = DEFAULT_LIMITS
 ) -> LoadReport:
     """Load the good rows of a feed that are past the high-water mark and not yet stored."""
-    mark = high_water_mark(transactions)
     if feed is None:
-        return LoadReport(mark, loaded=0, skipped=0)
-    spark, home = transactions.spark, transactions.location.path
-    with temporary_results(spark), scratch_folder(spark, "_triage", within=home) as folder:
-        batch = triage(_validated(transactions, feed, now, limits), now, mark, folder)
+        return LoadReport(high_water_mark(transactions), loaded=0, skipped=0)
+    with temporary_results(transactions.spark):
+        return load_tagged(transactions, _validated(transactions, feed, now, limits), now)
+
+
+def load_tagged(transactions: Table, tagged: DataFrame, now: datetime) -> LoadReport:
+    """The same for parsed rows that already have their reasons and ``is_stored``."""
+    mark = high_water_mark(transactions)
+    with scratch_folder(transactions.spark, "_triage", transactions.location.path) as folder:
+        batch = triage(tagged, now, mark, folder)
         transactions.move_in(batch.new_folder, None, batch.latest)
     report = LoadReport(mark, batch.new_count, batch.skipped_count)
     log.info("%s", report)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.reasons import SEPARATOR, reasons_to_text
 from tallygate.functions.times import time_literal
+from tallygate.operators.conform import parse
+from tallygate.operators.keys import contested_keys, mark_contested
 from tallygate.operators.rules import REASONS, is_good
 from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
 from tallygate.plans import loads
@@ -20,6 +22,8 @@ from tallygate.plans.triage import triage
 from tallygate.plans.warehouse import Warehouse
 from tallygate.schemas import COUNT, TEXT, TRANSACTIONS, schema
 from tallygate.sources.delimited import read_csv, write_csv
+from tallygate.sources.files import Location
+from tallygate.sources.table import Table
 from tallygate.sources.workspace import materialize, scratch_folder, temporary_results
 
 log = logging.getLogger(__name__)
@@ -73,6 +77,36 @@ def read_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_csv(spark, f"{folder}/good", GOOD_FILE), tagged
 
 
+def load_good_file(transactions: Table, folder: str, now: datetime) -> loads.LoadReport:
+    """Load the rows under ``good`` that are past the mark and not stored, judging none again.
+
+    An absent or empty file loads nothing, and so does a retry.
+    """
+    spark, path, key = transactions.spark, f"{folder}/good", F.col(TRANSACTIONS.key)
+    if not Location(spark, path).exists():
+        return loads.load_transactions(transactions, None, now)
+    with temporary_results(spark):
+        good = materialize(read_csv(spark, path, GOOD_FILE))
+        contested = contested_keys(good, key, "line_id", transactions.keys(TRANSACTIONS.key))
+        marked = mark_contested(parse(good, TRANSACTIONS), key, "line_id", contested)
+        # Even a file that was edited by hand must not store an id twice.
+        passed = {REASONS: F.lit(""), "is_stored": F.col("is_stored") | F.col("is_repeat")}
+        return loads.load_tagged(transactions, marked.withColumns(passed), now)
+
+
+def load_bad_file(quarantine: Table, folder: str, run: Run) -> int:
+    """Quarantine the rows under ``bad`` with the reasons given there, and count them.
+
+    An absent or empty file adds nothing. A retry replaces the entries of its run id.
+    """
+    spark, path = quarantine.spark, f"{folder}/bad"
+    if not Location(spark, path).exists():
+        return 0
+    with temporary_results(spark):
+        bad = materialize(read_csv(spark, path, BAD_FILE))
+        return loads.load_quarantine(quarantine, bad, run.run_id, time_literal(run.now)).row_count
+
+
 def load_split(
     warehouse: Warehouse, folder: str, run: Run, limits: Limits = DEFAULT_LIMITS
 ) -> Attempt:

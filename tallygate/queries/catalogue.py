@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.queries import (
+    databases,
     fields,
     files,
     ingestion,
@@ -26,6 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 MODULES = (
     ingestion,
     loading,
+    databases,
     files,
     validation,
     fields,

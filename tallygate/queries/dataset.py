@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tallygate.operators.sizing import spread
 from tallygate.plans.audit import Run
 from tallygate.plans.branches import run_branches
 from tallygate.plans.warehouse import Warehouse
-from tallygate.schemas import ACCOUNTS, COUNT, DATE, TRANSACTIONS, schema
+from tallygate.schemas import ACCOUNTS, COUNT, DATE, TEXT, TRANSACTIONS, schema
 from tallygate.sources.delimited import write_csv
 from tallygate.sources.profiles import PROFILES
 from tallygate.sources.workspace import new_folder
@@ -86,3 +86,17 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
     rows = rows.select(*columns) if columns else rows
     money = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in money})
+
+
+def by_target(columns: list[str], **targets: DataFrame) -> DataFrame:
+    """Rows of several tables in one list: ``target``, ``record_key`` and ``columns``.
+
+    Each table gives its key and then its values for the columns, by position.
+    """
+    listed = [
+        rows.toDF("record_key", *columns).select(
+            F.lit(target).alias("target"), F.col("record_key").cast(TEXT), *columns
+        )
+        for target, rows in targets.items()
+    ]
+    return reduce(DataFrame.union, listed)

@@ -11,6 +11,7 @@ from tallygate.functions.parsing import read_time
 from tallygate.operators.conform import as_stored, parse
 from tallygate.operators.numbering import write_in_order
 from tallygate.operators.sizing import spread
+from tallygate.plans.recovery import recover_records
 from tallygate.queries.dataset import BATCH_RUN, Dataset, present
 from tallygate.reports import profiling
 from tallygate.schemas import ACCOUNTS, TEXT, TRANSACTIONS, Layout, schema
@@ -48,6 +49,15 @@ def read_accounts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed_records(Dataset(spark, data_dir), ACCOUNTS)
 
 
+def recover_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each record of the delivered files begins and ends, judged from their text alone."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "deliveries")
+    names = manifest.write_deliveries(data["source_lines"], folder)
+    lines = manifest.read_deliveries(spark, folder, names)
+    records = recover_records(data.sandbox(), lines, BATCH_RUN.run_id).records
+    return records.drop("line_id").withColumnRenamed("line", "record_text")
+
+
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivered file's header differs from the expected one, and its damaged records."""
     return profiling.schema_drift(Dataset(spark, data_dir)["source_lines"])

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallygate.functions.parsing import read_text
 from tallygate.plans.branch_deliveries import ingest_deliveries
 from tallygate.plans.ingest import ingest, ingest_days, ingest_files
-from tallygate.queries.dataset import BATCH_RUN, Dataset, present
-from tallygate.schemas import DATE, RUN_SUMMARY, TEXT
+from tallygate.queries.dataset import BATCH_RUN, Dataset, by_target, present
+from tallygate.schemas import DATE, RUN_SUMMARY
 
 _ROW_COUNTS = ("rows_ingested", "rows_skipped", "rows_rejected")
 
@@ -23,26 +23,17 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = data.sandbox("transactions", "accounts", "quarantine", "runs")
     ingest_files(spark, *data.export_feeds(), sandbox.folder, BATCH_RUN, order_column="line_id")
     warehouse = sandbox.reopen()
-
-    def listed(rows: DataFrame, target: str, key: str, figure: Column, detail: Column) -> DataFrame:
-        return rows.select(
-            F.lit(target).alias("target"),
-            F.col(key).cast(TEXT).alias("record_key"),
-            figure.cast("double").alias("figure"),
-            detail.alias("detail"),
-        )
-
     loaded, filed = warehouse.transactions.written(), warehouse.quarantine.written()
     filed = filed.where(F.col("dag_run_id") == BATCH_RUN.run_id)
     upserted = warehouse.accounts.read().where(F.col("line_id").isNotNull())
-    logged = warehouse.runs.written()
-    written = [
-        listed(loaded, "transactions", "transaction_id", F.col("amount"), F.col("status")),
-        listed(filed, "quarantine", "line_id", F.lit(None), read_text(F.col("transaction_id"))),
-        listed(upserted, "accounts", "account_id", F.col("balance"), F.col("account_type")),
-        listed(logged, "runs", "run_id", F.col("rows_ingested"), F.col("status")),
-    ]
-    return reduce(DataFrame.union, written)
+    written = by_target(
+        ["figure", "detail"],
+        transactions=loaded.select("transaction_id", "amount", "status"),
+        quarantine=filed.select("line_id", F.lit(None), read_text(F.col("transaction_id"))),
+        accounts=upserted.select("account_id", "balance", "account_type"),
+        runs=warehouse.runs.written().select("run_id", "rows_ingested", "status"),
+    )
+    return present(written)
 
 
 def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

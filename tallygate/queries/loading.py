@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from tallygate.operators.conform import as_stored, conformed, fitting
 from tallygate.operators.keys import stored_among
 from tallygate.operators.rules import REASONS, split
 from tallygate.operators.validation import validate
-from tallygate.plans import bulk, loads, maintenance, replay
-from tallygate.queries.dataset import AS_OF, BATCH_RUN, Dataset, present
-from tallygate.schemas import TRANSACTIONS
+from tallygate.plans import bulk, loads, maintenance, replay, rollback, split_files
+from tallygate.queries.dataset import AS_OF, BATCH_RUN, Dataset, by_target, present
+from tallygate.schemas import TEXT, TRANSACTIONS
 from tallygate.sources.database import DatabaseTable, private_database
-from tallygate.sources.workspace import materialize
+from tallygate.sources.table import Table
+from tallygate.sources.workspace import materialize, new_folder
+
+FIRST_FAULTY_DAY = date(2023, 11, 1)
 
 _IDENTITY = ("transaction_id", "account_id", "transaction_date", "amount")
 
@@ -62,6 +67,40 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that two separate loads add from the good and the bad file of a validation."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "split")
+    warehouse = data.sandbox("transactions", "quarantine")
+    split_files.split_to_files(data["transaction_feed"], folder, AS_OF)
+    split_files.load_good_file(warehouse.transactions, folder, AS_OF)
+    split_files.load_bad_file(warehouse.quarantine, folder, BATCH_RUN)
+    shown = ["account_number", "amount", "description", "status"]
+    as_text = [read_text(F.col(name).cast(TEXT)) for name in shown]
+    loaded, filed = warehouse.transactions.written(), warehouse.quarantine.written()
+    filed = filed.where(F.col("dag_run_id") == BATCH_RUN.run_id)
+    return by_target(
+        [*shown, REASONS],
+        transactions=loaded.select("transaction_id", *as_text, F.lit(None)),
+        quarantine=filed.select("line_id", *as_text, join_codes(F.col(REASONS))),
+    )
+
+
+def rollback_runs(spark: SparkSession, data_dir: str, since: date = FIRST_FAULTY_DAY) -> DataFrame:
+    """The run, if any, that each row left with when those ``since`` a day were undone."""
+    warehouse = Dataset(spark, data_dir).sandbox("transactions", "quarantine", "runs")
+    rollback.roll_back(warehouse, F.col("run_date") >= since)
+
+    def fates(table: Table, key: str) -> DataFrame:
+        withdrawn = rollback.withdrawn_from(table).read().select(key, rollback.WITHDRAWN_BY)
+        return withdrawn.union(table.read().select(key, F.lit(None)))
+
+    return by_target(
+        [rollback.WITHDRAWN_BY],
+        transactions=fates(warehouse.transactions, TRANSACTIONS.key),
+        quarantine=fates(warehouse.quarantine, "entry_id"),
+    ).withColumn("high_water", time_literal(loads.high_water_mark(warehouse.transactions)))
+
+
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined transactions that load once the staff's fixes are applied."""
     data = Dataset(spark, data_dir)

@@ -20,12 +20,16 @@ from tallygate.sources.workspace import materialize, materialize_observed
 _SPAN = ("file", "first", "last")
 
 
-def read_raw_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_raw_records(
+    spark: SparkSession, path: str | list[str], in_parts: bool = False
+) -> DataFrame:
     """The unsplit records of all files under some paths. A file's first line is its header.
 
     Each has its ``file``, its ``line`` without the line end, and a ``line_id`` that rises in file
     order. Lines are taken together only if they make a record with sound quoting and as many fields
     as the header. So a line with a stray quote stands alone, and does not swallow those after it.
+
+    With ``in_parts``, each folder is one file, cut at line ends into parts that sort by name.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
@@ -43,7 +47,8 @@ def read_raw_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
         unpaired=F.count("quoting"),
         ambiguous=F.count_if(F.col("quoting.opens") & F.col("quoting.closes")),
     )
-    numbered = number_records(written.withColumn("file", F.col("file_path")))
+    file = F.regexp_replace("file_path", "/[^/]*$", "") if in_parts else F.col("file_path")
+    numbered = number_records(written.withColumn("file", file))
     records = numbered.drop("quoting")
     if seen["unpaired"]:
         unpaired = numbered.select("file", "line_id", "quoting.*").where(F.isnotnull("opens"))

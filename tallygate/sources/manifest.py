@@ -7,14 +7,17 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.operators.joins import lookup
 from tallygate.sources.deliveries import FILE, REQUIRED_FILES
 from tallygate.sources.files import Location
 from tallygate.sources.lines import read_raw_records
+from tallygate.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 BYTES_PER_MB = 1_000_000
 _NOT_FOUND = "source file not found: "
+_ON_DISK = ["digest", "stored_name"]
 
 
 class MissingSourceError(FileNotFoundError):
@@ -32,12 +35,21 @@ def require_sources(spark: SparkSession, *paths: str) -> dict[str, int]:
     return sizes
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``<folder>/<delivery>/`` as one table of delivered lines."""
+def read_deliveries(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
+    """The files under ``<folder>/<delivery>/`` as one table of delivered lines.
+
+    ``names`` is what ``write_deliveries`` returned, if that wrote the folder.
+    """
     root = Location(spark, folder).full_path()
     # A scan reports paths as URIs, in which a plus sign is not a space.
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    return read_raw_records(spark, root).select("line_id", *_file_at(path, root), "line")
+    records = read_raw_records(spark, root, in_parts=names is not None)
+    lines = records.select("line_id", *_file_at(path, root), "line")
+    if names is None:
+        return lines
+    stored, files = lines.toDF("line_id", *_ON_DISK, "line"), materialize(names)
+    named = lookup(stored, files, _ON_DISK, "inner", spread_by="line_id", matches="count")
+    return named.select(*lines.columns)
 
 
 def write_deliveries(lines: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +57,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> DataFrame:
 
     A file becomes a folder of numbered parts in line order, so that many tasks share a large one.
     A name may be too long for a folder, so all but those of the required files are written as
-    digests. Returns each ``delivery`` with its ``digest``.
+    digests. Returns each file with its delivery's ``digest``, its ``stored_name`` and line count.
     """
     name = F.col("file_name")
     digest = F.sha2("delivery", 256)
@@ -53,7 +65,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> DataFrame:
     named = lines.withColumns({"delivery": digest, "file_name": file_name})
     ordered = named.repartitionByRange(*FILE, "line_id").sortWithinPartitions(*FILE, "line_id")
     ordered.select(*FILE, "line").write.partitionBy(*FILE).text(folder, lineSep="\n")
-    return lines.select("delivery").distinct().withColumn("digest", digest)
+    return lines.groupBy(*FILE).count().withColumns({"digest": digest, "stored_name": file_name})
 
 
 def delivery_manifest(
@@ -71,7 +83,8 @@ def delivery_manifest(
     sizes = [F.sum(F.when(F.col("file_name") == name, F.col("length"))) for name in REQUIRED_FILES]
     deliveries = files.groupBy("delivery").agg(F.array(*sizes).alias("sizes"))
     if names is not None:
-        deliveries = deliveries.withColumnRenamed("delivery", "digest").join(names, "digest")
+        digests = names.select("delivery", "digest").distinct()
+        deliveries = deliveries.withColumnRenamed("delivery", "digest").join(digests, "digest")
     required = F.map_from_arrays(F.lit(list(REQUIRED_FILES)), "sizes")
     size = F.col("size_bytes")
     absent_path = F.concat_ws("/", *FILE)

@@ -68,6 +68,19 @@ def test_split_files_are_loaded_by_a_later_command(tmp_path, run):
     assert run("export ~/bank ~/january --first 2024-01-01").startswith("1 rows")
 
 
+def test_each_split_file_loads_alone_and_only_once(spark, tmp_path, run):
+    assert run("load-good ~/sides ~/bank") == "0 loaded, 0 skipped"
+    assert run("load-bad ~/sides ~/bank") == "0 quarantined"
+    rows = txn("T1"), txn("T1"), txn("T2", amount="2000000")
+    write_transactions(tmp_path / "feed.csv", TRANSACTIONS.names, *rows)
+    assert run(f"split ~/feed.csv ~/sides --amount-limit 5000000 {NOW}") == "2 good, 1 bad"
+    for outcome in ("2 loaded, 0 skipped", "0 loaded, 2 skipped"):
+        assert run(f"load-bad ~/sides ~/bank --run-id first {NOW}") == "1 quarantined"
+        assert run(f"load-good ~/sides ~/bank {NOW}") == outcome
+    (entry,) = Warehouse(spark, str(tmp_path / "bank")).quarantine.read().collect()
+    assert (entry.failure_reasons, entry.dag_run_id) == (["duplicate_transaction_id"], "first")
+
+
 def test_a_failed_run_fails_the_command(run):
     with pytest.raises(MissingSourceError):
         run("ingest ~/absent.csv ~/absent.csv ~/bank")
