@@ -18,6 +18,7 @@ from tallygate.operators.projection import compute_once
 from tallygate.sources.workspace import materialize, materialize_observed
 
 _SPAN = ("file", "first", "last")
+_STRETCH_LINES = 1 << 16
 
 
 def read_raw_records(
@@ -57,7 +58,7 @@ def read_raw_records(
         if seen["ambiguous"]:
             spans = _without_overlaps(spans)
         rejoined = materialize(_rejoin(pieces.join(spans, "first", "left_semi")))
-        alone = records.join(_lines_of(rejoined), "line_id", "left_anti")
+        alone = records.join(pieces.join(rejoined, "first", "left_semi"), "line_id", "left_anti")
         records = alone.unionByName(rejoined.selectExpr("file", "first AS line_id", "line"))
     return records.withColumn("line", _without_line_end(F.col("line")))
 
@@ -71,7 +72,16 @@ def _possible_spans(unpaired: DataFrame) -> DataFrame:
 
 
 def _lines_of(spans: DataFrame) -> DataFrame:
-    return spans.select("first", "last", F.explode(F.sequence("first", "last")).alias("line_id"))
+    """Each ``line_id`` in each span.
+
+    Two stray quotes may be most of a file apart. So many tasks share a span, and the ids are
+    written out, for Spark to choose a join by their real size.
+    """
+    starts = F.sequence("first", "last", F.lit(_STRETCH_LINES))
+    tasks = spans.sparkSession.sparkContext.defaultParallelism
+    stretches = spans.withColumn("start", F.explode(starts)).repartition(tasks, "start")
+    ids = F.sequence("start", F.least(F.col("start") + _STRETCH_LINES - 1, "last"))
+    return materialize(stretches.select("first", "last", F.explode(ids).alias("line_id")))
 
 
 def _sound_spans(pieces: DataFrame, lines: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def _sound_spans(pieces: DataFrame, lines: DataFrame) -> DataFrame:
     total = F.when(F.count("commas") == F.count("*"), F.sum("commas"))
     spans = judged.groupBy(*_SPAN).agg(total.alias("commas"))
 
-    firsts = lines.groupBy("file").agg(F.min("line_id").alias("line_id"))
+    firsts = materialize(lines.groupBy("file").agg(F.min("line_id").alias("line_id")))
     due = _separators(_without_line_end(line)).alias("due")
     headers = lines.join(firsts, "line_id", "left_semi").select("file", due)
     compared = lookup(spans, headers, ["file"], "inner", spread_by="first", source=pieces)
