@@ -154,6 +154,20 @@ def score(layout: Layout, width: int, block: pa.Table, requests: pa.Table) -> pa
     return pa.table({"query_id": requests["query_id"].take(rows), "node": nodes, "score": scores})
 
 
+def scan(width: int, block: pa.Table, requests: pa.Table) -> pa.Table:
+    """For each query, the ``width`` best of all nodes in the block."""
+    nodes, points, directions = block["node"].to_numpy(), _points(block), _points(requests)
+    width = min(width, len(nodes))
+    found = [(np.empty(0, np.int64), nodes[:0], np.empty(0, np.float32))]
+    for start in range(0, len(requests) if width else 0, _ROWS_AT_ONCE):
+        scores = directions[start : start + _ROWS_AT_ONCE] @ points.T
+        best = scores.argpartition(-width, axis=1)[:, -width:].ravel()
+        rows = np.repeat(np.arange(len(scores)), width)
+        found.append((start + rows, nodes[best], scores[rows, best]))
+    rows, nodes, scores = map(np.concatenate, zip(*found, strict=True))
+    return pa.table({"query_id": requests["query_id"].take(rows), "node": nodes, "score": scores})
+
+
 def _points(rows: pa.Table) -> np.ndarray:
     values = pc.list_flatten(rows["point"]).to_numpy()
     return values.reshape(len(rows), len(values) // max(len(rows), 1))

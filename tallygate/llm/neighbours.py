@@ -3,19 +3,23 @@
 Every distinct vector is a node that starts with random neighbours. Each round then joins every node
 with the neighbours of its neighbours and keeps the best (Dong, Charikar and Li, WWW 2011). A query
 walks the graph greedily: it holds a beam of the best nodes seen, and looks at the neighbours of all
-that are new to it until the beam stops changing. All queries take each step together.
+that are new to it until its own beam stops changing. Those still moving take each step together.
+
+What a beam of one width finds falls as the table grows. So every search measures its recall against
+brute force on a sample of its queries, and descends further and doubles the beam until it suffices.
 
 The graph is a table in the shared folder, in blocks of bounded size. No vectors are broadcast.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from tallygate.llm import graph_blocks
@@ -29,11 +33,16 @@ from tallygate.sources.workspace import materialize, materialize_observed
 DEGREE = 64
 BEAM_WIDTH = 128
 BLOCK_NODES = 8192
-# Descent and search end when no more than these shares of their lists are new.
+# The first descent pauses at this share of new edges. Each doubling of the beam halves the share.
 SETTLED_EDGES = 0.25
-SETTLED_BEAMS = 0.05
 ENTRY_NODES = 32
+# A search ends when the recall of so many queries, less two standard errors, reaches the target.
+SAMPLED_QUERIES = 512
+TARGET_RECALL = 0.95
+
+_log = logging.getLogger(__name__)
 
+_FOUND = "query_id long, node long, score float"
 _OFFERS = "block int, node long, neighbours array<long>, scores array<float>"
 _NODE = "block int, node long, point array<float>, floor float"
 _GUESTS = f"{_NODE}, meetings array<long>, fresh array<boolean>"
@@ -83,41 +92,79 @@ class NeighbourIndex:
         members = materialize(members.select("vec_id", "vector", "node"))
         layout = Layout(seen["nodes"], blocks, degree)
         points = nodes.select("block", "node", _point(F.lit(seen["scale"])))
-        return cls(_descend(points, layout), members, layout, dimensions)
+        return cls(_descend(_unlinked(points), layout, SETTLED_EDGES), members, layout, dimensions)
 
     def search(self, queries: DataFrame, count: int, beam_width: int = BEAM_WIDTH) -> DataFrame:
         """The ``count`` best rows found for each query, but for the row with the query's own id.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
         precision. Ties go to the smaller id. No queries, or an empty index, give no rows.
+
+        ``beam_width`` is only the first width tried. If recall falls short until a beam would have
+        as many edges as the graph has nodes, every query is compared with every node instead.
         """
         with working_space(queries.sparkSession) as keep:
             vectors = _one_vector_each(queries, self.dimensions).toDF("query_id", "vector")
             scaled = compute_once(vectors, scale=_magnitude())
             asked = materialize(scaled.select("query_id", "vector", _point(F.col("scale"))))
-            shortlist = 2 * (count + 1)
-            beams = self._walk(asked, max(beam_width, shortlist))
-            finalists = beams.where(F.col("rank") <= shortlist).select("query_id", "node")
             rows = top_per_key(self.members, ["node"], [F.col("vec_id")], count + 1).drop("rank")
-            pairs = lookup(finalists, rows, ["node"], "inner", spread_by="query_id").join(
-                asked.select("query_id", F.col("vector").alias("wanted")), "query_id"
-            )
-            products = F.zip_with("wanted", "vector", lambda one, other: one * other)
-            scored = pairs.where(F.col("vec_id") != F.col("query_id")).select(
-                "query_id",
-                "vec_id",
-                F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("score"),
-            )
-            ranked = top_per_key(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], count)
-            return keep(ranked.select("query_id", "rank", "vec_id", "score"))
+            shortlist = 2 * (count + 1)
 
-    def _walk(self, asked: DataFrame, width: int) -> DataFrame:
-        """Each query's final beam. It starts at random nodes, and at its own if it has one."""
+            def best_of(beams: DataFrame) -> DataFrame:
+                return _best_rows(beams.where(F.col("rank") <= shortlist), rows, asked, count)
+
+            drawn = asked.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLED_QUERIES)
+            exact = materialize(best_of(self._scan(drawn, shortlist)))
+            index, width, beams = self, max(beam_width, shortlist), None
+            while True:
+                beams = index._walk(asked, width, beams)
+                found = materialize(best_of(beams))
+                recall, error = _recall(found, exact)
+                _log.info("recall %.4f, standard error %.4f, at beam %d", recall, error, width)
+                if recall - 2 * error >= TARGET_RECALL:
+                    return keep(found)
+                width *= 2
+                if width * self.layout.degree >= self.layout.nodes:
+                    _log.info("comparing every query with all %d nodes", self.layout.nodes)
+                    return keep(best_of(self._scan(asked, shortlist)))
+                index = index._refined()
+
+    def _refined(self) -> NeighbourIndex:
+        """The index after descending until half as many edges are new as are now."""
+        fresh, edges = self.graph.agg(*_edge_counts().values()).first()
+        if not fresh:
+            return self
+        return replace(self, graph=_descend(self.graph, self.layout, fresh / edges / 2))
+
+    def _blocks_with(self, requests: DataFrame) -> PandasCogroupedOps:
+        points = _in_blocks(self.graph.select("block", "node", "point"), self.layout)
+        return points.cogroup(_in_blocks(requests, self.layout))
+
+    def _scan(self, asked: DataFrame, width: int) -> DataFrame:
+        """Each query's ``width`` best nodes, by brute force in each block."""
+
+        def scan(block: pa.Table, requests: pa.Table) -> pa.Table:
+            return graph_blocks.scan(width, block, requests)
+
+        block = F.explode(F.sequence(F.lit(0), F.lit(self.layout.blocks - 1))).alias("block")
+        requests = asked.select(block, "query_id", "point")
+        found = self._blocks_with(requests).applyInArrow(scan, _FOUND)
+        return materialize(_best_nodes(found, width))
+
+    def _walk(self, asked: DataFrame, width: int, earlier: DataFrame | None = None) -> DataFrame:
+        """Each query's beam once it is stable.
+
+        It starts at random nodes, and at its ``earlier`` beam or else its own node, if it has one.
+        """
         layout, edges = self.layout, self.graph.select("node", "neighbours")
-        entries = edges.orderBy(F.xxhash64("node")).select("node").take(ENTRY_NODES)
-        nodes = self.members.select("vector", "node").distinct().join(edges, "node")
-        known = lookup(asked, nodes, ["vector"], spread_by="query_id")
-        around = F.coalesce(F.array_append("neighbours", F.col("node")), F.array())
+        entries = edges.orderBy(F.xxhash64("node", F.lit(width))).select("node").take(ENTRY_NODES)
+        if earlier is None:
+            nodes = self.members.select("vector", "node").distinct().join(edges, "node")
+            known = lookup(asked, nodes, ["vector"], spread_by="query_id")
+            around = F.coalesce(F.array_append("neighbours", F.col("node")), F.array())
+        else:
+            known = earlier.groupBy("query_id").agg(F.collect_list("node").alias("nodes"))
+            around = F.col("nodes")
         steps = known.select(
             "query_id",
             F.lit(-math.inf).cast("float").alias("floor"),
@@ -127,24 +174,20 @@ class NeighbourIndex:
         def score(block: pa.Table, requests: pa.Table) -> pa.Table:
             return graph_blocks.score(layout, width, block, requests)
 
-        beams = None
+        beams, stable = None, []
         while True:
             requests = steps.join(asked.drop("vector"), "query_id").mapInArrow(
                 partial(graph_blocks.route, layout), _REQUESTS
             )
-            found = (
-                _in_blocks(self.graph.select("block", "node", "point"), layout)
-                .cogroup(_in_blocks(requests, layout))
-                .applyInArrow(score, "query_id long, node long, score float")
-                .withColumn("is_new", F.lit(True))
-            )
+            found = self._blocks_with(requests).applyInArrow(score, _FOUND)
+            found = found.withColumn("is_new", F.lit(True))
             if beams is not None:
                 found = found.union(beams.select("query_id", "node", "score", F.lit(False)))
-            beams, seen = materialize_observed(
-                _narrowed(found, width), new=F.count_if("is_new"), all=F.count("*")
-            )
-            if seen["new"] <= SETTLED_BEAMS * seen["all"]:
-                return beams
+            beams, seen = materialize_observed(_narrowed(found, width), new=F.count_if("is_new"))
+            stable.append(beams.where("NOT is_moving").select("query_id", "node", "rank"))
+            if not seen["new"]:
+                return reduce(DataFrame.union, stable)
+            beams = beams.where("is_moving")
             expanded = lookup(beams.where("is_new"), edges, ["node"], "inner", spread_by="query_id")
             steps = expanded.groupBy("query_id", "floor").agg(
                 F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("candidates")
@@ -177,41 +220,87 @@ def _in_blocks(rows: DataFrame, layout: Layout) -> GroupedData:
     return rows.repartitionById(layout.blocks, "block").groupBy("block")
 
 
-def _descend(points: DataFrame, layout: Layout) -> DataFrame:
-    def meet(guests: pa.Table) -> pa.Table:
-        return graph_blocks.meet(layout, guests)
-
-    def accept(block: pa.Table, offers: pa.Table) -> pa.Table:
-        return graph_blocks.accept(layout, block, offers)
-
-    graph = points.selectExpr(
+def _unlinked(points: DataFrame) -> DataFrame:
+    return points.selectExpr(
         "*",
         "float('-inf') AS floor",
         "CAST(array() AS array<long>) AS neighbours",
         "CAST(array() AS array<float>) AS scores",
         "CAST(array() AS array<boolean>) AS fresh",
     )
-    with working_space(points.sparkSession) as keep:
+
+
+def _edge_counts() -> dict[str, Column]:
+    return {
+        "fresh": F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False)))),
+        "edges": F.zeroifnull(F.sum(F.size("fresh"))),
+    }
+
+
+def _descend(graph: DataFrame, layout: Layout, settled: float) -> DataFrame:
+    """Improve the graph until no more than the share ``settled`` of its edges is new."""
+
+    def meet(guests: pa.Table) -> pa.Table:
+        return graph_blocks.meet(layout, guests)
+
+    def accept(block: pa.Table, offers: pa.Table) -> pa.Table:
+        return graph_blocks.accept(layout, block, offers)
+
+    with working_space(graph.sparkSession) as keep:
         while True:
             guests = graph.drop("scores").mapInArrow(partial(graph_blocks.invite, layout), _GUESTS)
             offers = _in_blocks(guests, layout).applyInArrow(meet, _OFFERS)
             joined = _in_blocks(graph.drop("fresh"), layout).cogroup(_in_blocks(offers, layout))
-            graph, seen = materialize_observed(
-                joined.applyInArrow(accept, _GRAPH),
-                fresh=F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False)))),
-                edges=F.zeroifnull(F.sum(F.size("fresh"))),
-            )
-            if seen["fresh"] <= SETTLED_EDGES * seen["edges"]:
-                return keep(graph.select("block", "node", "point", "neighbours"))
+            accepted = joined.applyInArrow(accept, _GRAPH)
+            graph, seen = materialize_observed(accepted, **_edge_counts())
+            if seen["fresh"] <= settled * seen["edges"]:
+                return keep(graph)
+
+
+def _best_nodes(found: DataFrame, width: int) -> DataFrame:
+    return top_per_key(found, ["query_id"], [F.desc("score"), F.col("node")], width)
 
 
 def _narrowed(found: DataFrame, width: int) -> DataFrame:
-    """Each query's ``width`` best nodes, with the ``floor`` that a later one has to beat."""
+    """Each query's ``width`` best nodes, with the ``floor`` that a later one has to beat.
+
+    A query ``is_moving`` while any of them is new.
+    """
     distinct = (
         found.repartition("query_id")
         .groupBy("query_id", "node")
         .agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
     )
-    beams = top_per_key(distinct, ["query_id"], [F.desc("score"), F.col("node")], width)
     last = F.when(F.col("rank") == width, F.col("score")).otherwise(-math.inf).cast("float")
-    return beams.withColumn("floor", F.max(last).over(Window.partitionBy("query_id")))
+    beam = Window.partitionBy("query_id")
+    return _best_nodes(distinct, width).withColumns(
+        {"floor": F.max(last).over(beam), "is_moving": F.max("is_new").over(beam)}
+    )
+
+
+def _best_rows(finalists: DataFrame, rows: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best ``rows`` of each query's final nodes, scored in double precision."""
+    nodes = finalists.select("query_id", "node")
+    pairs = lookup(nodes, rows, ["node"], "inner", spread_by="query_id").join(
+        asked.select("query_id", F.col("vector").alias("wanted")), "query_id"
+    )
+    products = F.zip_with("wanted", "vector", lambda one, other: one * other)
+    scored = pairs.where(F.col("vec_id") != F.col("query_id")).select(
+        "query_id",
+        "vec_id",
+        F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("score"),
+    )
+    ranked = top_per_key(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], count)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _recall(found: DataFrame, exact: DataFrame) -> tuple[float, float]:
+    """The mean recall of the queries in ``exact``, and its standard error. Ties count as found."""
+    wanted = exact.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("due"))
+    shares = (
+        wanted.join(found, "query_id", "left")
+        .groupBy("query_id")
+        .agg((F.count_if(F.col("score") >= F.col("least")) / F.max("due")).alias("share"))
+    )
+    mean, error = shares.agg(F.avg("share"), F.sqrt(F.var_pop("share") / F.count("*"))).first()
+    return (1.0, 0.0) if mean is None else (mean, error)

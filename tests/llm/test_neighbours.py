@@ -46,6 +46,28 @@ def test_outside_queries_find_their_way_among_uneven_lengths_and_copies(spark, t
     assert recall(found, exact_neighbours(rows[:3000], rows[3000:])) > 0.9
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened(spark, tmp_path, caplog):
+    vectors = np.random.default_rng(1).normal(size=(12_000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    table = queries.read_table(spark, write_tables(tmp_path, embeddings=rows), "embeddings")
+    index = NeighbourIndex.build(table, degree=18)
+    with caplog.at_level("INFO", "tallygate.llm.neighbours"):
+        found = tuples(index.search(table.where("vec_id % 15 = 0"), 20, beam_width=42))
+    assert recall(found, exact_neighbours(rows, rows[::15])) > 0.95
+    assert "at beam 84" in caplog.text and "comparing every query" not in caplog.text
+
+
+def test_queries_reach_clusters_that_no_edge_leads_to(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    vectors = np.tile(np.eye(80), (13, 1)) + rng.normal(0, 0.01, (1040, 80))
+    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+    table = queries.read_table(spark, write_tables(tmp_path, embeddings=rows), "embeddings")
+    index = NeighbourIndex.build(table.where("vec_id < 960"), degree=8)
+    found = tuples(index.search(table.where("vec_id >= 960"), 5, beam_width=64))
+    assert recall(found, exact_neighbours(rows[:960], rows[960:], 5)) > 0.95
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     vectors = {0: [1.0, 0.0], 20: [1.0, 0.0], 3: [1.0, 5.0], 2: [1.0, -5.0], -40: [-2.0, 0.5]}
     usable = list(vectors.items())
