@@ -4,6 +4,10 @@ FP-growth mines the token combinations that are frequent among blocked URLs. A c
 rule if enough of all labelled URLs that hold it are blocked, and if no part of it already is one.
 Each rule is filed in an inverted index under its rarest token, so a URL is tested only against the
 few rules that its own tokens lead to. Only DataFrame operations are used.
+
+Two steps keep the combinations down without losing a rule. A token that is a rule alone is in no
+longer one, so it is not combined. Tokens that stand in exactly the same labelled URLs, as those of
+a shared query string do, are *twins*: one is mined for all, and its rules are spelt out for each.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallygate.llm.frames import working_space
 from tallygate.operators.joins import lookup
+from tallygate.operators.sizing import parallelism
 from tallygate.sources.workspace import materialize, materialize_observed
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,16 +48,12 @@ class SiteRule:
 class Mining:
     """A rule must hold for ``support`` of the blocked URLs, and at least ``fewest_urls`` of them.
 
-    Of the labelled URLs that it matches, ``confidence`` must be blocked. Each URL offers its
-    ``tokens_per_url`` most telling tokens to FP-growth, so there are never more than
-    ``2 ** tokens_per_url / support`` combinations, which is the bound on what is broadcast.
-    Counting and matching use all tokens.
+    Of the labelled URLs that it matches, ``confidence`` must be blocked.
     """
 
     support: float = 0.01
     confidence: float = 0.95
     fewest_urls: int = 10
-    tokens_per_url: int = 8
 
 
 DEFAULT_MINING = Mining()
@@ -112,19 +113,29 @@ def mine_rules(labelled: DataFrame, mining: Mining = DEFAULT_MINING) -> DataFram
         )
         least = max(mining.fewest_urls, math.ceil(mining.support * seen["blocked"]))
         held = urls.select("url", "is_blocked", F.explode("tokens").alias("token"))
-        frequent = materialize(
-            held.groupBy("token").agg(blocked, matched).where(F.col("blocked") >= least)
+        tokens = held.groupBy("token").agg(blocked, matched, _digest_of_urls().alias("urls"))
+        frequent = materialize(tokens.where(F.col("blocked") >= least))
+        confidence = (F.col("blocked") / F.col("matched")).alias("confidence")
+        is_confident = confidence >= mining.confidence
+        twins = materialize(
+            frequent.where(~is_confident)
+            .groupBy("blocked", "matched", "urls")
+            .agg(F.min("token").alias("token"), F.collect_list(_item()).alias("twins"))
         )
-        candidates = materialize(_combinations(held, frequent, least, mining))
+        baskets = _baskets(held, twins)
+        alike = baskets.groupBy(F.transform("items", _token_of).alias("tokens"))
         confident = materialize(
-            _matches(urls, candidates)
+            _matches(materialize(alike.agg(blocked, matched)), _combinations(baskets, least))
             .groupBy("items", "token")
-            .agg(blocked, (blocked / matched).alias("confidence"))
-            .where(F.col("confidence") >= mining.confidence)
+            .agg(F.sum("blocked").alias("blocked"), F.sum("matched").alias("matched"))
+            .where(is_confident)
         )
         as_urls = confident.select(F.col("items").alias("tokens"))
         implied = _matches(as_urls, confident).where(F.size("items") < F.size("tokens"))
-        return keep(confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti"))
+        shortest = confident.join(implied.selectExpr("tokens AS items"), "items", "left_anti")
+        alone = frequent.where(is_confident).drop("urls").withColumn("items", F.array("token"))
+        rules = alone.unionByName(_spelt_out(shortest, twins))
+        return keep(rules.select("items", "token", "blocked", confidence))
 
 
 def judge(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
@@ -158,32 +169,63 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _combinations(held: DataFrame, frequent: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The ``items`` that at least ``least`` blocked URLs offer, each with its rarest ``token``."""
-    rated = lookup(
-        held.where("is_blocked"), frequent, ["token"], "inner", spread_by="url", matches="blocked"
-    )
-    # An item starts with its token's frequency, so the least item of a combination is its rarest.
-    item = F.format_string("%019d %s", "matched", "token").alias("item")
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("matched") / F.col("blocked"), item)))
-    offered = F.slice(ranked, 1, mining.tokens_per_url)["item"].alias("items")
-    baskets, seen = materialize_observed(
-        rated.groupBy("url").agg(offered).select("items"), baskets=F.count("*")
-    )
-    if seen["baskets"]:
-        growth = FPGrowth(minSupport=(least - 0.5) / seen["baskets"])
-        baskets = growth.fit(baskets).freqItemsets
+def _digest_of_urls() -> Column:
+    """128 bits that stand for a group's set of labelled URLs, in whatever order they come."""
+    digest = F.sha2(F.concat_ws(" ", F.col("is_blocked").cast("string"), "url"), 256)
+    return F.array(*(F.bit_xor(F.xxhash64(F.substring(digest, at, 32))) for at in (1, 33)))
+
+
+def _item() -> Column:
+    """A token after its frequency, so that the least item of a combination is its rarest."""
+    return F.format_string("%019d %s", "matched", "token")
+
+
+def _token_of(item: Column) -> Column:
+    return F.substring_index(item, " ", -1)
+
+
+def _indexed(items: Column) -> list[Column]:
+    """A combination's rarest ``token``, and all its tokens in order as ``items``."""
+    return [
+        _token_of(F.array_min(items)).alias("token"),
+        F.sort_array(F.transform(items, _token_of)).alias("items"),
+    ]
+
+
+def _baskets(held: DataFrame, twins: DataFrame) -> DataFrame:
+    """The ``items`` of each labelled URL, one for each set of twins, and if it ``is_blocked``."""
+    rated = lookup(held, twins, ["token"], "inner", spread_by="url", matches="matched")
+    items = F.sort_array(F.collect_list(_item())).alias("items")
+    return materialize(rated.groupBy("url", "is_blocked").agg(items).drop("url"))
+
+
+def _combinations(baskets: DataFrame, least: int) -> DataFrame:
+    """The ``items`` that at least ``least`` blocked URLs hold, each with its rarest ``token``."""
+    found = baskets.where("is_blocked").select("items")
+    if count := found.count():
+        tasks = parallelism(baskets.sparkSession)
+        growth = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=tasks)
+        found = growth.fit(found).freqItemsets
+    return materialize(found.select(*_indexed(F.col("items"))))
 
-    def token_of(item: Column) -> Column:
-        return F.substring_index(item, " ", -1)
 
-    return baskets.select(
-        token_of(F.array_min("items")).alias("token"),
-        F.sort_array(F.transform("items", token_of)).alias("items"),
+def _spelt_out(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose a twin of each of its tokens."""
+    tokens = materialize(rules.withColumn("token", F.explode("items")))
+    choices, seen = materialize_observed(
+        lookup(tokens, twins.select("token", "twins"), ["token"], "inner", spread_by="items")
+        .groupBy("items", "blocked", "matched")
+        .agg(F.collect_list("twins").alias("twins")),
+        longest=F.max(F.size("items")),
     )
+    places = [f"item_{at}" for at in range(seen["longest"] or 1)]
+    for at, place in enumerate(places):
+        choices = choices.withColumn(place, F.explode_outer(F.get("twins", at)))
+    return choices.select(*_indexed(F.array_compact(F.array(*places))), "blocked", "matched")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose ``items`` are all among the row's ``tokens``."""
-    probed = rows.withColumn("token", F.explode("tokens")).join(F.broadcast(rules), "token")
+    probes = rows.withColumn("token", F.explode("tokens"))
+    probed = lookup(probes, rules, ["token"], "inner", spread_by="tokens")
     return probed.where(F.size(F.array_except("items", "tokens")) == 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from tallygate.llm import queries, url_filter
@@ -77,5 +78,43 @@ def test_mined_rules_are_the_shortest_confident_ones_and_hold_on_new_urls(spark,
     assert_same_rows(found.select("page_id", "verdict"), expected)
 
 
+def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark, either_scale):
+    rng, rows = random.Random(3), []
+    blocked, matched = Counter(), Counter()
+    for number in range(400):
+        site, topic = rng.choice(["free", "shop", "news"]), rng.choice(["pills", "books", "games"])
+        site = "casino" if number % 20 == 0 else site
+        is_blocked = site == "casino" or (site, topic) == ("free", "pills")
+        # Each of these words is more telling alone than the two that decide.
+        words = [*"abcdefgh", *rng.sample("xyz", 2)] if is_blocked or number % 9 == 0 else []
+        rows.append((f"http://{site}/{topic}?{'&'.join(words)}#{number}", is_blocked))
+        tokens = sorted([f"host:{site}", f"path:{topic}", *(f"query:{word}" for word in words)])
+        held = [items for n in range(1, len(tokens) + 1) for items in combinations(tokens, n)]
+        matched.update(held)
+        blocked.update(held if is_blocked else [])
+    expected = []
+    for items in sorted(blocked, key=len):
+        confidence = blocked[items] / matched[items]
+        is_implied = any(set(rule[0]) < set(items) for rule in expected)
+        if blocked[items] >= 10 and confidence >= 0.95 and not is_implied:
+            rarest = min(items, key=lambda token: (matched[(token,)], token))
+            expected.append((items, rarest, blocked[items], confidence))
+    assert {("host:casino",), ("host:free", "path:pills")} == {rule[0] for rule in expected}
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, "url string, is_blocked boolean"))
+    assert sorted((tuple(items), *rest) for items, *rest in tuples(rules)) == sorted(expected)
+    pages = spark.createDataFrame([(1, "http://free/pills")], "page_id long, url string")
+    assert url_filter.judge(pages, [], rules).first().verdict == "block"
+
+
+def test_each_word_of_a_long_shared_query_string_gets_its_rule(spark):
+    words = [f"w{number}" for number in range(60)]
+    query = "&".join(words)
+    kinds = [(f"free/?{query}", True), (f"shop/?{query}", False), ("free/", False)]
+    rows = [(f"http://{rest}#{n}", is_blocked) for rest, is_blocked in kinds for n in range(12)]
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, "url string, is_blocked boolean"))
+    found = sorted(tuple(items) for (items,) in tuples(rules.select("items")))
+    assert found == sorted(("host:free", f"query:{word}") for word in words)
+
+
 def test_no_pages_give_no_rows(spark, empty_corpus):
     assert queries.url_verdicts(spark, empty_corpus).count() == 0
