@@ -41,9 +41,9 @@ def between(runs: Column, length: Column) -> Column:
 
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost non-overlapping matches, as the ``value``, ``start`` and ``end`` of a group.
+    """The leftmost non-overlapping matches, as ``start``, ``end`` and the ``value`` of a group.
 
-    The group must end where its match does. Places are in code points.
+    Places are those of the whole match, in code points.
     """
 
     def located(matches: Column) -> Column:
@@ -52,9 +52,9 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
         ends = F.when(F.size(matches) > 0, bind(steps, _running_sums)).otherwise(F.array())
         return F.zip_with(
+            F.zip_with(matches, ends, lambda match, end: span(end - F.length(match), end)),
             F.when(F.size(matches) > 0, values).otherwise(matches),
-            ends,
-            lambda value, end: span(end - F.length(value), end).withField("value", value),
+            lambda place, value: place.withField("value", value),
         )
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
