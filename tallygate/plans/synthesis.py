@@ -7,9 +7,11 @@ the work is divided or retried.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ ACCOUNT_AGE_DAYS = (0, 1_825)
 TRANSACTIONS_PER_WEEK = (3, 12)
 WEEKS_PER_TEN_MONTHS = 43
 
+# A task sorts this many transactions without spilling.
+ROWS_PER_TASK = 750_000
+
 # Shares no factor with ten, so multiplying by it permutes the seven-digit numbers.
 _ID_STRIDE = 6_180_339
 
@@ -139,39 +144,61 @@ def synthesize_transactions(
     weekly = Draws(seed, "account_id").integer("weekly", *TRANSACTIONS_PER_WEEK)
     count = F.floor(weekly * (months * WEEKS_PER_TEN_MONTHS) / 10).cast("int")
     # Spreading the accounts before they multiply lets the balance window reuse this shuffle.
-    slots = accounts.repartition(parallelism(accounts.sparkSession), "account_id").select(
+    slots = accounts.repartition(_task_count(accounts, months), "account_id").select(
         "account_id",
         "bsb",
         "account_number",
         "balance",
         F.explode(F.sequence(F.lit(1), count)).alias("sequence_no"),
     )
+    posting = ["transaction_date", "sequence_no"] if post_in_time_order else ["sequence_no"]
+    paid = _with_payments(slots, profiles, months, end_day, seed)
+    posted = paid.withColumn("balance_after", _balance_after(posting))
+    return _with_particulars(posted, seed).select("sequence_no", *TRANSACTIONS.names)
+
+
+def _task_count(accounts: DataFrame, months: int) -> int:
+    """Enough tasks for each to sort its share of the transactions in memory."""
+    expected = accounts.count() * fmean(TRANSACTIONS_PER_WEEK) * months * WEEKS_PER_TEN_MONTHS / 10
+    return max(parallelism(accounts.sparkSession), math.ceil(expected / ROWS_PER_TASK))
+
+
+def _lot() -> Column:
+    return F.xxhash64("account_id", "sequence_no")
+
+
+def _drawn_time(draws: Draws, months: int, end_day: date) -> Column:
+    return history_timestamp(F.lit(end_day.isoformat()), months, draws.fraction("time"))
+
+
+def _with_payments(
+    slots: DataFrame, profiles: DataFrame, months: int, end_day: date, seed: int
+) -> DataFrame:
+    """Draw the merchant, time and amount that belong to each account and sequence number."""
     # The text key is hashed once a row, not once a draw.
-    slots = compute_once(slots, lot=F.xxhash64("account_id", "sequence_no"))
+    slots = compute_once(slots, lot=_lot())
     draws = Draws(seed, "lot")
     profiled = assign_profiles(slots, profiles, draws).where(F.col("merchant_category").isNotNull())
     cents = F.rint(100 * draws.normal("amount", F.col("avg_amount"), F.col("std_dev")))
     drawn = compute_once(profiled, drawn=cents.try_cast("long").try_cast("decimal(12,0)") * CENT)
-    end = F.lit(end_day.isoformat())
     payment = {
-        "transaction_date": history_timestamp(end, months, draws.fraction("time")),
+        "transaction_date": _drawn_time(draws, months, end_day),
         "amount": payments.normalize_amount(F.col("drawn")),
         "transaction_type": payments.type_for_category(F.col("merchant_category")),
     }
-    # These have no part in the balance. Added after it, they need not pass through its sort.
+    return drawn.withColumns(payment)
+
+
+def _with_particulars(paid: DataFrame, seed: int) -> DataFrame:
+    """Add the fields that have no part in any order, and so need not pass through a sort."""
+    draws = Draws(seed, "lot")
     particulars = {
         "transaction_id": uuid_from(F.concat_ws(":", F.lit(seed), "account_id", "sequence_no")),
         "merchant_state": draws.element("state", F.lit(list(STATES))),
         "description": payments.describe_transaction(F.col("merchant_name"), F.col("channel")),
         "status": draws.weighted("status", STATUS_SHARES),
     }
-    posting = ["transaction_date", "sequence_no"] if post_in_time_order else ["sequence_no"]
-    return (
-        drawn.withColumns(payment)
-        .withColumn("balance_after", _balance_after(posting))
-        .withColumns(particulars)
-        .select("sequence_no", *TRANSACTIONS.names)
-    )
+    return paid.withColumns(particulars)
 
 
 def _balance_after(order: list[str]) -> Column:
@@ -197,16 +224,24 @@ def write_synthetic_transactions(
     end_day: date,
     folder: str,
     seed: int = DEFAULT_SEED,
+    compressed: bool = False,
 ) -> SyntheticLedger:
     """Generate transactions and export them as a source file whose parts are in time order."""
     transactions = synthesize_transactions(accounts, profiles, months, end_day, seed)
     # Times are uniform, so equal stretches of the window make equal files, without the sampling
     # pass of a general sort, which would generate every row a second time.
-    files = parallelism(accounts.sparkSession)
-    elapsed = history_fraction(F.lit(end_day.isoformat()), months, F.col("transaction_date"))
-    stretches = transactions.repartitionById(files, F.floor(elapsed * files).cast("int"))
-    in_time = stretches.sortWithinPartitions("transaction_date", "account_id", "sequence_no")
-    export = write_csv(in_time.select(*TRANSACTIONS.names), folder)
+    files = _task_count(accounts, months)
+    moment = _drawn_time(Draws(seed, _lot()), months, end_day)
+    elapsed = history_fraction(F.lit(end_day.isoformat()), months, moment)
+    # Only what cannot be drawn again from a row's key is shuffled.
+    slots = transactions.select(
+        "account_id", "bsb", "account_number", "sequence_no", "balance_after"
+    )
+    stretches = slots.repartitionById(files, F.floor(elapsed * files).cast("int"))
+    paid = _with_payments(stretches, profiles, months, end_day, seed)
+    in_time = paid.sortWithinPartitions("transaction_date", "account_id", "sequence_no")
+    records = _with_particulars(in_time, seed).select(*TRANSACTIONS.names)
+    export = write_csv(records, folder, compressed)
     holders = accounts.count()
     mean = export.row_count // holders if holders else None
     log.info("synthesized %d transactions, %s per account", export.row_count, mean)

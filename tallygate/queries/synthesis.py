@@ -23,11 +23,11 @@ def synthesize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six months of invented transactions for every stored account."""
+    """Six months of invented transactions for every stored account, exported as gzipped CSV."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "transactions")
     accounts, profiles = data["stored_accounts"], data["merchant_profiles"]
     ledger = synthesis.write_synthetic_transactions(
-        accounts, profiles, HISTORY_MONTHS, AS_OF.date(), folder, SEED
+        accounts, profiles, HISTORY_MONTHS, AS_OF.date(), folder, SEED, compressed=True
     )
     return present(ledger.transactions)
 

@@ -43,6 +43,8 @@ BULK_TEXT_FORMAT = {
     "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A moderate level, since higher ones cost much time for few bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 # Spark reads a file whose fields may hold line breaks in one task. So exports are cut into files
 # of this many records.
@@ -59,9 +61,12 @@ class Export:
     row_count: int
 
 
-def write_csv(rows: DataFrame, folder: str) -> Export:
-    """Export rows as CSV with a header in every file. Nulls become empty fields."""
-    return _export(rows, folder, CSV_FORMAT)
+def write_csv(rows: DataFrame, folder: str, compressed: bool = False) -> Export:
+    """Export rows as CSV with a header in every file. Nulls become empty fields.
+
+    ``compressed`` files end in ``.csv.gz``, and the readers here take them like plain ones.
+    """
+    return _export(rows, folder, CSV_FORMAT | _GZIP if compressed else CSV_FORMAT)
 
 
 def write_bulk_text(rows: DataFrame, folder: str) -> Export:

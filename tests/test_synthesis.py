@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -19,6 +20,7 @@ from tallygate.queries import synthesis as queries
 from tallygate.queries.dataset import Dataset
 from tallygate.reports.ledger import continuity_breaks
 from tallygate.schemas import STATES, TRANSACTIONS
+from tallygate.sources.delimited import read_csv, read_feed_csv
 from tallygate.sources.profiles import standard_profiles
 from tests.rows import column
 from tests.support import assert_binomial, assert_same_rows, settings, table_rows, tuples
@@ -144,6 +146,21 @@ def test_the_export_is_in_time_order_across_its_files(spark, tmp_path):
     assert (ledger.export.row_count, ledger.mean_per_account) == (len(times), len(times) // 30)
 
 
+def test_a_large_export_is_cut_into_compressed_parts_of_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(synthesis, "ROWS_PER_TASK", 50)
+    accounts, profiles = synthesis.synthesize_accounts(spark, 30, TODAY), standard_profiles(spark)
+    ledger = synthesis.write_synthetic_transactions(
+        accounts, profiles, 2, TODAY, str(tmp_path), compressed=True
+    )
+    parts = [gzip.decompress(part.read_bytes()) for part in tmp_path.glob("part-*.csv.gz")]
+    assert max(len(part.splitlines()) for part in parts) < 100
+    generated = ledger.transactions.select(*TRANSACTIONS.names)
+    assert_same_rows(read_csv(spark, str(tmp_path), generated.schema), tuples(generated))
+    feed = read_feed_csv(spark, str(tmp_path), TRANSACTIONS).select("line_id", "transaction_date")
+    times = [moment for _, moment in sorted(tuples(feed))]
+    assert times == [str(moment) for moment in column(generated, "transaction_date")]
+
+
 @pytest.mark.parametrize("data", ["largest_data", "awkward_data"])
 def test_categories_are_assigned_by_weight(spark, request, data):
     folder = request.getfixturevalue(data)
