@@ -21,6 +21,8 @@ BITS_PER_KEY = 6
 FEWEST_WORDS = 1024
 # The summary of this many keys takes 64 MB.
 MAX_BROADCAST_KEYS = 20_000_000
+# Spark broadcasts this many keys by itself, so that a summary of them would save nothing.
+FEW_KEYS = 20_000
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,28 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     summary has a bounded size, and lets more rows pass the more keys it holds beyond that. Loads
     have no such limit, because they join the bucketed ``Table.keys``.
     """
-    screen = KeyScreen.of(others, key, min(others.count(), MAX_BROADCAST_KEYS))
+    return _screened(rows, others, key, others.count())[0]
+
+
+def set_aside_unmatched(
+    rows: DataFrame, others: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a join with ``others`` must see, and the rest, which surely match nothing.
+
+    This spares an outer or anti join the shuffle of wide rows of which few match. Each part scans
+    ``rows``, so costly work belongs after the join.
+    """
+    count = others.count()
+    return _screened(rows, others, key, count) if count > FEW_KEYS else (rows, rows.limit(0))
+
+
+def _screened(
+    rows: DataFrame, others: DataFrame, key: str, count: int
+) -> tuple[DataFrame, DataFrame]:
+    screen = KeyScreen.of(others, key, min(count, MAX_BROADCAST_KEYS))
     probed = KeyScreen(F.broadcast(screen.words), screen.word_count).probe(rows, key, "_possible")
-    return probed.where("_possible").drop("_possible")
+    possible = F.col("_possible")
+    return probed.where(possible).drop("_possible"), probed.where(~possible).drop("_possible")
 
 
 def _address(key: str, word_count: int) -> tuple[Column, Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
+from tallygate.operators.key_screen import set_aside_unmatched
 from tallygate.sources.workspace import materialize
 
 
@@ -70,13 +71,12 @@ def contested_keys(
 def mark_contested(rows: DataFrame, key: Column, order: str, contested: DataFrame) -> DataFrame:
     """Add ``is_stored``, and ``is_repeat``: whether a row earlier by ``order`` has the same key.
 
-    Only the contested keys are joined back, so whole rows are not shuffled while those are few,
-    and only once when they are many.
+    Only the contested keys are joined back. No row is shuffled while those are few. When they are
+    many, ``rows`` is scanned twice, and hardly any but the rows with such a key are shuffled.
     """
-    joined = lookup(
-        rows.withColumn("_key", key), contested, ["_key"], spread_by=order, matches="_copies"
-    )
-    return joined.select(
+    doubtful, clear = set_aside_unmatched(rows.withColumn("_key", key), contested, "_key")
+    joined = lookup(doubtful, contested, ["_key"], spread_by=order, matches="_copies")
+    return joined.unionByName(clear, allowMissingColumns=True).select(
         *rows.columns,
         F.coalesce(F.col(order) > F.col("_first"), F.lit(False)).alias("is_repeat"),
         F.coalesce("_stored", F.lit(False)).alias("is_stored"),

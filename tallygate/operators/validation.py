@@ -17,6 +17,7 @@ from tallygate.operators.joins import lookup
 from tallygate.operators.keys import contested_keys, mark_contested
 from tallygate.operators.projection import compute_once, with_parameters
 from tallygate.operators.rules import REASONS, Rule
+from tallygate.operators.sizing import spread
 from tallygate.schemas import TRANSACTION_TYPES, TRANSACTIONS
 
 # The fields without which a row is no transaction at all.
@@ -85,21 +86,24 @@ def validate(
     ``feed`` needs a unique ``line_id`` giving arrival order. A row repeats an id if any earlier
     row has it, good or bad. The same pass over the ids sets ``is_stored`` for those in ``stored``.
     """
-    key = duplicate_key()
     stored_ids = None if stored is None else stored.select(TRANSACTIONS.key)
-    contested = contested_keys(feed, key, "line_id", stored_ids)
-    timed = with_parameters(parse(feed, TRANSACTIONS), _now=now)
-    later_rules = [*_standard_rules(limits), *damage_rules(feed), *extra_rules]
-    return _tag_all(timed, later_rules, key, contested)
+    timed = with_parameters(parse_and_mark(feed, duplicate_key(), stored_ids), _now=now)
+    return _tag_all(timed, [*_standard_rules(limits), *damage_rules(feed), *extra_rules])
 
 
 def validate_each_day(feed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """``validate`` for all delivery days at once, each a batch of its own run that morning."""
     day = F.col("batch_date")
     key = F.concat_ws(" ", F.unix_date(day), duplicate_key())
-    timed = parse(feed, TRANSACTIONS).withColumn("_now", scheduled_time_of(day))
-    contested = contested_keys(feed, key, "line_id")
-    return _tag_all(timed, _standard_rules(limits), key, contested).drop("is_stored")
+    timed = parse_and_mark(feed, key).withColumn("_now", scheduled_time_of(day))
+    return _tag_all(timed, _standard_rules(limits)).drop("is_stored")
+
+
+def parse_and_mark(feed: DataFrame, key: Column, stored: DataFrame | None = None) -> DataFrame:
+    """Parse text transactions, and add ``is_repeat`` and ``is_stored`` by their ``key``."""
+    contested = contested_keys(feed, key, "line_id", stored)
+    # Parsing comes last, so that it is done once and no value is shuffled beside its text.
+    return parse(mark_contested(spread(feed, "line_id"), key, "line_id", contested), TRANSACTIONS)
 
 
 @cache
@@ -107,18 +111,14 @@ def _standard_rules(limits: Limits) -> tuple[Rule, ...]:
     return *value_rules(F.col("_now"), limits), *storage_rules()
 
 
-def _tag_all(
-    parsed: DataFrame, later_rules: Sequence[Rule], key: Column, contested: DataFrame
-) -> DataFrame:
-    # The row rules run before the join, so that it carries only the columns the caller reads.
+def _tag_all(marked: DataFrame, later_rules: Sequence[Rule]) -> DataFrame:
     judged = compute_once(
-        parsed, _leading=critical_fields_rule().reason, _trailing=rules.reasons_for(later_rules)
+        marked, _leading=critical_fields_rule().reason, _trailing=rules.reasons_for(later_rules)
     )
     reasons = rules.combine_reasons(
         F.col("_leading"), F.when(F.col("is_repeat"), DUPLICATE_ID), F.col("_trailing")
     )
-    marked = mark_contested(judged, key, "line_id", contested)
-    return marked.withColumn(REASONS, reasons).drop("_now", "_leading", "_trailing", "is_repeat")
+    return judged.withColumn(REASONS, reasons).drop("_now", "_leading", "_trailing", "is_repeat")
 
 
 def tag_unknown_accounts(

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.operators import joins, ordered
+from tallygate.operators import joins, key_screen, ordered
 from tallygate.queries import sql
 from tallygate.queries.dataset import TABLES
 
@@ -88,7 +88,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def as_if_vast(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the ways that large data does: no broadcasts, salts and slices."""
+    """Make small data take the ways of large data: no broadcasts, but salts, screens and slices."""
     unbroadcast = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "32k",
@@ -96,9 +96,26 @@ def as_if_vast(spark: SparkSession) -> Iterator[None]:
     with settings(spark, unbroadcast), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SALT", 5)
         patch.setattr(joins, "KEY_SAMPLE_FRACTION", 0.5)
+        patch.setattr(key_screen, "FEW_KEYS", 0)
         patch.setattr(ordered, "SMALLEST_SLICE", 3)
         yield
 
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute the rows, and count those that pass through a shuffle with the named column."""
+
+    def below(node) -> int:
+        children = node.children()
+        count = sum(below(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return below(plan)

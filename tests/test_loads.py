@@ -24,7 +24,14 @@ from tallygate.sources.small import small_table
 from tallygate.sources.table import Table
 from tallygate.sources.workspace import shared_folder
 from tests.rows import NOW, RUN, account, account_feed, by_key, column, transaction_feed, txn
-from tests.support import assert_same_rows, physical_plan, settings, tuples
+from tests.support import (
+    as_if_vast,
+    assert_same_rows,
+    physical_plan,
+    settings,
+    shuffled_rows,
+    tuples,
+)
 
 EARLIER = datetime(2024, 1, 15)
 MARK = datetime(2024, 1, 10)
@@ -296,3 +303,14 @@ def test_an_endless_run_is_recounted_like_any_other_and_a_failed_one_stays_so(wa
     assert by_key(recounted, "run_id", "found_ingested") == {1: 1, 2: 1, 3: 0}
     due = by_key(due_status(recounted), "run_id", "status", "quality_issues")
     assert due == {1: ("FAILED", "disk lost"), 2: ("SUCCESS", None), 3: ("SUCCESS", None)}
+
+
+def test_validation_shuffles_only_the_rows_with_contested_ids(spark, table):
+    feed = transaction_feed(spark, *[txn(f"T{n % 990}") for n in range(1000)], txn("X1"))
+    with as_if_vast(spark):
+        tagged = validate(feed, time_literal(NOW), stored=table.keys("transaction_id"))
+        assert 21 <= shuffled_rows(tagged, "description") < 50
+        good, bad = split(tagged)
+        assert column(good, "line_id") == [*range(1, 991), 1001]
+        assert column(bad, "line_id") == list(range(991, 1001))
+        assert column(tagged.where("is_stored"), "transaction_id") == ["X1"]
