@@ -14,7 +14,7 @@ from tallygate.operators.conform import conformed
 from tallygate.operators.keys import stored_among
 from tallygate.operators.rules import split
 from tallygate.operators.validation import validate
-from tallygate.plans import bulk, loads, maintenance
+from tallygate.plans import bulk, ingest, loads, maintenance
 from tallygate.plans.replay import replay_quarantine
 from tallygate.queries.dataset import Dataset
 from tallygate.reports.runs import due_status, recount
@@ -314,3 +314,27 @@ def test_validation_shuffles_only_the_rows_with_contested_ids(spark, table):
         assert column(good, "line_id") == [*range(1, 991), 1001]
         assert column(bad, "line_id") == list(range(991, 1001))
         assert column(tagged.where("is_stored"), "transaction_id") == ["X1"]
+
+
+@pytest.fixture
+def shuffled_for_triage(monkeypatch) -> list[int]:
+    """How many whole rows each load of a test shuffles before it writes them."""
+    counts, triage = [], loads.triage
+
+    def counting(tagged, *others):
+        counts.append(shuffled_rows(tagged, "description"))
+        return triage(tagged, *others)
+
+    monkeypatch.setattr(loads, "triage", counting)
+    monkeypatch.setattr(ingest, "triage", counting)
+    return counts
+
+
+def test_a_rerun_shuffles_no_row_behind_the_mark(spark, warehouse, shuffled_for_triage):
+    rows = [txn(f"T{n}") for n in range(300)]
+    resent = transaction_feed(spark, *rows[1:], txn("T0", "2024-01-20"), txn("N", "2024-01-20"))
+    with as_if_vast(spark):
+        ingest.ingest(warehouse, transaction_feed(spark, *rows), None, RUN)
+        again = ingest.ingest(warehouse, resent, None, RUN)
+    assert (again.rows_ingested, again.rows_skipped) == (1, 300)
+    assert shuffled_for_triage == [0, 1]
