@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.reasons import SEPARATOR, reasons_to_text
 from tallygate.functions.times import time_literal
-from tallygate.operators.conform import parse
-from tallygate.operators.keys import contested_keys, mark_contested
 from tallygate.operators.rules import REASONS, is_good
-from tallygate.operators.validation import DEFAULT_LIMITS, Limits, validate
+from tallygate.operators.validation import DEFAULT_LIMITS, Limits, parse_and_mark, validate
 from tallygate.plans import loads
 from tallygate.plans.audit import Attempt, Run, audited
 from tallygate.plans.branches import run_branches
@@ -24,7 +22,7 @@ from tallygate.schemas import COUNT, TEXT, TRANSACTIONS, schema
 from tallygate.sources.delimited import read_csv, write_csv
 from tallygate.sources.files import Location
 from tallygate.sources.table import Table
-from tallygate.sources.workspace import materialize, scratch_folder, temporary_results
+from tallygate.sources.workspace import COMPACT, materialize, scratch_folder, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +55,7 @@ def split_to_files(
             reasons_to_text(F.col(REASONS)).alias(REASONS),
             F.when(is_good(), "good").otherwise("bad").alias("side"),
         )
-        sides = materialize(tagged, None, "side")
+        sides = materialize(tagged, None, "side", codec=COMPACT)
         good = sides.where(F.col("side") == "good").select(*GOOD_FILE.names)
         bad = sides.where(F.col("side") == "bad").select(*BAD_FILE.names)
         exports = run_branches(
@@ -86,9 +84,9 @@ def load_good_file(transactions: Table, folder: str, now: datetime) -> loads.Loa
     if not Location(spark, path).exists():
         return loads.load_transactions(transactions, None, now)
     with temporary_results(spark):
-        good = materialize(read_csv(spark, path, GOOD_FILE))
-        contested = contested_keys(good, key, "line_id", transactions.keys(TRANSACTIONS.key))
-        marked = mark_contested(parse(good, TRANSACTIONS), key, "line_id", contested)
+        good = materialize(read_csv(spark, path, GOOD_FILE), codec=COMPACT)
+        stored = transactions.keys(TRANSACTIONS.key)
+        marked = parse_and_mark(good, key, stored, loads.high_water_mark(transactions))
         # Even a file that was edited by hand must not store an id twice.
         passed = {REASONS: F.lit(""), "is_stored": F.col("is_stored") | F.col("is_repeat")}
         return loads.load_tagged(transactions, marked.withColumns(passed), now)
@@ -123,7 +121,8 @@ def load_split(
     ):
         good, bad = read_split(warehouse.spark, folder)
         attempt.high_water = loads.high_water_mark(table)
-        tagged = validate(materialize(good), now, limits, stored=table.keys(TRANSACTIONS.key))
+        good, stored = materialize(good, codec=COMPACT), table.keys(TRANSACTIONS.key)
+        tagged = validate(good, now, limits, stored=stored, mark=attempt.high_water)
         batch = triage(tagged, run.now, attempt.high_water, scratch)
         table.move_in(batch.new_folder, attempt.tag, batch.latest)
         attempt.rows_ingested, attempt.rows_skipped = batch.new_count, batch.skipped_count

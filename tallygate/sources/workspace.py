@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallygate.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The compression for working files that hold a whole feed as text.
+COMPACT = "zstd"
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -81,12 +83,12 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
 
 
 def write_observed(
-    rows: DataFrame, path: str, /, *partition_by: str, **aggregates: Column
+    rows: DataFrame, path: str, /, *partition_by: str, codec: str | None = None, **figures: Column
 ) -> dict[str, Any]:
     """Write a new Parquet folder, and return aggregates taken during the write itself."""
     observation = Observation()
-    observed = rows.observe(observation, *[value.alias(n) for n, value in aggregates.items()])
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
+    observed = rows.observe(observation, *[value.alias(n) for n, value in figures.items()])
+    observed.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return observation.get
 
 
@@ -95,17 +97,19 @@ def write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:
     return write_observed(rows, path, *partition_by, rows=F.count("*"))["rows"]
 
 
-def materialize(rows: DataFrame, path: str | None = None, *partition_by: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, *partition_by: str, codec: str | None = None
+) -> DataFrame:
     """Compute rows once and cut their lineage, by default in the shared folder."""
     path = path or new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_observed(
-    rows: DataFrame, /, **aggregates: Column
+    rows: DataFrame, /, codec: str | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates of the rows at no further pass."""
     path = new_folder(rows.sparkSession, "rows")
-    seen = write_observed(rows, path, **aggregates)
+    seen = write_observed(rows, path, codec=codec, **aggregates)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), seen

@@ -14,7 +14,7 @@ from tallygate.operators.conform import conformed
 from tallygate.operators.keys import stored_among
 from tallygate.operators.rules import split
 from tallygate.operators.validation import validate
-from tallygate.plans import bulk, ingest, loads, maintenance
+from tallygate.plans import bulk, ingest, loads, maintenance, split_files
 from tallygate.plans.replay import replay_quarantine
 from tallygate.queries.dataset import Dataset
 from tallygate.reports.runs import due_status, recount
@@ -338,3 +338,13 @@ def test_a_rerun_shuffles_no_row_behind_the_mark(spark, warehouse, shuffled_for_
         again = ingest.ingest(warehouse, resent, None, RUN)
     assert (again.rows_ingested, again.rows_skipped) == (1, 300)
     assert shuffled_for_triage == [0, 1]
+
+
+def test_retrying_a_good_file_shuffles_no_row(spark, table, tmp_path, shuffled_for_triage):
+    folder, ids = str(tmp_path / "split"), ["X1", *[f"T{n}" for n in range(300)]]
+    feed = transaction_feed(spark, *[txn(name, "2024-01-20") for name in ids])
+    with as_if_vast(spark):
+        split_files.split_to_files(feed, folder, NOW)
+        reports = [split_files.load_good_file(table, folder, NOW) for _ in range(2)]
+    assert [(report.loaded, report.skipped) for report in reports] == [(300, 1), (0, 301)]
+    assert shuffled_for_triage == [1, 0]
