@@ -103,13 +103,15 @@ def _a_copy_loads(marks: Column) -> Column:
 def resent_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The fitting feed rows that differ from the stored row of their id, and in which fields.
 
-    The resent ids are found from the id columns alone, so only their rows are parsed and compared.
+    The resent ids are found from the id columns alone, so only their rows are parsed and compared,
+    and hardly any others are shuffled.
     """
     others = TRANSACTIONS.names[1:]
     stored_ids = possible_matches(stored.select(KEY), feed, KEY)
     resent = materialize(stored_ids.join(feed.select(KEY).distinct(), KEY, "left_semi"))
-    kept = stored.join(resent, KEY, "left_semi").select(KEY, F.struct(*others).alias("stored"))
-    joined = lookup(feed, materialize(kept), [KEY], "inner", spread_by="line_id")
+    old, new = (possible_matches(rows, resent, KEY) for rows in (stored, feed))
+    kept = old.join(resent, KEY, "left_semi").select(KEY, F.struct(*others).alias("stored"))
+    joined = lookup(new, materialize(kept), [KEY], "inner", spread_by="line_id", source=feed)
     pairs = fitting(joined, TRANSACTIONS)
     before = F.col("stored")
     changed = join_codes(*[F.when(~F.col(n).eqNullSafe(before[n]), n) for n in others])
