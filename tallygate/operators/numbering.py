@@ -23,7 +23,7 @@ def number_blocks(rows: DataFrame, block: list[str], index: Column, name: str) -
     blocks = sizes.toArrow().sort_by([(column, "ascending") for column in block])
     before = pc.subtract(pc.cumulative_sum(blocks["_rows"]), blocks["_rows"])
     shifts = blocks.append_column("_shift", pc.subtract(before, blocks["_start"]))
-    located = indexed.join(rows.sparkSession.createDataFrame(shifts), block)
+    located = indexed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), block)
     number = F.col(_INDEX) + F.col("_shift") + 1
     return located.select(*rows.drop(*block).columns, number.alias(name))
 

@@ -15,7 +15,7 @@ from tallygate.operators.joins import lookup
 from tallygate.operators.projection import compute_once
 from tallygate.operators.sizing import spread
 from tallygate.schemas import ACCOUNTS, TRANSACTIONS, Layout
-from tallygate.sources.workspace import materialize
+from tallygate.sources.workspace import COMPACT, materialize
 
 REQUIRED_LAYOUTS = (TRANSACTIONS, ACCOUNTS)
 REQUIRED_FILES = tuple(layout.file_name for layout in REQUIRED_LAYOUTS)
@@ -86,4 +86,5 @@ def split_deliveries(
 ) -> DataFrame:
     """``read_records``, done once into a working file. Only malformed records keep their line."""
     records = read_records(lines, layout, headers, order_column)
-    return materialize(records.withColumn("line", F.when(F.col("is_malformed"), F.col("line"))))
+    damaged = F.when(F.col("is_malformed"), F.col("line"))
+    return materialize(records.withColumn("line", damaged), codec=COMPACT)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallygate.functions import csv_text
 from tallygate.operators.joins import lookup
+from tallygate.operators.key_screen import set_aside_unmatched
 from tallygate.operators.numbering import number_records, with_scan_order
 from tallygate.operators.ordered import in_order
 from tallygate.operators.projection import compute_once
-from tallygate.sources.workspace import materialize, materialize_observed
+from tallygate.sources.workspace import COMPACT, materialize, materialize_observed
 
 _SPAN = ("file", "first", "last")
 _STRETCH_LINES = 1 << 16
@@ -45,6 +46,7 @@ def read_raw_records(
     )
     written, seen = materialize_observed(
         with_scan_order(placed),
+        codec=COMPACT,
         unpaired=F.count("quoting"),
         ambiguous=F.count_if(F.col("quoting.opens") & F.col("quoting.closes")),
     )
@@ -53,12 +55,15 @@ def read_raw_records(
     records = numbered.drop("quoting")
     if seen["unpaired"]:
         unpaired = numbered.select("file", "line_id", "quoting.*").where(F.isnotnull("opens"))
-        pieces = materialize(records.join(_lines_of(_possible_spans(unpaired)), "line_id"))
+        spanned = _lines_of(_possible_spans(unpaired))
+        doubtful, clear = set_aside_unmatched(records, spanned, "line_id")
+        pieces = materialize(doubtful.join(spanned, "line_id"))
         spans = _sound_spans(pieces, records)
         if seen["ambiguous"]:
             spans = _without_overlaps(spans)
         rejoined = materialize(_rejoin(pieces.join(spans, "first", "left_semi")))
-        alone = records.join(pieces.join(rejoined, "first", "left_semi"), "line_id", "left_anti")
+        taken = pieces.join(rejoined, "first", "left_semi")
+        alone = doubtful.join(taken, "line_id", "left_anti").unionByName(clear)
         records = alone.unionByName(rejoined.selectExpr("file", "first AS line_id", "line"))
     return records.withColumn("line", _without_line_end(F.col("line")))
 

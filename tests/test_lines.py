@@ -13,7 +13,7 @@ import pytest
 from tallygate.schemas import TRANSACTIONS
 from tallygate.sources import delimited, lines
 from tallygate.sources.manifest import read_deliveries
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import as_if_vast, assert_same_rows, settings, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -109,3 +109,12 @@ def test_delivery_folders_keep_their_names(spark, tmp_path):
         (tmp_path / "in box" / name / "accounts.csv").write_text("account_id\n")
     found = read_deliveries(spark, str(tmp_path / "in box")).drop("line_id")
     assert_same_rows(found, [(name, "accounts.csv", "account_id") for name in names])
+
+
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    records = ["x,y", *[record(str(n), "a\nb" if n % 200 == 0 else "c") for n in range(1000)]]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    with as_if_vast(spark):
+        found = lines.read_raw_records(spark, str(tmp_path)).select("line_id", "line")
+        assert 10 <= shuffled_rows(found, "line") < 40
+        assert [line for _, line in sorted(tuples(found))] == records
